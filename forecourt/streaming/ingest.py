@@ -1,0 +1,79 @@
+"""Streams that feed the raw, offer and header tables."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from forecourt import schemas
+from forecourt.jobs import raw_table
+from forecourt.operators import arrivals, documents, pages
+from forecourt.operators.relational import least_row
+from forecourt.session import cached
+from forecourt.sources.tables import StateTable, store
+from forecourt.sources.warehouse import Warehouse
+from forecourt.streaming.landing import each_batch, is_merged, read_landing
+
+STREAM_LOADER = "stream"
+
+
+def page_ingest(
+    warehouse: Warehouse, landing: str, source: str = schemas.DEFAULT_SOURCE
+) -> DataStreamWriter:
+    """Store, per page and daily run, the first download that has a document.
+
+    Downloads without one are logged below `logs/empty_fetches`.
+    """
+
+    def handle(fetches: DataFrame, batch: str) -> None:
+        has_document = F.col("document").isNotNull()
+        with cached(pages.with_documents(fetches)) as attempts:
+            empty = attempts.where(~has_document).drop(*pages.DOCUMENT_COLUMNS)
+            store(empty, warehouse.path(f"logs/empty_fetches/batch={batch}"))
+
+            load = ["source_url", "run_date"]
+            usable = attempts.where(has_document).withColumnRenamed("url", "source_url")
+            first = least_row(usable, load, ["fetch_id", "fetched_at", "document"])
+            snapshots = pages.to_raw_snapshots(first, source, F.col("fetched_at"))
+            raw_table.insert(warehouse, snapshots, STREAM_LOADER, load)
+
+    fetches = read_landing(warehouse.spark, landing, schemas.PAGE_FETCHES)
+    return each_batch(fetches, warehouse, "page_ingest", handle)
+
+
+def offer_table(warehouse: Warehouse, landing: str) -> DataStreamWriter:
+    """Append the offers of each arriving snapshot, however late, to the offer table."""
+    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
+    return each_batch(documents.explode_offers(raw), warehouse, "offers", warehouse.offers.put)
+
+
+def header_table(warehouse: Warehouse, landing: str) -> DataStreamWriter:
+    """Append the header of each arriving snapshot, however late, to the header table."""
+    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
+    return each_batch(documents.listing_stats(raw), warehouse, "headers", warehouse.headers.put)
+
+
+def fresh_tables(warehouse: Warehouse, landing: str) -> DataStreamWriter:
+    """Feed the offer and header tables, but leave raw any snapshot older than one before it.
+
+    Use it instead of `offer_table` and `header_table`. Snapshots must land in order of their ids.
+    The decision on each is kept in the arrivals table.
+    """
+    clock = StateTable(
+        warehouse.spark, warehouse.path("state/newest_time"), schemas.record(query_dttm=schemas.TIME)
+    )
+
+    def handle(raw: DataFrame, batch: str) -> None:
+        if is_merged(clock, batch):
+            return
+        newest: datetime | None = clock.read().agg(F.max("query_dttm")).first()[0]
+        decisions = warehouse.arrivals.put(arrivals.flag_stale(raw, newest), batch)
+        fresh = raw.join(decisions.where("is_stale"), "snapshot_id", "left_anti")
+        warehouse.offers.put(documents.explode_offers(fresh), batch)
+        warehouse.headers.put(documents.listing_stats(fresh), batch)
+        times = decisions.select("query_dttm").union(clock.read())
+        clock.commit(times.agg(F.max("query_dttm").alias("query_dttm")), batch=batch)
+
+    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
+    return each_batch(raw, warehouse, "fresh", handle)
