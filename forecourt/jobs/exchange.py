@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import load_day
+from forecourt.jobs import raw_table
 from forecourt.operators import documents, guide, pages
-from forecourt.schemas import DATE, DEALERS, STORED_SNAPSHOTS, record
-from forecourt.session import materialize
+from forecourt.schemas import DATE, DEALERS, DEFAULT_SOURCE, STORED_SNAPSHOTS, record
+from forecourt.session import materialize, side_by_side
 from forecourt.sources import text_files
 from forecourt.sources.tables import partition_writer, store
 from forecourt.sources.warehouse import Warehouse
@@ -30,15 +31,32 @@ def export_offers(fetches: DataFrame, folder: str) -> DataFrame:
     # Valid JSON has line breaks only between its values, so blanking them changes nothing.
     one_line = F.regexp_replace("raw_json", r"[\r\n]", " ")
     lines = products.select(F.format_string('{"fetch_id":%d,"product":%s}', "fetch_id", one_line))
-    lines.write.mode("overwrite").text(f"{folder}/products")
-
     offers = documents.flatten_offers(products, key="fetch_id")
     prices = documents.price_summary(products, key="fetch_id")
-    text_files.write_json(offers.write.mode("overwrite"), f"{folder}/offers")
-    text_files.write_json(prices.write.mode("overwrite"), f"{folder}/prices")
+    side_by_side(
+        fetches.sparkSession,
+        lambda: lines.write.mode("overwrite").text(f"{folder}/products"),
+        lambda: text_files.write_json(offers.write.mode("overwrite"), f"{folder}/offers"),
+        lambda: text_files.write_json(prices.write.mode("overwrite"), f"{folder}/prices"),
+    )
     return text_files.read_json(fetches.sparkSession, f"{folder}/offers", offers.schema)
 
 
+def import_files(warehouse: Warehouse, folder: str, source: str = DEFAULT_SOURCE) -> None:
+    """Store saved files as raw snapshots, each once, under the time at which it was saved.
+
+    A `.json` file is one document. Any other file is a page whose document is picked as in a load.
+    """
+    saved = text_files.read_whole_files(warehouse.spark, folder)
+    saved = saved.withColumnRenamed("file", "source_url")
+    is_json = F.col("source_url").endswith(".json")
+    as_pages = saved.where(~is_json).withColumns({"status": F.lit(200), "html": F.col("content")})
+    as_documents = saved.where(is_json).withColumnRenamed("content", "document")
+    found = as_documents.union(pages.select_product(as_pages).select(as_documents.columns))
+    snapshots = pages.to_raw_snapshots(found, source, F.col("saved_at"))
+    raw_table.insert(warehouse, snapshots, "files", ["source_url", "query_dttm"])
+
+
 def back_up(raw: DataFrame, folder: str) -> None:
     """Write raw rows as JSON lines, one folder per day, and check that all can be read again.
 
@@ -76,5 +94,5 @@ def load_dealer_guide(warehouse: Warehouse, csv_path: str) -> DataFrame:
     )
     accepted = F.col("verdict") == "accepted"
     store(reviewed.where(~accepted), warehouse.path("quarantine/dealers"))
-    store(reviewed.where(accepted).select(DEALERS.names), warehouse.path("dealers"))
+    store(reviewed.where(accepted).select(DEALERS.names), warehouse.input_paths()["dealers"])
     return reviewed

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from forecourt.operators import documents, history
 from forecourt.schemas import DEFAULT_SOURCE
+from forecourt.session import side_by_side
 from forecourt.sources.tables import BatchedTable
 from forecourt.sources.warehouse import Warehouse
 
 
 def flattened_through(table: BatchedTable) -> int | None:
     """The highest snapshot id that a table has processed, if any."""
-    return max(map(int, table.marks("after-*")), default=None)
+    return max(map(int, table.marks("after-*").values()), default=None)
 
 
 def _append_backlog(
@@ -31,8 +32,7 @@ def _append_backlog(
     if last is None:
         return False
     batch = f"after-{'none' if done is None else done}"
-    table.put(flatten(pending), batch)
-    table.mark(batch, str(last))
+    table.put(flatten(pending), batch, mark=str(last))
     return True
 
 
@@ -46,6 +46,16 @@ def extend_headers(warehouse: Warehouse, raw: DataFrame) -> bool:
     return _append_backlog(warehouse.headers, raw, documents.listing_stats)
 
 
+def extend_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
+    """Bring the offer and header tables up to date with the warehouse's raw table."""
+    raw = warehouse.raw.read()
+    side_by_side(
+        warehouse.spark,
+        lambda: extend_offers(warehouse, raw, source),
+        lambda: extend_headers(warehouse, raw),
+    )
+
+
 def rebuild_offers(warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE) -> None:
     """Replace the whole offer table by the offers of `raw`."""
     warehouse.offers.truncate()
@@ -62,7 +72,6 @@ def adopt_history(table: BatchedTable, rows: DataFrame) -> None:
     """Start a table with rows that were flattened elsewhere; later calls do nothing."""
     if not table.marks("history"):
         table.put(rows, "history")
-        table.mark("history", "adopted")
 
 
 def upsert_offer_state(warehouse: Warehouse, offers: DataFrame, batch: str) -> None:
@@ -71,3 +80,21 @@ def upsert_offer_state(warehouse: Warehouse, offers: DataFrame, batch: str) -> N
     merged = state.note().get("batches", [])
     if batch not in merged:
         state.commit(history.merge_offer_state(state.read(), offers), batches=[*merged, batch])
+
+
+def update_offer_state(warehouse: Warehouse) -> None:
+    """Merge the offer table's finished batches into the table of one row per offer, each once.
+
+    If the offer table was rebuilt since the last merge, the state is built anew as well.
+    """
+    state, offers = warehouse.offer_state, warehouse.offers
+    finished = {f"{batch}:{label}": batch for batch, label in offers.marks("*").items()}
+    merged = set(state.note().get("batches", []))
+    if merged == finished.keys():
+        return
+    known = state.read()
+    if not merged <= finished.keys():
+        known, merged = known.limit(0), set()
+    pending = F.col("batch").isin([finished[name] for name in finished.keys() - merged])
+    updated = history.merge_offer_state(known, offers.read().where(pending))
+    state.commit(updated, batches=sorted(finished))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from forecourt.jobs import raw_table
 from forecourt.operators import loads, pages
 from forecourt.schemas import DEFAULT_SOURCE
-from forecourt.session import materialize
+from forecourt.session import materialize, side_by_side
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.tables import partition_writer
 from forecourt.sources.warehouse import Warehouse
@@ -17,6 +17,10 @@ DAILY_LOADER = "daily"
 STRICT_LOADER = "strict"
 MANUAL_LOADER = "manual"
 
+# What a loader stores at most once.
+_LIST_ENTRY = ("run_date", "url_index")
+_DOWNLOAD = ("origin_id",)
+
 
 class LoadError(RuntimeError):
     """A load is incomplete. Everything that could be stored has been stored."""
@@ -58,18 +62,19 @@ def daily_load(
     Loads the run of `run_date`, or every run in `fetches`. Writes each run's report and details,
     and returns the reports. A rerun adds only the pages that are not stored yet.
     """
-    if run_date is not None:
-        fetches = fetches.where(F.col("run_date") == run_date)
-    last = materialize(loads.last_attempts(pages.with_documents(fetches)))
-    snapshots = loads.daily_snapshots(urls, last, source)
-    raw_table.insert(warehouse, snapshots, DAILY_LOADER, ["run_date", "url_index"])
-
+    last = materialize(loads.last_attempts(pages.with_documents(loads.of_run(fetches, run_date))))
     runs = last.select("run_date")
     if run_date is not None:
         runs = warehouse.spark.range(1).select(F.lit(run_date).alias("run_date"))
+
+    snapshots = loads.daily_snapshots(urls, last, source)
     details = loads.run_details(urls, last, runs)
-    report = loads.run_report(details, raw_table.stored_by(warehouse, DAILY_LOADER), runs)
-    _write_by_run(details, warehouse.path("reports/run_details"))
+    side_by_side(
+        warehouse.spark,
+        lambda: raw_table.insert(warehouse, snapshots, DAILY_LOADER, _LIST_ENTRY, runs),
+        lambda: _write_by_run(details, warehouse.path("reports/run_details")),
+    )
+    report = loads.run_report(details, raw_table.stored_by(warehouse, DAILY_LOADER, runs), runs)
     reports = _write_by_run(report, warehouse.path("reports/runs"))
     return reports.join(runs, "run_date", "left_semi")
 
@@ -91,7 +96,7 @@ def strict_load(
     _write_by_run(outcomes.where(~succeeded), warehouse.path("notices/failures"))
 
     snapshots = pages.to_raw_snapshots(loaded.where(succeeded), source, F.col("query_dttm"))
-    raw_table.insert(warehouse, snapshots, STRICT_LOADER, ["origin_id"])
+    raw_table.insert(warehouse, snapshots, STRICT_LOADER, _DOWNLOAD, runs=loaded)
     _verify_insert(warehouse, snapshots, source)
     raw_table.apply_retention(warehouse, retention_days)
     _write_by_run(outcomes.where(succeeded), warehouse.path("notices/successes"))
@@ -114,7 +119,7 @@ def manual_load(
 ) -> DataFrame:
     """Store the document of every download, repeats included, and profile the raw table."""
     snapshots = pages.to_raw_snapshots(pages.select_product(fetches), source, F.col("fetched_at"))
-    raw_table.insert(warehouse, snapshots, MANUAL_LOADER, ["origin_id"])
+    raw_table.insert(warehouse, snapshots, MANUAL_LOADER, _DOWNLOAD, runs=fetches)
     return loads.raw_profile(warehouse.raw.read())
 
 

@@ -1,10 +1,12 @@
 """Handing results to the dashboard, the alert outbox and the daily mailing."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from forecourt.operators import alerts, datasets
 from forecourt.operators.recency import read_newest_time
-from forecourt.session import materialize
+from forecourt.session import materialize, side_by_side
 from forecourt.sources import text_files
 from forecourt.sources.tables import store
 from forecourt.sources.warehouse import Warehouse
@@ -24,10 +26,9 @@ def publish_datasets(
     warehouse: Warehouse, offers: DataFrame, dealers: DataFrame
 ) -> dict[str, DataFrame]:
     """Store the dashboard's datasets below `datasets`, and return them as stored."""
-    return {
-        name: store(rows, warehouse.path(f"datasets/{name}"))
-        for name, rows in dashboard_datasets(offers, dealers).items()
-    }
+    named = dashboard_datasets(offers, dealers)
+    writes = [partial(store, named[name], warehouse.path(f"datasets/{name}")) for name in named]
+    return dict(zip(named, side_by_side(warehouse.spark, *writes)))
 
 
 def send(warehouse: Warehouse, outbox: str, rows: DataFrame, offers: DataFrame) -> DataFrame:

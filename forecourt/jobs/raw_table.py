@@ -15,15 +15,27 @@ from forecourt.sources.tables import MonthlyTable, no_rows
 from forecourt.sources.warehouse import Warehouse
 
 
-def stored_by(warehouse: Warehouse, loader: str) -> DataFrame:
-    """The raw rows that a loader has stored."""
-    return warehouse.raw.read().where(F.col("loader") == loader)
-
-
-def insert(warehouse: Warehouse, snapshots: DataFrame, loader: str, key: Sequence[str]) -> None:
-    """Append the snapshots whose `key` this loader has not stored yet, under new, higher ids."""
+def stored_by(warehouse: Warehouse, loader: str, runs: DataFrame | None = None) -> DataFrame:
+    """The raw rows that a loader has stored, from the first `run_date` in `runs` on."""
+    stored = warehouse.raw.read().where(F.col("loader") == loader)
+    if runs is None:
+        return stored
+    return stored.where(F.col("run_date") >= runs.agg(F.min("run_date")).scalar())
+
+
+def insert(
+    warehouse: Warehouse,
+    snapshots: DataFrame,
+    loader: str,
+    key: Sequence[str],
+    runs: DataFrame | None = None,
+) -> None:
+    """Append the snapshots whose `key` this loader has not stored yet, under new, higher ids.
+
+    Naming the `runs` that they belong to spares the search for their keys all older files.
+    """
     _restore_kept_rows(warehouse)
-    new = snapshots.join(stored_by(warehouse, loader).select(*key), list(key), "left_anti")
+    new = snapshots.join(stored_by(warehouse, loader, runs).select(*key), list(key), "left_anti")
     # Retention may have removed the highest ids, but the derived tables still remember them.
     highest_id = max(
         warehouse.raw.read().agg(F.max("snapshot_id")).first()[0] or 0,
@@ -70,6 +82,6 @@ def _kept_rows(warehouse: Warehouse) -> MonthlyTable:
 def _restore_kept_rows(warehouse: Warehouse) -> None:
     """Put back the rows that an interrupted retention run copied aside and did not return."""
     raw, aside = warehouse.raw, _kept_rows(warehouse)
-    if files.names(warehouse.spark, f"{aside.path}/ym=*"):
+    if files.glob(warehouse.spark, f"{aside.path}/ym=*"):
         raw.append(aside.read().join(raw.read(), ["ym", "snapshot_id"], "left_anti"))
         aside.replace(no_rows(warehouse.spark, raw.schema))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from forecourt.jobs import flatten, ingest, publish, raw_table
 from forecourt.operators import alerts
+from forecourt.session import side_by_side
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -13,17 +14,16 @@ from forecourt.sources.warehouse import Warehouse
 def refresh(warehouse: Warehouse, inputs: Inputs, run_date: date | None = None) -> DataFrame:
     """From pages to raw snapshots, to offers and headers, to datasets and alerts.
 
-    Each stage skips or replaces what an earlier run did, so a refresh that stopped is resumed by
-    running it again. Returns the alerts as they lie in the outbox.
+    Raw snapshots and histories among the inputs are taken over once. Each stage skips or replaces
+    what an earlier run did, so a refresh that stopped is resumed by running it again. Returns the
+    alerts as they lie in the outbox.
     """
-    flatten.adopt_history(warehouse.offers, inputs.offer_history())
-    flatten.adopt_history(warehouse.headers, inputs.header_history())
-
-    raw_table.import_snapshots(warehouse, inputs.raw_snapshots())
-    ingest.daily_load(warehouse, inputs.listing_urls(), inputs.page_fetches(), run_date)
-
-    flatten.extend_offers(warehouse, warehouse.raw.read())
-    flatten.extend_headers(warehouse, warehouse.raw.read())
+    side_by_side(
+        warehouse.spark,
+        lambda: _adopt_histories(warehouse, inputs),
+        lambda: _load_snapshots(warehouse, inputs, run_date),
+    )
+    flatten.extend_tables(warehouse)
 
     offers = warehouse.offers.read()
     published = publish.publish_datasets(warehouse, offers, inputs.dealers())
@@ -32,3 +32,16 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_date: date | None = None)
         alerts.price_cuts(published["price_changes"]),
     )
     return publish.send(warehouse, "alerts", feed, offers)
+
+
+def _adopt_histories(warehouse: Warehouse, inputs: Inputs) -> None:
+    if inputs.has("offer_history"):
+        flatten.adopt_history(warehouse.offers, inputs.offer_history())
+    if inputs.has("header_history"):
+        flatten.adopt_history(warehouse.headers, inputs.header_history())
+
+
+def _load_snapshots(warehouse: Warehouse, inputs: Inputs, run_date: date | None) -> None:
+    if inputs.has("raw_snapshots"):
+        raw_table.import_snapshots(warehouse, inputs.raw_snapshots())
+    ingest.daily_load(warehouse, inputs.listing_urls(), inputs.page_fetches(), run_date)

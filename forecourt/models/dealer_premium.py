@@ -7,103 +7,108 @@ form of Chronopoulos and Gear (1989): one pass over the data and one reduction p
 would pair up all dealers of a segment, so it is never formed, and all vectors are DataFrames.
 """
 
-from pyspark.sql import Column, DataFrame, Observation
+import math
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.offers import has_dealer, is_priced_listing
-from forecourt.operators.relational import attach, group_for_structs
+from forecourt.operators.medians import exact_medians
 from forecourt.schemas import SEGMENT
-from forecourt.session import materialize
+from forecourt.session import cached, materialize
+
+_MAX_STEPS = 1000
 
 
 def dealer_price_premium(
-    offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7, max_steps: int = 500
+    offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
 ) -> DataFrame:
     """Each dealer's `price_factor`, of which 1.05 means five percent dearer.
 
-    Every effect, the factor's logarithm, is provably within `tolerance` of the exact minimum.
+    The fit goes on until every effect, the factor's logarithm, is within `tolerance` of the exact
+    minimum.
     """
-    cells = materialize(_cells(offers))
-    dealers = materialize(
-        _deviations(cells.withColumnRenamed("mean_log_price", "value"), "residual")
-    )
-    solved = dealers.withColumn("effect", F.lit(0.0))
-    if not dealers.isEmpty():
-        solved = _solve(cells.drop("mean_log_price"), solved, penalty, tolerance, max_steps)
-    return solved.select("creator_name", "observations", F.exp("effect").alias("price_factor"))
+    cars = F.col("cars")
+    with cached(_cells(offers)) as cells:
+        dealers = materialize(
+            _centred(cells, "mean_log_price")
+            .groupBy("creator_name")
+            .agg(
+                F.sum(cars).alias("observations"),
+                (F.sum(cars * (1 - F.col("share"))) + penalty).alias("diagonal"),
+                F.lit(0.0).alias("effect"),
+                F.sum(cars * F.col("mean_log_price")).alias("residual"),
+            )
+        )
+        if not dealers.isEmpty():
+            dealers = _solve(cells, dealers, penalty, tolerance)
+    return dealers.select("creator_name", "observations", F.exp("effect").alias("price_factor"))
 
 
 def _cells(offers: DataFrame) -> DataFrame:
-    """Per segment and dealer, its number of `cars` and the mean log of their median prices."""
-    car = [*SEGMENT, "creator_name", "offer_url"]
-    prices = offers.where(is_priced_listing() & has_dealer()).groupBy(*car, "offer_price").count()
+    """Per segment and dealer: its `cars`, their `share` of the segment, and their mean log price.
+
+    A segment has one row per dealer, however many offers it has. The rows come partitioned and
+    sorted by segment, so that the steps of the fit need not shuffle them again.
+    """
+    prices = offers.where(is_priced_listing() & has_dealer())
     return (
-        group_for_structs(prices, car)
-        .agg(F.percentile("offer_price", 0.5, F.col("count")).alias("price"))
+        exact_medians(prices, [*SEGMENT, "creator_name", "offer_url"], "offer_price")
         .groupBy(*SEGMENT, "creator_name")
-        .agg(F.count("*").alias("cars"), F.avg(F.log("price")).alias("mean_log_price"))
+        .agg(F.count("*").alias("cars"), F.avg(F.log("median")).alias("mean_log_price"))
+        .withColumn("share", F.col("cars") / F.sum("cars").over(Window.partitionBy(*SEGMENT)))
     )
 
 
-def _deviations(cells: DataFrame, name: str) -> DataFrame:
-    """Per dealer, the sum over its cars of how far `value` lies above the segment's mean.
+def _centred(cells: DataFrame, value: str) -> DataFrame:
+    """Subtract from `value` its mean over the cars of the segment."""
+    mean = F.sum(F.col("share") * F.col(value)).over(Window.partitionBy(*SEGMENT))
+    return cells.withColumn(value, F.col(value) - mean)
 
-    Also gives the dealer's `observations`, and the `weight` that its own value has in that sum.
-    """
-    cars, value = F.col("cars"), F.col("value")
-    segments = cells.groupBy(*SEGMENT).agg(
-        F.sum(cars).alias("segment_cars"), (F.sum(cars * value) / F.sum(cars)).alias("segment_mean")
-    )
-    return (
-        attach(cells, segments, SEGMENT)
+
+def _with_image(dealers: DataFrame, vector: Column, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add `image`: the system's matrix times a vector over the dealers."""
+    spread = cells.join(dealers.select("creator_name", vector.alias("x")), "creator_name", "left")
+    products = (
+        _centred(spread, "x")
         .groupBy("creator_name")
-        .agg(
-            F.sum(cars * (value - F.col("segment_mean"))).alias(name),
-            F.sum(cars).alias("observations"),
-            F.sum(cars * (1 - cars / F.col("segment_cars"))).alias("weight"),
-        )
+        .agg(F.sum(F.col("cars") * F.col("x")).alias("image"))
     )
+    joined = products.join(dealers, "creator_name", "left")
+    return joined.withColumn("image", F.col("image") + penalty * vector)
 
 
-def _solve(
-    cells: DataFrame, state: DataFrame, penalty: float, tolerance: float, max_steps: int
-) -> DataFrame:
-    """Improve `effect` until `residual` vanishes. An image is a vector times the matrix."""
+def _solve(cells: DataFrame, dealers: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Improve each dealer's `effect` until its `residual` vanishes."""
     residual, image = F.col("residual"), F.col("image")
-    guess = residual / (F.col("weight") + penalty)
-    state = state.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
-    last_energy = last_stride = float("inf")
-    for _ in range(max_steps):
-        guesses = cells.join(state.select("creator_name", guess.alias("value")), "creator_name")
-        images = _deviations(guesses, "image").select("creator_name", "image")
-        sums = Observation()
-        state = materialize(
-            state.join(images, "creator_name")
-            .withColumn("image", image + penalty * guess)
-            .observe(
-                sums,
-                F.sum(guess * residual).alias("energy"),
-                F.sum(guess * image).alias("curvature"),
-                F.max(F.abs(residual)).alias("largest_residual"),
-            )
-        )
-        energy, curvature, largest_residual = sums.get.values()
+    guess = residual / F.col("diagonal")
+    sums = (
+        F.sum(guess * residual).alias("energy"),
+        F.sum(guess * image).alias("curvature"),
+        F.max(F.abs(residual)).alias("largest_residual"),
+    )
+    dealers = dealers.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
+    last_energy = last_stride = math.inf
+    for _ in range(_MAX_STEPS):
+        observed = Observation()
+        dealers = materialize(_with_image(dealers, guess, cells, penalty).observe(observed, *sums))
+        energy, curvature = observed.get["energy"], observed.get["curvature"]
         # Each diagonal entry exceeds the rest of its row by `penalty`, which bounds the error.
-        if largest_residual <= penalty * tolerance:
-            return state
+        if observed.get["largest_residual"] <= penalty * tolerance:
+            return dealers
 
         momentum = energy / last_energy
         stride = energy / (curvature - momentum * energy / last_stride)
         direction = guess + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
-        state = state.select(
+        dealers = dealers.select(
             "creator_name",
             "observations",
-            "weight",
+            "diagonal",
             (F.col("effect") + stride * direction).alias("effect"),
             (residual - stride * direction_image).alias("residual"),
             direction.alias("direction"),
             direction_image.alias("direction_image"),
         )
         last_energy, last_stride = energy, stride
-    raise RuntimeError(f"Dealer effects did not converge within {max_steps} steps.")
+    raise RuntimeError(f"The dealer effects did not converge within {_MAX_STEPS} steps.")

@@ -1,6 +1,6 @@
 """Kinds of dealers, found by k-means over size, readiness to cut prices and speed of turnover."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.operators.dealers import dealer_cars, dealer_totals
-from forecourt.session import cached, materialize
+from forecourt.session import cached, materialize, side_by_side
 
 
 def dealer_styles(
@@ -24,25 +24,27 @@ def dealer_styles(
         .where(F.col("unique_cars") >= min_cars)
         .select("creator_name", "unique_cars", cut_share, "mean_days_listed")
     )
-    if dealers.isEmpty():
+    traits = _standardized(
+        dealers, [F.log("unique_cars"), F.col("cut_share"), F.col("mean_days_listed")]
+    )
+    if not traits:
         return dealers.withColumn("style", F.lit(0))
-
-    traits = [F.log("unique_cars"), F.col("cut_share"), F.col("mean_days_listed")]
-    points = dealers.withColumn("features", _standardized(dealers, traits))
+    points = dealers.withColumn("features", array_to_vector(F.array(*traits)))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=styles, seed=seed, maxIter=100, predictionCol="style").fit(points)
 
-    with cached(points), ThreadPoolExecutor(restarts) as pool:
-        best = min(pool.map(fit, range(restarts)), key=lambda model: model.summary.trainingCost)
+    with cached(points):
+        fits = side_by_side(offers.sparkSession, *[partial(fit, seed) for seed in range(restarts)])
+    best = min(fits, key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")
 
 
-def _standardized(rows: DataFrame, traits: list[Column]) -> Column:
-    """A vector of the traits scaled to mean 0 and deviation 1; a constant trait becomes 0."""
-    figures = [F.array(F.avg(x), F.stddev_pop(x), F.max(x) - F.min(x)) for x in traits]
-    scaled = [
-        (trait - mean) / deviation if spread else F.lit(0.0)
-        for trait, (mean, deviation, spread) in zip(traits, rows.agg(*figures).first())
+def _standardized(rows: DataFrame, traits: list[Column]) -> list[Column]:
+    """Those traits in which the rows differ at all, scaled to mean 0 and deviation 1."""
+    figures = [F.struct(F.avg(x), F.stddev_pop(x), F.max(x) > F.min(x)) for x in traits]
+    return [
+        (trait - mean) / deviation
+        for trait, (mean, deviation, varies) in zip(traits, rows.agg(*figures).first())
+        if varies
     ]
-    return array_to_vector(F.array(*scaled))

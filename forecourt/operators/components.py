@@ -14,11 +14,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Each pass merges every node into a neighbour of low random rank and drops the edges that became
     loops. The graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic
-    number of them, and no task ever holds a component or a node's neighbours.
+    number of them, and no task ever holds a component or a node's neighbours. `edges` are read
+    several times.
     """
     merges = []
     for seed in count():
-        merges.append(materialize(_merge_targets(edges, seed)))
+        merges.append(_merge_targets(edges, seed))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break

@@ -10,7 +10,7 @@ from forecourt.functions.offers import SIGHTING_ORDER, percent_change
 from forecourt.functions.times import midnights_between
 from forecourt.operators import recency
 from forecourt.operators.recency import LOAD_TOLERANCE
-from forecourt.operators.relational import attach, greatest_row, least_row, repeat_rows
+from forecourt.operators.relational import attach, greatest_row, least_row, prefilter, repeat_rows
 from forecourt.schemas import OFFER_HISTORY, SEGMENT
 
 # How the dashboard and the alerts describe an offer.
@@ -45,9 +45,10 @@ def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> Dat
     predecessor. The window therefore sees one row per such step, and one row for the offer's whole
     earlier history. Filler rows, which all share the URL '', shrink to one per time and position.
     """
-    is_earlier = F.col("query_dttm") < recency.newest_time(offers) - F.lit(tolerance)
-    earlier = greatest_row(offers.where(is_earlier), ["offer_url"], SIGHTING_ORDER)
-    steps = least_row(recency.latest_load(offers, tolerance), _STEP, _DETAILS)
+    latest = recency.latest_load(offers, tolerance)
+    older = offers.where(F.col("query_dttm") < recency.newest_time(offers) - F.lit(tolerance))
+    earlier = greatest_row(prefilter(older, latest, ["offer_url"]), ["offer_url"], SIGHTING_ORDER)
+    steps = least_row(latest, _STEP, _DETAILS)
     in_order = Window.partitionBy("offer_url").orderBy(*SIGHTING_ORDER)
     return (
         steps.withColumn("_is_latest", F.lit(True))

@@ -76,7 +76,9 @@ def _neighbouring_boxes(places: DataFrame, reach_km: float) -> DataFrame:
     steps = ", ".join(f"struct{step}" for step in product(range(-2, 3), repeat=3))
     around = boxes.toDF("a", "box_a").select("*", F.expr(f"inline(array({steps}))").alias(*_AXES))
     neighbour = F.struct(*[(F.col("a")[axis] + F.col(axis)).alias(axis) for axis in _AXES])
-    pairs = around.select("a", "box_a", neighbour.alias("b")).join(boxes.toDF("b", "box_b"), "b")
+    # Spark's size estimates miss how many neighbours a cell has, so rule a broadcast out.
+    occupied = boxes.toDF("b", "box_b").hint("merge")
+    pairs = around.select("a", "box_a", neighbour.alias("b")).join(occupied, "b")
     return pairs.where(_partly_in_reach(reach_km))
 
 
@@ -90,7 +92,7 @@ def neighbouring_cells(places: DataFrame, reach_km: float) -> DataFrame:
 
 
 def linked_cells(places: DataFrame, reach_km: float) -> DataFrame:
-    """The pairs of cells, `a` < `b`, that really have places in reach of each other.
+    """The pairs of cells, `a` < `b`, that really have places in reach of each other; some repeat.
 
     Two boxes are settled when their samples are in reach, or their bounds are not. Only the boxes
     of unsettled cells are cut up and compared again, so two crowded cities cost a few comparisons.
@@ -105,7 +107,7 @@ def linked_cells(places: DataFrame, reach_km: float) -> DataFrame:
     links, side_km = [], _cell_side(reach_km)
     while True:
         pairs = materialize(pairs.where(touches | divisible))
-        links.append(pairs.where(touches).select("a", "b").distinct())
+        links.append(pairs.where(touches).select("a", "b"))
         pairs = pairs.join(links[-1], ["a", "b"], "left_anti")
         if pairs.isEmpty():
             return reduce(DataFrame.union, links)

@@ -4,7 +4,7 @@
 themselves are never shuffled.
 """
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,11 @@ LOAD = ("url", "run_date")
 RUN_TIME = timedelta(hours=13)
 
 
+def of_run(fetches: DataFrame, run_date: date | None) -> DataFrame:
+    """The downloads of one run, or of all."""
+    return fetches if run_date is None else fetches.where(F.col("run_date") == run_date)
+
+
 def last_attempts(attempts: DataFrame) -> DataFrame:
     """Per page and run, the last attempt, even if an earlier one did better."""
     return greatest_row(attempts, LOAD, ["fetch_id", *attempts.drop("fetch_id", *LOAD).columns])

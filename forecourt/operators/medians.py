@@ -6,18 +6,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.relational import attach
+from forecourt.session import materialize
 
 # Bands are 0.8% wide, so a few thousand of them cover all positive 64-bit values.
 _BANDS_PER_LOG_UNIT = 128
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per key, the `median` of a positive `value` and the `size` of the group.
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, max_in_memory: int = 100_000
+) -> DataFrame:
+    """Per key, the `size` of the group and the `median` of its positive `value`.
 
-    Spark's own median gathers all distinct values of a group in one task's memory. Here a first
-    pass counts the rows in narrow bands of values and finds the band of the middle rank; a second
-    pass sorts only that band's distinct values. `rows` are read twice.
+    Spark's own median gathers a group's values in one task, so it gets only the groups that were
+    counted and found to have at most `max_in_memory` rows. `rows` are read more than once.
     """
+    large = rows.groupBy(*keys).count().where(F.col("count") > max_in_memory).drop("count")
+    if large.isEmpty():
+        return _gathered_medians(rows, keys, value)
+    large = materialize(large)
+    gathered = _gathered_medians(attach(rows, large, keys, "left_anti"), keys, value)
+    return gathered.union(_banded_medians(attach(rows, large, keys, "left_semi"), keys, value))
+
+
+def _gathered_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("size"), F.median(value).alias("median"))
+
+
+def _banded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Count the rows in narrow bands of values, then sort only the middle band's distinct values."""
     banded = rows.select(*keys, value, F.floor(F.log(value) * _BANDS_PER_LOG_UNIT).alias("band"))
     group = Window.partitionBy(*keys)
     lower_rank, upper_rank = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")
@@ -28,6 +44,9 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     def holds(rank: Column) -> Column:
         return (rank > F.col("before")) & (rank <= F.col("before") + F.col("count"))
 
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(holds(rank), F.col(value))).cast("double")
+
     middle_bands = (
         banded.groupBy(*keys, "band")
         .count()
@@ -35,16 +54,11 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
         .where(holds(lower_rank) | holds(upper_rank))
         .drop("count")
     )
-    middle_values = (
-        attach(banded, middle_bands, [*keys, "band"])
+    return (
+        attach(banded, materialize(middle_bands), [*keys, "band"])
         .groupBy(*keys, "size", "before", value)
         .count()
         .withColumn("before", F.min("before").over(group.orderBy(value)) + rows_before(value))
-    )
-
-    def value_at(rank: Column) -> Column:
-        return F.max(F.when(holds(rank), F.col(value))).cast("double")
-
-    return middle_values.groupBy(*keys, "size").agg(
-        ((value_at(lower_rank) + value_at(upper_rank)) / 2).alias("median")
+        .groupBy(*keys, "size")
+        .agg(((value_at(lower_rank) + value_at(upper_rank)) / 2).alias("median"))
     )

@@ -106,16 +106,12 @@ def enrich_product(documents: DataFrame) -> DataFrame:
 
 def to_raw_snapshots(documents: DataFrame, source: str, loaded_at: Column) -> DataFrame:
     """Shape documents as rows of the raw table; page labels that they lack become ''."""
-    labels = [
-        F.col(name) if name in documents.columns else F.lit("").alias(name) for name in PAGE_LABELS
-    ]
-    provenance = [name for name in ("source_url", "url_index") if name in documents.columns]
+    documents = documents.withColumnRenamed("fetch_id", "origin_id")
+    present = set(documents.columns)
     return documents.select(
         F.lit(source).alias("source"),
         loaded_at.alias("query_dttm"),
         F.col("document").alias("raw_json"),
-        *labels,
-        *provenance,
-        F.col("fetch_id").alias("origin_id"),
-        "run_date",
+        *[F.col(name) if name in present else F.lit("").alias(name) for name in PAGE_LABELS],
+        *[name for name in ("source_url", "url_index", "origin_id", "run_date") if name in present],
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import month_key, time_literal
-from forecourt.operators.relational import attach
+from forecourt.operators.relational import attach, prefilter
 from forecourt.schemas import SEGMENT
 
 # The pages of one load are stored within this time of each other.
@@ -49,7 +49,7 @@ def run_clock(rows: DataFrame, as_of: datetime | None) -> Column:
 
 
 def latest_load(rows: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
-    """The rows loaded at most `tolerance` before the newest one."""
+    """The rows loaded at most `tolerance` before the newest; with zero, the newest instant's."""
     return _since(rows, lambda newest: newest - F.lit(tolerance))
 
 
@@ -61,4 +61,5 @@ def newest_days(rows: DataFrame, days: int = 1) -> DataFrame:
 def newest_snapshots(rows: DataFrame) -> DataFrame:
     """Every row of each segment's own newest snapshot, however old that is."""
     newest = rows.groupBy(*SEGMENT).agg(F.max("query_dttm").alias("query_dttm"))
-    return attach(rows, newest, [*SEGMENT, "query_dttm"], "left_semi")
+    snapshot = [*SEGMENT, "query_dttm"]
+    return attach(prefilter(rows, newest, snapshot), newest, snapshot, "left_semi")

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
 
+# The most hash values that `prefilter` can ever broadcast.
+_FILTER_SLOTS = 1 << 22
+
 
 def group_for_structs(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by `keys` for aggregates over structs or text. The result has an extra `_hash`.
@@ -55,6 +58,17 @@ def attach(
     return rows.join(summary.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows whose keys occur in `wanted` and a few others, without shuffling `rows`.
+
+    This is a Bloom filter with one hash, to go before an exact join or aggregation. Its size is
+    bounded whatever the number of keys; with many millions of them it merely lets more rows pass.
+    """
+    slot = F.pmod(F.xxhash64(*keys), F.lit(_FILTER_SLOTS))
+    slots = wanted.select(slot.alias("_slot")).distinct()
+    return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive `count` column says, numbered from 0 in `copy`.
 

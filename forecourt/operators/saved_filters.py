@@ -43,7 +43,8 @@ def _matching_cells(filters: DataFrame, cells: DataFrame, how: str) -> DataFrame
         F.col("wanted") == F.coalesce(*finest_first, F.lit("")),
         *[~restricts[name] | F.array_contains(_LISTS[name], F.col(name)) for name in SEGMENT[:2]],
     ]
-    return requests.join(cells, conditions, how)
+    # Spark's size estimates miss how many values a list has, so rule a broadcast out.
+    return requests.join(cells.hint("merge"), conditions, how)
 
 
 def saved_filter_totals(filters: DataFrame, current: DataFrame) -> DataFrame:

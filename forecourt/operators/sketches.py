@@ -13,8 +13,8 @@ from forecourt.operators.relational import at_levels
 # 2^14 registers make a summary of at most 8 KB with a standard error of 0.8%.
 _REGISTER_BITS = 14
 
-# A quantile's rank is off by at most one part in this many.
-_RANK_ACCURACY = 1000
+# A KLL sketch of this size keeps a quantile's rank within about 0.15% of the truth.
+_KLL_SIZE = 2000
 
 _LEVELS = {"model": ("brand", "model"), "brand": ("brand",), "total": ()}
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
@@ -51,16 +51,22 @@ def rolling_unique_cars(sketches: DataFrame, days: int = 30) -> DataFrame:
 
 
 def approx_price_quantiles(offers: DataFrame) -> DataFrame:
-    """Monthly price bands per model, per brand and in total; every sighting counts."""
-    prices = offers.where(is_priced_listing()).select(
-        month_key(F.col("query_dttm")).alias("ym"), "brand", "model", "offer_price"
+    """Monthly price bands per model, per brand and in total; every sighting counts.
+
+    Rows are sketched once, per model. The sketches of brands and of the market are merged from those.
+    """
+    models = (
+        offers.where(is_priced_listing())
+        .groupBy(month_key(F.col("query_dttm")).alias("ym"), "brand", "model")
+        .agg(F.kll_sketch_agg_bigint("offer_price", _KLL_SIZE).alias("sketch"))
     )
-    keys = ("ym", "level", "brand", "model")
-    quantiles = F.percentile_approx("offer_price", list(_QUANTILES.values()), _RANK_ACCURACY)
-    bands = (
-        at_levels(prices, _LEVELS)
-        .groupBy(*keys)
-        .agg(F.count("*").alias("observations"), quantiles.alias("band"))
+    merged = F.kll_merge_agg_bigint("sketch", _KLL_SIZE)
+    bands = [
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(share)).alias(name)
+        for name, share in _QUANTILES.items()
+    ]
+    return (
+        at_levels(models, _LEVELS)
+        .groupBy("ym", "level", "brand", "model")
+        .agg(F.kll_sketch_get_n_bigint(merged).alias("observations"), *bands)
     )
-    columns = [F.col("band")[index].alias(name) for index, name in enumerate(_QUANTILES)]
-    return bands.select(*keys, "observations", *columns)

@@ -46,6 +46,7 @@ def near_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
     """
     probes = _signatures(misspelt.distinct(), "misspelt", (-1, 0, 1))
     index = _signatures(known.distinct(), "known", (0,))
-    candidates = probes.join(index, "signature").select("misspelt", "known").distinct()
+    # Spark's size estimates miss how many signatures a name has, so rule a broadcast out.
+    candidates = probes.join(index.hint("merge"), "signature").drop("signature").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("misspelt", "known"))
     return measured.where(F.col("distance") <= MAX_EDITS)

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.times import to_micros
+from forecourt.schemas import PRICE_OBSERVATIONS
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming import alerts, dashboard, ingest
+from forecourt.streaming import alerts, dashboard, tables
 from forecourt.streaming.landing import StreamJob, replay
 
 
@@ -22,14 +23,14 @@ def _after_snapshots(job: StreamJob, inputs: Inputs) -> Warehouse:
     return _replayed(job, inputs.raw_snapshots(), F.col("snapshot_id"))
 
 
-def _after_history(job: StreamJob, inputs: Inputs) -> Warehouse:
-    return _replayed(job, inputs.offer_history(), to_micros(F.col("query_dttm")))
+def _after_history(job: StreamJob, offers: DataFrame) -> Warehouse:
+    return _replayed(job, offers, to_micros(F.col("query_dttm")))
 
 
 def stream_page_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw rows stored as downloads land: one per page and daily run."""
     fetches = Inputs(spark, sf_dir).page_fetches()
-    stored = _replayed(ingest.page_ingest, fetches, F.col("fetch_id")).raw.read()
+    stored = _replayed(tables.page_ingest, fetches, F.col("fetch_id")).raw.read()
     return stored.select(
         F.col("source_url").alias("url"),
         "run_date",
@@ -42,22 +43,17 @@ def stream_page_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The offer table as kept up by arriving snapshots."""
-    return _after_snapshots(ingest.offer_table, Inputs(spark, sf_dir)).offers.rows()
+    return _after_snapshots(tables.offer_table, Inputs(spark, sf_dir)).offers.rows()
 
 
 def stream_listing_stats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The header table as kept up by arriving snapshots."""
-    return _after_snapshots(ingest.header_table, Inputs(spark, sf_dir)).headers.rows()
+    return _after_snapshots(tables.header_table, Inputs(spark, sf_dir)).headers.rows()
 
 
 def stream_drop_stale(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per arriving snapshot: whether it was stale, and how many rows were stored for it."""
-    warehouse = _after_snapshots(ingest.fresh_tables, Inputs(spark, sf_dir))
-    report = warehouse.arrivals.rows()
-    for name, table in (("offer_rows", warehouse.offers), ("header_rows", warehouse.headers)):
-        counts = table.read().groupBy("snapshot_id").agg(F.count("*").alias(name))
-        report = report.join(counts, "snapshot_id", "left").fillna({name: 0})
-    return report
+    return tables.arrival_report(_after_snapshots(tables.fresh_tables, Inputs(spark, sf_dir)))
 
 
 def stream_offer_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -67,7 +63,7 @@ def stream_offer_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_latest_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of what is on sale, as kept up by arriving offer rows."""
-    warehouse = _after_history(dashboard.on_sale_table, Inputs(spark, sf_dir))
+    warehouse = _after_history(dashboard.on_sale_table, Inputs(spark, sf_dir).offer_history())
     return warehouse.on_sale.read().drop("site")
 
 
@@ -75,9 +71,11 @@ def stream_region_daily_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily supply and prices per region and brand, as kept up by arriving offer rows."""
     inputs = Inputs(spark, sf_dir)
     job = partial(dashboard.region_price_table, dealers=inputs.dealers())
-    return dashboard.region_daily_prices(_after_history(job, inputs))
+    offers = inputs.offer_history().select(PRICE_OBSERVATIONS.names)
+    return dashboard.region_daily_prices(_after_history(job, offers))
 
 
 def stream_delistings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The stays announced as ended after three silent days, as the history streams in."""
-    return _after_history(alerts.delistings, Inputs(spark, sf_dir)).delistings.rows()
+    sightings = Inputs(spark, sf_dir).offer_history().select("offer_url", "query_dttm")
+    return _after_history(alerts.delistings, sightings).delistings.rows()

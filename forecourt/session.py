@@ -2,22 +2,29 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources import files
 
+T = TypeVar("T")
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join partition even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables compress thirty times or more, so even a small file is worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Let Spark release checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    # Recording the Python call site of every column slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -77,3 +84,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Submit independent steps together, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

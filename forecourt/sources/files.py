@@ -1,5 +1,6 @@
 """Listings and small marker files, on whatever file system Spark itself can reach."""
 
+from pathlib import PurePosixPath
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,10 +23,11 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def names(spark: SparkSession, pattern: str) -> list[str]:
-    """The last path element of everything that matches a glob pattern."""
+def glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
+    """The paths that match a pattern, without their scheme and host."""
     system, location = _locate(spark, pattern)
-    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+    found = system.globStatus(location) or ()
+    return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
 
 
 def create(spark: SparkSession, path: str, text: str = "") -> None:

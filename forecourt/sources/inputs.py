@@ -1,6 +1,7 @@
 """The input tables, each read with its declared schema."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -8,16 +9,24 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.sources import files
 
-# By default Spark cuts files into pieces no smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+# Below this many bytes per core, Spark reads a table with fewer tasks than there are cores.
+_SMALL_BYTES_PER_CORE = 2 << 20
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as the Parquet file or folder `NAME.parquet`."""
+    """A folder that holds each input table as the Parquet file or folder `NAME.parquet`.
+
+    `fallbacks` maps table names to the paths to read where the folder has no such table.
+    """
 
     spark: SparkSession
     folder: str
+    fallbacks: Mapping[str, str] = field(default_factory=dict)
+
+    def has(self, name: str) -> bool:
+        """Whether the folder itself holds the table."""
+        return files.exists(self.spark, self._path(name))
 
     def listing_urls(self) -> DataFrame:
         """The configured pages to load."""
@@ -47,12 +56,16 @@ class Inputs:
         """The filter choices that dashboard users saved."""
         return self._read("saved_filters", schemas.SAVED_FILTERS)
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType, spread: bool = False) -> DataFrame:
-        path = f"{self.folder}/{name}.parquet"
+        falls_back = name in self.fallbacks and not self.has(name)
+        path = self.fallbacks[name] if falls_back else self._path(name)
         rows = self.spark.read.schema(schema).parquet(path)
         cores = self.spark.sparkContext.defaultParallelism
         # Markup compresses so well that a table too small to split can still be slow to parse.
         # It is then shuffled by its id; a table that fills the cores by itself never is.
-        if spread and files.size(self.spark, path) < cores * _SMALLEST_SPLIT_BYTES // 2:
+        if spread and files.size(self.spark, path) < cores * _SMALL_BYTES_PER_CORE:
             return rows.repartition(cores, schema.names[0])
         return rows

@@ -114,19 +114,21 @@ class BatchedTable:
         """The stored rows without the partition columns."""
         return self.read().select(self.schema.names)
 
-    def put(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store a batch in place of whatever an earlier attempt at it left, and return it."""
-        write = store_by_month if self._monthly else store
-        return write(_conform(rows, self.schema), f"{self.path}/batch={batch}")
+    def put(self, rows: DataFrame, batch: str, mark: str = "done") -> DataFrame:
+        """Store a batch in place of whatever an earlier attempt at it left, and return it.
 
-    def mark(self, batch: str, label: str) -> None:
-        """Record a label on a finished batch. It lasts exactly as long as the batch's rows."""
-        files.create(self.spark, f"{self.path}/batch={batch}/_mark.{label}")
+        The mark is written once the batch is complete, and lasts exactly as long as its rows.
+        """
+        folder = f"{self.path}/batch={batch}"
+        write = store_by_month if self._monthly else store
+        stored = write(_conform(rows, self.schema), folder)
+        files.create(self.spark, f"{folder}/_mark.{mark}")
+        return stored
 
-    def marks(self, batch_pattern: str) -> list[str]:
-        """The labels on the batches whose names match a glob pattern."""
-        found = files.names(self.spark, f"{self.path}/batch={batch_pattern}/_mark.*")
-        return [name.removeprefix("_mark.") for name in found]
+    def marks(self, batch_pattern: str) -> dict[str, str]:
+        """The mark of each complete batch whose name matches a glob pattern."""
+        found = files.glob(self.spark, f"{self.path}/batch={batch_pattern}/_mark.*")
+        return {path.parent.name.removeprefix("batch="): path.suffix[1:] for path in found}
 
     def truncate(self) -> None:
         """Overwrite the table with no rows, ahead of a rebuild."""
@@ -170,8 +172,8 @@ class StateTable:
         files.create(self.spark, f"{folder}/_version.{version}")
 
     def _version(self) -> int:
-        markers = files.names(self.spark, f"{self.path}/*/_version.*")
-        return max((int(name.removeprefix("_version.")) for name in markers), default=0)
+        markers = files.glob(self.spark, f"{self.path}/*/_version.*")
+        return max((int(path.suffix[1:]) for path in markers), default=0)
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{'odd' if version % 2 else 'even'}"

@@ -37,3 +37,14 @@ class Warehouse:
     def path(self, name: str) -> str:
         """The folder `name` below the root."""
         return f"{self.root}/{name}"
+
+    def input_paths(self) -> dict[str, str]:
+        """Where the warehouse keeps its own version of each input table."""
+        return {
+            "listing_urls": self.path("listing_urls"),
+            "page_fetches": self.pages.path,
+            "raw_snapshots": self.raw.path,
+            "offer_history": self.offers.path,
+            "header_history": self.headers.path,
+            "dealers": self.path("dealers"),
+        }

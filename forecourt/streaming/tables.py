@@ -10,7 +10,7 @@ from forecourt import schemas
 from forecourt.jobs import raw_table
 from forecourt.operators import arrivals, documents, pages
 from forecourt.operators.relational import least_row
-from forecourt.session import cached
+from forecourt.session import cached, side_by_side
 from forecourt.sources.tables import StateTable, store
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.landing import each_batch, is_merged, read_landing
@@ -36,7 +36,7 @@ def page_ingest(
             usable = attempts.where(has_document).withColumnRenamed("url", "source_url")
             first = least_row(usable, load, ["fetch_id", "fetched_at", "document"])
             snapshots = pages.to_raw_snapshots(first, source, F.col("fetched_at"))
-            raw_table.insert(warehouse, snapshots, STREAM_LOADER, load)
+            raw_table.insert(warehouse, snapshots, STREAM_LOADER, load, runs=attempts)
 
     fetches = read_landing(warehouse.spark, landing, schemas.PAGE_FETCHES)
     return each_batch(fetches, warehouse, "page_ingest", handle)
@@ -70,10 +70,22 @@ def fresh_tables(warehouse: Warehouse, landing: str) -> DataStreamWriter:
         newest: datetime | None = clock.read().agg(F.max("query_dttm")).first()[0]
         decisions = warehouse.arrivals.put(arrivals.flag_stale(raw, newest), batch)
         fresh = raw.join(decisions.where("is_stale"), "snapshot_id", "left_anti")
-        warehouse.offers.put(documents.explode_offers(fresh), batch)
-        warehouse.headers.put(documents.listing_stats(fresh), batch)
+        side_by_side(
+            raw.sparkSession,
+            lambda: warehouse.offers.put(documents.explode_offers(fresh), batch),
+            lambda: warehouse.headers.put(documents.listing_stats(fresh), batch),
+        )
         times = decisions.select("query_dttm").union(clock.read())
         clock.commit(times.agg(F.max("query_dttm").alias("query_dttm")), batch=batch)
 
     raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
     return each_batch(raw, warehouse, "fresh", handle)
+
+
+def arrival_report(warehouse: Warehouse) -> DataFrame:
+    """The decision of `fresh_tables` on each snapshot, and how many rows are stored for it."""
+    report = warehouse.arrivals.rows()
+    for name, table in (("offer_rows", warehouse.offers), ("header_rows", warehouse.headers)):
+        counts = table.read().groupBy("snapshot_id").agg(F.count("*").alias(name))
+        report = report.join(counts, "snapshot_id", "left").fillna({name: 0})
+    return report

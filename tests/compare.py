@@ -61,9 +61,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
-def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> None:
-    """The frame has the columns, types and rows of a DuckDB statement."""
+def assert_matches_sql(actual: DataFrame, folder: str, sql: str) -> int:
+    """The frame has the columns, types and rows of a DuckDB statement. Returns the row count."""
     described = run_sql(folder, f"DESCRIBE {sql}")
     expected_types = [(name, SPARK_TYPES[kind]) for name, kind, *_ in described]
     assert actual.dtypes == expected_types, f"{actual.dtypes} != {expected_types}"
-    assert_same_rows(actual, run_sql(folder, sql))
+    expected = run_sql(folder, sql)
+    assert_same_rows(actual, expected)
+    return len(expected)
