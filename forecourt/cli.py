@@ -25,7 +25,7 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import store
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import alerts, dashboard, tables
-from forecourt.streaming.landing import drain
+from forecourt.streaming.landing import run_stream
 
 Command = Callable[[Warehouse, Inputs, Namespace], DataFrame | None]
 Options = dict[str, dict[str, Any]]
@@ -34,6 +34,7 @@ _COMMANDS: dict[str, tuple[Command, Options]] = {}
 
 _RUN_DATE: Options = {"--run-date": {"type": date.fromisoformat, "help": "the run's YYYY-MM-DD"}}
 _SOURCE: Options = {"--source": {"default": DEFAULT_SOURCE, "help": "the site's label"}}
+_ANY_NUMBER = {"nargs": "*", "default": [], "help": "by default all"}
 
 _STREAMS = {
     "pages": tables.page_ingest,
@@ -206,9 +207,7 @@ def _restore(warehouse: Warehouse, _: Inputs, args: Namespace) -> None:
     exchange.restore(warehouse, args.folder)
 
 
-@_command(
-    "offers", {flag: {"nargs": "*", "default": []} for flag in ("--brands", "--models", "--body-ids")}
-)
+@_command("offers", dict.fromkeys(["--brands", "--models", "--body-ids"], _ANY_NUMBER))
 def _offers(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Show what is on sale now, filtered as on the dashboard."""
     serving.register_views(inputs.offer_history(), inputs.header_history(), inputs.dealers())
@@ -241,15 +240,12 @@ def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     job = _STREAMS[args.name]
     if job is dashboard.region_price_table:
         job = partial(job, dealers=inputs.dealers())
-    if args.follow:
-        job(warehouse, args.landing).start().awaitTermination()
-    else:
-        drain(job(warehouse, args.landing))
+    run_stream(warehouse, job, args.landing, args.follow)
 
 
 def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("--warehouse", help="root folder; by default a new one in the shared folder")
+    common.add_argument("--warehouse", help="root folder; by default a scratch folder")
     common.add_argument("--inputs", help="folder of input tables named NAME.parquet")
     common.add_argument("--output", help="new folder for the result; by default it is shown")
     common.add_argument("--master", help="Spark master, unless spark-submit gives one")

@@ -24,6 +24,15 @@ def month_key(moment: Column) -> Column:
     return F.year(moment) * 100 + F.month(moment)
 
 
+def pruning_keys(moment: Column) -> dict[str, Column]:
+    """The columns that stored tables carry so that a time range can skip most of their data.
+
+    The month names a folder. The day lets Parquet skip row groups, which Spark does not do for a
+    filter on a zone-less time.
+    """
+    return {"load_date": moment.cast("date"), "ym": month_key(moment)}
+
+
 def midnights_between(start: str, end: str) -> Column:
     """Calendar days from one time column to another: 23:59 to 00:01 is one day."""
     return F.datediff(F.col(end).cast("date"), F.col(start).cast("date")).cast("bigint")

@@ -1,15 +1,16 @@
-"""Files that leave or enter the warehouse: exports, backups and the dealer guide."""
+"""Files that leave or enter the warehouse: exports, saved files, backups and the guide."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt import schemas
 from forecourt.functions.times import load_day
 from forecourt.jobs import raw_table
 from forecourt.operators import documents, guide, pages
-from forecourt.schemas import DATE, DEALERS, DEFAULT_SOURCE, STORED_SNAPSHOTS, record
+from forecourt.schemas import DATE, DEALERS, DEFAULT_SOURCE, LONG, record
 from forecourt.session import materialize, side_by_side
-from forecourt.sources import text_files
-from forecourt.sources.tables import partition_writer, store
+from forecourt.sources import files, text_files
+from forecourt.sources.tables import StateTable, partition_writer, store
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,7 @@ def export_offers(fetches: DataFrame, folder: str) -> DataFrame:
     They go to `products`, `offers` and `prices` below `folder`, replacing an earlier export.
     Returns the offers as read back.
     """
+    files.claim(fetches.sparkSession, folder)
     products = materialize(
         pages.select_product(fetches, fallback=False).select(
             "fetch_id", F.col("document").alias("raw_json")
@@ -57,31 +59,34 @@ def import_files(warehouse: Warehouse, folder: str, source: str = DEFAULT_SOURCE
     raw_table.insert(warehouse, snapshots, "files", ["source_url", "query_dttm"])
 
 
+def _day_counts(spark: SparkSession, folder: str) -> StateTable:
+    return StateTable(spark, f"{folder}/day_counts", record(day=DATE, count=LONG))
+
+
 def back_up(raw: DataFrame, folder: str) -> None:
-    """Write raw rows as JSON lines, one folder per day, and check that all can be read again.
+    """Write raw rows as JSON lines, one folder per day, and record how many each day has.
 
-    The folders of the days in `raw` are replaced; those of other days stay.
+    The days in `raw` are replaced; the backup's other days stay.
     """
-    dated = raw.drop("ym").withColumn("day", load_day())
+    files.claim(raw.sparkSession, folder)
+    dated = raw.drop(*schemas.PRUNING_KEYS.names).withColumn("day", load_day())
     text_files.write_json(partition_writer(dated, "day"), f"{folder}/raw")
-
-    days = dated.groupBy("day").count().collect()
-    backup = text_files.read_json(raw.sparkSession, f"{folder}/raw", dated.schema)
-    restorable = backup.where(F.col("day").isin([day for day, _ in days])).agg(F.count("snapshot_id"))
-    expected, found = sum(count for _, count in days), restorable.first()[0]
-    if found != expected:
-        raise BackupError(f"{folder} holds {found} rows of these days instead of {expected}")
-
-
-def read_backup(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw rows of all days in a backup."""
-    schema = record(STORED_SNAPSHOTS, day=DATE)
-    return text_files.read_json(spark, f"{folder}/raw", schema).drop("day")
+    recorded, counts = _day_counts(raw.sparkSession, folder), dated.groupBy("day").count()
+    recorded.commit(counts.union(recorded.read().join(counts, "day", "left_anti")))
 
 
 def restore(warehouse: Warehouse, folder: str) -> None:
-    """Replace the raw table by the rows of a backup."""
-    warehouse.raw.replace(read_backup(warehouse.spark, folder))
+    """Replace the raw table by a backup, once every day of it has been read and found complete."""
+    spark = warehouse.spark
+    schema = record(schemas.STORED_SNAPSHOTS, day=DATE)
+    backup = text_files.read_json(spark, f"{folder}/raw", schema)
+    original = dict(_day_counts(spark, folder).read().collect())
+    found = dict(backup.groupBy("day").agg(F.count("snapshot_id")).collect())
+    if damaged := sorted({str(day) for day, _ in original.items() ^ found.items()}):
+        raise BackupError(f"The row counts in {folder} are wrong for {', '.join(damaged)}")
+    warehouse.raw.replace(backup)
+    if (restored := warehouse.raw.read().count()) != sum(original.values()):
+        raise BackupError(f"Restored {restored} rows of {sum(original.values())}")
 
 
 def load_dealer_guide(warehouse: Warehouse, csv_path: str) -> DataFrame:

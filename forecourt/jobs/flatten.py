@@ -12,15 +12,24 @@ from forecourt.session import side_by_side
 from forecourt.sources.tables import BatchedTable
 from forecourt.sources.warehouse import Warehouse
 
+Flatten = Callable[[DataFrame], DataFrame]
+
+# Stands for the id of the last processed snapshot where there is none.
+_NONE = "none"
+
 
 def flattened_through(table: BatchedTable) -> int | None:
     """The highest snapshot id that a table has processed, if any."""
-    return max(map(int, table.marks("after-*").values()), default=None)
+    marks = table.marks("after-*").values()
+    return max((int(mark) for mark in marks if mark != _NONE), default=None)
+
+
+def _last_id(raw: DataFrame) -> str:
+    last = raw.agg(F.max("snapshot_id")).first()[0]
+    return _NONE if last is None else str(last)
 
 
-def _append_backlog(
-    table: BatchedTable, raw: DataFrame, flatten: Callable[[DataFrame], DataFrame]
-) -> bool:
+def _append_backlog(table: BatchedTable, raw: DataFrame, flatten: Flatten) -> bool:
     """Flatten the snapshots after the last processed id, and say whether there were any.
 
     The batch is named after where it starts and marked with where it ends. A run that stops before
@@ -28,12 +37,10 @@ def _append_backlog(
     """
     done = flattened_through(table)
     pending = raw if done is None else raw.where(F.col("snapshot_id") > done)
-    last = pending.agg(F.max("snapshot_id")).first()[0]
-    if last is None:
-        return False
-    batch = f"after-{'none' if done is None else done}"
-    table.put(flatten(pending), batch, mark=str(last))
-    return True
+    last = _last_id(pending)
+    if last != _NONE:
+        table.put(flatten(pending), f"after-{_NONE if done is None else done}", mark=last)
+    return last != _NONE
 
 
 def extend_offers(warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE) -> bool:
@@ -58,14 +65,13 @@ def extend_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
 
 def rebuild_offers(warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE) -> None:
     """Replace the whole offer table by the offers of `raw`."""
-    warehouse.offers.truncate()
-    extend_offers(warehouse, raw, source)
+    offers = documents.explode_offers(raw, source)
+    warehouse.offers.replace(offers, f"after-{_NONE}", mark=_last_id(raw))
 
 
 def rebuild_headers(warehouse: Warehouse, raw: DataFrame) -> None:
     """Replace the whole header table by the headers of `raw`."""
-    warehouse.headers.truncate()
-    extend_headers(warehouse, raw)
+    warehouse.headers.replace(documents.listing_stats(raw), f"after-{_NONE}", mark=_last_id(raw))
 
 
 def adopt_history(table: BatchedTable, rows: DataFrame) -> None:

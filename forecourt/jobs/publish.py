@@ -60,6 +60,6 @@ def write_daily_report(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     report = materialize(
         alerts.daily_report(datasets.offer_lifecycle(offers), alerts.price_drop_alerts(offers))
     )
-    if first := report.first():
-        text_files.write_csv(report, warehouse.path(f"reports/daily/{first.report_date}"))
+    if newest := read_newest_time(offers):
+        text_files.write_csv(report, warehouse.path(f"reports/daily/{newest.date()}"))
     return report

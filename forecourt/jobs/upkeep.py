@@ -26,7 +26,7 @@ def validate_documents(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """
     table = F.when(F.col("verdict") == "ok", "checked").otherwise("quarantine")
     judged = validation.with_verdicts(raw).withColumn("table", table)
-    return store(judged, warehouse.path("validated"), partition_by="table").drop("table")
+    return store(judged, warehouse.path("validated"), partition_by=["table"]).drop("table")
 
 
 def clean_history(warehouse: Warehouse, offers: DataFrame) -> DataFrame:

@@ -56,6 +56,7 @@ def _cells(offers: DataFrame) -> DataFrame:
         exact_medians(prices, [*SEGMENT, "creator_name", "offer_url"], "offer_price")
         .groupBy(*SEGMENT, "creator_name")
         .agg(F.count("*").alias("cars"), F.avg(F.log("median")).alias("mean_log_price"))
+        .repartition(offers.sparkSession.sparkContext.defaultParallelism, *SEGMENT)
         .withColumn("share", F.col("cars") / F.sum("cars").over(Window.partitionBy(*SEGMENT)))
     )
 

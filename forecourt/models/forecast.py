@@ -26,7 +26,7 @@ _MIN_CHANGES = 50
 
 
 def forecast_prices(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """For each segment priced on the cut-off day, the next seven days' forecast, range and actual."""
+    """Per segment priced on the cut-off day: the next seven days' forecast, range and actual."""
     cutoff = cutoff or default_cutoff(offers)
     prices = offers.where(is_priced_listing()).withColumn("day", load_day())
     daily = materialize(
@@ -70,7 +70,8 @@ def _past_changes(daily: DataFrame) -> DataFrame:
         .withColumn("later", F.explode("following"))
         .select("size_class", F.datediff("later.day", "day").alias("horizon"), change.alias("x"))
         .where(F.col("horizon") <= WEEK)
-        .groupingSets([["horizon", "size_class", "x"], ["horizon", "x"]], "horizon", "size_class", "x")
+        .withColumn("size_class", F.explode(F.array("size_class", F.lit(None))))
+        .groupBy("horizon", "size_class", "x")
         .count()
         .groupBy("horizon", "size_class")
         .agg(

@@ -7,15 +7,15 @@ regression. An offer's features only ever use rows up to the day on which it is
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.offers import SIGHTING_ORDER, has_url, is_priced_listing, known_price
 from forecourt.functions.times import load_day
 from forecourt.operators.recency import read_newest_time
-from forecourt.operators.relational import attach, group_for_structs
+from forecourt.operators.relational import attach
 from forecourt.schemas import SEGMENT
 from forecourt.session import materialize
 
@@ -69,7 +69,7 @@ def _offer_days(offers: DataFrame) -> DataFrame:
     )
     rows = offers.where(has_url()).withColumn("day", load_day())
     rows = rows.withColumn("closing", F.when(is_priced_listing(), closing))
-    days = group_for_structs(rows, ["offer_url", "day"]).agg(
+    days = rows.groupBy("offer_url", "day").agg(
         F.max("closing").alias("closing"), F.min(known_price()).alias("lowest_price")
     )
     earlier = Window.partitionBy("offer_url").orderBy("day")
@@ -155,6 +155,6 @@ def _fit(examples: DataFrame, outcome: str) -> Column:
     labelled = examples.select(
         array_to_vector(F.col("x")).alias("features"), F.col(outcome).cast("double").alias("label")
     )
-    model = LogisticRegression(regParam=10 / total, tol=1e-5).fit(labelled)
+    model = GeneralizedLinearRegression(family="binomial", regParam=10 / total).fit(labelled)
     terms = [F.col("x")[index] * float(weight) for index, weight in enumerate(model.coefficients)]
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.offers import SIGHTING_ORDER, has_price, has_segment, has_url
 from forecourt.functions.times import load_day
 from forecourt.operators.components import connected_components
-from forecourt.operators.relational import attach, greatest_row, group_for_structs, least_row
+from forecourt.operators.relational import attach, greatest_row, least_row
 from forecourt.schemas import SEGMENT
 from forecourt.session import materialize
 
@@ -30,8 +30,10 @@ def fill_missing_segments(offers: DataFrame) -> DataFrame:
     """
     now = F.col("query_dttm")
     donor = F.when(has_segment(), F.struct(*SEGMENT, now.alias("donor_dttm")))
-    sightings = group_for_structs(offers.where(has_url()), ["offer_url", "query_dttm"]).agg(
-        F.min(donor).alias("donor"), F.bool_or(~has_segment()).alias("lacks_segment")
+    sightings = (
+        offers.where(has_url())
+        .groupBy("offer_url", "query_dttm")
+        .agg(F.min(donor).alias("donor"), F.bool_or(~has_segment()).alias("lacks_segment"))
     )
 
     def nearest(order: Column) -> Column:

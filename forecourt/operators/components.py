@@ -5,21 +5,23 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.relational import attach, group_for_structs
+from forecourt.operators.relational import attach
 from forecourt.session import materialize
 
+# How many times in a row a pass follows a node to its neighbour of least rank.
+_HOPS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with its `component`, which is one of its nodes.
 
     Each pass merges every node into a neighbour of low random rank and drops the edges that became
     loops. The graph shrinks by a constant factor per pass, so even a long chain takes a logarithmic
-    number of them, and no task ever holds a component or a node's neighbours. `edges` are read
-    several times.
+    number of them, and no task ever holds a component or a node's neighbours.
     """
     merges = []
     for seed in count():
-        merges.append(_merge_targets(edges, seed))
+        merges.append(materialize(_merge_targets(edges, seed)))
         edges = materialize(_contract(edges, merges[-1]))
         if edges.isEmpty():
             break
@@ -30,17 +32,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, where two steps to the neighbour of least rank lead."""
+    """For each node, where a few hops to the neighbour of least rank lead.
+
+    The first pass ranks nodes by their own order, along which chains in real data tend to run.
+    """
 
     def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(node, F.lit(seed)).alias("hash"), F.col(node).alias("node"))
+        chance = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
+        return F.struct(chance.alias("chance"), F.col(node).alias("node"))
 
     ends = edges.select(
         F.least(rank("a"), rank("b")).alias("lower"), F.explode(F.array("a", "b")).alias("node")
     )
-    lowest = group_for_structs(ends, ["node"]).agg(F.min("lower")["node"].alias("component"))
-    steps = lowest.select("node", "component")
-    return _relabel(steps, "component", steps)
+    targets = hop = ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    for _ in range(_HOPS - 1):
+        targets = _relabel(targets, "component", hop)
+    return targets
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

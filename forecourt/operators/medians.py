@@ -33,7 +33,7 @@ def _gathered_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataF
 
 
 def _banded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count the rows in narrow bands of values, then sort only the middle band's distinct values."""
+    """Count rows in narrow bands of values, then sort only the middle band's distinct values."""
     banded = rows.select(*keys, value, F.floor(F.log(value) * _BANDS_PER_LOG_UNIT).alias("band"))
     group = Window.partitionBy(*keys)
     lower_rank, upper_rank = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")

@@ -29,8 +29,8 @@ def label_urls(urls: DataFrame) -> DataFrame:
     The parts count by position alone. A shorter path gives an unknown used car whose body_id is
     its place in the list, so that such pages stay apart.
     """
-    parts = F.col("_parts")
-    defaults = (F.lit("unknown"), F.lit("unknown"), F.col("url_index").cast("string"), F.lit("used"))
+    parts, unknown = F.col("_parts"), F.lit("unknown")
+    defaults = (unknown, unknown, F.col("url_index").cast("string"), F.lit("used"))
     labels = {
         name: F.when(F.size(parts) > len(PAGE_LABELS), parts[position]).otherwise(default)
         for position, (name, default) in enumerate(zip(PAGE_LABELS, defaults), start=1)

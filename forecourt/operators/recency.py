@@ -1,16 +1,15 @@
 """The meanings of "latest": newest time, newest load, newest day and newest snapshot.
 
-Times are found by scalar subqueries, so results stay lazy. Where rows come from a table that is
-partitioned by month, older months are not read at all.
+Times are found by scalar subqueries, so results stay lazy. Where rows come from a warehouse
+table, its older months and days are skipped unread.
 """
 
-from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import month_key, time_literal
+from forecourt.functions.times import pruning_keys, time_literal
 from forecourt.operators.relational import attach, prefilter
 from forecourt.schemas import SEGMENT
 
@@ -18,24 +17,25 @@ from forecourt.schemas import SEGMENT
 LOAD_TOLERANCE = timedelta(seconds=10)
 
 
-def _from_newest(rows: DataFrame, derive: Callable[[Column], Column]) -> Column:
+def _from_newest(rows: DataFrame, value: Column) -> Column:
+    """A subquery for `value`, which is an expression over the greatest `query_dttm`."""
     if "ym" in rows.columns:
         rows = rows.where(F.col("ym") == rows.agg(F.max("ym")).scalar())
-    return rows.agg(derive(F.max("query_dttm"))).scalar()
+    return rows.agg(value).scalar()
 
 
-def _since(rows: DataFrame, start: Callable[[Column], Column]) -> DataFrame:
-    """The rows from a time on that `start` derives from the newest time."""
+def _since(rows: DataFrame, start: Column) -> DataFrame:
+    """The rows from `start` on, which is an expression over the greatest `query_dttm`."""
     recent = rows.where(F.col("query_dttm") >= _from_newest(rows, start))
-    if "ym" in rows.columns:
-        first_month = _from_newest(rows, lambda newest: month_key(start(newest)))
-        return recent.where(F.col("ym") >= first_month)
+    for key, least in pruning_keys(start).items():
+        if key in rows.columns:
+            recent = recent.where(F.col(key) >= _from_newest(rows, least))
     return recent
 
 
 def newest_time(rows: DataFrame) -> Column:
     """The greatest `query_dttm` of `rows`, for use in any query."""
-    return _from_newest(rows, lambda newest: newest)
+    return _from_newest(rows, F.max("query_dttm"))
 
 
 def read_newest_time(rows: DataFrame) -> datetime | None:
@@ -50,12 +50,12 @@ def run_clock(rows: DataFrame, as_of: datetime | None) -> Column:
 
 def latest_load(rows: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
     """The rows loaded at most `tolerance` before the newest; with zero, the newest instant's."""
-    return _since(rows, lambda newest: newest - F.lit(tolerance))
+    return _since(rows, F.max("query_dttm") - F.lit(tolerance))
 
 
 def newest_days(rows: DataFrame, days: int = 1) -> DataFrame:
     """The rows of the newest `days` calendar days."""
-    return _since(rows, lambda newest: F.date_sub(newest, days - 1).cast("timestamp_ntz"))
+    return _since(rows, F.date_sub(F.max("query_dttm"), days - 1).cast("timestamp_ntz"))
 
 
 def newest_snapshots(rows: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 10_000
@@ -11,15 +11,6 @@ _COPIES_PER_CHUNK = 10_000
 _FILTER_SLOTS = 1 << 22
 
 
-def group_for_structs(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    """Group by `keys` for aggregates over structs or text. The result has an extra `_hash`.
-
-    Spark sorts for such aggregates, comparing the first eight bytes of the first key before
-    whole rows. All URLs start alike, so a leading hash of the keys makes that sort much cheaper.
-    """
-    return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys)
-
-
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:
@@ -40,8 +31,8 @@ def least_row(
 def _one_row(
     rows: DataFrame, keys: Sequence[str], choice: Column, totals: Sequence[Column]
 ) -> DataFrame:
-    chosen = group_for_structs(rows, keys).agg(choice.alias("_row"), *totals)
-    return chosen.select("*", "_row.*").drop("_hash", "_row")
+    chosen = rows.groupBy(*keys).agg(choice.alias("_row"), *totals)
+    return chosen.select("*", "_row.*").drop("_row")
 
 
 def attach(

@@ -53,7 +53,7 @@ def rolling_unique_cars(sketches: DataFrame, days: int = 30) -> DataFrame:
 def approx_price_quantiles(offers: DataFrame) -> DataFrame:
     """Monthly price bands per model, per brand and in total; every sighting counts.
 
-    Rows are sketched once, per model. The sketches of brands and of the market are merged from those.
+    Rows are sketched once, per model. The brands and the market merge those sketches.
     """
     models = (
         offers.where(is_priced_listing())

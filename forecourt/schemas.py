@@ -25,6 +25,9 @@ def record(*parts: T.StructType, **columns: T.DataType) -> T.StructType:
     return T.StructType(inherited + [T.StructField(name, kind) for name, kind in columns.items()])
 
 
+# Stored with every table that has a query_dttm, and derived from it.
+PRUNING_KEYS = record(load_date=DATE, ym=T.IntegerType())
+
 LISTING_URLS = record(url_index=LONG, url=TEXT)
 
 PAGE_FETCHES = record(
@@ -113,6 +116,8 @@ SNAPSHOT_ARRIVALS = record(
     snapshot_id=LONG, query_dttm=TIME, newest_before=TIME, is_stale=T.BooleanType()
 )
 
+NEWEST_TIME = record(query_dttm=TIME)
+
 LAST_PRICES = record(offer_url=TEXT, query_dttm=TIME, offer_price=LONG)
 
 LIVE_ALERTS = record(

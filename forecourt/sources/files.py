@@ -5,6 +5,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_OWNER_MARK = "_forecourt"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -50,6 +52,17 @@ def read(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Mark a new or empty folder as the library's own; refuse one that holds anything else.
+
+    Jobs replace their earlier output, so they must never be pointed at somebody else's files.
+    """
+    if not exists(spark, f"{folder}/{_OWNER_MARK}"):
+        if glob(spark, f"{folder}/*"):
+            raise FileExistsError(f"{folder} is not empty, and was not written by this library")
+        create(spark, f"{folder}/{_OWNER_MARK}")
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a scratch folder that this run has just made removed when the application ends."""
     system, location = _locate(spark, path)

@@ -5,15 +5,16 @@ folder that the table names.
 """
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
-from forecourt.functions.times import month_key
-from forecourt.schemas import TEXT, record
+from forecourt.functions.times import pruning_keys
+from forecourt.schemas import PRUNING_KEYS, TEXT, record
 from forecourt.sources import files
 
 
@@ -37,21 +38,21 @@ def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _in_months(rows: DataFrame) -> DataFrame:
-    """Add the month, `ym`, and sort so that every file is written in time order."""
-    dated = rows.withColumn("ym", month_key(F.col("query_dttm")))
+    """Add the pruning keys, and sort so that every file is written in time order."""
+    dated = rows.withColumns(pruning_keys(F.col("query_dttm")))
     return dated.sortWithinPartitions("ym", "query_dttm")
 
 
-def store(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows`, and return them as stored."""
     writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=partition_by)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
 def store_by_month(rows: DataFrame, path: str) -> DataFrame:
     """Like `store`, with one folder per month of `query_dttm`."""
-    return store(_in_months(rows), path, partition_by="ym").drop("ym")
+    return store(_in_months(rows), path, partition_by=["ym"]).select(rows.columns)
 
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -72,8 +73,8 @@ class MonthlyTable:
     schema: StructType
 
     def read(self) -> DataFrame:
-        """The stored rows with their month, `ym`; none before the first write."""
-        return _scan(self.spark, self.path, record(self.schema, ym=IntegerType()))
+        """The stored rows with their pruning keys; none before the first write."""
+        return _scan(self.spark, self.path, record(self.schema, PRUNING_KEYS))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; columns that they lack are stored as null."""
@@ -86,8 +87,7 @@ class MonthlyTable:
 
     def replace_month(self, month: int, rows: DataFrame) -> None:
         """Make `rows` the whole of one month; the other months are not touched."""
-        ordered = _conform(rows, self.schema).sortWithinPartitions("query_dttm")
-        store(ordered, f"{self.path}/ym={month}")
+        store(_in_months(_conform(rows, self.schema)).drop("ym"), f"{self.path}/ym={month}")
 
 
 @dataclass(frozen=True)
@@ -106,12 +106,12 @@ class BatchedTable:
         return "query_dttm" in self.schema.names
 
     def read(self) -> DataFrame:
-        """The stored rows with their `batch` and, if they are timed, their month `ym`."""
-        months = {"ym": IntegerType()} if self._monthly else {}
-        return _scan(self.spark, self.path, record(self.schema, batch=TEXT, **months))
+        """The stored rows with their `batch` and, if they are timed, their pruning keys."""
+        keys = [PRUNING_KEYS] if self._monthly else []
+        return _scan(self.spark, self.path, record(self.schema, *keys, batch=TEXT))
 
     def rows(self) -> DataFrame:
-        """The stored rows without the partition columns."""
+        """The stored rows in the declared columns alone."""
         return self.read().select(self.schema.names)
 
     def put(self, rows: DataFrame, batch: str, mark: str = "done") -> DataFrame:
@@ -130,11 +130,11 @@ class BatchedTable:
         found = files.glob(self.spark, f"{self.path}/batch={batch_pattern}/_mark.*")
         return {path.parent.name.removeprefix("batch="): path.suffix[1:] for path in found}
 
-    def truncate(self) -> None:
-        """Overwrite the table with no rows, ahead of a rebuild."""
-        if files.exists(self.spark, self.path):
-            nothing = no_rows(self.spark, record(self.schema, batch=TEXT))
-            store(nothing, self.path, partition_by="batch")
+    def replace(self, rows: DataFrame, batch: str, mark: str) -> None:
+        """Make one batch of timed rows the whole table."""
+        dated = _in_months(_conform(rows, self.schema)).withColumn("batch", F.lit(batch))
+        store(dated, self.path, partition_by=["batch", "ym"])
+        files.create(self.spark, f"{self.path}/batch={batch}/_mark.{mark}")
 
 
 @dataclass(frozen=True)

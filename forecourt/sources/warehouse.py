@@ -4,15 +4,17 @@ from pyspark.sql import SparkSession
 
 from forecourt import schemas
 from forecourt.session import work_folder
+from forecourt.sources import files
 from forecourt.sources.tables import BatchedTable, MonthlyTable, StateTable
 
 
 class Warehouse:
-    """The tables that jobs read back. Jobs write only to named folders below the root."""
+    """The tables that jobs read back. The root must be new, empty or a warehouse already."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        files.claim(spark, self.root)
 
         self.pages = BatchedTable(spark, self.path("pages"), schemas.PAGE_FETCHES)
         self.raw = MonthlyTable(spark, self.path("raw"), schemas.STORED_SNAPSHOTS)

@@ -10,7 +10,7 @@ from forecourt import schemas
 from forecourt.functions.offers import has_url
 from forecourt.functions.times import to_micros
 from forecourt.operators import arrivals, documents
-from forecourt.session import cached
+from forecourt.session import checkpoint
 from forecourt.sources.tables import StateTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.landing import each_batch, is_merged, read_landing
@@ -20,20 +20,19 @@ def offer_alerts(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     """Alert on first sightings and price drops. Snapshots must land in order of their ids.
 
     Offers are never forgotten, and a load touches most of those on sale. So their last prices are
-    a narrow table that each batch merges in the JVM, rather than state visited key by key in Python.
+    a narrow table that each batch merges in the JVM, not state that Python visits key by key.
     """
     state = StateTable(warehouse.spark, warehouse.path("state/last_prices"), schemas.LAST_PRICES)
 
     def handle(offers: DataFrame, batch: str) -> None:
-        if is_merged(state, batch):
-            return
-        with cached(arrivals.advance_prices(state.read(), offers)) as prices:
+        if not is_merged(state, batch):
+            prices = checkpoint(arrivals.advance_prices(state.read(), offers))
             warehouse.live_alerts.put(arrivals.live_alerts(prices), batch)
             state.commit(prices.where("is_last"), batch=batch)
 
-    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
-    offers = documents.explode_offers(raw).select("snapshot_id", "offer_number", *state.schema.names)
-    return each_batch(offers, warehouse, "offer_alerts", handle)
+    offers = documents.explode_offers(read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS))
+    observations = offers.select("snapshot_id", "offer_number", *state.schema.names)
+    return each_batch(observations, warehouse, "offer_alerts", handle)
 
 
 def _ticks(span: timedelta) -> str:
@@ -58,15 +57,16 @@ def delistings(
         read_landing(warehouse.spark, landing, schemas.OFFER_HISTORY)
         .select("offer_url", "query_dttm", tick.alias("tick"))
         .withWatermark("tick", _ticks(lateness + timedelta(microseconds=1)))
+        # Unlike dropDuplicates, an aggregation merges repeated rows before they are shuffled.
+        .groupBy("offer_url", "tick")
+        .agg(F.min("query_dttm").alias("seen_at"))
         .groupBy("offer_url", F.session_window("tick", _ticks(silence)))
-        .agg(F.collect_set("query_dttm").alias("times"))
-        .select(
-            "offer_url",
-            F.array_min("times").alias("first_seen"),
-            F.array_max("times").alias("last_seen"),
-            F.size("times").alias("sightings"),
-            (F.array_max("times") + F.lit(silence)).alias("gone_at"),
+        .agg(
+            F.min("seen_at").alias("first_seen"),
+            F.max("seen_at").alias("last_seen"),
+            F.count("*").alias("sightings"),
         )
+        .withColumn("gone_at", F.col("last_seen") + F.lit(silence))
     )
 
     def handle(ended: DataFrame, batch: str) -> None:

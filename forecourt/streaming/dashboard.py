@@ -43,7 +43,7 @@ def region_price_table(warehouse: Warehouse, landing: str, dealers: DataFrame) -
         days, months = observations.agg(
             F.collect_set(load_day()), F.collect_set(month_key(load_day()))
         ).first()
-        same_days = F.col("ym").isin(months) & load_day().isin(days)
+        same_days = F.col("ym").isin(months) & F.col("load_date").isin(days)
         known = seen.read().where(same_days & (F.col("batch") != batch))
         new = seen.put(observations.distinct().join(known, seen.schema.names, "left_anti"), batch)
         totals.commit(_add_to_totals(totals.read(), with_region(new, dealers)), batch=batch)

@@ -1,6 +1,7 @@
 """Reading landing folders as streams, and replaying stored tables through them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from forecourt.session import work_folder
+from forecourt.sources import files
 from forecourt.sources.tables import StateTable
 from forecourt.sources.warehouse import Warehouse
 
@@ -38,9 +40,27 @@ def is_merged(state: StateTable, batch: str) -> bool:
     return state.note().get("batch") == batch
 
 
-def drain(stream: DataStreamWriter) -> None:
-    """Process all files that have landed, then stop."""
-    stream.trigger(availableNow=True).start().awaitTermination()
+def run_stream(warehouse: Warehouse, job: StreamJob, landing: str, follow: bool = False) -> None:
+    """Process all files that have landed, then stop or, with `follow`, wait for more."""
+    spark, stream = warehouse.spark, job(warehouse, landing)
+    # Adaptive execution cannot resize the partitions of state, so fit them to the cluster.
+    cores = str(spark.sparkContext.defaultParallelism)
+    with _defaulting(spark, "spark.sql.shuffle.partitions", cores):
+        query = (stream if follow else stream.trigger(availableNow=True)).start()
+    query.awaitTermination()
+
+
+@contextmanager
+def _defaulting(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Give a setting a value for the time being, unless the user has chosen one."""
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
 
 
 def replay(
@@ -58,4 +78,5 @@ def replay(
         delivery = rows if low is None else rows.where(order > low)
         delivery = delivery if high is None else delivery.where(order <= high)
         delivery.write.parquet(landing, mode="append")
-        drain(job(warehouse, landing))
+        run_stream(warehouse, job, landing)
+    files.remove_at_exit(warehouse.spark, landing)

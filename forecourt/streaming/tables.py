@@ -60,9 +60,7 @@ def fresh_tables(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     Use it instead of `offer_table` and `header_table`. Snapshots must land in order of their ids.
     The decision on each is kept in the arrivals table.
     """
-    clock = StateTable(
-        warehouse.spark, warehouse.path("state/newest_time"), schemas.record(query_dttm=schemas.TIME)
-    )
+    clock = StateTable(warehouse.spark, warehouse.path("state/newest_time"), schemas.NEWEST_TIME)
 
     def handle(raw: DataFrame, batch: str) -> None:
         if is_merged(clock, batch):

@@ -113,7 +113,8 @@ def test_unknown_dealers_get_the_nearest_name(spark, folders, tables):
     strangers = run_sql(
         folder,
         """SELECT creator_name, count(DISTINCT nullif(offer_url, '')) FROM offer_history
-           WHERE creator_name NOT IN (SELECT dealer_name FROM dealers UNION SELECT '') GROUP BY 1""",
+           WHERE creator_name NOT IN (SELECT dealer_name FROM dealers UNION SELECT '')
+           GROUP BY 1""",
     )
     expected = []
     for name, cars in strangers:
@@ -121,7 +122,8 @@ def test_unknown_dealers_get_the_nearest_name(spark, folders, tables):
         distance, suggestion = min(near, default=(None, None))
         expected.append((name, cars, suggestion, distance))
     inputs = Inputs(spark, folder)
-    assert_same_rows(guide.unknown_dealer_matches(inputs.offer_history(), inputs.dealers()), expected)
+    matches = guide.unknown_dealer_matches(inputs.offer_history(), inputs.dealers())
+    assert_same_rows(matches, expected)
 
 
 @pytest.fixture(scope="module")

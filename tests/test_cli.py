@@ -48,8 +48,8 @@ def test_two_days_in_the_life_of_a_warehouse(spark, warehouse, run, tmp_path):
     run("daily-load")
     assert warehouse.raw.read().count() == 2
 
-    for words in ("validate", "update-state", "clean-history", "summarize-days", "alerts", "report"):
-        run(words)
+    for name in ("validate", "update-state", "clean-history", "summarize-days", "alerts", "report"):
+        run(name)
     run("flatten", "--rebuild")
     run("audit", "velmora")
     run("export", tmp_path / "export")

@@ -72,7 +72,8 @@ def test_get_escapes_the_address_and_decodes_the_body():
 
 
 def test_get_returns_the_body_of_a_refusal():
-    refusal = HTTPError("", 404, "", response(b"", "text/html; charset=x").headers, io.BytesIO(b"no"))
+    headers = response(b"", "text/html; charset=unheard-of").headers
+    refusal = HTTPError("", 404, "", headers, io.BytesIO(b"no"))
     with mock.patch.object(downloads, "urlopen", side_effect=refusal):
         assert http_get("https://cars.example/", 30) == (404, "no")
 

@@ -3,18 +3,29 @@
 import csv
 import json
 from pathlib import Path
-from unittest import mock
 
 import pytest
 
 from forecourt import schemas
 from forecourt.jobs import exchange, publish, serving, upkeep
 from forecourt.sources import text_files
-from tests.builders import at, fetch, fetches, frame, offer, offers, page, product, snapshot, snapshots
+from forecourt.sources.warehouse import Warehouse
+from tests.builders import (
+    at,
+    fetch,
+    fetches,
+    frame,
+    offer,
+    offers,
+    page,
+    product,
+    snapshot,
+    snapshots,
+)
 from tests.compare import assert_same_rows
 
 # Made up to trip a careless reader or writer.
-TRICKY = ["", " ", '""', '"', "\\", '\\"', "a,b", "#x", "null", "\r", "a\r\nb", "\n", "\0", "﻿Ё"]
+TRICKY = ["", " ", '""', '"', "\\", '\\"', "a,b", "#Ё", "null", "\r", "\r\n", "\n", "\0", "\ufeff"]
 
 
 def lines_of(folder: Path) -> list[str]:
@@ -48,21 +59,40 @@ def test_backup_replaces_only_its_days_and_restores_exactly(spark, warehouse, tm
     assert_same_rows(restored, snapshots(spark, *older, snapshot(101)))
 
 
-def test_backup_notices_missing_rows(spark, tmp_path):
-    exchange.back_up(snapshots(spark, "{}"), str(tmp_path))
-    with mock.patch.object(text_files, "write_json"), pytest.raises(exchange.BackupError):
-        exchange.back_up(snapshots(spark, "{}", "{}"), str(tmp_path))
+def test_an_incomplete_backup_is_not_restored(spark, warehouse, tmp_path):
+    warehouse.raw.replace(snapshots(spark, snapshot(1), snapshot(2, time=at(1))))
+    exchange.back_up(warehouse.raw.read(), str(tmp_path / "backup"))
+    (lost,) = tmp_path.glob("backup/raw/day=2025-03-02/part-*")
+    lost.unlink()
+    with pytest.raises(exchange.BackupError, match="wrong for 2025-03-02"):
+        exchange.restore(warehouse, str(tmp_path / "backup"))
+    assert warehouse.raw.read().count() == 2
+
+
+def test_somebody_elses_folder_is_never_written_to(spark, tmp_path):
+    theirs = tmp_path / "raw" / "theirs.txt"
+    theirs.parent.mkdir()
+    theirs.write_text("keep")
+    for use in (
+        lambda: Warehouse(spark, str(tmp_path)),
+        lambda: exchange.back_up(snapshots(spark, "{}"), str(tmp_path)),
+        lambda: exchange.export_offers(fetches(spark), str(tmp_path)),
+    ):
+        with pytest.raises(FileExistsError):
+            use()
+    assert set(tmp_path.rglob("*")) == {theirs.parent, theirs}
 
 
 def test_saved_files_are_imported_once(warehouse, tmp_path):
     saved = tmp_path / "saved"
     saved.mkdir()
-    (saved / "backup.json").write_text('{\n  "name": "Ё"\n}', "utf-8")
+    document = '{\n  "name": "Ё"\n}'
+    (saved / "backup.json").write_text(document, "utf-8")
     (saved / "listing.html").write_text(page(product()), "utf-8")
     (saved / "sign-in.html").write_text(page(), "utf-8")
     for _ in range(2):
         exchange.import_files(warehouse, str(saved))
-    assert_same_rows(warehouse.raw.read().select("raw_json"), [('{\n  "name": "Ё"\n}',), (product(),)])
+    assert_same_rows(warehouse.raw.read().select("raw_json"), [(document,), (product(),)])
 
 
 def test_csv_round_trip_changes_nothing(spark, tmp_path):

@@ -56,7 +56,7 @@ def state_of(warehouse):
 
 @pytest.mark.parametrize("marker", ["_note", "_version"])
 def test_state_survives_a_stopped_merge_and_ignores_a_repeated_one(spark, warehouse, marker):
-    batches = {"a": offer(price=100), "late": offer(price=50, time=at(-9)), "b": offer("u", 0, at(1))}
+    batches = {"a": offer("u", 100), "late": offer("u", 50, at(-9)), "b": offer("u", 0, at(1))}
     for name in ("a", "late"):
         flatten.upsert_offer_state(warehouse, offers(spark, batches[name]), name)
     with stopping(files, "create", when=lambda _, path, *text: marker in Path(path).name):
@@ -91,14 +91,14 @@ def test_refresh_resumes_after_a_stop_at_each_stage(spark, awkward_inputs, wareh
         with stop:
             refresh(warehouse, awkward_inputs)
 
-    folder = awkward_inputs.folder
-    assert_matches_sql(refresh(warehouse, awkward_inputs), folder, sql_definition("warehouse_refresh"))
+    sent, folder = refresh(warehouse, awkward_inputs), awkward_inputs.folder
+    assert_matches_sql(sent, folder, sql_definition("warehouse_refresh"))
     loaded = len(run_sql(folder, sql_definition("daily_documents")))
     raw_rows = awkward_inputs.raw_snapshots().count() + loaded
     assert warehouse.raw.read().select("snapshot_id").distinct().count() == raw_rows
     assert warehouse.headers.read().count() == raw_rows + awkward_inputs.header_history().count()
 
-    # Without `ym`, the datasets are computed from all months rather than from pruned ones.
+    # Without the pruning keys, the datasets are computed with nothing skipped.
     unpruned = publish.dashboard_datasets(warehouse.offers.rows(), awkward_inputs.dealers())
     for name, rows in unpruned.items():
         assert_same_rows(spark.read.parquet(warehouse.path(f"datasets/{name}")), rows)

@@ -88,7 +88,8 @@ def test_fair_prices(spark, folders, tables):
 def test_fair_price_ignores_the_scored_days(sample):
     rows = sample.offer_history()
     changed = with_other_prices_after(rows, week_ahead.default_cutoff(rows) - timedelta(days=7))
-    assert_same_rows(*[fair_price.price_new_offers(r).drop("actual_price") for r in (rows, changed)])
+    before, after = (fair_price.price_new_offers(r).drop("actual_price") for r in (rows, changed))
+    assert_same_rows(after, before)
 
 
 def test_fair_price_falls_back_to_model_brand_and_market(spark):
@@ -165,8 +166,8 @@ def test_price_forecast(spark, folders, tables):
         starts = pd.DataFrame(last_values, columns=["brand", "model", "body_id", "start"])
         scored = table(forecasts).dropna().merge(starts)
         assert 0.65 <= scored.actual.between(scored.range_low, scored.range_high).mean() <= 0.95
-        error, naive = (np.log(scored[c] / scored.actual).abs().mean() for c in ("forecast", "start"))
-        assert error <= 1.1 * naive
+        error = np.log(scored.forecast / scored.actual).abs().mean()
+        assert error <= 1.1 * np.log(scored.start / scored.actual).abs().mean()
 
 
 def test_price_forecast_ignores_the_week_itself(sample):
@@ -202,7 +203,7 @@ def test_dealer_styles_are_tight_clusters(sample):
 
 @pytest.mark.parametrize("stocks", [(5, 5), (5, 5, 9)])
 def test_equal_dealers_share_a_style(spark, stocks):
-    cars = [offer(str(n), creator_name=str(d)) for d, size in enumerate(stocks) for n in range(size)]
+    cars = [offer(str(n), creator_name=str(d)) for d, k in enumerate(stocks) for n in range(k)]
     found = styles.dealer_styles(offers(spark, *cars)).collect()
     assert len(found) == len(stocks)
     assert len({(row.unique_cars, row.style) for row in found}) == len(set(stocks))

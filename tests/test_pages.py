@@ -46,7 +46,8 @@ def test_only_plain_tags_with_object_bodies_are_blocks(spark):
         fetch(6, page('{"open": 1', "{}")),
     )
     run_on = '{"open": 1</script><script type="application/ld+json">{}'
-    assert_same_rows(pages.extract_jsonld_blocks(downloads), [(1, 0, '{\n"a": 1\n}'), (6, 0, run_on)])
+    blocks = pages.extract_jsonld_blocks(downloads)
+    assert_same_rows(blocks, [(1, 0, '{\n"a": 1\n}'), (6, 0, run_on)])
 
 
 def test_first_product_wins_and_only_block_zero_stands_in(spark):

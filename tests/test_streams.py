@@ -11,7 +11,7 @@ from forecourt.plans.definitions import sql_definition
 from forecourt.sources import files
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import alerts, dashboard, tables
-from forecourt.streaming.landing import drain
+from forecourt.streaming.landing import run_stream
 from tests.builders import at, fetch, fetches, offer, offers, page, product, snapshots, stopping
 from tests.compare import assert_same_rows, run_sql
 
@@ -65,15 +65,15 @@ def test_stops_and_replays_lose_and_double_nothing(awkward_inputs, warehouse, na
     rows, comes_first = cut(awkward_inputs)
 
     rows.where(comes_first).write.parquet(landing)
-    drain(job(warehouse, landing))
+    run_stream(warehouse, job, landing)
     rows.where(~comes_first).write.parquet(landing, mode="append")
     # Stop at the batch's very last step: committing its state or, without any, marking its rows.
     last_step = "_version" if any(Path(warehouse.root).rglob("_version.*")) else "_mark"
     with stopping(files, "create", when=lambda _, path, *text: last_step in Path(path).name):
-        drain(job(warehouse, landing))
-    drain(job(warehouse, landing))
+        run_stream(warehouse, job, landing)
+    run_stream(warehouse, job, landing)
     forget_last_commit(warehouse)
-    drain(job(warehouse, landing))
+    run_stream(warehouse, job, landing)
 
     assert_same_rows(stored(warehouse), run_sql(awkward_inputs.folder, sql_definition(name)))
 
@@ -82,15 +82,15 @@ def test_page_ingest_keeps_the_first_document_of_a_run(spark, warehouse):
     landing = warehouse.path("landing")
     first = '{"@type": "Thing", "@type": "Product"}'
     deliveries = [
-        [fetch(1, None, status=None)],
-        [fetch(2, page()), fetch(3, page("{}", first), fetched_at=at(40)), fetch(4, page(product()))],
+        [fetch(1, None, status=None), fetch(2, page())],
+        [fetch(3, page("{}", first), fetched_at=at(40)), fetch(4, page(product()))],
         [fetch(5, page(product()))],
     ]
     for delivery in deliveries:
         fetches(spark, *delivery).write.parquet(landing, mode="append")
-        drain(tables.page_ingest(warehouse, landing))
+        run_stream(warehouse, tables.page_ingest, landing)
         forget_last_commit(warehouse)
-    drain(tables.page_ingest(warehouse, landing))
+    run_stream(warehouse, tables.page_ingest, landing)
     assert_same_rows(warehouse.raw.read().select("origin_id", "raw_json"), [(3, first)])
     log = spark.read.parquet(warehouse.path("logs/empty_fetches"))
     assert_same_rows(log.select("fetch_id"), [(1,), (2,)])
@@ -101,7 +101,7 @@ def test_a_stay_ends_only_after_more_than_three_days(spark, warehouse):
 
     def ended_after(*rows) -> list[tuple]:
         offers(spark, *rows).write.parquet(landing, mode="append")
-        drain(alerts.delistings(warehouse, landing))
+        run_stream(warehouse, alerts.delistings, landing)
         return [tuple(row) for row in warehouse.delistings.rows().collect()]
 
     assert ended_after(offer("stays"), offer("goes"), offer("", time=at(3))) == []
@@ -113,5 +113,5 @@ def test_repeated_keys_are_read_in_a_stream_as_in_a_batch(spark, warehouse):
     text = '{"offers": {"offerCount": 0, "offerCount": 2}}'
     snapshots(spark, text).write.parquet(warehouse.path("landing"))
     fresh_session = Warehouse(spark.newSession(), warehouse.root)
-    drain(tables.fresh_tables(fresh_session, warehouse.path("landing")))
+    run_stream(fresh_session, tables.fresh_tables, warehouse.path("landing"))
     assert warehouse.offers.read().count() == 2
