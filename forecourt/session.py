@@ -22,6 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The tables compress thirty times or more, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # Keep the state of streams on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Let Spark release checkpoints once nothing refers to them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column slows the building of plans.
