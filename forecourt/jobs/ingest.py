@@ -108,8 +108,11 @@ def strict_load(
 
 def _verify_insert(warehouse: Warehouse, snapshots: DataFrame, source: str) -> None:
     """Compare the row count, newest time and newest size of what was stored with what was sent."""
-    stored = raw_table.stored_by(warehouse, STRICT_LOADER).join(snapshots, "origin_id", "left_semi")
-    sent, found = (loads.verify_load(rows, source).first() for rows in (snapshots, stored))
+    expired = raw_table.expired_from(warehouse, STRICT_LOADER, runs=snapshots)
+    due = snapshots.join(expired, "origin_id", "left_anti")
+    stored = raw_table.stored_by(warehouse, STRICT_LOADER, runs=snapshots)
+    sent = loads.verify_load(due, source).first()
+    found = loads.verify_load(stored.join(due, "origin_id", "left_semi"), source).first()
     if sent != found:
         raise LoadError(f"The raw table holds {found.asDict()} instead of {sent.asDict()}")
 

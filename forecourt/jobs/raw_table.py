@@ -1,7 +1,6 @@
 """Changing the raw table: inserting each snapshot once, and expiring old ones."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -10,17 +9,23 @@ from pyspark.sql import functions as F
 from forecourt.functions.times import time_literal
 from forecourt.jobs.flatten import flattened_through
 from forecourt.operators.recency import read_newest_time
-from forecourt.sources import files
-from forecourt.sources.tables import MonthlyTable, no_rows
 from forecourt.sources.warehouse import Warehouse
 
 
 def stored_by(warehouse: Warehouse, loader: str, runs: DataFrame | None = None) -> DataFrame:
     """The raw rows that a loader has stored, from the first `run_date` in `runs` on."""
-    stored = warehouse.raw.read().where(F.col("loader") == loader)
-    if runs is None:
-        return stored
-    return stored.where(F.col("run_date") >= runs.agg(F.min("run_date")).scalar())
+    return _of_loader(warehouse.raw.read(), loader, runs)
+
+
+def expired_from(warehouse: Warehouse, loader: str, runs: DataFrame | None = None) -> DataFrame:
+    """Like `stored_by`, the keys of the rows that have expired since."""
+    return _of_loader(warehouse.expired_keys.read(), loader, runs)
+
+
+def _of_loader(rows: DataFrame, loader: str, runs: DataFrame | None) -> DataFrame:
+    if runs is not None:
+        rows = rows.where(F.col("run_date") >= runs.agg(F.min("run_date")).scalar())
+    return rows.where(F.col("loader") == loader)
 
 
 def insert(
@@ -30,12 +35,12 @@ def insert(
     key: Sequence[str],
     runs: DataFrame | None = None,
 ) -> None:
-    """Append the snapshots whose `key` this loader has not stored yet, under new, higher ids.
+    """Append the snapshots whose `key` this loader has never stored, under new, higher ids.
 
-    Naming the `runs` that they belong to spares the search for their keys all older files.
+    Naming the `runs` that they belong to lets the search for their keys skip older files.
     """
-    _restore_kept_rows(warehouse)
-    new = snapshots.join(stored_by(warehouse, loader, runs).select(*key), list(key), "left_anti")
+    stored, expired = (rows(warehouse, loader, runs) for rows in (stored_by, expired_from))
+    new = snapshots.join(stored.select(*key).union(expired.select(*key)), list(key), "left_anti")
     # Retention may have removed the highest ids, but the derived tables still remember them.
     highest_id = max(
         warehouse.raw.read().agg(F.max("snapshot_id")).first()[0] or 0,
@@ -55,33 +60,19 @@ def import_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
 def apply_retention(warehouse: Warehouse, days: int = 30, clock: datetime | None = None) -> None:
     """Expire the raw rows more than `days` days older than `clock`, by default the newest row.
 
-    Only months that have expired rows are rewritten. A month's kept rows are first copied aside,
-    so a stop halfway loses nothing: the next change to the table puts them back.
+    Only months that have expired rows are rewritten. The keys of rows that a loader stored are
+    remembered, so that running an old load again does not bring them back.
     """
-    _restore_kept_rows(warehouse)
-    raw, aside = warehouse.raw, _kept_rows(warehouse)
+    raw = warehouse.raw
+    raw.recover()
     clock = clock or read_newest_time(raw.read())
     if clock is None:
         return
     is_kept = F.col("query_dttm") >= time_literal(clock - timedelta(days=days))
-    months = raw.read().groupBy("ym").agg(F.bool_or(is_kept), F.bool_and(is_kept).alias("intact"))
-    nothing = no_rows(warehouse.spark, raw.schema)
-    for month, keeps_rows, _ in months.where(~F.col("intact")).collect():
-        if keeps_rows:
-            aside.replace(raw.read().where((F.col("ym") == month) & is_kept))
-            raw.replace_month(month, aside.read())
-            aside.replace(nothing)
-        else:
-            raw.replace_month(month, nothing)
-
-
-def _kept_rows(warehouse: Warehouse) -> MonthlyTable:
-    return replace(warehouse.raw, path=warehouse.path("raw_kept_rows"))
-
-
-def _restore_kept_rows(warehouse: Warehouse) -> None:
-    """Put back the rows that an interrupted retention run copied aside and did not return."""
-    raw, aside = warehouse.raw, _kept_rows(warehouse)
-    if files.glob(warehouse.spark, f"{aside.path}/ym=*"):
-        raw.append(aside.read().join(raw.read(), ["ym", "snapshot_id"], "left_anti"))
-        aside.replace(no_rows(warehouse.spark, raw.schema))
+    was_loaded = F.col("loader").isNotNull()
+    expired = raw.read().where(~is_kept)
+    loaded_rows = dict(expired.groupBy("ym").agg(F.count_if(was_loaded)).collect())
+    if any(loaded_rows.values()):
+        warehouse.expired_keys.append(expired.where(was_loaded))
+    for month in sorted(loaded_rows):
+        raw.keep_in_month(month, is_kept)

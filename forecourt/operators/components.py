@@ -1,4 +1,4 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by repeated contraction, in the manner of Borůvka's algorithm."""
 
 from itertools import count
 
@@ -34,20 +34,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, where a few hops to the neighbour of least rank lead.
 
+    Such hops end up going to and fro between two nodes, so the lesser of the last two is taken.
     The first pass ranks nodes by their own order, along which chains in real data tend to run.
     """
 
-    def rank(node: str) -> Column:
-        chance = F.xxhash64(node, F.lit(seed)) if seed else F.lit(0)
-        return F.struct(chance.alias("chance"), F.col(node).alias("node"))
+    def link(node: str, neighbour: str) -> Column:
+        chance = F.xxhash64(neighbour, F.lit(seed)) if seed else F.lit(0)
+        rank = F.struct(chance.alias("chance"), F.col(neighbour).alias("neighbour"))
+        return F.struct(F.col(node).alias("node"), rank.alias("rank"))
 
-    ends = edges.select(
-        F.least(rank("a"), rank("b")).alias("lower"), F.explode(F.array("a", "b")).alias("node")
-    )
-    targets = hop = ends.groupBy("node").agg(F.min("lower")["node"].alias("component"))
+    links = edges.select(F.inline(F.array(link("a", "b"), link("b", "a"))))
+    walk = hop = links.groupBy("node").agg(F.min("rank")["neighbour"].alias("component"))
     for _ in range(_HOPS - 1):
-        targets = _relabel(targets, "component", hop)
-    return targets
+        walk = _relabel(walk.withColumn("came_from", F.col("component")), "component", hop)
+    return walk.select("node", F.least("came_from", "component").alias("component"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

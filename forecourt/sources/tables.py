@@ -5,11 +5,12 @@ folder that the table names.
 """
 
 import json
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -66,7 +67,7 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table with one folder per month of `query_dttm`."""
+    """A table of distinct rows with one folder per month of `query_dttm`."""
 
     spark: SparkSession
     path: str
@@ -74,20 +75,56 @@ class MonthlyTable:
 
     def read(self) -> DataFrame:
         """The stored rows with their pruning keys; none before the first write."""
-        return _scan(self.spark, self.path, record(self.schema, PRUNING_KEYS))
+        stored = self._scan(self.path)
+        return stored.unionByName(self._stranded_rows()) if self._has_rows_aside() else stored
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; columns that they lack are stored as null."""
-        dated = _in_months(_conform(rows, self.schema))
-        dated.write.parquet(self.path, mode="append", partitionBy="ym")
+        # A job commits all it finds in its attempt's folder. In the default one, that would
+        # include the finished tasks of an earlier job that was killed.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
+        writer = _in_months(_conform(rows, self.schema)).write.options(**attempt)
+        writer.parquet(self.path, mode="append", partitionBy="ym")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
+        self.recover()
         store_by_month(_conform(rows, self.schema), self.path)
 
-    def replace_month(self, month: int, rows: DataFrame) -> None:
-        """Make `rows` the whole of one month; the other months are not touched."""
-        store(_in_months(_conform(rows, self.schema)).drop("ym"), f"{self.path}/ym={month}")
+    def keep_in_month(self, month: int, keep: Column) -> None:
+        """Rewrite one month with only the rows that meet `keep`; other months are not touched.
+
+        Those rows are first copied aside, where they count as stored until they are back.
+        """
+        self.recover()
+        kept = self.read().where((F.col("ym") == month) & keep)
+        if kept.isEmpty():
+            self._write_month(month, no_rows(self.spark, self.schema))
+        else:
+            self._write_month(month, store_by_month(kept, self._aside))
+            store_by_month(no_rows(self.spark, self.schema), self._aside)
+
+    def recover(self) -> None:
+        """Put back the rows that a stopped rewrite left aside."""
+        if self._has_rows_aside():
+            self.append(self._stranded_rows())
+            store_by_month(no_rows(self.spark, self.schema), self._aside)
+
+    @property
+    def _aside(self) -> str:
+        return f"{self.path}_aside"
+
+    def _scan(self, path: str) -> DataFrame:
+        return _scan(self.spark, path, record(self.schema, PRUNING_KEYS))
+
+    def _has_rows_aside(self) -> bool:
+        return bool(files.glob(self.spark, f"{self._aside}/ym=*"))
+
+    def _stranded_rows(self) -> DataFrame:
+        return self._scan(self._aside).subtract(self._scan(self.path))
+
+    def _write_month(self, month: int, rows: DataFrame) -> None:
+        store(_in_months(rows).drop("ym"), f"{self.path}/ym={month}")
 
 
 @dataclass(frozen=True)

@@ -18,6 +18,7 @@ class Warehouse:
 
         self.pages = BatchedTable(spark, self.path("pages"), schemas.PAGE_FETCHES)
         self.raw = MonthlyTable(spark, self.path("raw"), schemas.STORED_SNAPSHOTS)
+        self.expired_keys = MonthlyTable(spark, self.path("expired_keys"), schemas.EXPIRED_KEYS)
         self.offers = BatchedTable(spark, self.path("offers"), schemas.STORED_OFFERS)
         self.headers = BatchedTable(spark, self.path("headers"), schemas.STORED_HEADERS)
         self.arrivals = BatchedTable(spark, self.path("arrivals"), schemas.SNAPSHOT_ARRIVALS)

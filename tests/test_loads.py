@@ -1,5 +1,6 @@
 """Loading into the raw table and expiring from it, with reruns and stops."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 from unittest import mock
@@ -8,6 +9,7 @@ import pytest
 
 from forecourt.jobs import flatten, ingest, raw_table
 from forecourt.sources.tables import MonthlyTable
+from forecourt.sources.warehouse import Warehouse
 from tests.builders import (
     RUN_DATE,
     at,
@@ -111,15 +113,16 @@ def test_retention_keeps_the_boundary_and_leaves_the_rest_alone(spark, aged):
 
 @pytest.mark.parametrize("rows_left_in_month", [None, 0, 1, 2])
 def test_retention_loses_no_kept_row_when_it_is_stopped(aged, rows_left_in_month):
-    replace_month = MonthlyTable.replace_month
+    write_month = MonthlyTable._write_month
 
     def half_written(table, month, rows):
         if month == 202502 and rows_left_in_month is not None:
-            replace_month(table, month, rows.limit(rows_left_in_month))
+            write_month(table, month, rows.limit(rows_left_in_month))
         return month == 202502
 
-    with stopping(MonthlyTable, "replace_month", when=half_written):
+    with stopping(MonthlyTable, "_write_month", when=half_written):
         raw_table.apply_retention(aged, days=10)
+    assert stored_ids(aged) in ([1, 2, 3, 4], [2, 3, 4])
     raw_table.apply_retention(aged, days=10)
     assert stored_ids(aged) == [2, 3, 4]
 
@@ -131,3 +134,20 @@ def test_ids_of_expired_rows_are_not_given_out_again(spark, warehouse):
     ingest.manual_load(warehouse, fetches(spark, fetch(1, GOOD)))
     flatten.extend_headers(warehouse, warehouse.raw.read())
     assert warehouse.headers.read().count() == 3
+
+
+def test_an_old_load_run_again_does_not_bring_expired_rows_back(spark, warehouse):
+    downloads = fetches(spark, fetch(1, GOOD, "old", fetched_at=at(-40)), fetch(2, GOOD, "new"))
+    for _ in range(2):
+        ingest.strict_load(warehouse, downloads)
+        assert_same_rows(warehouse.expired_keys.read().select("origin_id"), [(1,)])
+    ingest.manual_load(warehouse, downloads)
+    raw_table.apply_retention(warehouse)
+    assert ingest.manual_load(warehouse, downloads).first().first_record == at(seconds=2)
+
+
+def test_finished_tasks_of_a_killed_load_are_not_committed_by_the_next(spark, warehouse, tmp_path):
+    killed = Warehouse(spark, str(tmp_path / "killed"))
+    ingest.manual_load(killed, fetches(spark, fetch(1, GOOD)))
+    shutil.copytree(killed.raw.path, f"{warehouse.raw.path}/_temporary/0/task_1_0001_m_000000")
+    assert ingest.manual_load(warehouse, fetches(spark, fetch(1, GOOD))).first().total_rows == 1
