@@ -1,4 +1,4 @@
-"""Positions and distances on the globe. A place is a struct of `lat` and `lon` in degrees."""
+"""Places and distances on the globe."""
 
 import math
 
@@ -13,6 +13,21 @@ def on_globe(lat: Column, lon: Column) -> Column:
     return lat.between(-90, 90) & lon.between(-180, 180)
 
 
+def place_at(lat: Column, lon: Column) -> Column:
+    """A place: `lat` and `lon` in degrees, and `x`, `y` and `z` in km from the Earth's centre.
+
+    In the latter, the poles and the date line are nothing special.
+    """
+    north, east = F.radians(lat), F.radians(lon)
+    return F.struct(
+        lat.alias("lat"),
+        lon.alias("lon"),
+        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
+    )
+
+
 def distance_km(here: Column, there: Column) -> Column:
     """The great-circle distance between two places, by the haversine formula."""
     north = F.sin(F.radians(there["lat"] - here["lat"]) / 2)
@@ -22,16 +37,6 @@ def distance_km(here: Column, there: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
-def cartesian_km(place: Column) -> dict[str, Column]:
-    """x, y and z from the Earth's centre, where poles and the date line are nothing special."""
-    lat, lon = F.radians(place["lat"]), F.radians(place["lon"])
-    return {
-        "x": EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon),
-        "y": EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon),
-        "z": EARTH_RADIUS_KM * F.sin(lat),
-    }
-
-
 def chord_km(arc_km: float) -> float:
     """The straight line between two places that are `arc_km` apart on the surface."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / (2 * EARTH_RADIUS_KM), math.pi / 2))

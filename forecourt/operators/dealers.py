@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.offers import has_dealer, has_price, has_segment, has_url
 from forecourt.functions.times import midnights_between
-from forecourt.operators import grid
 from forecourt.operators.components import connected_components
+from forecourt.operators.grid import Grid
 from forecourt.operators.guide import dealer_places
 from forecourt.operators.medians import exact_medians
 from forecourt.operators.relational import attach, greatest_row
@@ -81,8 +81,9 @@ def dealer_market_areas(dealers: DataFrame, offers: DataFrame, reach_km: float =
 
     An area is named after its least dealer, and sized by its dealers and their distinct offers.
     """
-    placed = materialize(grid.with_cells(dealer_places(dealers).where(has_dealer()), reach_km))
-    joined_cells = connected_components(grid.linked_cells(placed, reach_km))
+    grid = Grid(reach_km)
+    placed = materialize(dealer_places(dealers).where(has_dealer()).withColumn("cell", grid.cube()))
+    joined_cells = connected_components(grid.linked_cells(placed))
     members = materialize(
         attach(placed, joined_cells.withColumnRenamed("node", "cell"), ["cell"], "left").select(
             "creator_name", F.to_json(F.coalesce("component", "cell")).alias("market")

@@ -1,47 +1,104 @@
-"""Finding what lies within a distance of a place, by cubes of space instead of pairs of places.
+"""Finding what lies within reach of a place, by boxes of space instead of pairs of places.
 
-A cell is a cube whose diagonal is the distance, so all places in one cell are in reach of each
-other. A box describes the places of a cell, or of a part of one, by their bounds.
+Space is cut into cubes. Those of level 0, the cells, have the reach as their diagonal, so all
+places in one cell are in reach of each other. Each further level cuts a cube into smaller ones. A
+box holds the bounds of the places in a cube, their number, and one of them as a sample.
+
+A search pairs each `origin` with the few boxes around it. Where a box is neither wholly in reach
+nor wholly out of it, and the answer still depends on it, the search goes on with its smaller boxes.
 """
 
 import math
+from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.geo import cartesian_km, chord_km, distance_km
+from forecourt.functions.geo import chord_km, distance_km
 from forecourt.operators.relational import attach
 from forecourt.session import materialize
 
+# At this level a cube is smaller than coordinates are precise.
+FINEST_LEVEL = 14
+
+_CUTS_PER_AXIS = 8
 _AXES = ("x", "y", "z")
 
-# Shortcuts on bounds keep this far from the distance, so that rounding never decides.
+# Verdicts on bounds keep this far from the reach, so that rounding never decides one.
 _MARGIN_KM = 1e-6
 
-# A box is cut in four along each axis, or straight into its places if it has no more than that.
-_CUTS_PER_AXIS = 4
-_FEW_PLACES = _CUTS_PER_AXIS**3
-
-
-def _cell_side(reach_km: float) -> float:
-    return (chord_km(reach_km) - 2 * _MARGIN_KM) / math.sqrt(3)
-
-
-def _cube(side_km: float) -> Column:
-    point = cartesian_km(F.col("place"))
-    return F.struct(*[F.floor(point[axis] / side_km).alias(axis) for axis in _AXES])
-
 
-def with_cells(places: DataFrame, reach_km: float) -> DataFrame:
-    """Add the `cell` in which each `place` lies."""
-    return places.withColumn("cell", _cube(_cell_side(reach_km)))
+@dataclass(frozen=True)
+class Grid:
+    """The cubes for one reach. Frames of places have the column `place`."""
+
+    reach_km: float
+
+    def cube(self, place: str = "place", level: int = 0) -> Column:
+        """The cube in which a place lies."""
+        cell_side = (chord_km(self.reach_km) - 2 * _MARGIN_KM) / math.sqrt(3)
+        side = cell_side / _CUTS_PER_AXIS**level
+        return F.struct(*[F.floor(F.col(place)[axis] / side).alias(axis) for axis in _AXES])
+
+    def boxes_around(self, places: DataFrame) -> DataFrame:
+        """Each distinct place as `origin`, with the `cube` and `box` of each cell it may reach."""
+        places = places.select("place").distinct()
+        boxes = places.groupBy(self.cube().alias("cube")).agg(_box().alias("box"))
+        steps = ", ".join(f"struct{step}" for step in product(range(-2, 3), repeat=3))
+        nearby = F.struct(*[(F.col("cube")[axis] + F.col(axis)).alias(axis) for axis in _AXES])
+        # Spark's size estimates miss how many neighbours a cell has, so rule a broadcast out.
+        neighbours = (
+            boxes.select("*", F.expr(f"inline(array({steps}))").alias(*_AXES))
+            .select("cube", "box", nearby.alias("origin_cell"))
+            .hint("merge")
+        )
+        located = places.toDF("origin").withColumn("origin_cell", self.cube("origin"))
+        return located.join(neighbours, "origin_cell").where(self._touches_box())
+
+    def smaller_boxes(
+        self, pairs: DataFrame, places: DataFrame, level: int, keys: Sequence[str] = ()
+    ) -> DataFrame:
+        """Replace each pair's box of `level` by those in it, of places with the same `keys`."""
+        cubes = (self.cube(level=level).alias("cube"), self.cube(level=level + 1).alias("smaller"))
+        parts = places.groupBy(*keys, *cubes).agg(_box().alias("box"))
+        split = attach(pairs.drop("box"), parts, [*keys, "cube"]).where(self._touches_box())
+        return split.drop("cube").withColumnRenamed("smaller", "cube")
+
+    def covers_box(self) -> Column:
+        """Every place in `box` is in reach of `origin`."""
+        return _chord_to_box("high", "low") <= chord_km(self.reach_km) - _MARGIN_KM
+
+    def _touches_box(self) -> Column:
+        return _chord_to_box("low", "high") <= chord_km(self.reach_km) + _MARGIN_KM
+
+    def linked_cells(self, places: DataFrame) -> DataFrame:
+        """The pairs of cells, `a` < `b`, that have places in reach of each other.
+
+        Two cells are settled as soon as any place of one reaches a sample of the other.
+        """
+        places = places.select("place").distinct()
+        pairs = (
+            self.boxes_around(places)
+            .withColumns({"a": F.col("origin_cell"), "b": F.col("cube")})
+            .where(F.col("a") < F.col("b"))
+        )
+        reaches_sample = distance_km(F.col("origin"), F.col("box.sample")) <= self.reach_km
+        links = []
+        for level in range(FINEST_LEVEL + 1):
+            pairs = materialize(pairs.withColumn("is_link", reaches_sample))
+            links.append(pairs.where("is_link").select("a", "b").distinct())
+            pairs = attach(pairs.where(F.col("box.places") > 1), links[-1], ["a", "b"], "left_anti")
+            if pairs.isEmpty():
+                break
+            pairs = self.smaller_boxes(pairs, places, level)
+        return reduce(DataFrame.union, links)
 
 
 def _box() -> Column:
-    """An aggregate over places: their bounds, their number, and one of them as a sample."""
-    point = cartesian_km(F.col("place"))
+    point = F.col("place")
     return F.struct(
         *[F.min(point[axis]).alias(f"low_{axis}") for axis in _AXES],
         *[F.max(point[axis]).alias(f"high_{axis}") for axis in _AXES],
@@ -50,85 +107,15 @@ def _box() -> Column:
     )
 
 
-def _chord_between(near_edge: str, far_edge: str) -> Column:
-    a, b = F.col("box_a"), F.col("box_b")
+def _chord_to_box(edge_ahead: str, edge_behind: str) -> Column:
+    """The straight line from `origin` to the nearest or, with the edges swapped, farthest point."""
+    point, box = F.col("origin"), F.col("box")
     spans = [
         F.greatest(
-            a[f"{near_edge}_{axis}"] - b[f"{far_edge}_{axis}"],
-            b[f"{near_edge}_{axis}"] - a[f"{far_edge}_{axis}"],
+            box[f"{edge_ahead}_{axis}"] - point[axis],
+            point[axis] - box[f"{edge_behind}_{axis}"],
             F.lit(0.0),
         )
         for axis in _AXES
     ]
     return reduce(F.hypot, spans)
-
-
-def _partly_in_reach(reach_km: float) -> Column:
-    return _chord_between("low", "high") <= chord_km(reach_km) + _MARGIN_KM
-
-
-def _wholly_in_reach(reach_km: float) -> Column:
-    return _chord_between("high", "low") <= chord_km(reach_km) - _MARGIN_KM
-
-
-def _neighbouring_boxes(places: DataFrame, reach_km: float) -> DataFrame:
-    boxes = places.groupBy("cell").agg(_box())
-    steps = ", ".join(f"struct{step}" for step in product(range(-2, 3), repeat=3))
-    around = boxes.toDF("a", "box_a").select("*", F.expr(f"inline(array({steps}))").alias(*_AXES))
-    neighbour = F.struct(*[(F.col("a")[axis] + F.col(axis)).alias(axis) for axis in _AXES])
-    # Spark's size estimates miss how many neighbours a cell has, so rule a broadcast out.
-    occupied = boxes.toDF("b", "box_b").hint("merge")
-    pairs = around.select("a", "box_a", neighbour.alias("b")).join(occupied, "b")
-    return pairs.where(_partly_in_reach(reach_km))
-
-
-def neighbouring_cells(places: DataFrame, reach_km: float) -> DataFrame:
-    """The cells `a` and `b` that may have places in reach of each other, a cell with itself too.
-
-    `covers` says that every place of the one is in reach of every place of the other.
-    """
-    covers = _wholly_in_reach(reach_km).alias("covers")
-    return _neighbouring_boxes(places, reach_km).select("a", "b", covers)
-
-
-def linked_cells(places: DataFrame, reach_km: float) -> DataFrame:
-    """The pairs of cells, `a` < `b`, that really have places in reach of each other; some repeat.
-
-    Two boxes are settled when their samples are in reach, or their bounds are not. Only the boxes
-    of unsettled cells are cut up and compared again, so two crowded cities cost a few comparisons.
-    """
-    points = places.select("place", F.col("cell").alias("part")).distinct()
-    pairs = _neighbouring_boxes(points.withColumnRenamed("part", "cell"), reach_km)
-    pairs = pairs.where(F.col("a") < F.col("b"))
-    pairs = pairs.withColumns({"part_a": F.col("a"), "part_b": F.col("b")})
-    touches = distance_km(F.col("box_a.sample"), F.col("box_b.sample")) <= reach_km
-    divisible = F.col("box_a.places") + F.col("box_b.places") > 2
-
-    links, side_km = [], _cell_side(reach_km)
-    while True:
-        pairs = materialize(pairs.where(touches | divisible))
-        links.append(pairs.where(touches).select("a", "b"))
-        pairs = pairs.join(links[-1], ["a", "b"], "left_anti")
-        if pairs.isEmpty():
-            return reduce(DataFrame.union, links)
-        side_km /= _CUTS_PER_AXIS
-        points = materialize(_subdivide(points, side_km))
-        pairs = _pair_parts(pairs, points).where(_partly_in_reach(reach_km))
-
-
-def _subdivide(points: DataFrame, side_km: float) -> DataFrame:
-    """Give each place a smaller `part`; the one that it was in becomes its `whole`."""
-    sized = attach(points, points.groupBy("part").count(), ["part"])
-    singled_out = (F.col("count") <= _FEW_PLACES) | F.lit(side_km < _MARGIN_KM)
-    part = F.struct(_cube(side_km).alias("cube"), F.when(singled_out, F.col("place")).alias("only"))
-    return sized.select("place", F.col("part").alias("whole"), part.alias("part"))
-
-
-def _pair_parts(pairs: DataFrame, points: DataFrame) -> DataFrame:
-    parts = points.groupBy("whole", "part").agg(_box())
-    wholes = pairs.select("a", "b", "part_a", "part_b").toDF("a", "b", "whole_a", "whole_b")
-    return (
-        wholes.join(parts.toDF("whole_a", "part_a", "box_a"), "whole_a")
-        .join(parts.toDF("whole_b", "part_b", "box_b"), "whole_b")
-        .drop("whole_a", "whole_b")
-    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.geo import on_globe
+from forecourt.functions.geo import on_globe, place_at
 from forecourt.functions.offers import has_dealer, has_url
 from forecourt.functions.text import comparable_name
 from forecourt.operators.relational import attach, least_row
@@ -40,7 +40,7 @@ def dealer_places(dealers: DataFrame) -> DataFrame:
     return (
         dealers.where(on_globe(lat, lon) & ((lat != 0) | (lon != 0)))
         .groupBy(F.col("dealer_name").alias("creator_name"))
-        .agg(F.min(F.struct(lat, lon)).alias("place"))
+        .agg(F.min(place_at(lat, lon)).alias("place"))
     )
 
 

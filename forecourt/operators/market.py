@@ -1,9 +1,8 @@
-"""The market as it stands: totals, regions, bargains and nearby rivals."""
+"""The market as it stands: totals, regions, bargains, and new against used."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.geo import distance_km
 from forecourt.functions.offers import (
     SIGHTING_ORDER,
     has_dealer,
@@ -11,8 +10,7 @@ from forecourt.functions.offers import (
     is_priced_listing,
     known_price,
 )
-from forecourt.operators import grid
-from forecourt.operators.guide import dealer_places, with_region
+from forecourt.operators.guide import with_region
 from forecourt.operators.medians import exact_medians
 from forecourt.operators.recency import newest_snapshots
 from forecourt.operators.relational import at_levels, attach, greatest_row, least_row
@@ -110,51 +108,3 @@ def new_vs_used_prices(current: DataFrame, headers: DataFrame) -> DataFrame:
         )
         .withColumn("used_to_new", F.col("used_median") / F.col("new_median"))
     )
-
-
-def cheaper_nearby(current: DataFrame, dealers: DataFrame, reach_km: float = 100.0) -> DataFrame:
-    """For each offer, the cheapest cheaper one of its segment at another dealer within reach."""
-    places = materialize(grid.with_cells(dealer_places(dealers), reach_km))
-    placed = materialize(current.drop("query_dttm", "offer_number").join(places, "creator_name"))
-    shortlist = _possible_rivals(placed, grid.neighbouring_cells(places, reach_km))
-    rivals = (
-        attach(placed, shortlist, [*SEGMENT, "cell"])
-        .withColumn("distance_km", distance_km(F.col("place"), F.col("rival_place")))
-        .where(F.col("rival_dealer") != F.col("creator_name"))
-        .where(F.col("rival_price") < F.col("offer_price"))
-        .where(F.col("distance_km") <= reach_km)
-    )
-    offer = ("offer_url", "creator_name", "offer_price")
-    best = least_row(rivals, offer, ["rival_price", "rival_url", "rival_dealer", "distance_km"])
-    distance = F.round("distance_km", 3).alias("distance_km")
-    return best.select(*offer, "rival_url", "rival_dealer", "rival_price", distance)
-
-
-def _possible_rivals(placed: DataFrame, neighbours: DataFrame) -> DataFrame:
-    """Per segment and cell, the few offers that can be the best rival of an offer in that cell.
-
-    Only a dealer's cheapest offer can be. And once two dealers are surely in reach, one of them is
-    a rival to everybody, so nothing dearer can be: that holds at each place and around each cell.
-    """
-    by_price = ("offer_price", "offer_url")
-    cheapest = least_row(placed, [*SEGMENT, "creator_name"], [*by_price, "place", "cell"])
-    at_place = F.row_number().over(Window.partitionBy(*SEGMENT, "place").orderBy(*by_price))
-    leaders = cheapest.withColumn("at_place", at_place).where(F.col("at_place") <= 2)
-
-    around_cell = Window.partitionBy(*SEGMENT, "b").orderBy(*by_price)
-    sure_and_cheaper = F.count_if("covers").over(
-        around_cell.rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        leaders.join(neighbours, F.col("cell") == F.col("a"))
-        .withColumn("sure_and_cheaper", sure_and_cheaper)
-        .where(F.col("sure_and_cheaper") < 2)
-        .select(
-            *SEGMENT,
-            F.col("b").alias("cell"),
-            F.col("offer_url").alias("rival_url"),
-            F.col("creator_name").alias("rival_dealer"),
-            F.col("offer_price").alias("rival_price"),
-            F.col("place").alias("rival_place"),
-        )
-    )

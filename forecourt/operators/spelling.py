@@ -34,7 +34,9 @@ def _signatures(names: DataFrame, column: str, growths: tuple[int, ...]) -> Data
     middle = F.substr(name, cuts[1] + grown + 1, cuts[2] - cuts[1])
     tail = F.substr(name, cuts[3] + all_growth + 1)
     signature = F.xxhash64(known_length, first, second, head, middle, tail)
-    return names.select(column, choice).select(column, signature.alias("signature"))
+    cores = names.sparkSession.sparkContext.defaultParallelism
+    spread = names.distinct().repartition(cores, column)
+    return spread.select(column, choice).select(column, signature.alias("signature"))
 
 
 def near_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
@@ -44,8 +46,8 @@ def near_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
     three quarters of their text, so a word that many names share makes no large group. No match is
     missed, and the work per name is linear in its length.
     """
-    probes = _signatures(misspelt.distinct(), "misspelt", (-1, 0, 1))
-    index = _signatures(known.distinct(), "known", (0,))
+    probes = _signatures(misspelt, "misspelt", (-1, 0, 1))
+    index = _signatures(known, "known", (0,))
     # Spark's size estimates miss how many signatures a name has, so rule a broadcast out.
     candidates = probes.join(index.hint("merge"), "signature").drop("signature").distinct()
     measured = candidates.withColumn("distance", F.levenshtein("misspelt", "known"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import dealers, history, market, trends, turnover
+from forecourt.operators import dealers, history, market, rivals, trends, turnover
 from forecourt.sources.inputs import Inputs
 
 
@@ -44,7 +44,7 @@ def bargain_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cheaper_nearby(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each offer on sale now, the cheapest rival of its segment within 100 km."""
     inputs = Inputs(spark, sf_dir)
-    return market.cheaper_nearby(market.current_offers(inputs.offer_history()), inputs.dealers())
+    return rivals.cheaper_nearby(market.current_offers(inputs.offer_history()), inputs.dealers())
 
 
 def new_vs_used_prices(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -22,6 +22,9 @@ def spark():
             "spark.driver.memory": "6g",
             # Tests run many short jobs, for which the JVM's optimizing compiler only costs time.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # They also repeat their plans, so keep generated code and share it between sessions.
+            "spark.sql.codegen.cache.maxEntries": "10000",
+            "spark.sql.artifact.isolation.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -5,6 +5,7 @@ import statistics
 from collections import defaultdict
 from itertools import combinations
 from random import Random
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from forecourt import schemas
 from forecourt.operators import dealers, guide, market
 from forecourt.operators.arrivals import flag_stale
 from forecourt.operators.components import connected_components
+from forecourt.operators.grid import Grid
 from forecourt.operators.medians import exact_medians
+from forecourt.operators.rivals import cheaper_nearby
 from forecourt.operators.spelling import near_spellings
 from forecourt.sources.inputs import Inputs
 from tests.builders import at, frame, offer, offers
@@ -130,7 +133,8 @@ def test_unknown_dealers_get_the_nearest_name(spark, folders, tables):
 def crowded_places() -> dict[str, tuple[float, float]]:
     """Dense towns that just touch or just miss each other, a pole, the date line and a scatter."""
     rng, places = Random(4), []
-    for lat, lon in [(0.5, 10.0), (0.7, 10.2), (0.93, 10.43), (1.5, 10.9), (89.9, 0), (5, 179.95)]:
+    towns = [(0.5, 10.0), (0.7, 10.2), (0.93, 10.43), (1.5, 10.9), (1.4, 10.0)]
+    for lat, lon in [*towns, (89.9, 0), (5, 179.95)]:
         for _ in range(150):
             angle, radius = rng.uniform(0, 2 * math.pi), 0.045 * math.sqrt(rng.random())
             places.append((lat + radius * math.sin(angle), lon + radius * math.cos(angle)))
@@ -139,11 +143,20 @@ def crowded_places() -> dict[str, tuple[float, float]]:
     return {f"dealer {number}": place for number, place in enumerate(places)}
 
 
+@pytest.fixture
+def needs_smaller_boxes():
+    """Fail a test whose places turn out too easy to make the grid cut any box."""
+    spy = mock.patch.object(Grid, "smaller_boxes", autospec=True, side_effect=Grid.smaller_boxes)
+    with spy as cut:
+        yield
+    assert cut.called
+
+
 def guide_of(spark, places: dict):
     return frame(spark, schemas.DEALERS, [(name, "", "", *place) for name, place in places.items()])
 
 
-def test_market_areas_of_crowded_towns(spark, crowded_places):
+def test_market_areas_of_crowded_towns(spark, crowded_places, needs_smaller_boxes):
     places = crowded_places
     close = [(a, b) for a, b in combinations(places, 2) if distance_km(places[a], places[b]) <= 25]
     areas = dealers.dealer_market_areas(guide_of(spark, places), offers(spark)).collect()
@@ -153,7 +166,7 @@ def test_market_areas_of_crowded_towns(spark, crowded_places):
     )
 
 
-def test_cheapest_rival_in_crowded_towns(spark, crowded_places):
+def test_cheapest_rival_in_crowded_towns(spark, crowded_places, needs_smaller_boxes):
     rng, places = Random(5), crowded_places
     stock = [
         (rng.randint(1, 40) + int(20 * places[name][0]), f"offer {number}", name)
@@ -166,7 +179,7 @@ def test_cheapest_rival_in_crowded_towns(spark, crowded_places):
                 expected += [(url, rival_url)] if rival_price < price else []
                 break
     rows = offers(spark, *[offer(url, price, creator_name=name) for price, url, name in stock])
-    rivals = market.cheaper_nearby(market.current_offers(rows), guide_of(spark, places))
+    rivals = cheaper_nearby(market.current_offers(rows), guide_of(spark, places))
     assert_same_rows(rivals.select("offer_url", "rival_url"), expected)
 
 
