@@ -1,4 +1,7 @@
-"""Keeping the offer, header and state tables up to date with the raw snapshots."""
+"""Keeping the offer, header and state tables up to date with the raw snapshots.
+
+The raw table gives later snapshots higher ids, so one id records all that a table has processed.
+"""
 
 from collections.abc import Callable
 from functools import partial

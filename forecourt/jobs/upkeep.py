@@ -35,5 +35,10 @@ def clean_history(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
 
 
 def summarize_days(warehouse: Warehouse, offers: DataFrame, dealers: DataFrame) -> DataFrame:
-    """Store a sketch of each region's offers per day as `car_sketches`, and return them."""
-    return store(sketches.daily_car_sketches(offers, dealers), warehouse.path("car_sketches"))
+    """Add offer rows to the stored sketches per region and day, and return all sketches.
+
+    New rows are enough, however late they are, and rows that were added before do no harm.
+    """
+    table, more = warehouse.car_sketches, sketches.daily_car_sketches(offers, dealers)
+    table.commit(sketches.merge_car_sketches(table.read(), more))
+    return table.read()

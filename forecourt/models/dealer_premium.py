@@ -21,7 +21,7 @@ _MAX_STEPS = 1000
 
 
 def dealer_price_premium(
-    offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-7
+    offers: DataFrame, penalty: float = 5.0, tolerance: float = 1e-9
 ) -> DataFrame:
     """Each dealer's `price_factor`, of which 1.05 means five percent dearer.
 

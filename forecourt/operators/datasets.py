@@ -42,20 +42,29 @@ def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> Dat
     """The rows of the latest load at which a price can change, each with its `previous_price`.
 
     Of an offer's rows with the same time, position and price, only the first can differ from its
-    predecessor. The window therefore sees one row per such step, and one row for the offer's whole
-    earlier history. Filler rows, which all share the URL '', shrink to one per time and position.
+    predecessor. So only one row per such step is ordered, behind one row that stands for the
+    offer's whole earlier history.
     """
     latest = recency.latest_load(offers, tolerance)
     older = offers.where(F.col("query_dttm") < recency.newest_time(offers) - F.lit(tolerance))
     earlier = greatest_row(prefilter(older, latest, ["offer_url"]), ["offer_url"], SIGHTING_ORDER)
-    steps = least_row(latest, _STEP, _DETAILS)
-    in_order = Window.partitionBy("offer_url").orderBy(*SIGHTING_ORDER)
-    return (
-        steps.withColumn("_is_latest", F.lit(True))
-        .unionByName(earlier, allowMissingColumns=True)
-        .withColumn("previous_price", F.lag("offer_price", default=0).over(in_order))
-        .where("_is_latest")
-        .drop("_is_latest")
+    steps = least_row(latest, _STEP, _DETAILS).withColumn("is_latest", F.lit(True))
+    ordered = _with_previous_price(steps.unionByName(earlier, allowMissingColumns=True))
+    return ordered.where("is_latest").select(*_STEP, *_DETAILS, "previous_price")
+
+
+def _with_previous_price(steps: DataFrame) -> DataFrame:
+    """Add the price of the offer's step before, or 0, without taking a hot URL into one task.
+
+    All rows without a URL count as one offer. So prices are first ordered within each time and
+    position, and only the two ends of each such run meet the offer's other runs.
+    """
+    run = Window.partitionBy("offer_url", "query_dttm", "offer_number").orderBy("offer_price")
+    below, above = F.lag("offer_price").over(run), F.lead("offer_price").over(run)
+    inner_price = F.when(below.isNotNull() & above.isNotNull(), F.col("offer_price"))
+    ends = Window.partitionBy("offer_url", "inner_price").orderBy(*SIGHTING_ORDER)
+    return steps.withColumns({"below": below, "inner_price": inner_price}).withColumn(
+        "previous_price", F.coalesce("below", F.lag("offer_price", default=0).over(ends))
     )
 
 
@@ -100,7 +109,7 @@ def offer_lifecycle(offers: DataFrame, as_of: datetime | None = None) -> DataFra
 
     An offer whose photo or page changed during that day has one row for each.
     """
-    today = greatest_row(recency.newest_days(offers), OFFER_CARD, [*SIGHTING_ORDER, "creator_name"])
+    today = greatest_row(recency.newest_day(offers), OFFER_CARD, [*SIGHTING_ORDER, "creator_name"])
     first = offers.groupBy("offer_url").agg(F.min("query_dttm").alias("first_seen_date"))
     return attach(today, first, ["offer_url"]).select(
         *OFFER_CARD,

@@ -1,4 +1,4 @@
-"""The meanings of "latest": newest time, newest load, newest day and newest snapshot.
+"""The meanings of "latest": the newest instant, load, day and snapshot.
 
 Times are found by scalar subqueries, so results stay lazy. Where rows come from a warehouse
 table, its older months and days are skipped unread.
@@ -48,14 +48,19 @@ def run_clock(rows: DataFrame, as_of: datetime | None) -> Column:
     return newest_time(rows) if as_of is None else time_literal(as_of)
 
 
+def newest_instant(rows: DataFrame) -> DataFrame:
+    """The rows that carry the newest time."""
+    return _since(rows, F.max("query_dttm"))
+
+
 def latest_load(rows: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
-    """The rows loaded at most `tolerance` before the newest; with zero, the newest instant's."""
+    """The rows loaded at most `tolerance` before the newest."""
     return _since(rows, F.max("query_dttm") - F.lit(tolerance))
 
 
-def newest_days(rows: DataFrame, days: int = 1) -> DataFrame:
-    """The rows of the newest `days` calendar days."""
-    return _since(rows, F.date_sub(F.max("query_dttm"), days - 1).cast("timestamp_ntz"))
+def newest_day(rows: DataFrame) -> DataFrame:
+    """The rows of the newest calendar day."""
+    return _since(rows, F.max("query_dttm").cast("date").cast("timestamp_ntz"))
 
 
 def newest_snapshots(rows: DataFrame) -> DataFrame:

@@ -28,6 +28,12 @@ def daily_car_sketches(offers: DataFrame, dealers: DataFrame) -> DataFrame:
     )
 
 
+def merge_car_sketches(known: DataFrame, more: DataFrame) -> DataFrame:
+    """One sketch per region and day from two sets; an offer that is in both counts once."""
+    both = known.unionByName(more)
+    return both.groupBy("iso_code", "day").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def unique_cars_between(sketches: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Per region, the estimated distinct offers over any range of days."""
     in_range = sketches.where(F.col("day").between(first_day, last_day))

@@ -117,6 +117,8 @@ OFFER_STATE = record(
     offer_number=LONG,
 )
 
+CAR_SKETCHES = record(iso_code=TEXT, day=DATE, sketch=T.BinaryType())
+
 SNAPSHOT_ARRIVALS = record(
     snapshot_id=LONG, query_dttm=TIME, newest_before=TIME, is_stale=T.BooleanType()
 )

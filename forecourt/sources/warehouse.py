@@ -24,6 +24,7 @@ class Warehouse:
         self.arrivals = BatchedTable(spark, self.path("arrivals"), schemas.SNAPSHOT_ARRIVALS)
 
         self.offer_state = StateTable(spark, self.path("offer_state"), schemas.OFFER_STATE)
+        self.car_sketches = StateTable(spark, self.path("car_sketches"), schemas.CAR_SKETCHES)
         self.on_sale = StateTable(spark, self.path("on_sale"), schemas.OFFER_HISTORY)
         self.region_prices = StateTable(
             spark, self.path("region_prices"), schemas.REGION_PRICE_TOTALS

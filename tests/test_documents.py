@@ -1,7 +1,6 @@
 """Flattening documents, with hand-computed results. The faulty documents are made up."""
 
 from collections import Counter
-from datetime import timedelta
 
 from forecourt.operators import documents, recency, validation
 from tests.builders import at, product, snapshot, snapshots
@@ -66,7 +65,7 @@ def test_preview_skips_broken_elements_and_counts_the_rest(spark):
 
 def test_flattening_only_the_newest_instant(spark):
     raw = snapshots(spark, snapshot(1, product(CAR), at(seconds=1)), snapshot(2, product(CAR)))
-    newest = recency.latest_load(raw, tolerance=timedelta(0))
+    newest = recency.newest_instant(raw)
     assert rows_per_snapshot(documents.explode_offers(newest)) == {1: 1}
 
 

@@ -55,7 +55,7 @@ def test_dealer_premium_is_the_least_squares_minimum(spark, folders, tables):
 
     fitted = dealer_premium.dealer_price_premium(history(spark, folders, tables)).collect()
     assert {row.creator_name: row.observations for row in fitted} == dict(effects.sum())
-    assert {row.creator_name: row.price_factor for row in fitted} == pytest.approx(factors, 2e-7)
+    assert {row.creator_name: row.price_factor for row in fitted} == pytest.approx(factors, 1e-9)
 
 
 def test_a_dealer_without_rivals_has_no_premium(spark):

@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.jobs import upkeep
 from forecourt.operators import sketches
 from forecourt.plans.dashboard import queries
 from forecourt.plans.definitions import sql_definition
-from tests.builders import offer, offers
-from tests.compare import run_sql
+from tests.builders import at, offer, offers
+from tests.compare import assert_same_rows, run_sql
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
@@ -69,3 +70,12 @@ def test_sketches_hold_up_on_a_large_group(spark, sample):
     daily = sketches.daily_car_sketches(rows, sample.dealers())
     (region,) = sketches.unique_cars_between(daily, date(2025, 1, 1), date(2025, 3, 1)).collect()
     assert region.cars == pytest.approx(size, rel=0.05)
+
+
+def test_stored_sketches_take_late_and_repeated_rows(spark, sample, warehouse):
+    for rows in ([offer("a"), offer("b", time=at(29))], [offer("a"), offer("c", time=at(-1))]):
+        stored = upkeep.summarize_days(warehouse, offers(spark, *rows), sample.dealers())
+    assert_same_rows(
+        sketches.rolling_unique_cars(stored).select("day", "cars_30d"),
+        [(at(-1).date(), 1), (at().date(), 2), (at(29).date(), 2)],
+    )
