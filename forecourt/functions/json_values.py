@@ -15,6 +15,15 @@ from forecourt.functions.text import digits_to_long
 # In valid JSON: everything from the previous match up to the next number, then that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)([0-9-][0-9.eE+-]*+)'
 
+# The JSON type behind each SQL type; all other SQL types are numbers.
+_TYPE_NAMES = {
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "OBJECT": "object",
+    "ARRAY": "array",
+}
+
 
 def allow_repeated_keys(spark: SparkSession) -> None:
     """Let the last value of a repeated key count; by default Spark rejects the whole document."""
@@ -63,29 +72,31 @@ def is_object(value: Column) -> Column:
     return F.try_variant_get(value, "$", "struct<>").isNotNull()
 
 
-def type_name(value: Column) -> Column:
-    """The value's JSON type: string, number, boolean, object, array or null."""
-    sql_type = F.schema_of_variant(value)
+def _sql_type(value: Column) -> Column:
+    # Spark would describe all that a container holds, and overflow the stack on a deep one.
     return (
-        F.when(sql_type == "STRING", "string")
-        .when(sql_type == "BOOLEAN", "boolean")
-        .when(sql_type == "VOID", "null")
-        .when(sql_type.startswith("OBJECT"), "object")
-        .when(sql_type.startswith("ARRAY"), "array")
-        .when(sql_type.isNotNull(), "number")
+        F.when(is_object(value), "OBJECT")
+        .when(elements(value, shape="struct<>").isNotNull(), "ARRAY")
+        .otherwise(F.schema_of_variant(value))
     )
 
 
+def type_name(value: Column) -> Column:
+    """The value's JSON type: string, number, boolean, object, array or null."""
+    names = F.create_map(*[F.lit(word) for pair in _TYPE_NAMES.items() for word in pair])
+    return F.when(value.isNotNull(), F.coalesce(names[_sql_type(value)], F.lit("number")))
+
+
 def long(value: Column) -> Column:
     """A JSON integer or a string of ASCII digits, if it fits 64 bits; otherwise null."""
-    is_long = F.schema_of_variant(value) == "BIGINT"
+    is_long = _sql_type(value) == "BIGINT"
     from_digits = digits_to_long(string(value))
     return F.when(is_long, F.try_variant_get(value, "$", "bigint")).otherwise(from_digits)
 
 
 def integer(value: Column) -> Column:
     """A JSON integer of up to 38 digits; null for anything else, also for digits in quotes."""
-    sql_type = F.schema_of_variant(value)
+    sql_type = _sql_type(value)
     beyond_long = sql_type.endswith(",0)") & F.try_variant_get(value, "$", "bigint").isNull()
     whole = F.try_variant_get(value, "$", "decimal(38,0)")
     return F.when((sql_type == "BIGINT") | beyond_long, whole)
@@ -114,7 +125,7 @@ def scalar_text(text: Column, document: Column, *keys: str) -> Column:
     """
     value = member(document, *keys)
     rendered = F.try_variant_get(document, _path(keys), "string")
-    sql_type = F.schema_of_variant(value)
+    sql_type = _sql_type(value)
     faithful = (sql_type == "STRING") | ((sql_type == "BIGINT") & (rendered != "0"))
     as_written = string(F.try_parse_json(_quote_numbers(text, F.lit(""))), *keys)
     return F.when(faithful, rendered).when(type_name(value) == "number", as_written)

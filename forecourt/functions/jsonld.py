@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from forecourt.functions import json_values
 
 # A JSON-LD script tag and its object body. (?sU): dots match line breaks, \s all Unicode spaces.
-BLOCK_PATTERN = r'(?sU)<script\s+type="application/ld\+json">\s*(\{.*?\})\s*</script>'
+# If a body never ends, no later one does; `|\{.*` then skips the rest, to keep the search linear.
+BLOCK_PATTERN = r'(?sU)<script\s+type="application/ld\+json">\s*(?:(\{.*?\})\s*</script>|\{.*)'
 
 # Shown for a product, car or seller without a name (Russian for "unknown").
 UNKNOWN_NAME = "Неизвестно"
@@ -14,7 +15,7 @@ UNKNOWN_NAME = "Неизвестно"
 
 def blocks(html: Column) -> Column:
     """The text of each JSON-LD block in page order, valid or not."""
-    return F.regexp_extract_all(html, F.lit(BLOCK_PATTERN), 1)
+    return F.array_remove(F.regexp_extract_all(html, F.lit(BLOCK_PATTERN), 1), "")
 
 
 def is_product(document: Column) -> Column:

@@ -43,7 +43,7 @@ def test_only_plain_tags_with_object_bodies_are_blocks(spark):
         fetch(3, page("[{}]")),
         fetch(4, page("{}"), status=404),
         fetch(5, None),
-        fetch(6, page('{"open": 1', "{}")),
+        fetch(6, page('{"open": 1', "{}", *['{"never closed": 1'] * 100_000)),
     )
     run_on = '{"open": 1</script><script type="application/ld+json">{}'
     blocks = pages.extract_jsonld_blocks(downloads)
