@@ -195,10 +195,11 @@ def _export(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     return exchange.export_offers(loads.of_run(inputs.page_fetches(), args.run_date), args.folder)
 
 
-@_command("backup", {"folder": {}})
+@_command("backup", {"folder": {}, "--since": {"type": date.fromisoformat, "help": "first day"}})
 def _backup(warehouse: Warehouse, _: Inputs, args: Namespace) -> None:
-    """Back the raw table up as JSON by day."""
-    exchange.back_up(warehouse.raw.read(), args.folder)
+    """Back the raw table up as JSON by day; --since spares a day that retention has trimmed."""
+    raw = warehouse.raw.read()
+    exchange.back_up(raw.where(raw["load_date"] >= args.since) if args.since else raw, args.folder)
 
 
 @_command("restore", {"folder": {}})

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. None of them reads or writes a table."""
+"""Transformations from DataFrames to DataFrames. None of them touches a warehouse.
+
+Most are lazy. Those that iterate, or use a result several times, compute it when they are called
+and keep it in the cluster's shared folder.
+"""

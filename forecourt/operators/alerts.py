@@ -5,9 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.offers import has_price, has_url
+from forecourt.functions.offers import SIGHTING_ORDER, has_price, has_url
 from forecourt.operators import datasets
+from forecourt.operators.cleaning import same_car_groups
 from forecourt.operators.recency import LOAD_TOLERANCE
+from forecourt.operators.relational import attach, greatest_row
 from forecourt.schemas import SEGMENT
 
 
@@ -17,6 +19,19 @@ def new_offer_alerts(lifecycle: DataFrame) -> DataFrame:
     return lifecycle.where(is_new).drop("days_since_first", "is_active", "updated_at")
 
 
+def reposted_offers(new_offers: DataFrame, offers: DataFrame) -> DataFrame:
+    """The new-offer alerts that are about a car which was posted before under another URL.
+
+    A repost can hide a price change, so each comes with the first posting's last known price.
+    """
+    reposts = same_car_groups(offers).where("is_repost").select("offer_url", "original_url")
+    last_prices = greatest_row(offers.where(has_price()), ["offer_url"], SIGHTING_ORDER).select(
+        F.col("offer_url").alias("original_url"), F.col("offer_price").alias("original_price")
+    )
+    alerted = new_offers.select("offer_url", *SEGMENT, "first_seen_date", "current_price")
+    return attach(attach(alerted, reposts, ["offer_url"]), last_prices, ["original_url"], "left")
+
+
 def price_cuts(moves: DataFrame, min_percent: float = 0.0) -> DataFrame:
     """The rows of the price dataset in which a real price fell by at least `min_percent`."""
     current = F.col("current_price")

@@ -71,8 +71,9 @@ def same_car_groups(offers: DataFrame, max_photo_offers: int = 20) -> DataFrame:
 
     postings = photos.groupBy("offer_url").agg(F.min("first_seen").alias("first_seen"))
     members = materialize(postings.join(linked.toDF("offer_url", "car"), "offer_url"))
-    originals = least_row(members, ["car"], ["first_seen", "offer_url"], F.count("*"))
-    originals = originals.toDF("car", "group_size", "original_seen", "original_url")
+    originals = least_row(
+        members, ["car"], ["first_seen", "offer_url"], F.count("*").alias("group_size")
+    ).withColumnsRenamed({"first_seen": "original_seen", "offer_url": "original_url"})
     groups = attach(members.drop("first_seen"), originals, ["car"])
     return postings.join(groups, "offer_url", "left").select(
         "offer_url",

@@ -116,6 +116,30 @@ def strict_loads(attempts: DataFrame, max_tries: int = 4) -> DataFrame:
     )
 
 
+def download_health(fetches: DataFrame) -> DataFrame:
+    """Per run, how readily the site answered, and so whether retrying pays.
+
+    `lost_again` counts pages whose last attempt failed after a good one: the daily load skips them.
+    """
+    first_ok, last_ok = F.col("first_ok"), F.col("last_ok")
+    ok_id = F.when(pages.is_ok(), F.col("fetch_id"))
+    per_page = fetches.groupBy(*LOAD).agg(
+        F.count("*").alias("attempts"),
+        F.min("fetch_id").alias("first"),
+        F.max("fetch_id").alias("last"),
+        F.min(ok_id).alias("first_ok"),
+        F.max(ok_id).alias("last_ok"),
+    )
+    return per_page.groupBy("run_date").agg(
+        F.count("*").alias("pages"),
+        F.sum("attempts").alias("attempts"),
+        F.count_if(first_ok == F.col("first")).alias("ok_at_once"),
+        F.count_if(first_ok > F.col("first")).alias("ok_after_retry"),
+        F.count_if(first_ok.isNull()).alias("never_ok"),
+        F.count_if(last_ok < F.col("last")).alias("lost_again"),
+    )
+
+
 def raw_profile(raw: DataFrame) -> DataFrame:
     """One row on the raw table: its row count, time span and document sizes in bytes."""
     size = F.octet_length("raw_json").cast("bigint")

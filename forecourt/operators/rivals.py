@@ -17,6 +17,12 @@ from forecourt.operators.relational import attach, least_row, prefilter
 from forecourt.schemas import SEGMENT
 from forecourt.session import materialize, side_by_side
 
+_AS_RIVAL = {
+    "offer_url": "rival_url",
+    "offer_price": "rival_price",
+    "creator_name": "rival_dealer",
+    "place": "origin",
+}
 _BY_PRICE = ("rival_price", "rival_url")
 _BOX = (*SEGMENT, "cube")
 
@@ -53,9 +59,8 @@ def _shortlists_by_level(
     placed: DataFrame, cells_in_reach: DataFrame, grid: Grid
 ) -> list[DataFrame]:
     """For each level of the grid, the shortlists of the boxes that need no further cutting."""
-    cheapest = least_row(
-        placed, [*SEGMENT, "creator_name"], ["offer_price", "offer_url", "place"]
-    ).toDF(*SEGMENT, "rival_dealer", *_BY_PRICE, "origin")
+    rivals = placed.withColumnsRenamed(_AS_RIVAL)
+    cheapest = least_row(rivals, [*SEGMENT, "rival_dealer"], [*_BY_PRICE, "origin"])
     leaders = _two_cheapest(cheapest, *SEGMENT, "origin").drop("rank")
     occupied = placed.withColumn("cube", grid.cube())
     candidates = prefilter(attach(leaders, cells_in_reach, ["origin"]), occupied, _BOX)

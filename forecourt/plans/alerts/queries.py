@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.jobs import publish
-from forecourt.operators import alerts, saved_filters
+from forecourt.operators import alerts, datasets, saved_filters
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -14,6 +14,12 @@ def new_offer_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish.send_new_offer_alerts(Warehouse.scratch(spark), offers)
 
 
+def reposted_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The newest day's new offers that are really reposts, with their first posting's price."""
+    offers = Inputs(spark, sf_dir).offer_history()
+    return alerts.reposted_offers(alerts.new_offer_alerts(datasets.offer_lifecycle(offers)), offers)
+
+
 def price_drop_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The offers whose price fell in the latest load, as put into the outbox."""
     offers = Inputs(spark, sf_dir).offer_history()

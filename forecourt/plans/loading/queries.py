@@ -29,6 +29,11 @@ def fetch_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return urls.join(attempts, "url").select("url_index", "url", "status", "html", "error")
 
 
+def download_health(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per run, how many pages were answered at once, after a retry, or never."""
+    return loads.download_health(Inputs(spark, sf_dir).page_fetches(spread=False))
+
+
 def audit_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each download looks like a page of Velmora M3 offers."""
     fetches = Inputs(spark, sf_dir).page_fetches()

@@ -14,23 +14,26 @@ from forecourt.sources import files
 
 T = TypeVar("T")
 
-SESSION_SETTINGS = {
+# Settings that only count if they are given before the session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
+    # Let Spark release checkpoints once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column slows the building of plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings for speed, used unless the user has chosen otherwise. No result depends on them.
+DEFAULT_SETTINGS = {
     # Split a hot join partition even where that costs the next step one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The tables compress thirty times or more, so even a small file is worth several tasks.
+    # The tables compress twenty times or so, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # Keep the state of streams on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Let Spark release checkpoints once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every column slows the building of plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -41,26 +44,32 @@ def build_session(
     builder = SparkSession.builder.appName("forecourt")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder below `spark.checkpoint.dir`, which all executors reach.
+    """The folder that all executors reach, as `spark.checkpoint.dir` names it.
 
-    Only a local session may leave the setting out: it then gets a temporary folder.
+    Only a local session may do without one: it then gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="forecourt-"))
-    return context.getCheckpointDir()
+        folder = tempfile.mkdtemp(prefix="forecourt-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def work_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/forecourt-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -44,6 +44,7 @@ def test_two_days_in_the_life_of_a_warehouse(spark, warehouse, run, tmp_path):
     run("backup", tmp_path / "backup")
     run("retention", "--days", 0, "--clock", at(1).isoformat())
     assert warehouse.raw.read().count() == 1
+    run("backup", tmp_path / "backup", "--since", at(1).date())
     run("restore", tmp_path / "backup")
     run("daily-load")
     assert warehouse.raw.read().count() == 2
