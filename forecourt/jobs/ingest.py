@@ -63,9 +63,7 @@ def daily_load(
     and returns the reports. A rerun adds only the pages that are not stored yet.
     """
     last = materialize(loads.last_attempts(pages.with_documents(loads.of_run(fetches, run_date))))
-    runs = last.select("run_date")
-    if run_date is not None:
-        runs = warehouse.spark.range(1).select(F.lit(run_date).alias("run_date"))
+    runs = [run_date] if run_date else loads.run_dates(last)
 
     snapshots = loads.daily_snapshots(urls, last, source)
     details = loads.run_details(urls, last, runs)
@@ -75,8 +73,7 @@ def daily_load(
         lambda: _write_by_run(details, warehouse.path("reports/run_details")),
     )
     report = loads.run_report(details, raw_table.stored_by(warehouse, DAILY_LOADER, runs), runs)
-    reports = _write_by_run(report, warehouse.path("reports/runs"))
-    return reports.join(runs, "run_date", "left_semi")
+    return _write_by_run(report, warehouse.path("reports/runs")).where(F.col("run_date").isin(runs))
 
 
 def strict_load(
@@ -96,8 +93,9 @@ def strict_load(
     _write_by_run(outcomes.where(~succeeded), warehouse.path("notices/failures"))
 
     snapshots = pages.to_raw_snapshots(loaded.where(succeeded), source, F.col("query_dttm"))
-    raw_table.insert(warehouse, snapshots, STRICT_LOADER, _DOWNLOAD, runs=loaded)
-    _verify_insert(warehouse, snapshots, source)
+    runs = loads.run_dates(loaded)
+    raw_table.insert(warehouse, snapshots, STRICT_LOADER, _DOWNLOAD, runs)
+    _verify_insert(warehouse, snapshots, source, runs)
     raw_table.apply_retention(warehouse, retention_days)
     _write_by_run(outcomes.where(succeeded), warehouse.path("notices/successes"))
 
@@ -106,11 +104,13 @@ def strict_load(
     return outcomes
 
 
-def _verify_insert(warehouse: Warehouse, snapshots: DataFrame, source: str) -> None:
+def _verify_insert(
+    warehouse: Warehouse, snapshots: DataFrame, source: str, runs: raw_table.Runs
+) -> None:
     """Compare the row count, newest time and newest size of what was stored with what was sent."""
-    expired = raw_table.expired_from(warehouse, STRICT_LOADER, runs=snapshots)
+    expired = raw_table.expired_from(warehouse, STRICT_LOADER, runs)
     due = snapshots.join(expired, "origin_id", "left_anti")
-    stored = raw_table.stored_by(warehouse, STRICT_LOADER, runs=snapshots)
+    stored = raw_table.stored_by(warehouse, STRICT_LOADER, runs)
     sent = loads.verify_load(due, source).first()
     found = loads.verify_load(stored.join(due, "origin_id", "left_semi"), source).first()
     if sent != found:
@@ -122,7 +122,7 @@ def manual_load(
 ) -> DataFrame:
     """Store the document of every download, repeats included, and profile the raw table."""
     snapshots = pages.to_raw_snapshots(pages.select_product(fetches), source, F.col("fetched_at"))
-    raw_table.insert(warehouse, snapshots, MANUAL_LOADER, _DOWNLOAD, runs=fetches)
+    raw_table.insert(warehouse, snapshots, MANUAL_LOADER, _DOWNLOAD, loads.run_dates(fetches))
     return loads.raw_profile(warehouse.raw.read())
 
 

@@ -1,7 +1,7 @@
 """Changing the raw table: inserting each snapshot once, and expiring old ones."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,20 +11,23 @@ from forecourt.jobs.flatten import flattened_through
 from forecourt.operators.recency import read_newest_time
 from forecourt.sources.warehouse import Warehouse
 
+# The dates of some daily runs, or None for rows of any run or of none.
+Runs = Sequence[date] | None
 
-def stored_by(warehouse: Warehouse, loader: str, runs: DataFrame | None = None) -> DataFrame:
-    """The raw rows that a loader has stored, from the first `run_date` in `runs` on."""
+
+def stored_by(warehouse: Warehouse, loader: str, runs: Runs = None) -> DataFrame:
+    """The raw rows that a loader has stored for `runs`."""
     return _of_loader(warehouse.raw.read(), loader, runs)
 
 
-def expired_from(warehouse: Warehouse, loader: str, runs: DataFrame | None = None) -> DataFrame:
+def expired_from(warehouse: Warehouse, loader: str, runs: Runs = None) -> DataFrame:
     """Like `stored_by`, the keys of the rows that have expired since."""
     return _of_loader(warehouse.expired_keys.read(), loader, runs)
 
 
-def _of_loader(rows: DataFrame, loader: str, runs: DataFrame | None) -> DataFrame:
+def _of_loader(rows: DataFrame, loader: str, runs: Runs) -> DataFrame:
     if runs is not None:
-        rows = rows.where(F.col("run_date") >= runs.agg(F.min("run_date")).scalar())
+        rows = rows.where(F.col("run_date").isin(list(runs)))
     return rows.where(F.col("loader") == loader)
 
 
@@ -33,11 +36,11 @@ def insert(
     snapshots: DataFrame,
     loader: str,
     key: Sequence[str],
-    runs: DataFrame | None = None,
+    runs: Runs = None,
 ) -> None:
     """Append the snapshots whose `key` this loader has never stored, under new, higher ids.
 
-    Naming the `runs` that they belong to lets the search for their keys skip older files.
+    Naming the `runs` that they belong to lets the search for their keys skip other files.
     """
     stored, expired = (rows(warehouse, loader, runs) for rows in (stored_by, expired_from))
     new = snapshots.join(stored.select(*key).union(expired.select(*key)), list(key), "left_anti")

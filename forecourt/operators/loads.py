@@ -4,6 +4,7 @@
 themselves are never shuffled.
 """
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,15 @@ def of_run(fetches: DataFrame, run_date: date | None) -> DataFrame:
     return fetches if run_date is None else fetches.where(F.col("run_date") == run_date)
 
 
+def run_dates(fetches: DataFrame) -> list[date]:
+    """The runs that downloads belong to. There is at most one a day."""
+    return sorted(fetches.agg(F.collect_set("run_date")).first()[0])
+
+
+def _each_run(runs: Sequence[date]) -> Column:
+    return F.explode(F.lit(list(runs)).cast("array<date>")).alias("run_date")
+
+
 def last_attempts(attempts: DataFrame) -> DataFrame:
     """Per page and run, the last attempt, even if an earlier one did better."""
     return greatest_row(attempts, LOAD, ["fetch_id", *attempts.drop("fetch_id", *LOAD).columns])
@@ -37,11 +47,9 @@ def daily_snapshots(urls: DataFrame, last: DataFrame, source: str) -> DataFrame:
     return pages.to_raw_snapshots(documents, source, run_clock)
 
 
-def run_details(urls: DataFrame, last: DataFrame, runs: DataFrame) -> DataFrame:
-    """Per list entry and `run_date` of `runs`, the product that was loaded or why none was."""
-    run_dates = runs.agg(F.collect_set("run_date")).scalar()
-    expected = pages.label_urls(urls).withColumn("_run_dates", run_dates)
-    expected = expected.withColumn("run_date", F.explode("_run_dates"))
+def run_details(urls: DataFrame, last: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Per list entry and run, the product that was loaded or why none was."""
+    expected = pages.label_urls(urls).select("*", _each_run(runs))
     outcome = (
         F.when(F.col("fetch_id").isNull(), "not_fetched")
         .when(~pages.is_ok(), "fetch_failed")
@@ -61,7 +69,7 @@ def run_details(urls: DataFrame, last: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def run_report(details: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFrame:
+def run_report(details: DataFrame, stored: DataFrame, runs: Sequence[date]) -> DataFrame:
     """Per run, how many list entries were parsed, and how many of its rows are in `stored`."""
     listed = details.groupBy("run_date").agg(
         F.count("*").alias("total_urls"),
@@ -75,7 +83,7 @@ def run_report(details: DataFrame, stored: DataFrame, runs: DataFrame) -> DataFr
     warning = F.when(F.col("parsed_urls") == 0, "none_parsed").when(
         F.col("stored_urls") == 0, "none_stored"
     )
-    dates = runs.select("run_date").distinct()
+    dates = details.sparkSession.range(1).select(_each_run(runs))
     counts = dates.join(listed, "run_date", "left").join(found, "run_date", "left").fillna(0)
     return counts.withColumns(
         {

@@ -1,7 +1,7 @@
 """The meanings of "latest": the newest instant, load, day and snapshot.
 
 Times are found by scalar subqueries, so results stay lazy. Where rows come from a warehouse
-table, its older months and days are skipped unread.
+table, nothing but the times is read of its older months and days.
 """
 
 from datetime import datetime, timedelta
@@ -17,30 +17,27 @@ from forecourt.schemas import SEGMENT
 LOAD_TOLERANCE = timedelta(seconds=10)
 
 
-def _from_newest(rows: DataFrame, value: Column) -> Column:
-    """A subquery for `value`, which is an expression over the greatest `query_dttm`."""
-    if "ym" in rows.columns:
-        rows = rows.where(F.col("ym") == rows.agg(F.max("ym")).scalar())
-    return rows.agg(value).scalar()
-
-
 def _since(rows: DataFrame, start: Column) -> DataFrame:
     """The rows from `start` on, which is an expression over the greatest `query_dttm`."""
-    recent = rows.where(F.col("query_dttm") >= _from_newest(rows, start))
-    for key, least in pruning_keys(start).items():
-        if key in rows.columns:
-            recent = recent.where(F.col(key) >= _from_newest(rows, least))
+    recent = rows.where(F.col("query_dttm") >= rows.agg(start).scalar())
+    least = pruning_keys(start)
+    if "ym" in rows.columns:
+        recent = recent.where(F.col("ym") >= rows.agg(least["ym"]).scalar())
+    if "load_date" in rows.columns:
+        # Spark merges subqueries of the same shape, and does not push a merged one into Parquet.
+        daily = rows.groupBy("load_date").agg(F.max("query_dttm").alias("query_dttm"))
+        recent = recent.where(F.col("load_date") >= daily.agg(least["load_date"]).scalar())
     return recent
 
 
 def newest_time(rows: DataFrame) -> Column:
     """The greatest `query_dttm` of `rows`, for use in any query."""
-    return _from_newest(rows, F.max("query_dttm"))
+    return rows.agg(F.max("query_dttm")).scalar()
 
 
 def read_newest_time(rows: DataFrame) -> datetime | None:
     """The greatest `query_dttm` of `rows`, computed now."""
-    return rows.sparkSession.range(1).select(newest_time(rows)).first()[0]
+    return rows.agg(F.max("query_dttm")).first()[0]
 
 
 def run_clock(rows: DataFrame, as_of: datetime | None) -> Column:

@@ -93,7 +93,8 @@ def run_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per daily load and listed URL, the product that was loaded or why none was."""
     inputs = Inputs(spark, sf_dir)
     last = loads.last_attempts(pages.with_documents(inputs.page_fetches()).drop("document"))
-    return loads.run_details(inputs.listing_urls(), last, inputs.page_fetches(spread=False))
+    runs = loads.run_dates(inputs.page_fetches(spread=False))
+    return loads.run_details(inputs.listing_urls(), last, runs)
 
 
 def strict_page_load(spark: SparkSession, sf_dir: str) -> DataFrame:

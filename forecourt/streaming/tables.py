@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from forecourt import schemas
 from forecourt.jobs import raw_table
-from forecourt.operators import arrivals, documents, pages
+from forecourt.operators import arrivals, documents, loads, pages
 from forecourt.operators.relational import least_row
 from forecourt.session import cached, side_by_side
 from forecourt.sources.tables import StateTable, store
@@ -36,7 +36,7 @@ def page_ingest(
             usable = attempts.where(has_document).withColumnRenamed("url", "source_url")
             first = least_row(usable, load, ["fetch_id", "fetched_at", "document"])
             snapshots = pages.to_raw_snapshots(first, source, F.col("fetched_at"))
-            raw_table.insert(warehouse, snapshots, STREAM_LOADER, load, runs=attempts)
+            raw_table.insert(warehouse, snapshots, STREAM_LOADER, load, loads.run_dates(attempts))
 
     fetches = read_landing(warehouse.spark, landing, schemas.PAGE_FETCHES)
     return each_batch(fetches, warehouse, "page_ingest", handle)

@@ -5,6 +5,7 @@ from pathlib import Path
 from unittest import mock
 from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,16 +55,24 @@ def test_filters_and_columns_reach_the_scan(sample, capsys):
     assert f"ReadSchema: struct<{narrow}>" in plan
 
 
-def test_the_latest_load_is_read_from_its_month_alone(spark, sample, warehouse):
-    warehouse.offers.put(offers(spark, offer(time=at(-40)), offer()), "all")
+def test_the_latest_load_skips_older_months_and_days(spark, sample, warehouse):
+    for batch, days in (("old-month", -30), ("old-day", 0), ("latest", 5)):
+        warehouse.offers.put(offers(spark, offer(time=at(days))), batch)
+    for path in Path(warehouse.offers.path).glob("batch=old-*/*/*.parquet"):
+        damage_column(path, warehouse.offers.schema.names.index("creator_name"))
     stored = warehouse.offers.read()
-    for path in Path(warehouse.offers.path).glob("*/ym=202501/*.parquet"):
-        # Made-up damage to the old month's rows. The footer, which holds no rows, stays whole.
-        path.write_bytes(b"PAR1" + bytes(200) + path.read_bytes()[204:])
-        path.with_name(f".{path.name}.crc").unlink()
-    assert datasets.dealer_geo(stored, sample.dealers()).count() == 1
+    assert len(datasets.dealer_geo(stored, sample.dealers()).collect()) == 1
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        stored.agg(F.max("query_dttm")).collect()
+        stored.where("batch = 'old-day'").collect()
+
+
+def damage_column(path: Path, index: int) -> None:
+    """Made-up damage to one column of a Parquet file, so that reading it cannot go unnoticed."""
+    chunk = pq.read_metadata(path).row_group(0).column(index)
+    with path.open("r+b") as file:
+        file.seek(chunk.dictionary_page_offset or chunk.data_page_offset)
+        file.write(bytes(chunk.total_compressed_size))
+    path.with_name(f".{path.name}.crc").unlink()
 
 
 def test_a_hot_key_is_split_when_it_meets_its_own_summary(spark, capsys):
