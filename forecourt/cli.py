@@ -60,7 +60,7 @@ def _command(name: str, options: Options | None = None) -> Callable[[Command], C
 def _load_urls(warehouse: Warehouse, _: Inputs, args: Namespace) -> DataFrame:
     """Replace the list of pages to load."""
     urls = text_files.read_csv(warehouse.spark, args.csv, LISTING_URLS)
-    return store(urls, warehouse.input_paths()["listing_urls"])
+    return store(urls, warehouse.path("listing_urls"))
 
 
 @_command("load-dealers", {"csv": {"help": "CSV files of dealer_name,iso_code,city,lat,lon"}})
@@ -224,7 +224,7 @@ def _sql(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
 
 @_command("query", {"name": {"choices": sorted(all_queries())}})
 def _query(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
-    """Run a ready-made query over the tables in --inputs."""
+    """Run a ready-made query over the tables in --inputs or, without it, over the warehouse."""
     return all_queries()[args.name](inputs.spark, inputs.folder)
 
 
@@ -268,10 +268,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error("give --warehouse, --inputs or both")
     spark = build_session(args.master)
     warehouse = Warehouse(spark, args.warehouse) if args.warehouse else Warehouse.scratch(spark)
-    inputs = Inputs(spark, args.inputs or warehouse.path("inputs"), warehouse.input_paths())
+    inputs = Inputs(spark, args.inputs or warehouse.root, warehouse.root)
     try:
         result = args.run(warehouse, inputs, args)
-    except (ingest.LoadError, exchange.BackupError) as failure:
+    except (ingest.LoadError, exchange.BackupError, FileNotFoundError) as failure:
         print(failure, file=sys.stderr)
         return 1
     if result is not None and args.output:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from forecourt.jobs import flatten, ingest, publish, raw_table
 from forecourt.operators import alerts
 from forecourt.session import side_by_side
+from forecourt.sources import files
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
@@ -34,14 +35,20 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_date: date | None = None)
     return publish.send(warehouse, "alerts", feed, offers)
 
 
+def _is_foreign(inputs: Inputs, name: str, own_path: str) -> bool:
+    """Whether the inputs have a table of this name that is not the warehouse's own."""
+    location = inputs.location(name)
+    return location is not None and not files.same(inputs.spark, location, own_path)
+
+
 def _adopt_histories(warehouse: Warehouse, inputs: Inputs) -> None:
-    if inputs.has("offer_history"):
+    if _is_foreign(inputs, "offer_history", warehouse.offers.path):
         flatten.adopt_history(warehouse.offers, inputs.offer_history())
-    if inputs.has("header_history"):
+    if _is_foreign(inputs, "header_history", warehouse.headers.path):
         flatten.adopt_history(warehouse.headers, inputs.header_history())
 
 
 def _load_snapshots(warehouse: Warehouse, inputs: Inputs, run_date: date | None) -> None:
-    if inputs.has("raw_snapshots"):
+    if _is_foreign(inputs, "raw_snapshots", warehouse.raw.path):
         raw_table.import_snapshots(warehouse, inputs.raw_snapshots())
     ingest.daily_load(warehouse, inputs.listing_urls(), inputs.page_fetches(), run_date)

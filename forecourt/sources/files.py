@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def same(spark: SparkSession, *paths: str) -> bool:
+    """Whether the paths are spellings of one location."""
+    located = [_locate(spark, path) for path in paths]
+    return len({system.makeQualified(location).toString() for system, location in located}) == 1
+
+
 def size(spark: SparkSession, path: str) -> int:
     """The bytes stored at or below `path`."""
     system, location = _locate(spark, path)
@@ -52,12 +58,17 @@ def read(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def is_claimed(spark: SparkSession, folder: str) -> bool:
+    """Whether this library has marked the folder as its own."""
+    return exists(spark, f"{folder}/{_OWNER_MARK}")
+
+
 def claim(spark: SparkSession, folder: str) -> None:
     """Mark a new or empty folder as the library's own; refuse one that holds anything else.
 
     Jobs replace their earlier output, so they must never be pointed at somebody else's files.
     """
-    if not exists(spark, f"{folder}/{_OWNER_MARK}"):
+    if not is_claimed(spark, folder):
         if glob(spark, f"{folder}/*"):
             raise FileExistsError(f"{folder} is not empty, and was not written by this library")
         create(spark, f"{folder}/{_OWNER_MARK}")

@@ -1,13 +1,14 @@
 """The input tables, each read with its declared schema."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
 from forecourt.sources import files
+from forecourt.sources.warehouse import TABLE_FOLDERS
 
 # Below this many bytes per core, Spark reads a table with fewer tasks than there are cores.
 _SMALL_BYTES_PER_CORE = 2 << 20
@@ -15,18 +16,22 @@ _SMALL_BYTES_PER_CORE = 2 << 20
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as the Parquet file or folder `NAME.parquet`.
+    """A folder that holds each input table as `NAME.parquet`, or the root of a warehouse.
 
-    `fallbacks` maps table names to the paths to read where the folder has no such table.
+    A table that is not there is read from the warehouse at `warehouse_root`, if that is given.
     """
 
     spark: SparkSession
     folder: str
-    fallbacks: Mapping[str, str] = field(default_factory=dict)
+    warehouse_root: str | None = None
 
-    def has(self, name: str) -> bool:
-        """Whether the folder itself holds the table."""
-        return files.exists(self.spark, self._path(name))
+    def location(self, name: str) -> str | None:
+        """Where a table is read from; None if it is nowhere."""
+        roots = [self.folder, self.warehouse_root] if self.warehouse_root else [self.folder]
+        warehouses = (root for root in roots if files.is_claimed(self.spark, root))
+        stored = (f"{root}/{TABLE_FOLDERS[name]}" for root in warehouses)
+        candidates = chain([self._plain_path(name)], stored)
+        return next((path for path in candidates if files.exists(self.spark, path)), None)
 
     def listing_urls(self) -> DataFrame:
         """The configured pages to load."""
@@ -56,12 +61,15 @@ class Inputs:
         """The filter choices that dashboard users saved."""
         return self._read("saved_filters", schemas.SAVED_FILTERS)
 
-    def _path(self, name: str) -> str:
+    def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def _read(self, name: str, schema: StructType, spread: bool = False) -> DataFrame:
-        falls_back = name in self.fallbacks and not self.has(name)
-        path = self.fallbacks[name] if falls_back else self._path(name)
+        path = self.location(name)
+        if path is None:
+            raise FileNotFoundError(f"There is no table {name} in {self.folder}")
+        if path != self._plain_path(name) and "query_dttm" in schema.names:
+            schema = schemas.record(schema, schemas.PRUNING_KEYS)
         rows = self.spark.read.schema(schema).parquet(path)
         cores = self.spark.sparkContext.defaultParallelism
         # Markup compresses so well that a table too small to split can still be slow to parse.

@@ -7,6 +7,17 @@ from forecourt.session import work_folder
 from forecourt.sources import files
 from forecourt.sources.tables import BatchedTable, MonthlyTable, StateTable
 
+# The folder in which a warehouse keeps its own version of each input table.
+TABLE_FOLDERS = {
+    "listing_urls": "listing_urls",
+    "page_fetches": "pages",
+    "raw_snapshots": "raw",
+    "offer_history": "offers",
+    "header_history": "headers",
+    "dealers": "dealers",
+    "saved_filters": "saved_filters",
+}
+
 
 class Warehouse:
     """The tables that jobs read back. The root must be new, empty or a warehouse already."""
@@ -41,14 +52,3 @@ class Warehouse:
     def path(self, name: str) -> str:
         """The folder `name` below the root."""
         return f"{self.root}/{name}"
-
-    def input_paths(self) -> dict[str, str]:
-        """Where the warehouse keeps its own version of each input table."""
-        return {
-            "listing_urls": self.path("listing_urls"),
-            "page_fetches": self.pages.path,
-            "raw_snapshots": self.raw.path,
-            "offer_history": self.offers.path,
-            "header_history": self.headers.path,
-            "dealers": self.path("dealers"),
-        }

@@ -41,6 +41,9 @@ def test_two_days_in_the_life_of_a_warehouse(spark, warehouse, run, tmp_path):
     run("sql", "SELECT city FROM dealer_geo", "--output", tmp_path / "cities")
     assert_same_rows(spark.read.parquet(str(tmp_path / "cities")), [("Town",)])
 
+    run("query", "price_periods", "--output", tmp_path / "periods")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "periods")).select("price"), [(100,), (90,)])
+
     run("backup", tmp_path / "backup")
     run("retention", "--days", 0, "--clock", at(1).isoformat())
     assert warehouse.raw.read().count() == 1
@@ -64,6 +67,11 @@ def test_strict_load_fails_loudly(spark, warehouse, run, capsys):
     assert "1 pages gave no data" in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(run, capsys):
+    run("report", status=1)
+    assert "no table offer_history" in capsys.readouterr().err
+
+
 def test_streams_and_queries_run_by_name(spark, warehouse, run, folders, tmp_path, capsys):
     offers(spark, offer()).write.parquet(str(tmp_path / "landing"))
     run("stream", "region-prices", tmp_path / "landing", "--inputs", folders["awkward"])
