@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.offers import has_price, has_url
 from forecourt.functions.times import time_literal
-from forecourt.operators.relational import attach, least_row
-from forecourt.schemas import LAST_PRICES
+from forecourt.operators.relational import attach, greatest_row, least_row, prefilter
 from forecourt.session import checkpoint
 
 _BEFORE = (Window.unboundedPreceding, -1)
@@ -38,21 +37,29 @@ def flag_stale(snapshots: DataFrame, newest_so_far: datetime | None) -> DataFram
     )
 
 
-def advance_prices(last_prices: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each offer's known last price, followed by those of its new observations that move time on.
+def price_observations(offers: DataFrame) -> DataFrame:
+    """Per offer and load time, the price at its last position in the first snapshot to arrive."""
+    priced = offers.where(has_url() & has_price()).withColumn("from_end", -F.col("offer_number"))
+    order = ["snapshot_id", "from_end", "offer_price"]
+    return least_row(priced, ["offer_url", "query_dttm"], order).drop("from_end")
+
+
+def last_prices(prices: DataFrame) -> DataFrame:
+    """Each offer's newest time and price."""
+    return greatest_row(prices, ["offer_url"], ["query_dttm", "offer_price"])
 
-    An observation counts only if it is newer than all that arrived before it. Rows carry their
-    `previous_price` and `is_last`; those from `last_prices` have no `snapshot_id`.
+
+def accept_prices(known: DataFrame, observations: DataFrame) -> DataFrame:
+    """The observations that are newer than all of their offer's earlier and `known` ones.
+
+    Each has its `previous_price`, and `is_last` if no later one was accepted.
     """
-    priced = offers.where(has_url() & has_price()).withColumn("from_end", -F.col("offer_number"))
-    # Of an offer's rows with one time, only the last position of the first snapshot can count.
-    observations = least_row(
-        priced, ["offer_url", "query_dttm"], ["snapshot_id", "from_end", "offer_price"]
-    ).select(*LAST_PRICES.names, "snapshot_id")
-    arrival = Window.partitionBy("offer_url").orderBy(F.asc_nulls_first("snapshot_id"))
+    earlier = prefilter(known, observations, ["offer_url"])
+    # Known prices have no snapshot_id, and so come first.
+    arrival = Window.partitionBy("offer_url").orderBy("snapshot_id", "query_dttm")
     newest_before = F.col("newest_before")
     return (
-        observations.unionByName(last_prices, allowMissingColumns=True)
+        observations.unionByName(earlier, allowMissingColumns=True)
         .withColumn("newest_before", F.max("query_dttm").over(arrival.rowsBetween(*_BEFORE)))
         .where(newest_before.isNull() | (F.col("query_dttm") > newest_before))
         .select(
@@ -60,14 +67,15 @@ def advance_prices(last_prices: DataFrame, offers: DataFrame) -> DataFrame:
             F.lag("offer_price").over(arrival).alias("previous_price"),
             F.lead("query_dttm").over(arrival).isNull().alias("is_last"),
         )
+        .where(F.col("snapshot_id").isNotNull())
     )
 
 
 def live_alerts(prices: DataFrame) -> DataFrame:
-    """The first sightings and price drops among the rows of `advance_prices`."""
+    """The first sightings and price drops among the rows of `accept_prices`."""
     previous, current = F.col("previous_price"), F.col("offer_price")
     alert = F.when(previous.isNull(), "new_offer").when(current < previous, "price_drop")
-    return prices.where(F.col("snapshot_id").isNotNull() & alert.isNotNull()).select(
+    return prices.where(alert.isNotNull()).select(
         "snapshot_id",
         "offer_url",
         alert.alias("alert"),

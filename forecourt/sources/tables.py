@@ -6,7 +6,7 @@ folder that the table names.
 
 import json
 import secrets
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -214,3 +214,43 @@ class StateTable:
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{'odd' if version % 2 else 'even'}"
+
+
+class ChangeLog:
+    """State too large to rewrite for every batch: a `StateTable`, and the batches since.
+
+    A batch stores only the rows that it changes, so a key may have several. Once `max_pending`
+    batches are waiting, the next one folds them all into the table with `compact`.
+    """
+
+    def __init__(
+        self, table: StateTable, compact: Callable[[DataFrame], DataFrame], max_pending: int
+    ) -> None:
+        self._table, self._compact, self._max_pending = table, compact, max_pending
+        self._changes = BatchedTable(table.spark, f"{table.path}/changes", table.schema)
+
+    def read(self) -> DataFrame:
+        """The table's rows and all changes since."""
+        changes = self._changes.read().where(F.col("batch").isin(list(self._pending())))
+        return self._table.read().union(_conform(changes, self._table.schema))
+
+    def has(self, batch: str) -> bool:
+        """Whether `batch` is among the last ones added."""
+        return batch in self._folded() or batch in self._pending().values()
+
+    def add(self, rows: DataFrame, batch: str) -> None:
+        """Record a batch's changes, all or none of them."""
+        pending = self._pending()
+        if len(pending) < self._max_pending:
+            self._changes.put(rows, f"slot-{len(pending)}", mark=batch)
+        else:
+            everything = self.read().union(_conform(rows, self._table.schema))
+            folded = [*self._changes.marks("*").values(), batch]
+            self._table.commit(self._compact(everything), batches=folded)
+
+    def _folded(self) -> list[str]:
+        return self._table.note().get("batches", [])
+
+    def _pending(self) -> dict[str, str]:
+        folded, slots = self._folded(), self._changes.marks("*")
+        return {slot: batch for slot, batch in slots.items() if batch not in folded}

@@ -11,28 +11,32 @@ from forecourt.functions.offers import has_url
 from forecourt.functions.times import to_micros
 from forecourt.operators import arrivals, documents
 from forecourt.session import checkpoint
-from forecourt.sources.tables import StateTable
+from forecourt.sources.tables import ChangeLog, StateTable
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.landing import each_batch, is_merged, read_landing
+from forecourt.streaming.landing import each_batch, read_landing
 
 
-def offer_alerts(warehouse: Warehouse, landing: str) -> DataStreamWriter:
+def offer_alerts(warehouse: Warehouse, landing: str, max_pending: int = 20) -> DataStreamWriter:
     """Alert on first sightings and price drops. Snapshots must land in order of their ids.
 
     Offers are never forgotten, and a load touches most of those on sale. So their last prices are
-    a narrow table that each batch merges in the JVM, not state that Python visits key by key.
+    a narrow table that is searched in the JVM, not state that Python visits key by key. A batch
+    shuffles and writes only its own offers; `max_pending` of them pass between two compactions.
     """
-    state = StateTable(warehouse.spark, warehouse.path("state/last_prices"), schemas.LAST_PRICES)
+    table = StateTable(warehouse.spark, warehouse.path("state/last_prices"), schemas.LAST_PRICES)
+    known = ChangeLog(table, arrivals.last_prices, max_pending)
 
     def handle(offers: DataFrame, batch: str) -> None:
-        if not is_merged(state, batch):
-            prices = checkpoint(arrivals.advance_prices(state.read(), offers))
-            warehouse.live_alerts.put(arrivals.live_alerts(prices), batch)
-            state.commit(prices.where("is_last"), batch=batch)
+        if known.has(batch):
+            return
+        observations = checkpoint(arrivals.price_observations(offers))
+        accepted = checkpoint(arrivals.accept_prices(known.read(), observations))
+        warehouse.live_alerts.put(arrivals.live_alerts(accepted), batch)
+        known.add(accepted.where("is_last"), batch)
 
     offers = documents.explode_offers(read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS))
-    observations = offers.select("snapshot_id", "offer_number", *state.schema.names)
-    return each_batch(observations, warehouse, "offer_alerts", handle)
+    prices = offers.select("snapshot_id", "offer_number", *schemas.LAST_PRICES.names)
+    return each_batch(prices, warehouse, "offer_alerts", handle)
 
 
 def _ticks(span: timedelta) -> str:

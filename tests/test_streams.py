@@ -1,6 +1,7 @@
 """Streams give the same result whatever the batches, the order where it is free, and the stops."""
 
 from functools import partial
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -78,6 +79,23 @@ def test_stops_and_replays_lose_and_double_nothing(awkward_inputs, warehouse, na
     assert_same_rows(stored(warehouse), run_sql(awkward_inputs.folder, sql_definition(name)))
 
 
+def test_alerts_survive_stops_around_compactions(awkward_inputs, warehouse):
+    job, landing = partial(alerts.offer_alerts, max_pending=2), warehouse.path("landing")
+    raw = awkward_inputs.raw_snapshots(spread=False)
+    for low, high in pairwise([-1000, -500, -300, 0, 150, 300, 400, 1000]):
+        delivery = raw.where(F.col("snapshot_id").between(low, high - 1))
+        delivery.write.parquet(landing, mode="append")
+        if low in (-300, 0):
+            with stopping(files, "create", when=lambda _, path, *text: "last_prices" in path):
+                run_stream(warehouse, job, landing)
+            run_stream(warehouse, job, landing)
+            forget_last_commit(warehouse)
+        run_stream(warehouse, job, landing)
+    assert Path(warehouse.path("state/last_prices/even/_version.2")).exists()
+    expected = run_sql(awkward_inputs.folder, sql_definition("stream_offer_alerts"))
+    assert_same_rows(warehouse.live_alerts.rows(), expected)
+
+
 def test_page_ingest_keeps_the_first_document_of_a_run(spark, warehouse):
     landing = warehouse.path("landing")
     first = '{"@type": "Thing", "@type": "Product"}'
