@@ -18,7 +18,7 @@ from forecourt.jobs.refresh import refresh
 from forecourt.operators import loads
 from forecourt.plans.catalog import all_queries
 from forecourt.schemas import DEFAULT_SOURCE, LISTING_URLS
-from forecourt.session import build_session
+from forecourt.session import build_session, materialize
 from forecourt.sources import text_files
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.inputs import Inputs
@@ -59,7 +59,8 @@ def _command(name: str, options: Options | None = None) -> Callable[[Command], C
 @_command("load-urls", {"csv": {"help": "CSV files with the header url_index,url"}})
 def _load_urls(warehouse: Warehouse, _: Inputs, args: Namespace) -> DataFrame:
     """Replace the list of pages to load."""
-    urls = text_files.read_csv(warehouse.spark, args.csv, LISTING_URLS)
+    # Read the whole list first, so that a malformed file leaves the old one in place.
+    urls = materialize(text_files.read_csv(warehouse.spark, args.csv, LISTING_URLS))
     return store(urls, warehouse.path("listing_urls"))
 
 

@@ -34,7 +34,7 @@ def publish_datasets(
 def send(warehouse: Warehouse, outbox: str, rows: DataFrame, offers: DataFrame) -> DataFrame:
     """Put alerts into an outbox, in a folder named after the latest load of `offers`.
 
-    Sending again for the same load replaces that folder, so nobody is alerted twice.
+    Sending again for the same load replaces that folder instead of adding to it.
     """
     newest = read_newest_time(offers)
     if newest is None:

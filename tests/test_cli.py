@@ -67,6 +67,16 @@ def test_strict_load_fails_loudly(spark, warehouse, run, capsys):
     assert "1 pages gave no data" in capsys.readouterr().err
 
 
+def test_a_malformed_url_list_leaves_the_old_one(spark, warehouse, run, tmp_path):
+    path = tmp_path / "urls.csv"
+    path.write_text(f"url_index,url\n0,{LISTING}\n")
+    run("load-urls", path)
+    path.write_text(f"url_index,url\nfirst,{LISTING}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        run("load-urls", path)
+    assert_same_rows(spark.read.parquet(warehouse.path("listing_urls")), [(0, LISTING)])
+
+
 def test_a_missing_table_is_named(run, capsys):
     run("report", status=1)
     assert "no table offer_history" in capsys.readouterr().err
