@@ -147,8 +147,9 @@ def dealer_geo(
         .count()
         .withColumn("entries", F.sum("count").over(Window.partitionBy("creator_name", "iso_code")))
     )
-    placed = attach(stock, places, ["creator_name"], "left").fillna(
-        {"iso_code": "", "city": "", "lon": 0.0, "entries": 1}
+    unlisted = {"iso_code": "", "city": "", "lon": 0.0, "entries": 1}
+    placed = attach(stock, places, ["creator_name"], "left").withColumns(
+        {name: F.coalesce(name, F.lit(default)) for name, default in unlisted.items()}
     )
     return placed.select(
         "creator_name",

@@ -143,6 +143,7 @@ def _dealers(rng: Random) -> list[dict]:
         ("Ann", "B", "There", 55.5, 37.2),
         ("Ann", "A", "", 0.0, 0.0),
         ("Bob ", "", "", 55.0, 37.0),
+        ("Bob ", "", "", 54.0, float("nan")),
         ("Ёж", "\uff5a", "Far", 55.8, 37.5),
         ("Ёж", "\U0001f697", "Far", 555.0, 37.5),
         ("\U0001f697", "A", "Near", 55.2, 37.1),
