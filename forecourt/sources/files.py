@@ -38,12 +38,12 @@ def glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
 
 
-def create(spark: SparkSession, path: str, text: str = "") -> None:
+def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file; fails if it exists."""
     system, location = _locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 
