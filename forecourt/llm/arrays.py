@@ -1,6 +1,7 @@
-"""Small steps on NumPy arrays that several operators share."""
+"""Small steps on NumPy and Arrow arrays that several operators share."""
 
 import numpy as np
+import pyarrow as pa
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
@@ -24,3 +25,22 @@ def joined_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of all the ranges with these starts and lengths, one range after another."""
     bounds = bounds_of(lengths)
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
+
+
+def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the strings in a row, and the bounds of each string among them."""
+    strings = strings.cast(pa.large_binary())
+    _, offsets, content = strings.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[strings.offset :][: len(strings) + 1]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The inverse of `bytes_of`, as binary strings and without copying."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def translate(data: np.ndarray, table: bytes) -> np.ndarray:
+    """Each byte replaced by its entry in a table of 256."""
+    return np.frombuffer(data.tobytes().translate(table), np.uint8)
