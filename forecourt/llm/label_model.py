@@ -1,8 +1,8 @@
 """A generative model of how voters vote on toxic and on clean texts, fitted from their agreement.
 
-Given the true class, each voter may depend on one other voter: a Chow-Liu forest. So voters that
-echo each other do not count as independent witnesses. Expectation-maximisation finds the forest and
-the chances together. It needs only how often each pattern of votes occurs, however many texts there are.
+Within each class, a voter may depend on one other voter: a Chow-Liu forest. So voters that echo
+each other do not count as independent witnesses. Expectation-maximisation finds the forests and the
+chances together. It needs only how often each pattern of votes occurs, however large the corpus.
 """
 
 from dataclasses import dataclass
@@ -15,13 +15,20 @@ from forecourt.llm.ordinal import sigmoid
 _PRIOR_ACCURACY = 0.9
 _MAX_STEPS = 100
 
+# The weakest dependence that counts among clean and among toxic texts. Without a floor for the
+# clean, any agreement between voters could be explained away as a shared mistake.
+_MIN_CORRELATIONS = (0.4, 0.0)
+
+# Voters that go together this closely share one voice in the first guess.
+_ECHO_CORRELATION = 0.9
+
 
 @dataclass(frozen=True)
 class LabelModel:
     """`chances[y, v, j]` is how often voter `j` votes in class `y` if its parent's vote is `v`.
 
-    A voter without a parent has -1 in `parents`. `accuracies` are the estimated shares of each
-    voter's votes that are right, and `correlations` those between voters within a class.
+    That parent is `parents[y, j]`, or -1 for none. `accuracies` are the estimated shares of each
+    voter's votes that are right, and `correlations[y]` those between voters within class `y`.
     """
 
     toxic_share: float
@@ -32,8 +39,12 @@ class LabelModel:
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance of being toxic for each row of 0 (abstained) and 1 (voted) per voter."""
-        chances = self.chances[:, votes[:, self.parents], np.arange(len(self.parents))]
-        clean, toxic = np.log(np.where(votes, chances, 1 - chances)).sum(axis=2)
+
+        def log_likelihood(parents: np.ndarray, chances: np.ndarray) -> np.ndarray:
+            chance = np.where(votes[:, parents], chances[1], chances[0])
+            return np.log(np.where(votes, chance, 1 - chance)).sum(axis=1)
+
+        clean, toxic = map(log_likelihood, self.parents, self.chances)
         return sigmoid(toxic - clean + np.log(self.toxic_share / (1 - self.toxic_share)))
 
 
@@ -42,9 +53,11 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to patterns of `votes` with their `counts`; `known` is each one's class, or NaN.
 
-    It starts from the majority of each pattern's votes, with silence and ties taken as clean.
+    The first guess is that silence is clean, one voice doubtful, and a majority of two toxic.
     """
-    toxic = (votes @ np.where(votes_toxic, 1, -1) > 0).astype(float)
+    echoes = (_correlations(_joint_counts(votes, counts)) >= _ECHO_CORRELATION).sum(axis=0)
+    voices = np.where(votes_toxic, 1, -1) / np.maximum(echoes, 1)
+    toxic = sigmoid(5 * (votes @ voices - 1))
     for _ in range(_MAX_STEPS):
         shares = np.where(np.isnan(known), toxic, known)
         model = _maximise(votes, np.array([1 - shares, shares]) * counts, votes_toxic)
@@ -60,27 +73,37 @@ def _maximise(votes: np.ndarray, masses: np.ndarray, votes_toxic: np.ndarray) ->
     is_right = np.array([~votes_toxic, votes_toxic])
     smoothed = voted + np.where(is_right, _PRIOR_ACCURACY, 1 - _PRIOR_ACCURACY)
     rates = smoothed / (totals[:, None] + 2)
-
-    # joint[y, a, b, i, j]: how often in class y voter i does a while voter j does b.
+    joints = [_joint_counts(votes, mass) for mass in masses]
+    classes = map(_fit_class, joints, rates, _MIN_CORRELATIONS)
+    parents, chances, correlations = map(np.array, zip(*classes))
+    accuracies = (smoothed * is_right).sum(axis=0) / smoothed.sum(axis=0)
+    toxic_share = (totals[1] + 1) / (totals.sum() + 2)
+    return LabelModel(toxic_share, parents, chances, accuracies, correlations)
+
+
+def _fit_class(joint: np.ndarray, rates: np.ndarray, floor: float) -> tuple[np.ndarray, ...]:
+    """The voters' parents, chances and correlations within one class."""
+    total = joint.sum(axis=(0, 1)) + 1e-9
+    apart = joint.sum(axis=1, keepdims=True) * joint.sum(axis=0, keepdims=True) / total
+    information = (joint * np.log((joint + 1e-9) / (apart + 1e-9))).sum(axis=(0, 1))
+    correlations = _correlations(joint)
+    # The Bayesian information criterion prices the one parameter that a dependence adds.
+    gains = information - np.log(total + 2) / 2
+    parents = _best_forest(np.where(np.abs(correlations) >= floor, gains, 0))
+    with_parent = joint[:, :, parents, np.arange(len(parents))]
+    given_parent = (with_parent[:, 1] + rates) / (with_parent.sum(axis=1) + 1)
+    return parents, np.where(parents >= 0, given_parent, rates), correlations
+
+
+def _joint_counts(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """At `[a, b, i, j]`, how often voter `i` does `a` while voter `j` does `b`."""
     sides = (1.0 - votes, 1.0 * votes)
-    joint = np.array([[[(a.T * mass) @ b for b in sides] for a in sides] for mass in masses])
-    apart = joint.sum(axis=2, keepdims=True) * joint.sum(axis=1, keepdims=True)
-    apart /= np.maximum(totals, 1e-9).reshape(2, 1, 1, 1, 1)
-    information = (joint * np.log((joint + 1e-9) / (apart + 1e-9))).sum(axis=(0, 1, 2))
-    # A dependence costs two parameters, which the Bayesian information criterion prices so.
-    parents = _best_forest(information - np.log(totals.sum() + 2))
-
-    with_parent = joint[:, :, :, parents, np.arange(len(parents))]
-    given_parent = (with_parent[:, :, 1] + rates[:, None]) / (with_parent.sum(axis=2) + 1)
-    covariances = (joint - apart)[:, 1, 1].sum(axis=0)
-    spreads = np.sqrt(np.maximum(covariances.diagonal(), 1e-9))
-    return LabelModel(
-        toxic_share=(totals[1] + 1) / (totals.sum() + 2),
-        parents=parents,
-        chances=np.where(parents >= 0, given_parent, rates[:, None]),
-        accuracies=(smoothed * is_right).sum(axis=0) / smoothed.sum(axis=0),
-        correlations=covariances / np.outer(spreads, spreads),
-    )
+    return np.array([[(a.T * counts) @ b for b in sides] for a in sides])
+
+
+def _correlations(joint: np.ndarray) -> np.ndarray:
+    margins = joint.sum(axis=0).prod(axis=0) * joint.sum(axis=1).prod(axis=0)
+    return (joint[0, 0] * joint[1, 1] - joint[0, 1] * joint[1, 0]) / np.sqrt(margins + 1e-9)
 
 
 def _best_forest(gains: np.ndarray) -> np.ndarray:

@@ -22,7 +22,7 @@ _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string
 # What makes a term telling, and how many are taken at most.
 _MIN_PRECISION = 0.9
 _MIN_TEXTS = 2
-_MIN_CONTEXTS = 6
+_MIN_CONTEXTS = 5
 _MAX_TERMS = 20_000
 
 

@@ -34,14 +34,18 @@ from forecourt.session import materialize
 _LABEL_WEIGHT = 10.0
 _RIDGE = 0.3
 
-# The most distinct patterns of votes that the label model takes. 18 voters cannot exceed it, and
-# more only by voting often and independently.
+# The value of the input that pools all evidence. Being large, it is barely held back by the ridge,
+# so a term seen seldom or never alone is taken to weigh like the others.
+_POOLED_VALUE = 10.0
+
+# The most distinct patterns of votes that the label model takes. The 20 usual voters cannot
+# exceed it, and more of them only by voting often and independently.
 _MAX_PATTERNS = 1 << 20
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """The classifier's inputs, all 0 or 1: each vote, each term, and whether anything accuses the text.
+    """The classifier's inputs: each vote, each term, and last whether any of them accuses the text.
 
     Nothing is divided by a text's length, so one insult in a long text counts in full.
     """
@@ -55,7 +59,7 @@ class Evidence:
         return len(self.voters) + len(self.terms) + 1
 
     def of(self, texts: pa.Array) -> pa.Array:
-        """For each text, the numbers of the inputs that are 1."""
+        """For each text, the numbers of the inputs that are present."""
         terms = Terms.of(texts)
         votes = unpack_votes(cast_votes(self.voters, texts, terms), len(self.voters))
         (voted_on, voters), (holders, held) = np.nonzero(votes), terms.find(self.terms)
@@ -66,6 +70,13 @@ class Evidence:
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
         return pa.ListArray.from_arrays(bounds, np.concatenate(inputs)[rows.argsort(kind="stable")])
 
+    def as_rows(self, inputs: pa.Array | pa.ChunkedArray) -> SparseRows:
+        """The matrix for what `of` gave."""
+        rows = np.repeat(np.arange(len(inputs)), pc.list_value_length(inputs).to_numpy())
+        columns = pc.list_flatten(inputs).to_numpy()
+        values = np.where(columns == self.width - 1, _POOLED_VALUE, 1.0)
+        return SparseRows(len(inputs), rows, columns, values)
+
 
 @dataclass(frozen=True)
 class ToxicityClassifier:
@@ -91,7 +102,8 @@ class ToxicityClassifier:
 
     def _score(self) -> Column:
         def score(texts: pa.Array) -> pa.Array:
-            return pa.array(self.linear.tails(_as_rows(self.evidence.of(texts)))[:, 0])
+            inputs = self.evidence.as_rows(self.evidence.of(texts))
+            return pa.array(self.linear.tails(inputs)[:, 0])
 
         return per_text(score, "double", F.col("text"))
 
@@ -159,9 +171,4 @@ def _fit_linear(examples: DataFrame, evidence: Evidence) -> OrdinalModel:
         .toArrow()
     )
     ratings = np.column_stack([merged["clean"].to_numpy(), merged["toxic"].to_numpy()])
-    return fit_ordinal(_as_rows(merged["inputs"]), evidence.width, ratings.round(6), _RIDGE)
-
-
-def _as_rows(inputs: pa.Array | pa.ChunkedArray) -> SparseRows:
-    rows = np.repeat(np.arange(len(inputs)), pc.list_value_length(inputs).to_numpy())
-    return SparseRows(len(inputs), rows, pc.list_flatten(inputs).to_numpy(), np.ones(len(rows)))
+    return fit_ordinal(evidence.as_rows(merged["inputs"]), evidence.width, ratings.round(6), _RIDGE)

@@ -12,17 +12,16 @@ from forecourt.llm.terms import Terms
 # Votes are kept as the bits of one integer.
 MAX_VOTERS = 63
 
-_MINED_LEXICONS = 4
-
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text that holds one of `terms`, in lower case, or matches the RE2 `pattern`."""
+    """Votes on a text with `min_terms` of its lower-case `terms`, or that matches an RE2 `pattern`."""
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     votes_toxic: bool = True
+    min_terms: int = 1
 
 
 # Everyday English abuse by theme, and some common insults of three more languages.
@@ -59,9 +58,14 @@ STANDARD_VOTERS = (
 
 
 def mined_voters(terms: Sequence[str]) -> tuple[Voter, ...]:
-    """Terms found in labelled texts, dealt into several lexicons that can check one another."""
-    lexicons = (tuple(terms[first::_MINED_LEXICONS]) for first in range(_MINED_LEXICONS))
-    return tuple(Voter(f"mined_{n}", lexicon) for n, lexicon in enumerate(lexicons) if lexicon)
+    """Voters of rising caution from terms found in labelled texts, given commonest first."""
+    words = tuple(term for term in terms if not term.endswith("-"))
+    return (
+        Voter("any_mined_term", tuple(terms)),
+        Voter("common_mined_term", tuple(terms[: len(terms) * 3 // 4])),
+        Voter("two_mined_words", words, min_terms=2),
+        Voter("four_mined_words", words, min_terms=4),
+    )
 
 
 def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Terms) -> np.ndarray:
@@ -71,8 +75,10 @@ def cast_votes(voters: Sequence[Voter], texts: pa.Array, terms: Terms) -> np.nda
         for term in voter.terms:
             bits_of_term[term] = bits_of_term.get(term, 0) | 1 << bit
     rows, found = terms.find(list(bits_of_term))
-    votes = np.zeros(len(texts), np.int64)
-    np.bitwise_or.at(votes, rows, np.array(list(bits_of_term.values()), np.int64)[found])
+    hits = np.zeros((len(texts), len(voters)), np.int64)
+    owners = np.array(list(bits_of_term.values()), np.int64)[found]
+    np.add.at(hits, rows, unpack_votes(owners, len(voters)))
+    votes = (hits >= [voter.min_terms for voter in voters]) @ (1 << np.arange(len(voters)))
 
     # One pass finds the few texts that match any pattern; only those are asked which.
     patterns = {bit: voter.pattern for bit, voter in enumerate(voters) if voter.pattern}
