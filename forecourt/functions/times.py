@@ -1,6 +1,6 @@
 """Calendar expressions over zone-less UTC times."""
 
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,10 +8,19 @@ from pyspark.sql import functions as F
 _EPOCH = datetime(1970, 1, 1)
 
 
+def utc_now() -> datetime:
+    """The present time in UTC, to the second and without a zone, like all stored times."""
+    return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
+
+
+def as_utc(moment: datetime) -> datetime:
+    """A Python time in UTC without a zone; a naive one is taken to be UTC already."""
+    return moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+
+
 def time_literal(moment: datetime) -> Column:
-    """A Python time as a zone-less UTC literal; a naive one is taken to be UTC already."""
-    utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
-    return F.lit(utc.isoformat()).cast("timestamp_ntz")
+    """A Python time as a zone-less UTC literal."""
+    return F.lit(as_utc(moment).isoformat()).cast("timestamp_ntz")
 
 
 def load_day() -> Column:

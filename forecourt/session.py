@@ -1,10 +1,13 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,6 +39,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_shipped_to: set[str] = set()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -72,6 +77,23 @@ def work_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/forecourt-{spark.sparkContext.applicationId}/{uuid.uuid4().hex}"
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this library importable in the Python workers of every executor, present or future."""
+    context, package = spark.sparkContext, Path(__file__).parent
+    # If it was loaded from an archive, spark-submit has handed that to the executors already.
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    archive = io.BytesIO()
+    with zipfile.ZipFile(archive, "w") as members:
+        for module in package.rglob("*.py"):
+            members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{work_folder(spark)}.zip"
+    files.create(spark, path, archive.getvalue())
+    files.remove_at_exit(spark, path)
+    context.addPyFile(path)
+    _shipped_to.add(context.applicationId)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a table in the shared folder, where they outlive any executor.
 

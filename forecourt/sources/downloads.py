@@ -1,22 +1,24 @@
-"""Downloading pages on the executors, the one step that runs Python there."""
+"""Downloading pages on the executors, the one step of the warehouse that runs Python there."""
 
-import sys
+import io
+import socket
+import ssl
 import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
-from http.client import HTTPException
+from functools import cache
+from http.client import HTTPConnection, HTTPException, HTTPResponse, IncompleteRead
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
-from urllib.request import urlopen
+from urllib.request import HTTPHandler, HTTPSHandler, Request, build_opener
 
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-# Tasks carry this module's code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from forecourt.functions.times import utc_now
+from forecourt.session import ship_library
 
 # Takes a URL and a time limit in seconds; returns the status and the body.
 Fetcher = Callable[[str, float], tuple[int, str]]
@@ -27,25 +29,75 @@ _URL_PUNCTUATION = "%/:?@!$&'()*+,;="
 _PAGES_IN_MEMORY = 128
 
 
+class _TimedSocket(io.RawIOBase):
+    """The reading side of a socket, on which no read waits longer than the time that is left."""
+
+    def __init__(self, connected: socket.socket, time_left: Callable[[], float]) -> None:
+        self._socket, self._time_left = connected, time_left
+        self._stream = connected.makefile("rb", buffering=0)
+
+    def makefile(self, mode: str) -> io.BufferedReader:
+        return io.BufferedReader(self)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        self._socket.settimeout(self._time_left())
+        return self._stream.readinto(buffer)
+
+    def close(self) -> None:
+        self._stream.close()
+        super().close()
+
+
+class _TimedHandler(HTTPHandler, HTTPSHandler):
+    """Opens all connections of one download under a single deadline."""
+
+    def __init__(self, timeout_s: float) -> None:
+        super().__init__(context=_tls_context())
+        self._timeout_s, self._deadline = timeout_s, time.monotonic() + timeout_s
+
+    def do_open(self, http_class: type, req: Request, **options: Any) -> HTTPResponse:
+        def respond(connected: socket.socket, *args: Any, **kwargs: Any) -> HTTPResponse:
+            return HTTPResponse(_TimedSocket(connected, self._time_left), *args, **kwargs)
+
+        def connect(host: str, **settings: Any) -> HTTPConnection:
+            connection = http_class(host, **{**settings, "timeout": self._time_left()})
+            connection.response_class = respond
+            return connection
+
+        return super().do_open(connect, req, **options)
+
+    def _time_left(self) -> float:
+        if (left := self._deadline - time.monotonic()) <= 0:
+            raise TimeoutError(f"no complete answer within {self._timeout_s:g} s")
+        return left
+
+
+@cache
+def _tls_context() -> ssl.SSLContext:
+    return ssl.create_default_context()
+
+
 def http_get(url: str, timeout_s: float) -> tuple[int, str]:
-    """GET a web page. The time limit also ends a body that keeps trickling in."""
+    """GET a whole web page. One time limit covers redirects, headers and body together."""
     parts = urlsplit(url.strip())
     if parts.scheme not in ("http", "https"):
         raise ValueError(f"not a web address: {url!r}")
     escaped = parts._replace(
         path=quote(parts.path, _URL_PUNCTUATION), query=quote(parts.query, _URL_PUNCTUATION)
     )
-    deadline = time.monotonic() + timeout_s
     try:
-        response = urlopen(escaped.geturl(), timeout=timeout_s)
+        response = build_opener(_TimedHandler(timeout_s)).open(escaped.geturl(), timeout=timeout_s)
     except HTTPError as refusal:
         response = refusal
     with response:
         body = bytearray()
         while chunk := response.read1(1 << 16):
-            if time.monotonic() > deadline:
-                raise TimeoutError(f"no complete answer within {timeout_s:g} s")
             body += chunk
+        if response.length:
+            raise IncompleteRead(bytes(body), response.length)
         return response.status, _decode(body, response.headers.get_content_charset("utf-8"))
 
 
@@ -72,6 +124,7 @@ class Downloader:
 
         Every action on the result downloads again, so store it before using it.
         """
+        ship_library(urls.sparkSession)
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
         distinct = urls.select("url").distinct().repartition(tasks)
         return distinct.mapInPandas(self._download_partition, _ATTEMPT_SCHEMA)
@@ -93,8 +146,7 @@ class Downloader:
                 status, html = self.fetcher(url, self.timeout_s)
             except (OSError, HTTPException, ValueError) as failure:
                 error = f"{type(failure).__name__}: {failure}"
-            ended = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-            attempts.append((url, ended, status, html, error))
+            attempts.append((url, utc_now(), status, html, error))
             if status == 200:
                 break
         return attempts

@@ -1,15 +1,13 @@
 """Downloading, against stand-ins for the site. No test opens a connection."""
 
 import io
-from email.message import Message
+import socket
+import time
 from unittest import mock
-from urllib.error import HTTPError
-from urllib.response import addinfourl
 
 import pytest
 
 from forecourt.jobs import ingest
-from forecourt.sources import downloads
 from forecourt.sources.downloads import Downloader, http_get
 from tests.builders import RUN_DATE, page, product, urls
 from tests.compare import assert_same_rows
@@ -26,10 +24,35 @@ def site(**answers):
     return fetch
 
 
-def response(body: bytes, content_type: str = "text/html") -> addinfourl:
-    headers = Message()
-    headers["Content-Type"] = content_type
-    return addinfourl(io.BytesIO(body), headers, "", 200)
+class Trickle(io.BytesIO):
+    """Gives a line at a time, after a pause."""
+
+    def __init__(self, answer: bytes, pause_s: float) -> None:
+        super().__init__(answer)
+        self.pause_s = pause_s
+
+    def readinto(self, buffer) -> int:
+        time.sleep(self.pause_s)
+        line = self.readline(len(buffer))
+        buffer[: len(line)] = line
+        return len(line)
+
+
+def answer(body: bytes, *headers: str, status: int = 200) -> bytes:
+    return "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body
+
+
+@pytest.fixture
+def connections(monkeypatch):
+    """Puts stand-ins with made-up answers in the place of the next sockets."""
+
+    def prepare(*answers: bytes, pause_s: float = 0) -> list[mock.Mock]:
+        sockets = [mock.Mock(**{"makefile.return_value": Trickle(a, pause_s)}) for a in answers]
+        monkeypatch.setattr(socket, "create_connection", mock.Mock(side_effect=sockets))
+        return sockets
+
+    monkeypatch.setenv("no_proxy", "*")
+    return prepare
 
 
 def test_failures_are_rows_and_do_not_stop_the_load(spark, warehouse):
@@ -64,24 +87,44 @@ def test_raising_comes_after_storing(spark, warehouse):
     assert warehouse.pages.read().count() == 2
 
 
-def test_get_escapes_the_address_and_decodes_the_body():
-    answer = response("Цена".encode("cp1251"), "text/html; charset=windows-1251")
-    with mock.patch.object(downloads, "urlopen", return_value=answer) as opened:
-        assert http_get("https://cars.example/a b/Ё%20/?q=1 2", 30) == (200, "Цена")
-    opened.assert_called_once_with("https://cars.example/a%20b/%D0%81%20/?q=1%202", timeout=30)
-
-
-def test_get_returns_the_body_of_a_refusal():
-    headers = response(b"", "text/html; charset=unheard-of").headers
-    refusal = HTTPError("", 404, "", headers, io.BytesIO(b"no"))
-    with mock.patch.object(downloads, "urlopen", side_effect=refusal):
-        assert http_get("https://cars.example/", 30) == (404, "no")
-
-
-def test_get_gives_up_on_a_slow_body():
-    with mock.patch.object(downloads, "urlopen", return_value=response(b"late")):
-        with pytest.raises(TimeoutError):
-            http_get("https://cars.example/", 1e-9)
+def test_get_escapes_the_address_and_decodes_the_body(connections):
+    content_type = "Content-Type: text/html; charset=windows-1251"
+    (used,) = connections(answer("Цена".encode("cp1251"), content_type))
+    assert http_get("http://cars.example/a b/Ё%20/?q=1 2", 30) == (200, "Цена")
+    assert used.sendall.call_args.args[0].startswith(b"GET /a%20b/%D0%81%20/?q=1%202 ")
+
+
+def test_get_returns_the_body_of_a_refusal(connections):
+    connections(answer(b"no", "Content-Type: text/html; charset=unheard-of", status=404))
+    assert http_get("http://cars.example/", 30) == (404, "no")
+
+
+@pytest.mark.parametrize(
+    "cut_off",
+    [answer(b"<html>half", "Content-Length: 5000"), answer(b"ff\r\nab", "Transfer-Encoding: chunked")],
+)
+def test_a_cut_off_body_is_an_error_and_is_retried(connections, cut_off):
+    connections(cut_off, answer(b"whole", "Content-Length: 5"))
+    first, second = Downloader(tries=3, retry_wait_s=0)._attempts("http://cars.example/")
+    assert first[2:4] == (None, None) and first[4].startswith("IncompleteRead")
+    assert second[2:] == (200, "whole", None)
+
+
+@pytest.mark.parametrize(
+    "answers",
+    [
+        [answer(b"slow\n" * 90)],
+        [answer(b"", *["X-Slow: yes"] * 90)],
+        [answer(b"", f"Location: /{hop}", status=302) for hop in range(9)] + [answer(b"")],
+    ],
+    ids=["body", "headers", "redirects"],
+)
+def test_one_time_limit_covers_the_whole_request(connections, answers):
+    sockets = connections(*answers, pause_s=0.05)
+    with pytest.raises(OSError, match="within 0.3 s"):
+        http_get("http://cars.example/", 0.3)
+    waits = [call.args[0] for used in sockets for call in used.settimeout.call_args_list]
+    assert len(waits) <= 6 and waits == sorted(waits, reverse=True)
 
 
 @pytest.mark.parametrize("url", ["file:///etc/hostname", "cars.example/cars", ""])
