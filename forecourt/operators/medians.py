@@ -6,35 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.relational import attach
-from forecourt.session import materialize
 
 # Bands are 0.8% wide, so a few thousand of them cover all positive 64-bit values.
 _BANDS_PER_LOG_UNIT = 128
 
 
-def exact_medians(
-    rows: DataFrame, keys: Sequence[str], value: str, max_in_memory: int = 100_000
-) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the `size` of the group and the `median` of its positive `value`.
 
-    Spark's own median gathers a group's values in one task, so it gets only the groups that were
-    counted and found to have at most `max_in_memory` rows. `rows` are read more than once.
+    Spark's own median gathers a group's values in one task. Here they are counted in narrow bands,
+    and only the distinct values of the middle band are sorted.
     """
-    large = rows.groupBy(*keys).count().where(F.col("count") > max_in_memory).drop("count")
-    if large.isEmpty():
-        return _gathered_medians(rows, keys, value)
-    large = materialize(large)
-    gathered = _gathered_medians(attach(rows, large, keys, "left_anti"), keys, value)
-    return gathered.union(_banded_medians(attach(rows, large, keys, "left_semi"), keys, value))
-
-
-def _gathered_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.count("*").alias("size"), F.median(value).alias("median"))
-
-
-def _banded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Count rows in narrow bands of values, then sort only the middle band's distinct values."""
-    banded = rows.select(*keys, value, F.floor(F.log(value) * _BANDS_PER_LOG_UNIT).alias("band"))
+    band = F.floor(F.log(value) * _BANDS_PER_LOG_UNIT)
+    banded = rows.groupBy(*keys, value).count().withColumn("band", band)
     group = Window.partitionBy(*keys)
     lower_rank, upper_rank = F.expr("(size + 1) div 2"), F.expr("size div 2 + 1")
 
@@ -49,15 +33,13 @@ def _banded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
 
     middle_bands = (
         banded.groupBy(*keys, "band")
-        .count()
+        .agg(F.sum("count").alias("count"))
         .withColumns({"before": rows_before("band"), "size": F.sum("count").over(group)})
         .where(holds(lower_rank) | holds(upper_rank))
         .drop("count")
     )
     return (
-        attach(banded, materialize(middle_bands), [*keys, "band"])
-        .groupBy(*keys, "size", "before", value)
-        .count()
+        attach(banded, middle_bands, [*keys, "band"])
         .withColumn("before", F.min("before").over(group.orderBy(value)) + rows_before(value))
         .groupBy(*keys, "size")
         .agg(((value_at(lower_rank) + value_at(upper_rank)) / 2).alias("median"))

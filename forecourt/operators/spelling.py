@@ -2,17 +2,23 @@
 
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.relational import attach
+from forecourt.session import materialize
+
 MAX_EDITS = 2
 
 # A known name is cut into this many pieces; two edits leave all but two of them intact.
 _PIECES = 8
 
+# A signature that more known names share is made finer.
+_CROWD = 4
+
 
 def _signatures(names: DataFrame, column: str, growths: tuple[int, ...]) -> DataFrame:
-    """Hashes of what is left of each name when any two of its pieces are taken out.
+    """Hashes of what is left of each name when any two of its pieces are `removed`.
 
     Cuts are placed as in the known name. For a misspelt name, `growths` lists by how much an edit
     may have lengthened each of the two pieces, which shifts the text behind it.
@@ -34,21 +40,53 @@ def _signatures(names: DataFrame, column: str, growths: tuple[int, ...]) -> Data
     middle = F.substr(name, cuts[1] + grown + 1, cuts[2] - cuts[1])
     tail = F.substr(name, cuts[3] + all_growth + 1)
     signature = F.xxhash64(known_length, first, second, head, middle, tail)
+    removed = F.concat(
+        F.substr(name, cuts[0] + 1, cuts[1] + grown - cuts[0]),
+        F.substr(name, cuts[2] + grown + 1, cuts[3] + F.col("also_grown") - cuts[2]),
+    )
     cores = names.sparkSession.sparkContext.defaultParallelism
-    spread = names.distinct().repartition(cores, column)
-    return spread.select(column, choice).select(column, signature.alias("signature"))
+    chosen = names.distinct().repartition(cores, column).select(column, choice)
+    return chosen.select(column, signature.alias("signature"), removed.alias("removed"))
 
 
-def near_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
-    """Every `misspelt` and `known` name within `MAX_EDITS` of each other, with their `distance`.
+def _shortenings(text: Column) -> Column:
+    """The text itself, and the text without any one of its characters."""
+    places = F.sequence(F.lit(0), F.length(text))
+    return F.array_distinct(
+        F.transform(places, lambda at: F.concat(F.left(text, at), F.substr(text, at + 2)))
+    )
+
+
+def _refined(signatures: DataFrame, column: str, crowded: DataFrame) -> DataFrame:
+    """Split each crowded signature by what is left of the removed text after up to two deletions.
+
+    Texts within two edits have such a remainder in common, and texts that have one are within four.
+    """
+    rows = attach(signatures, crowded, ["signature"], "left")
+    rows = rows.withColumn("removed", F.when(F.col("count").isNotNull(), F.col("removed")))
+    for _ in range(MAX_EDITS):
+        rows = rows.withColumn("removed", F.explode_outer(_shortenings(F.col("removed"))))
+    return rows.select(column, F.xxhash64("signature", "removed").alias("signature")).distinct()
+
+
+def candidate_pairs(misspelt: DataFrame, known: DataFrame) -> DataFrame:
+    """The names that may be near, once for each signature in which they meet.
 
-    Both frames have one column, named like the argument. Two names meet only if they agree on
-    three quarters of their text, so a word that many names share makes no large group. No match is
-    missed, and the work per name is linear in its length.
+    A signature has at most `_CROWD` known names, or only names that differ in a few characters. So
+    no text that many names share, however long, brings them all together.
     """
-    probes = _signatures(misspelt, "misspelt", (-1, 0, 1))
     index = _signatures(known, "known", (0,))
+    crowded = materialize(index.groupBy("signature").count().where(F.col("count") > _CROWD))
+    probes = _refined(_signatures(misspelt, "misspelt", (-1, 0, 1)), "misspelt", crowded)
     # Spark's size estimates miss how many signatures a name has, so rule a broadcast out.
-    candidates = probes.join(index.hint("merge"), "signature").drop("signature").distinct()
-    measured = candidates.withColumn("distance", F.levenshtein("misspelt", "known"))
-    return measured.where(F.col("distance") <= MAX_EDITS)
+    return probes.join(_refined(index, "known", crowded).hint("merge"), "signature")
+
+
+def near_spellings(misspelt: DataFrame, known: DataFrame) -> DataFrame:
+    """Every `misspelt` and `known` name within `MAX_EDITS` of each other, with their `distance`.
+
+    Both frames have one column, named like the argument. No match is missed.
+    """
+    distance = F.levenshtein("misspelt", "known", MAX_EDITS).alias("distance")
+    measured = candidate_pairs(misspelt, known).select("misspelt", "known", distance)
+    return measured.where(F.col("distance") >= 0).distinct()

@@ -17,7 +17,7 @@ from forecourt.operators.components import connected_components
 from forecourt.operators.grid import Grid
 from forecourt.operators.medians import exact_medians
 from forecourt.operators.rivals import cheaper_nearby
-from forecourt.operators.spelling import near_spellings
+from forecourt.operators.spelling import candidate_pairs, near_spellings
 from forecourt.sources.inputs import Inputs
 from tests.builders import at, frame, offer, offers
 from tests.compare import assert_same_rows, run_sql
@@ -61,8 +61,7 @@ def distance_km(a: tuple, b: tuple) -> float:
     return 2 * 6371 * math.asin(min(1, math.dist(unit(a), unit(b)) / 2))
 
 
-@pytest.mark.parametrize("max_in_memory", [0, 30, 10**6])
-def test_medians_are_exact_on_both_paths(spark, max_in_memory):
+def test_medians_are_exact(spark):
     rng = Random(1)
     groups = {
         size: [rng.choice([1, 2**52, rng.randint(10**6, 10**6 + 20_000)]) for _ in range(size)]
@@ -71,11 +70,16 @@ def test_medians_are_exact_on_both_paths(spark, max_in_memory):
     groups |= {100: [1, 2**52], 101: [7] * 500, 102: list(range(10**9, 10**9 + 1000))}
     rows = frame(spark, "key int, value long", [(k, v) for k in groups for v in groups[k]])
     assert_same_rows(
-        exact_medians(rows, ["key"], "value", max_in_memory),
+        exact_medians(rows, ["key"], "value"),
         [(key, len(values), float(statistics.median(values))) for key, values in groups.items()],
     )
 
 
+def test_medians_compute_nothing_until_asked(spark):
+    unreadable = spark.range(1).select("id", F.raise_error(F.lit("read")).cast("long").alias("x"))
+    assert exact_medians(unreadable.where("x > 0"), ["id"], "x").columns == ["id", "size", "median"]
+
+
 def test_components_of_a_long_chain_a_star_and_noise(spark):
     rng = Random(2)
     edges = [(n, n + 1) for n in range(1500)] + [(2000, n) for n in range(2000, 2400)]
@@ -105,6 +109,31 @@ def test_no_near_spelling_is_missed(spark):
     assert_same_rows(found, expected)
 
 
+def numbered_names(spark, form: str, count: int) -> tuple[list[list[str]], list]:
+    """Made-up names of two sides that differ only in a six-digit number."""
+    rng = Random(count)
+    names = [[form.format(n) for n in rng.sample(range(10**6), count)] for _ in range(2)]
+    columns = ("misspelt string", "known string")
+    return names, [frame(spark, column, list(zip(side))) for column, side in zip(columns, names)]
+
+
+@pytest.mark.parametrize("form", ["официальный дилер velmora {:06d}", "{:06d} velmora motor company"])
+def test_names_with_a_long_shared_text_match_brute_force(spark, form):
+    (misspelt, known), sides = numbered_names(spark, form, 150)
+    digits = {name: "".join(filter(str.isdigit, name)) for name in misspelt + known}
+    pairs = [(a, b, edit_distance(digits[a], digits[b])) for a in misspelt for b in known]
+    expected = [pair for pair in pairs if pair[2] <= 2]
+    assert expected
+    assert_same_rows(near_spellings(*sides), expected)
+
+
+def test_a_long_shared_text_does_not_pair_all_with_all(spark):
+    _, sides = numbered_names(spark, "официальный дилер velmora {:06d}", 2000)
+    per_key = candidate_pairs(*sides).groupBy("signature").count()
+    pairs, most = per_key.agg(F.sum("count"), F.max("count")).first()
+    assert pairs < 2000**2 / 20 and most < 2000
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_unknown_dealers_get_the_nearest_name(spark, folders, tables):
     def comparable(name: str) -> str:
