@@ -9,13 +9,16 @@ would pair up all dealers of a segment, so it is never formed, and all vectors a
 
 import math
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from forecourt.functions.offers import has_dealer, is_priced_listing
 from forecourt.operators.medians import exact_medians
+from forecourt.operators.relational import attach
 from forecourt.schemas import SEGMENT
-from forecourt.session import cached, materialize
+from forecourt.session import materialize, work_folder
+from forecourt.sources import files
+from forecourt.sources.tables import store
 
 _MAX_STEPS = 1000
 
@@ -29,54 +32,49 @@ def dealer_price_premium(
     minimum.
     """
     cars = F.col("cars")
-    with cached(_cells(offers)) as cells:
-        dealers = materialize(
-            _centred(cells, "mean_log_price")
-            .groupBy("creator_name")
-            .agg(
-                F.sum(cars).alias("observations"),
-                (F.sum(cars * (1 - F.col("share"))) + penalty).alias("diagonal"),
-                F.lit(0.0).alias("effect"),
-                F.sum(cars * F.col("mean_log_price")).alias("residual"),
-            )
+    cells = _cells(offers)
+    own = F.col("mean_log_price")
+    dealers = materialize(
+        attach(cells, _segment_means(cells, own), SEGMENT)
+        .groupBy("creator_name")
+        .agg(
+            F.sum(cars).alias("observations"),
+            (F.sum(cars * (1 - cars / F.col("segment_cars"))) + penalty).alias("diagonal"),
+            F.lit(0.0).alias("effect"),
+            F.sum(cars * (own - F.col("mean"))).alias("residual"),
         )
-        if not dealers.isEmpty():
-            dealers = _solve(cells, dealers, penalty, tolerance)
+    )
+    if not dealers.isEmpty():
+        dealers = _solve(cells, dealers, penalty, tolerance)
     return dealers.select("creator_name", "observations", F.exp("effect").alias("price_factor"))
 
 
 def _cells(offers: DataFrame) -> DataFrame:
-    """Per segment and dealer: its `cars`, their `share` of the segment, and their mean log price.
-
-    A segment has one row per dealer, however many offers it has. The rows come partitioned and
-    sorted by segment, so that the steps of the fit need not shuffle them again.
-    """
+    """Per segment and dealer: its `cars`, and their mean log price."""
     prices = offers.where(is_priced_listing() & has_dealer())
-    return (
+    return materialize(
         exact_medians(prices, [*SEGMENT, "creator_name", "offer_url"], "offer_price")
         .groupBy(*SEGMENT, "creator_name")
         .agg(F.count("*").alias("cars"), F.avg(F.log("median")).alias("mean_log_price"))
-        .repartition(offers.sparkSession.sparkContext.defaultParallelism, *SEGMENT)
-        .withColumn("share", F.col("cars") / F.sum("cars").over(Window.partitionBy(*SEGMENT)))
     )
 
 
-def _centred(cells: DataFrame, value: str) -> DataFrame:
-    """Subtract from `value` its mean over the cars of the segment."""
-    mean = F.sum(F.col("share") * F.col(value)).over(Window.partitionBy(*SEGMENT))
-    return cells.withColumn(value, F.col(value) - mean)
+def _segment_means(cells: DataFrame, value: Column) -> DataFrame:
+    """The `mean` of `value` over each segment's cars, summed in each task before the shuffle."""
+    mean = F.sum(F.col("cars") * value) / F.sum("cars")
+    return cells.groupBy(*SEGMENT).agg(mean.alias("mean"), F.sum("cars").alias("segment_cars"))
 
 
 def _with_image(dealers: DataFrame, vector: Column, cells: DataFrame, penalty: float) -> DataFrame:
     """Add `image`: the system's matrix times a vector over the dealers."""
-    spread = cells.join(dealers.select("creator_name", vector.alias("x")), "creator_name", "left")
-    products = (
-        _centred(spread, "x")
+    spread = cells.join(dealers.select("creator_name", vector.alias("x")), "creator_name")
+    pulls = (
+        attach(cells, _segment_means(spread, F.col("x")), SEGMENT)
         .groupBy("creator_name")
-        .agg(F.sum(F.col("cars") * F.col("x")).alias("image"))
+        .agg(F.sum(F.col("cars") * F.col("mean")).alias("image"))
     )
-    joined = products.join(dealers, "creator_name", "left")
-    return joined.withColumn("image", F.col("image") + penalty * vector)
+    image = (F.col("observations") + penalty) * vector - F.col("image")
+    return pulls.join(dealers, "creator_name").withColumn("image", image)
 
 
 def _solve(cells: DataFrame, dealers: DataFrame, penalty: float, tolerance: float) -> DataFrame:
@@ -90,9 +88,13 @@ def _solve(cells: DataFrame, dealers: DataFrame, penalty: float, tolerance: floa
     )
     dealers = dealers.withColumns({"direction": F.lit(0.0), "direction_image": F.lit(0.0)})
     last_energy = last_stride = math.inf
-    for _ in range(_MAX_STEPS):
+    scratch = work_folder(cells.sparkSession)
+    for step in range(_MAX_STEPS):
         observed = Observation()
-        dealers = materialize(_with_image(dealers, guess, cells, penalty).observe(observed, *sums))
+        # A step reads only the one before it, so two folders serve in turn.
+        stepped = _with_image(dealers, guess, cells, penalty).observe(observed, *sums)
+        dealers = store(stepped, f"{scratch}/{step % 2}")
+        files.remove_at_exit(cells.sparkSession, scratch)
         energy, curvature = observed.get["energy"], observed.get["curvature"]
         # Each diagonal entry exceeds the rest of its row by `penalty`, which bounds the error.
         if observed.get["largest_residual"] <= penalty * tolerance:

@@ -21,8 +21,8 @@ from forecourt.session import materialize
 # The quantile of past changes behind each column.
 _QUANTILES = {"forecast": 0.5, "range_low": 0.1, "range_high": 0.9}
 
-# A size class with fewer past changes than this borrows those of all segments.
-_MIN_CHANGES = 50
+# The quantiles of all segments weigh as much as so many past changes of a size class's own.
+_PRIOR_CHANGES = 50
 
 
 def forecast_prices(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def forecast_prices(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
         )
     )
     changes = materialize(_past_changes(daily.where(F.col("day") <= cutoff)))
-    by_class = changes.where(F.col("size_class").isNotNull() & (F.col("count") >= _MIN_CHANGES))
+    by_class = changes.where(F.col("size_class").isNotNull())
     overall = changes.where(F.col("size_class").isNull()).select(
         "horizon", F.col("quantiles").alias("overall_quantiles")
     )
@@ -45,7 +45,11 @@ def forecast_prices(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
     )
     starts = attach(starts, by_class, ["horizon", "size_class"], "left")
     starts = attach(starts, overall, ["horizon"], "left")
-    quantiles = F.coalesce("quantiles", "overall_quantiles", F.lit([0.0] * len(_QUANTILES)))
+    trust = F.col("count") / (F.col("count") + _PRIOR_CHANGES)
+    shrunk = F.zip_with(
+        "quantiles", "overall_quantiles", lambda own, pooled: trust * own + (1 - trust) * pooled
+    )
+    quantiles = F.coalesce(shrunk, "overall_quantiles", F.lit([0.0] * len(_QUANTILES)))
     forecasts = starts.select(
         *SEGMENT,
         F.date_add("day", "horizon").alias("day"),

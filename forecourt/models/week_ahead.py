@@ -21,6 +21,10 @@ from forecourt.session import materialize
 
 WEEK = 7
 
+# On how many weeks before the cut-off day the models are trained, unless the caller says otherwise.
+# Each week adds all offers on sale on one day. Features use the whole history in any case.
+TRAINING_WEEKS = 4
+
 # An offer is gone if it has no row on the last so many days of the week.
 _SILENT_DAYS = 3
 
@@ -34,17 +38,27 @@ def default_cutoff(offers: DataFrame) -> date:
     return (newest.date() if newest else date.today()) - timedelta(days=WEEK)
 
 
-def predict_price_drops(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Per offer on sale on the cut-off day: whether it `dropped` within a week, and the chance."""
-    return _predict(offers, "dropped", cutoff or default_cutoff(offers))
+def predict_price_drops(
+    offers: DataFrame, cutoff: date | None = None, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """Per offer on sale on the cut-off day: whether it `dropped` within a week, and the chance.
+
+    The model learns from the outcomes of the last `training_weeks` weeks before that day.
+    """
+    return _predict(offers, "dropped", cutoff or default_cutoff(offers), training_weeks)
 
 
-def predict_delistings(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
-    """Per offer on sale on the cut-off day: whether it was `gone` a week on, and the chance."""
-    return _predict(offers, "gone", cutoff or default_cutoff(offers))
+def predict_delistings(
+    offers: DataFrame, cutoff: date | None = None, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
+    """Per offer on sale on the cut-off day: whether it was `gone` a week on, and the chance.
+
+    The model learns from the outcomes of the last `training_weeks` weeks before that day.
+    """
+    return _predict(offers, "gone", cutoff or default_cutoff(offers), training_weeks)
 
 
-def _predict(offers: DataFrame, outcome: str, cutoff: date, training_weeks: int = 4) -> DataFrame:
+def _predict(offers: DataFrame, outcome: str, cutoff: date, training_weeks: int) -> DataFrame:
     days = [cutoff - timedelta(days=WEEK * weeks) for weeks in range(training_weeks + 1)]
     examples = materialize(_with_features(materialize(_standings(_offer_days(offers), days))))
     probability = _fit(examples.where(F.col("as_of") < cutoff), outcome)

@@ -144,6 +144,20 @@ def test_week_ahead_predictions_ignore_the_week_itself(sample, outcome):
     assert_same_rows(predict(rows).drop(outcome), predict(blind, cutoff).drop(outcome))
 
 
+def test_the_number_of_training_weeks_can_be_set(spark):
+    rows = offers(spark, *[offer(price=100 - week, time=at(7 * week)) for week in range(8)])
+    chances = [week_ahead.predict_price_drops(rows, training_weeks=n).first()[3] for n in (1, 6)]
+    assert chances == pytest.approx([2 / 3, 7 / 8], abs=1e-6)
+
+
+def test_a_rare_size_class_leans_on_both_its_own_changes_and_the_pooled_ones(spark):
+    steady = [offer(str(n), time=at(day)) for day in range(-30, 1) for n in range(2)]
+    doubling = [offer(price=100 << n, time=at(n - 3), body_id="rare") for n in range(4)]
+    rows = forecast.forecast_prices(offers(spark, *steady, *doubling), at().date())
+    tomorrow = rows.where("body_id = 'rare'").orderBy("day").first()
+    assert tomorrow.forecast == pytest.approx(800 * 2 ** (3 / 53), rel=1e-3)
+
+
 @BOTH
 def test_price_forecast(spark, folders, tables):
     expected = run_sql(
