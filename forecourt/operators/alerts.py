@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.offers import SIGHTING_ORDER, has_price, has_url
 from forecourt.operators import datasets
-from forecourt.operators.cleaning import same_car_groups
+from forecourt.operators.cleaning import linked_offers, photo_sightings
 from forecourt.operators.recency import LOAD_TOLERANCE
 from forecourt.operators.relational import attach, greatest_row
 from forecourt.schemas import SEGMENT
+from forecourt.session import materialize
 
 
 def new_offer_alerts(lifecycle: DataFrame) -> DataFrame:
@@ -24,12 +25,15 @@ def reposted_offers(new_offers: DataFrame, offers: DataFrame) -> DataFrame:
 
     A repost can hide a price change, so each comes with the first posting's last known price.
     """
-    reposts = same_car_groups(offers).where("is_repost").select("offer_url", "original_url")
-    last_prices = greatest_row(offers.where(has_price()), ["offer_url"], SIGHTING_ORDER).select(
+    linked = linked_offers(photo_sightings(offers)).where("is_repost")
+    alerted = new_offers.select("offer_url", *SEGMENT, "first_seen_date", "current_price")
+    reposts = materialize(attach(alerted, linked.select("offer_url", "original_url"), ["offer_url"]))
+    originals = reposts.select(F.col("original_url").alias("offer_url"))
+    prices = attach(offers.where(has_price()), originals, ["offer_url"], "left_semi")
+    last_prices = greatest_row(prices, ["offer_url"], SIGHTING_ORDER).select(
         F.col("offer_url").alias("original_url"), F.col("offer_price").alias("original_price")
     )
-    alerted = new_offers.select("offer_url", *SEGMENT, "first_seen_date", "current_price")
-    return attach(attach(alerted, reposts, ["offer_url"]), last_prices, ["original_url"], "left")
+    return attach(reposts, last_prices, ["original_url"], "left")
 
 
 def price_cuts(moves: DataFrame, min_percent: float = 0.0) -> DataFrame:

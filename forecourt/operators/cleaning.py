@@ -10,6 +10,9 @@ from forecourt.operators.relational import attach, greatest_row, least_row
 from forecourt.schemas import SEGMENT
 from forecourt.session import materialize
 
+# A photo that more offers show is a stock picture and links nothing.
+MAX_PHOTO_OFFERS = 20
+
 
 def dedupe_daily_offers(offers: DataFrame) -> DataFrame:
     """One row per offer and day: its last, preferring one with a segment, then one with a price."""
@@ -50,16 +53,14 @@ def fill_missing_segments(offers: DataFrame) -> DataFrame:
     )
 
 
-def same_car_groups(offers: DataFrame, max_photo_offers: int = 20) -> DataFrame:
-    """Each offer with the first posting of its car, found by following shared photos.
+def photo_sightings(offers: DataFrame) -> DataFrame:
+    """When each offer first showed each of its photos, as a stored table."""
+    shown = offers.where(has_url()).groupBy("offer_url", "image_url")
+    return materialize(shown.agg(F.min("query_dttm").alias("first_seen")))
 
-    A photo that more than `max_photo_offers` offers show is a stock picture and links nothing.
-    """
-    photos = materialize(
-        offers.where(has_url())
-        .groupBy("offer_url", "image_url")
-        .agg(F.min("query_dttm").alias("first_seen"))
-    )
+
+def linked_offers(photos: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS) -> DataFrame:
+    """Like `same_car_groups`, for only those offers that share a photo with another."""
     # Tying a photo's offers to one of them connects them as well as tying each to each.
     anchors = (
         least_row(photos, ["image_url"], ["offer_url"], F.count("*").alias("offers"))
@@ -69,16 +70,28 @@ def same_car_groups(offers: DataFrame, max_photo_offers: int = 20) -> DataFrame:
     links = attach(photos, anchors, ["image_url"]).select("a", F.col("offer_url").alias("b"))
     linked = connected_components(materialize(links.where(F.col("a") != F.col("b"))))
 
-    postings = photos.groupBy("offer_url").agg(F.min("first_seen").alias("first_seen"))
-    members = materialize(postings.join(linked.toDF("offer_url", "car"), "offer_url"))
+    members = materialize(
+        attach(photos, linked.toDF("offer_url", "car"), ["offer_url"])
+        .groupBy("offer_url", "car")
+        .agg(F.min("first_seen").alias("first_seen"))
+    )
     originals = least_row(
         members, ["car"], ["first_seen", "offer_url"], F.count("*").alias("group_size")
     ).withColumnsRenamed({"first_seen": "original_seen", "offer_url": "original_url"})
-    groups = attach(members.drop("first_seen"), originals, ["car"])
-    return postings.join(groups, "offer_url", "left").select(
+    is_repost = F.col("first_seen") > F.col("original_seen")
+    return attach(members, originals, ["car"]).select(
+        "offer_url", "original_url", "group_size", is_repost.alias("is_repost")
+    )
+
+
+def same_car_groups(offers: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS) -> DataFrame:
+    """Each offer with the first posting of its car, found by following shared photos."""
+    photos = photo_sightings(offers)
+    postings = photos.groupBy("offer_url").agg(F.min("first_seen").alias("first_seen"))
+    return postings.join(linked_offers(photos, max_photo_offers), "offer_url", "left").select(
         "offer_url",
         "first_seen",
         F.coalesce("original_url", "offer_url").alias("original_url"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        F.coalesce(F.col("first_seen") > F.col("original_seen"), F.lit(False)).alias("is_repost"),
+        F.coalesce("is_repost", F.lit(False)).alias("is_repost"),
     )

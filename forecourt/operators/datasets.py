@@ -1,4 +1,4 @@
-"""The four datasets behind the dashboard. All are lazy, so they can be served as views."""
+"""The four datasets behind the dashboard."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -10,7 +10,7 @@ from forecourt.functions.offers import SIGHTING_ORDER, percent_change
 from forecourt.functions.times import midnights_between
 from forecourt.operators import recency
 from forecourt.operators.recency import LOAD_TOLERANCE
-from forecourt.operators.relational import attach, greatest_row, least_row, prefilter, repeat_rows
+from forecourt.operators.relational import attach, greatest_row, repeat_rows
 from forecourt.schemas import OFFER_HISTORY, SEGMENT
 
 # How the dashboard and the alerts describe an offer.
@@ -21,6 +21,19 @@ _STEP = ("offer_url", *SIGHTING_ORDER)
 _DETAILS = (*SEGMENT, "product_name", "image_url", "creator_name")
 
 
+def filtered(
+    offers: DataFrame,
+    brands: Sequence[str] = (),
+    models: Sequence[str] = (),
+    body_ids: Sequence[str] = (),
+) -> DataFrame:
+    """The rows that the dashboard's three filter lists allow; an empty list allows everything."""
+    for column, allowed in zip(SEGMENT, (brands, models, body_ids)):
+        if allowed:
+            offers = offers.where(F.col(column).isin(*allowed))
+    return offers
+
+
 def latest_offers(
     offers: DataFrame,
     brands: Sequence[str] = (),
@@ -31,39 +44,36 @@ def latest_offers(
 
     An empty filter list allows everything.
     """
-    for column, allowed in zip(SEGMENT, (brands, models, body_ids)):
-        if allowed:
-            offers = offers.where(F.col(column).isin(*allowed))
+    offers = filtered(offers, brands, models, body_ids)
     columns = [name for name in OFFER_HISTORY.names if name != "site"]
     return recency.newest_snapshots(offers).select(*columns, F.lit(1).cast("bigint").alias("rn"))
 
 
 def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
-    """The rows of the latest load at which a price can change, each with its `previous_price`.
+    """The distinct rows of the latest load, each with its `count` and its `previous_price`.
 
-    Of an offer's rows with the same time, position and price, only the first can differ from its
-    predecessor. So only one row per such step is ordered, behind one row that stands for the
-    offer's whole earlier history.
+    They are ordered behind one row that stands for the offer's whole earlier history.
     """
-    latest = recency.latest_load(offers, tolerance)
+    latest = recency.latest_load(offers, tolerance).groupBy(*_STEP, *_DETAILS).count()
     older = offers.where(F.col("query_dttm") < recency.newest_time(offers) - F.lit(tolerance))
-    earlier = greatest_row(prefilter(older, latest, ["offer_url"]), ["offer_url"], SIGHTING_ORDER)
-    steps = least_row(latest, _STEP, _DETAILS).withColumn("is_latest", F.lit(True))
-    ordered = _with_previous_price(steps.unionByName(earlier, allowMissingColumns=True))
-    return ordered.where("is_latest").select(*_STEP, *_DETAILS, "previous_price")
+    earlier = greatest_row(older, ["offer_url"], SIGHTING_ORDER)
+    ordered = _with_previous_price(latest, earlier)
+    return ordered.where(F.col("count").isNotNull()).select(*latest.columns, "previous_price")
 
 
-def _with_previous_price(steps: DataFrame) -> DataFrame:
-    """Add the price of the offer's step before, or 0, without taking a hot URL into one task.
+def _with_previous_price(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add the price of the offer's row before, or 0, without taking a hot URL into one task.
 
-    All rows without a URL count as one offer. So prices are first ordered within each time and
+    All rows without a URL count as one offer. So rows are first ordered within each time and
     position, and only the two ends of each such run meet the offer's other runs.
     """
-    run = Window.partitionBy("offer_url", "query_dttm", "offer_number").orderBy("offer_price")
+    order = [*SIGHTING_ORDER, *_DETAILS]
+    run = Window.partitionBy("offer_url", "query_dttm", "offer_number").orderBy(*order)
     below, above = F.lag("offer_price").over(run), F.lead("offer_price").over(run)
-    inner_price = F.when(below.isNotNull() & above.isNotNull(), F.col("offer_price"))
-    ends = Window.partitionBy("offer_url", "inner_price").orderBy(*SIGHTING_ORDER)
-    return steps.withColumns({"below": below, "inner_price": inner_price}).withColumn(
+    scatter = F.when(below.isNotNull() & above.isNotNull(), F.xxhash64(*order))
+    ends = Window.partitionBy("offer_url", "scatter").orderBy(*order)
+    runs = latest.withColumns({"below": below, "scatter": scatter})
+    return runs.unionByName(earlier, allowMissingColumns=True).withColumn(
         "previous_price", F.coalesce("below", F.lag("offer_price", default=0).over(ends))
     )
 
@@ -89,15 +99,9 @@ def price_changes(
 
     A first sighting has the previous price 0, and a price that went missing counts as a drop.
     """
-    steps = price_steps(offers, tolerance).select(
-        *_STEP, F.struct(*_DETAILS).alias("first_details"), "previous_price"
-    )
-    distinct = recency.latest_load(offers, tolerance).groupBy(*_STEP, *_DETAILS).count()
-    rows = repeat_rows(attach(distinct, steps, _STEP), "count")
-
+    rows = repeat_rows(price_steps(offers, tolerance), "count")
     previous = F.col("previous_price")
-    opens_step = (F.struct(*_DETAILS) == F.col("first_details")) & (F.col("copy") == 0)
-    preceding = F.when(opens_step, previous).otherwise(F.col("offer_price"))
+    preceding = F.when(F.col("copy") == 0, previous).otherwise(F.col("offer_price"))
     is_drop = (previous > 0) & (F.col("current_price") < previous)
     return describe_price_moves(rows.withColumn("previous_price", preceding)).withColumns(
         {"is_price_drop": is_drop.cast("int"), "updated_at": recency.run_clock(offers, as_of)}

@@ -63,18 +63,13 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive `count` column says, numbered from 0 in `copy`.
 
-    A large count is cut into chunks that different tasks expand.
+    A large count is expanded a chunk at a time, so that no array grows with it.
     """
     first = F.col("_first")
     chunks = F.sequence(F.lit(0), F.col(count) - 1, F.lit(_COPIES_PER_CHUNK))
     copies = F.sequence(first, F.least(first + _COPIES_PER_CHUNK, F.col(count)) - 1)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.withColumn("_first", F.explode(chunks))
-        .repartition(partitions, "_first", *rows.columns)
-        .withColumn("copy", F.explode(copies))
-        .drop("_first", count)
-    )
+    chunked = rows.withColumn("_first", F.explode(chunks))
+    return chunked.withColumn("copy", F.explode(copies)).drop("_first", count)
 
 
 def at_levels(rows: DataFrame, levels: Mapping[str, Sequence[str]]) -> DataFrame:
