@@ -5,8 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.times import utc_now
 from forecourt.jobs import raw_table
 from forecourt.operators import loads, pages
+from forecourt.operators.recency import read_newest_time
 from forecourt.schemas import DEFAULT_SOURCE
 from forecourt.session import materialize, side_by_side
 from forecourt.sources.downloads import Downloader
@@ -17,8 +19,8 @@ DAILY_LOADER = "daily"
 STRICT_LOADER = "strict"
 MANUAL_LOADER = "manual"
 
-# What a loader stores at most once.
-_LIST_ENTRY = ("run_date", "url_index")
+# How a loader recognises what it has stored. A page's place in the list may change, its URL not.
+_LIST_ENTRY = ("run_date", "source_url")
 _DOWNLOAD = ("origin_id",)
 
 
@@ -60,7 +62,8 @@ def daily_load(
     """Store a snapshot for each listed page whose last download has a document; skip the others.
 
     Loads the run of `run_date`, or every run in `fetches`. Writes each run's report and details,
-    and returns the reports. A rerun adds only the pages that are not stored yet.
+    and returns the reports. A rerun adds only the pages that are not stored yet, however the list
+    has been edited since.
     """
     last = materialize(loads.last_attempts(pages.with_documents(loads.of_run(fetches, run_date))))
     runs = [run_date] if run_date else loads.run_dates(last)
@@ -72,7 +75,8 @@ def daily_load(
         lambda: raw_table.insert(warehouse, snapshots, DAILY_LOADER, _LIST_ENTRY, runs),
         lambda: _write_by_run(details, warehouse.path("reports/run_details")),
     )
-    report = loads.run_report(details, raw_table.stored_by(warehouse, DAILY_LOADER, runs), runs)
+    stored = loads.stored_entries(urls, raw_table.stored_by(warehouse, DAILY_LOADER, runs))
+    report = loads.run_report(details, stored, runs)
     return _write_by_run(report, warehouse.path("reports/runs")).where(F.col("run_date").isin(runs))
 
 
@@ -86,7 +90,8 @@ def strict_load(
     """Store each page's first good answer, verify the insert, and expire old snapshots.
 
     Every load gets a notice in `notices/failures` or `notices/successes`. A failed load stores
-    nothing and holds up no other. Returns each load's outcome.
+    nothing and holds up no other. Age counts back from the newest stored row, unless that is dated
+    in the future. Returns each load's outcome.
     """
     loaded = materialize(loads.strict_loads(pages.with_documents(fetches)))
     outcomes, succeeded = loaded.drop("fetch_id", "document"), F.col("outcome") == "stored"
@@ -96,7 +101,8 @@ def strict_load(
     runs = loads.run_dates(loaded)
     raw_table.insert(warehouse, snapshots, STRICT_LOADER, _DOWNLOAD, runs)
     _verify_insert(warehouse, snapshots, source, runs)
-    raw_table.apply_retention(warehouse, retention_days)
+    if newest := read_newest_time(warehouse.raw.read()):
+        raw_table.apply_retention(warehouse, retention_days, min(newest, utc_now()))
     _write_by_run(outcomes.where(succeeded), warehouse.path("notices/successes"))
 
     if raise_on_failure and (failed := outcomes.where(~succeeded).count()):

@@ -1,16 +1,32 @@
-"""Changing the raw table: inserting each snapshot once, and expiring old ones."""
+"""Changing the raw table: inserting each snapshot once, and expiring old ones.
 
+An insert does not read the raw table. It looks keys up in a narrow index with a folder per loader
+and run, and takes the highest id from a note in the table's folder. The note is blank while an insert
+is under way, and goes when the table is replaced; index and note are then made anew from the table.
+"""
+
+import json
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import time_literal
+from forecourt.functions.times import as_utc, time_literal, utc_now
 from forecourt.jobs.flatten import flattened_through
-from forecourt.operators.recency import read_newest_time
+from forecourt.operators.relational import attach
+from forecourt.schemas import SNAPSHOT_KEYS
+from forecourt.session import checkpoint, side_by_side
+from forecourt.sources import files, tables
 from forecourt.sources.warehouse import Warehouse
 
+_INDEX, _INDEX_FOLDERS = "raw_keys", ("loader", "run_date")
+_NOTE = "raw/_highest_id"
+
+# monotonically_increasing_id counts a partition's rows in so many low bits.
+_ROW_BITS = 33
+
 # The dates of some daily runs, or None for rows of any run or of none.
 Runs = Sequence[date] | None
 
@@ -40,18 +56,67 @@ def insert(
 ) -> None:
     """Append the snapshots whose `key` this loader has never stored, under new, higher ids.
 
-    Naming the `runs` that they belong to lets the search for their keys skip other files.
+    Where a key may be stored several times, `snapshots` number its rows from 1 in `occurrence`, and
+    those beyond the stored ones are added. Naming the `runs` that the snapshots belong to lets the
+    search for their keys skip all others.
     """
-    stored, expired = (rows(warehouse, loader, runs) for rows in (stored_by, expired_from))
-    new = snapshots.join(stored.select(*key).union(expired.select(*key)), list(key), "left_anti")
+    spark, index = warehouse.spark, warehouse.path(_INDEX)
+    highest_id = _highest_id(warehouse)
+    known = _of_loader(spark.read.schema(SNAPSHOT_KEYS).parquet(index), loader, runs)
+    occurrence = F.col("occurrence") if "occurrence" in snapshots.columns else F.lit(1)
+    counted = attach(snapshots, known.groupBy(*key).count(), key, "left")
+    unknown = counted.where(occurrence > F.coalesce("count", F.lit(0)))
+    new, last_id = _numbered(unknown.withColumn("loader", F.lit(loader)), highest_id)
+    if last_id > highest_id:
+        _note_highest_id(warehouse, None)
+        side_by_side(
+            spark,
+            lambda: warehouse.raw.append(new),
+            lambda: tables.append(_as_index(new), index, _INDEX_FOLDERS),
+        )
+        _note_highest_id(warehouse, last_id)
+
+
+def _highest_id(warehouse: Warehouse) -> int:
+    """The highest id ever given out. Afterwards, the index holds every key ever stored."""
+    spark, note = warehouse.spark, warehouse.path(_NOTE)
+    if files.exists(spark, note) and (noted := files.read(spark, note)).endswith("\n"):
+        return int(noted)
+    stored, expired = (
+        table.read().select(SNAPSHOT_KEYS.names) for table in (warehouse.raw, warehouse.expired_keys)
+    )
+    keys = stored.union(expired)
+    loaded = keys.where(F.col("loader").isNotNull()).distinct()
+    tables.store(_as_index(loaded), warehouse.path(_INDEX), _INDEX_FOLDERS)
     # Retention may have removed the highest ids, but the derived tables still remember them.
     highest_id = max(
-        warehouse.raw.read().agg(F.max("snapshot_id")).first()[0] or 0,
+        keys.agg(F.max("snapshot_id")).first()[0] or 0,
         flattened_through(warehouse.offers) or 0,
         flattened_through(warehouse.headers) or 0,
     )
-    snapshot_id = F.monotonically_increasing_id() + (highest_id + 1)
-    warehouse.raw.append(new.withColumns({"snapshot_id": snapshot_id, "loader": F.lit(loader)}))
+    _note_highest_id(warehouse, highest_id)
+    return highest_id
+
+
+def _note_highest_id(warehouse: Warehouse, highest_id: int | None) -> None:
+    text = "" if highest_id is None else f"{highest_id}\n"
+    files.create(warehouse.spark, warehouse.path(_NOTE), text, True)
+
+
+def _as_index(rows: DataFrame) -> DataFrame:
+    return tables.conform(rows, SNAPSHOT_KEYS).hint("rebalance", *_INDEX_FOLDERS)
+
+
+def _numbered(rows: DataFrame, highest_id: int) -> tuple[DataFrame, int]:
+    """The rows with the ids that follow `highest_id` without a gap, and the last of those."""
+    pinned = checkpoint(rows.withColumn("snapshot_id", F.monotonically_increasing_id()))
+    partition = F.shiftright("snapshot_id", _ROW_BITS).cast("int")
+    sizes = dict(pinned.groupBy(partition).count().collect())
+    in_order = (sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))
+    first_ids = list(accumulate(in_order, initial=highest_id + 1))
+    first_id = F.from_json(F.lit(json.dumps(first_ids)), "array<bigint>")[partition]
+    dense = first_id + F.col("snapshot_id") % (1 << _ROW_BITS)
+    return pinned.withColumn("snapshot_id", dense), first_ids[-1] - 1
 
 
 def import_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
@@ -61,21 +126,26 @@ def import_snapshots(warehouse: Warehouse, snapshots: DataFrame) -> None:
 
 
 def apply_retention(warehouse: Warehouse, days: int = 30, clock: datetime | None = None) -> None:
-    """Expire the raw rows more than `days` days older than `clock`, by default the newest row.
+    """Expire the raw rows more than `days` days older than `clock`, by default the present time.
 
-    Only months that have expired rows are rewritten. The keys of rows that a loader stored are
-    remembered, so that running an old load again does not bring them back.
+    Later days are not read, and only the day of the cut-off is rewritten. The keys of rows that a
+    loader stored are remembered, so that running an old load again does not bring them back.
     """
     raw = warehouse.raw
     raw.recover()
-    clock = clock or read_newest_time(raw.read())
-    if clock is None:
-        return
-    is_kept = F.col("query_dttm") >= time_literal(clock - timedelta(days=days))
+    cutoff = as_utc(clock or utc_now()) - timedelta(days=days)
+    is_kept = F.col("query_dttm") >= time_literal(cutoff)
     was_loaded = F.col("loader").isNotNull()
-    expired = raw.read().where(~is_kept)
-    loaded_rows = dict(expired.groupBy("ym").agg(F.count_if(was_loaded)).collect())
+    expired = raw.read().where((F.col("load_date") <= cutoff.date()) & ~is_kept)
+    loaded_rows = dict(expired.groupBy("load_date").agg(F.count_if(was_loaded)).collect())
     if any(loaded_rows.values()):
         warehouse.expired_keys.append(expired.where(was_loaded))
-    for month in sorted(loaded_rows):
-        raw.keep_in_month(month, is_kept)
+    last_day = cutoff.date()
+    old_months = {day.replace(day=1) for day in loaded_rows} - {last_day.replace(day=1)}
+    for month in sorted(old_months):
+        raw.clear_month(month)
+    for day in sorted(loaded_rows):
+        if day == last_day:
+            raw.keep_on_day(day, is_kept)
+        elif day.replace(day=1) not in old_months:
+            raw.clear_day(day)

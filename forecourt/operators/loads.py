@@ -40,8 +40,13 @@ def last_attempts(attempts: DataFrame) -> DataFrame:
 
 
 def daily_snapshots(urls: DataFrame, last: DataFrame, source: str) -> DataFrame:
-    """A raw row for each list entry and run whose `last` attempt brought a document."""
-    loaded = attach(pages.label_urls(urls), last.where(F.col("document").isNotNull()), ["url"])
+    """A raw row for each list entry and run whose `last` attempt brought a document.
+
+    The entries of a URL that is listed more than once are numbered in `occurrence`.
+    """
+    occurrence = F.row_number().over(Window.partitionBy("url").orderBy("url_index"))
+    entries = pages.label_urls(urls.withColumn("occurrence", occurrence))
+    loaded = attach(entries, last.where(F.col("document").isNotNull()), ["url"])
     documents = pages.enrich_product(loaded).withColumnRenamed("url", "source_url")
     run_clock = F.col("run_date").cast("timestamp_ntz") + F.lit(RUN_TIME)
     return pages.to_raw_snapshots(documents, source, run_clock)
@@ -69,13 +74,19 @@ def run_details(urls: DataFrame, last: DataFrame, runs: Sequence[date]) -> DataF
     )
 
 
-def run_report(details: DataFrame, stored: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """Per run, how many list entries were parsed, and how many of its rows are in `stored`."""
+def stored_entries(urls: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per run, the list entries that have a raw row in `stored`, as `stored_urls`."""
+    entries = urls.groupBy(F.col("url").alias("source_url")).agg(F.count("*").alias("entries"))
+    found = attach(stored.groupBy("run_date", "source_url").count(), entries, ["source_url"])
+    return found.groupBy("run_date").agg(F.sum(F.least("count", "entries")).alias("stored_urls"))
+
+
+def run_report(details: DataFrame, found: DataFrame, runs: Sequence[date]) -> DataFrame:
+    """Per run, how many list entries were parsed, and how many `stored_entries` were `found`."""
     listed = details.groupBy("run_date").agg(
         F.count("*").alias("total_urls"),
         F.count_if(F.col("outcome").isin("ok", "no_name")).alias("parsed_urls"),
     )
-    found = stored.groupBy("run_date").agg(F.count("*").alias("stored_urls"))
 
     def percent(count: str) -> Column:
         return F.bround(F.try_divide(F.col(count) * 100, F.col("total_urls")), 1)

@@ -17,6 +17,9 @@ PAGE_LABELS = (*SEGMENT, "condition")
 
 DOCUMENT_COLUMNS = ("block_index", "is_product", "document", "json_size", "product_name")
 
+# What a loader may know about where a document came from.
+_ORIGIN = ("source_url", "url_index", "occurrence", "origin_id", "run_date")
+
 
 def is_ok() -> Column:
     """The download was answered with status 200; never null."""
@@ -113,5 +116,5 @@ def to_raw_snapshots(documents: DataFrame, source: str, loaded_at: Column) -> Da
         loaded_at.alias("query_dttm"),
         F.col("document").alias("raw_json"),
         *[F.col(name) if name in present else F.lit("").alias(name) for name in PAGE_LABELS],
-        *[name for name in ("source_url", "url_index", "origin_id", "run_date") if name in present],
+        *[name for name in _ORIGIN if name in present],
     )

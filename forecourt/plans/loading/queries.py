@@ -1,11 +1,10 @@
 """Queries over the URL list and the downloaded pages."""
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.jsonld import product_name
+from forecourt.functions.times import utc_now
 from forecourt.jobs import exchange, ingest, raw_table, upkeep
 from forecourt.operators import loads, pages
 from forecourt.operators.documents import with_parsed
@@ -24,14 +23,13 @@ def parse_listing_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fetch_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Download the listed pages now; gives each list entry's status and body, or its error."""
     urls = Inputs(spark, sf_dir).listing_urls()
-    today = datetime.now(timezone.utc).date()
-    attempts = ingest.fetch_pages(Warehouse.scratch(spark), urls, today)
+    attempts = ingest.fetch_pages(Warehouse.scratch(spark), urls, utc_now().date())
     return urls.join(attempts, "url").select("url_index", "url", "status", "html", "error")
 
 
 def download_health(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per run, how many pages were answered at once, after a retry, or never."""
-    return loads.download_health(Inputs(spark, sf_dir).page_fetches(spread=False))
+    return loads.download_health(Inputs(spark, sf_dir).page_fetches())
 
 
 def audit_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -93,7 +91,7 @@ def run_details(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per daily load and listed URL, the product that was loaded or why none was."""
     inputs = Inputs(spark, sf_dir)
     last = loads.last_attempts(pages.with_documents(inputs.page_fetches()).drop("document"))
-    runs = loads.run_dates(inputs.page_fetches(spread=False))
+    runs = loads.run_dates(inputs.page_fetches())
     return loads.run_details(inputs.listing_urls(), last, runs)
 
 

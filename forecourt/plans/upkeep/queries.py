@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from forecourt.jobs import exchange, flatten, raw_table
 from forecourt.jobs.refresh import refresh
 from forecourt.operators import documents, loads, quality
+from forecourt.operators.recency import read_newest_time
 from forecourt.schemas import DEFAULT_SOURCE, RAW_SNAPSHOTS
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.text_files import write_csv
@@ -14,19 +15,19 @@ from forecourt.sources.warehouse import Warehouse
 
 def raw_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table's row count, time span and document sizes."""
-    return loads.raw_profile(Inputs(spark, sf_dir).raw_snapshots(spread=False))
+    return loads.raw_profile(Inputs(spark, sf_dir).raw_snapshots())
 
 
 def verify_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The marketplace's row count in the raw table, and its newest document's time and size."""
-    return loads.verify_load(Inputs(spark, sf_dir).raw_snapshots(spread=False), DEFAULT_SOURCE)
+    return loads.verify_load(Inputs(spark, sf_dir).raw_snapshots(), DEFAULT_SOURCE)
 
 
 def apply_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What remains in a stored copy of the raw table once rows older than 30 days have expired."""
-    warehouse = Warehouse.scratch(spark)
-    warehouse.raw.replace(Inputs(spark, sf_dir).raw_snapshots())
-    raw_table.apply_retention(warehouse, days=30)
+    """What remains of a stored copy of the raw table: the 30 days up to its newest row."""
+    raw, warehouse = Inputs(spark, sf_dir).raw_snapshots(), Warehouse.scratch(spark)
+    warehouse.raw.replace(raw)
+    raw_table.apply_retention(warehouse, days=30, clock=read_newest_time(raw))
     json_bytes = F.octet_length("raw_json").cast("bigint").alias("json_bytes")
     return warehouse.raw.read().select("snapshot_id", "source", "query_dttm", "ym", json_bytes)
 
@@ -34,7 +35,7 @@ def apply_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
 def raw_backup_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The raw table as restored from its JSON backup, with a digest in place of each document."""
     warehouse = Warehouse.scratch(spark)
-    exchange.back_up(Inputs(spark, sf_dir).raw_snapshots(spread=False), warehouse.path("backup"))
+    exchange.back_up(Inputs(spark, sf_dir).raw_snapshots(), warehouse.path("backup"))
     exchange.restore(warehouse, warehouse.path("backup"))
     restored = warehouse.raw.read().select(RAW_SNAPSHOTS.names)
     return restored.withColumn("json_sha256", F.sha2("raw_json", 256)).drop("raw_json")

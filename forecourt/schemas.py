@@ -56,11 +56,13 @@ RAW_SNAPSHOTS = record(
 # the loader's name, the id of the download or imported snapshot, the run and the list position.
 STORED_SNAPSHOTS = record(RAW_SNAPSHOTS, loader=TEXT, origin_id=LONG, run_date=DATE, url_index=LONG)
 
-# What is remembered of an expired raw row: the columns by which loaders recognise their rows.
-EXPIRED_KEYS = record(
-    query_dttm=TIME, source_url=TEXT, loader=TEXT, origin_id=LONG, run_date=DATE, url_index=LONG
+# The columns by which loaders recognise their rows. They are remembered after a row has expired.
+SNAPSHOT_KEYS = record(
+    snapshot_id=LONG, query_dttm=TIME, source_url=TEXT, origin_id=LONG, loader=TEXT, run_date=DATE
 )
 
+UNPARSED_SNAPSHOTS = record(snapshot_id=LONG, source=TEXT, query_dttm=TIME, json_bytes=LONG)
+
 OFFER_HISTORY = record(
     site=TEXT,
     query_dttm=TIME,

@@ -25,10 +25,10 @@ def same(spark: SparkSession, *paths: str) -> bool:
     return len({system.makeQualified(location).toString() for system, location in located}) == 1
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes stored at or below `path`."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The bytes of each file that matches a pattern."""
+    system, location = _locate(spark, pattern)
+    return [status.getLen() for status in system.globStatus(location) or ()]
 
 
 def glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
@@ -38,10 +38,10 @@ def glob(spark: SparkSession, pattern: str) -> list[PurePosixPath]:
     return [PurePosixPath(status.getPath().toUri().getPath()) for status in found]
 
 
-def create(spark: SparkSession, path: str, content: str | bytes = "") -> None:
-    """Create a small file; fails if it exists."""
+def create(spark: SparkSession, path: str, content: str | bytes = "", anew: bool = False) -> None:
+    """Create a small file; fails if it exists, unless it is to be written `anew`."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
+    stream = system.create(location, anew)
     try:
         stream.write(content.encode() if isinstance(content, str) else content)
     finally:

@@ -10,9 +10,6 @@ from forecourt import schemas
 from forecourt.sources import files
 from forecourt.sources.warehouse import TABLE_FOLDERS
 
-# Below this many bytes per core, Spark reads a table with fewer tasks than there are cores.
-_SMALL_BYTES_PER_CORE = 2 << 20
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -37,13 +34,13 @@ class Inputs:
         """The configured pages to load."""
         return self._read("listing_urls", schemas.LISTING_URLS)
 
-    def page_fetches(self, spread: bool = True) -> DataFrame:
-        """One row per download attempt; `spread` readies them for parsing on all cores."""
-        return self._read("page_fetches", schemas.PAGE_FETCHES, spread)
+    def page_fetches(self) -> DataFrame:
+        """One row per download attempt."""
+        return self._read("page_fetches", schemas.PAGE_FETCHES)
 
-    def raw_snapshots(self, spread: bool = True) -> DataFrame:
-        """Documents that wait to be flattened; `spread` readies them for parsing on all cores."""
-        return self._read("raw_snapshots", schemas.RAW_SNAPSHOTS, spread)
+    def raw_snapshots(self) -> DataFrame:
+        """Documents that wait to be flattened."""
+        return self._read("raw_snapshots", schemas.RAW_SNAPSHOTS)
 
     def offer_history(self) -> DataFrame:
         """One row per offer position per snapshot."""
@@ -64,16 +61,10 @@ class Inputs:
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _read(self, name: str, schema: StructType, spread: bool = False) -> DataFrame:
+    def _read(self, name: str, schema: StructType) -> DataFrame:
         path = self.location(name)
         if path is None:
             raise FileNotFoundError(f"There is no table {name} in {self.folder}")
         if path != self._plain_path(name) and "query_dttm" in schema.names:
             schema = schemas.record(schema, schemas.PRUNING_KEYS)
-        rows = self.spark.read.schema(schema).parquet(path)
-        cores = self.spark.sparkContext.defaultParallelism
-        # Markup compresses so well that a table too small to split can still be slow to parse.
-        # It is then shuffled by its id; a table that fills the cores by itself never is.
-        if spread and files.size(self.spark, path) < cores * _SMALL_BYTES_PER_CORE:
-            return rows.repartition(cores, schema.names[0])
-        return rows
+        return self.spark.read.schema(schema).parquet(path)

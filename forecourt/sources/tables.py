@@ -8,6 +8,7 @@ import json
 import secrets
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -18,8 +19,10 @@ from forecourt.functions.times import pruning_keys
 from forecourt.schemas import PRUNING_KEYS, TEXT, record
 from forecourt.sources import files
 
+_DAY_FOLDERS = ("ym", "load_date")
 
-def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
+
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, with null for those that `rows` lack."""
     present = set(rows.columns)
     missing = [field for field in schema if field.name not in present]
@@ -29,7 +32,7 @@ def _conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    return _conform(spark.range(0), schema).limit(0)
+    return conform(spark.range(0), schema).limit(0)
 
 
 def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -41,7 +44,7 @@ def _scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def _in_months(rows: DataFrame) -> DataFrame:
     """Add the pruning keys, and sort so that every file is written in time order."""
     dated = rows.withColumns(pruning_keys(F.col("query_dttm")))
-    return dated.sortWithinPartitions("ym", "query_dttm")
+    return dated.sortWithinPartitions(*_DAY_FOLDERS, "query_dttm")
 
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -56,6 +59,14 @@ def store_by_month(rows: DataFrame, path: str) -> DataFrame:
     return store(_in_months(rows), path, partition_by=["ym"]).select(rows.columns)
 
 
+def append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add `rows` to the table at `path`."""
+    # A job commits all it finds in its attempt's folder. In the default one, that would
+    # include the finished tasks of an earlier job that was killed.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
+    rows.write.options(**attempt).parquet(path, mode="append", partitionBy=list(partition_by))
+
+
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
     """A writer that replaces only the folders of those values of `column` that `rows` have.
 
@@ -67,7 +78,7 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class MonthlyTable:
-    """A table of distinct rows with one folder per month of `query_dttm`."""
+    """A table of distinct rows with a folder per month of `query_dttm`, and in it one per day."""
 
     spark: SparkSession
     path: str
@@ -80,35 +91,39 @@ class MonthlyTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows; columns that they lack are stored as null."""
-        # A job commits all it finds in its attempt's folder. In the default one, that would
-        # include the finished tasks of an earlier job that was killed.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
-        writer = _in_months(_conform(rows, self.schema)).write.options(**attempt)
-        writer.parquet(self.path, mode="append", partitionBy="ym")
+        append(_in_months(conform(rows, self.schema)), self.path, _DAY_FOLDERS)
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
         self.recover()
-        store_by_month(_conform(rows, self.schema), self.path)
+        store(_in_months(conform(rows, self.schema)), self.path, _DAY_FOLDERS)
+
+    def clear_month(self, day: date) -> None:
+        """Take all rows of the month of `day` out of storage."""
+        self._clear(self._month_folder(day))
 
-    def keep_in_month(self, month: int, keep: Column) -> None:
-        """Rewrite one month with only the rows that meet `keep`; other months are not touched.
+    def clear_day(self, day: date) -> None:
+        """Take all rows of a day out of storage."""
+        self._clear(self._day_folder(day))
+
+    def keep_on_day(self, day: date, keep: Column) -> None:
+        """Rewrite one day with only the rows that meet `keep`; other days are not touched.
 
         Those rows are first copied aside, where they count as stored until they are back.
         """
         self.recover()
-        kept = self.read().where((F.col("ym") == month) & keep)
+        kept = self.read().where((F.col("load_date") == day) & keep)
         if kept.isEmpty():
-            self._write_month(month, no_rows(self.spark, self.schema))
+            self.clear_day(day)
         else:
-            self._write_month(month, store_by_month(kept, self._aside))
-            store_by_month(no_rows(self.spark, self.schema), self._aside)
+            self._write_day(day, store(kept, self._aside, _DAY_FOLDERS))
+            self._clear(self._aside)
 
     def recover(self) -> None:
         """Put back the rows that a stopped rewrite left aside."""
         if self._has_rows_aside():
             self.append(self._stranded_rows())
-            store_by_month(no_rows(self.spark, self.schema), self._aside)
+            self._clear(self._aside)
 
     @property
     def _aside(self) -> str:
@@ -123,8 +138,17 @@ class MonthlyTable:
     def _stranded_rows(self) -> DataFrame:
         return self._scan(self._aside).subtract(self._scan(self.path))
 
-    def _write_month(self, month: int, rows: DataFrame) -> None:
-        store(_in_months(rows).drop("ym"), f"{self.path}/ym={month}")
+    def _month_folder(self, day: date) -> str:
+        return f"{self.path}/ym={day.year * 100 + day.month}"
+
+    def _day_folder(self, day: date) -> str:
+        return f"{self._month_folder(day)}/load_date={day}"
+
+    def _write_day(self, day: date, rows: DataFrame) -> None:
+        store(_in_months(rows).drop(*_DAY_FOLDERS), self._day_folder(day))
+
+    def _clear(self, folder: str) -> None:
+        store_by_month(no_rows(self.spark, self.schema), folder)
 
 
 @dataclass(frozen=True)
@@ -158,7 +182,7 @@ class BatchedTable:
         """
         folder = f"{self.path}/batch={batch}"
         write = store_by_month if self._monthly else store
-        stored = write(_conform(rows, self.schema), folder)
+        stored = write(conform(rows, self.schema), folder)
         files.create(self.spark, f"{folder}/_mark.{mark}")
         return stored
 
@@ -169,7 +193,7 @@ class BatchedTable:
 
     def replace(self, rows: DataFrame, batch: str, mark: str) -> None:
         """Make one batch of timed rows the whole table."""
-        dated = _in_months(_conform(rows, self.schema)).withColumn("batch", F.lit(batch))
+        dated = _in_months(conform(rows, self.schema)).withColumn("batch", F.lit(batch))
         store(dated, self.path, partition_by=["batch", "ym"])
         files.create(self.spark, f"{self.path}/batch={batch}/_mark.{mark}")
 
@@ -180,11 +204,13 @@ class StateTable:
 
     Versions go to two folders in turn. A version counts once its marker file exists, and that is
     written last. Each carries a small note in which its writer says what has been merged into it.
+    Within a version, each value of the columns `partition_by` has its own folder.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    partition_by: tuple[str, ...] = ()
 
     def read(self) -> DataFrame:
         """The newest complete version; no rows before the first."""
@@ -204,7 +230,8 @@ class StateTable:
         """Make `rows`, which may be computed from the current version, the next version."""
         version = self._version() + 1
         folder = self._folder(version)
-        store(_conform(rows, self.schema), folder)
+        arranged = rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        store(conform(arranged, self.schema), folder, self.partition_by)
         files.create(self.spark, f"{folder}/_note.json", json.dumps(note))
         files.create(self.spark, f"{folder}/_version.{version}")
 
@@ -232,7 +259,7 @@ class ChangeLog:
     def read(self) -> DataFrame:
         """The table's rows and all changes since."""
         changes = self._changes.read().where(F.col("batch").isin(list(self._pending())))
-        return self._table.read().union(_conform(changes, self._table.schema))
+        return self._table.read().union(conform(changes, self._table.schema))
 
     def has(self, batch: str) -> bool:
         """Whether `batch` is among the last ones added."""
@@ -244,7 +271,7 @@ class ChangeLog:
         if len(pending) < self._max_pending:
             self._changes.put(rows, f"slot-{len(pending)}", mark=batch)
         else:
-            everything = self.read().union(_conform(rows, self._table.schema))
+            everything = self.read().union(conform(rows, self._table.schema))
             folded = [*self._changes.marks("*").values(), batch]
             self._table.commit(self._compact(everything), batches=folded)
 

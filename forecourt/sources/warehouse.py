@@ -29,14 +29,14 @@ class Warehouse:
 
         self.pages = BatchedTable(spark, self.path("pages"), schemas.PAGE_FETCHES)
         self.raw = MonthlyTable(spark, self.path("raw"), schemas.STORED_SNAPSHOTS)
-        self.expired_keys = MonthlyTable(spark, self.path("expired_keys"), schemas.EXPIRED_KEYS)
+        self.expired_keys = MonthlyTable(spark, self.path("expired_keys"), schemas.SNAPSHOT_KEYS)
         self.offers = BatchedTable(spark, self.path("offers"), schemas.STORED_OFFERS)
         self.headers = BatchedTable(spark, self.path("headers"), schemas.STORED_HEADERS)
         self.arrivals = BatchedTable(spark, self.path("arrivals"), schemas.SNAPSHOT_ARRIVALS)
+        self.unparsed = BatchedTable(spark, self.path("logs/unparsed"), schemas.UNPARSED_SNAPSHOTS)
 
         self.offer_state = StateTable(spark, self.path("offer_state"), schemas.OFFER_STATE)
         self.car_sketches = StateTable(spark, self.path("car_sketches"), schemas.CAR_SKETCHES)
-        self.on_sale = StateTable(spark, self.path("on_sale"), schemas.OFFER_HISTORY)
         self.region_prices = StateTable(
             spark, self.path("region_prices"), schemas.REGION_PRICE_TOTALS
         )

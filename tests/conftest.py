@@ -32,15 +32,21 @@ def spark():
     return session
 
 
+class _Folders(dict):
+    """Looks for the sample data only when asked, so that tests on made-up tables need none."""
+
+    def __missing__(self, name: str) -> str:
+        return str(Path(os.environ["TEST_DATA_DIR"], {"sample": "sf0.01"}[name]))
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, str]:
     """Three sets of input tables: the sample data, made-up awkward ones, and empty ones."""
     tables = awkward.tables(seed=7)
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"], "sf0.01")),
-        "awkward": awkward.write(tables, tmp_path_factory.mktemp("awkward")),
-        "empty": awkward.write({name: [] for name in tables}, tmp_path_factory.mktemp("empty")),
-    }
+    return _Folders(
+        awkward=awkward.write(tables, tmp_path_factory.mktemp("awkward")),
+        empty=awkward.write({name: [] for name in tables}, tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="session")

@@ -7,7 +7,9 @@ from unittest import mock
 
 import pytest
 
+from forecourt.functions.times import utc_now
 from forecourt.jobs import flatten, ingest, raw_table
+from forecourt.sources import tables
 from forecourt.sources.tables import MonthlyTable
 from forecourt.sources.warehouse import Warehouse
 from tests.builders import (
@@ -48,7 +50,7 @@ def test_daily_load_resumes_and_picks_up_retried_pages(spark, warehouse):
     report = ingest.daily_load(warehouse, listed, evening, RUN_DATE)
     assert_same_rows(report, [(RUN_DATE, 3, 3, 3, 100.0, 100.0, None)])
     assert stored_ids(warehouse)[:2] == first_ids and len(set(stored_ids(warehouse))) == 3
-    assert {path.parent.name for path in files_in(warehouse.raw.path)} == {"ym=202503"}
+    assert {path.parent.parent.name for path in files_in(warehouse.raw.path)} == {"ym=202503"}
     assert spark.read.parquet(warehouse.path("reports/run_details")).count() == 3
 
 
@@ -99,38 +101,38 @@ def aged(spark, warehouse):
 def test_retention_keeps_the_boundary_and_leaves_the_rest_alone(spark, aged):
     flatten.extend_headers(aged, aged.raw.read())
     untouched = files_in(f"{aged.raw.path}/ym=202503") | files_in(aged.headers.path)
-    raw_table.apply_retention(aged, days=10)
+    raw_table.apply_retention(aged, days=10, clock=at())
     assert stored_ids(aged) == [2, 3, 4]
     assert untouched <= files_in(aged.root)
     assert files_in(aged.root) == files_in(aged.raw.path) | files_in(aged.headers.path)
 
     settled = files_in(aged.root)
-    raw_table.apply_retention(aged, days=10)
+    raw_table.apply_retention(aged, days=10, clock=at())
     assert files_in(aged.root) == settled
     raw_table.apply_retention(aged, days=1, clock=at(1))
     assert stored_ids(aged) == [4]
 
 
-@pytest.mark.parametrize("rows_left_in_month", [None, 0, 1, 2])
-def test_retention_loses_no_kept_row_when_it_is_stopped(aged, rows_left_in_month):
-    write_month = MonthlyTable._write_month
+@pytest.mark.parametrize("rows_left_on_day", [None, 0, 1, 2])
+def test_retention_loses_no_kept_row_when_it_is_stopped(aged, rows_left_on_day):
+    write_day = MonthlyTable._write_day
 
-    def half_written(table, month, rows):
-        if month == 202502 and rows_left_in_month is not None:
-            write_month(table, month, rows.limit(rows_left_in_month))
-        return month == 202502
+    def half_written(table, day, rows):
+        if rows_left_on_day is not None:
+            write_day(table, day, rows.limit(rows_left_on_day))
+        return True
 
-    with stopping(MonthlyTable, "_write_month", when=half_written):
-        raw_table.apply_retention(aged, days=10)
+    with stopping(MonthlyTable, "_write_day", when=half_written):
+        raw_table.apply_retention(aged, days=10, clock=at())
     assert stored_ids(aged) in ([1, 2, 3, 4], [2, 3, 4])
-    raw_table.apply_retention(aged, days=10)
+    raw_table.apply_retention(aged, days=10, clock=at())
     assert stored_ids(aged) == [2, 3, 4]
 
 
 def test_ids_of_expired_rows_are_not_given_out_again(spark, warehouse):
     warehouse.raw.replace(snapshots(spark, snapshot(1), snapshot(10**15, time=at(-90))))
     flatten.extend_headers(warehouse, warehouse.raw.read())
-    raw_table.apply_retention(warehouse)
+    raw_table.apply_retention(warehouse, clock=at())
     ingest.manual_load(warehouse, fetches(spark, fetch(1, GOOD)))
     flatten.extend_headers(warehouse, warehouse.raw.read())
     assert warehouse.headers.read().count() == 3
@@ -142,7 +144,7 @@ def test_an_old_load_run_again_does_not_bring_expired_rows_back(spark, warehouse
         ingest.strict_load(warehouse, downloads)
         assert_same_rows(warehouse.expired_keys.read().select("origin_id"), [(1,)])
     ingest.manual_load(warehouse, downloads)
-    raw_table.apply_retention(warehouse)
+    raw_table.apply_retention(warehouse, clock=at())
     assert ingest.manual_load(warehouse, downloads).first().first_record == at(seconds=2)
 
 
@@ -151,3 +153,63 @@ def test_finished_tasks_of_a_killed_load_are_not_committed_by_the_next(spark, wa
     ingest.manual_load(killed, fetches(spark, fetch(1, GOOD)))
     shutil.copytree(killed.raw.path, f"{warehouse.raw.path}/_temporary/0/task_1_0001_m_000000")
     assert ingest.manual_load(warehouse, fetches(spark, fetch(1, GOOD))).first().total_rows == 1
+
+
+def test_daily_load_knows_pages_by_url_after_the_list_is_edited(spark, warehouse):
+    downloads = fetches(spark, *[fetch(n, GOOD, url) for n, url in enumerate(["a", "b", "new"])])
+    for listed, held in (
+        ("a b", "a b"),
+        ("new a b", "a b new"),
+        ("b new", "a b new"),
+        ("b b a", "a b b new"),
+    ):
+        report = ingest.daily_load(warehouse, urls(spark, *listed.split()), downloads).first()
+        assert report.stored_urls == report.total_urls == len(listed.split())
+        assert_same_rows(warehouse.raw.read().select("source_url"), zip(held.split()))
+    assert stored_ids(warehouse) == [1, 2, 3, 4]
+
+
+def test_the_report_shows_a_page_that_was_not_stored(spark, warehouse):
+    downloads = fetches(spark, fetch(1, GOOD, "a"), fetch(2, GOOD, "b"))
+    ingest.daily_load(warehouse, urls(spark, "a"), downloads)
+    with mock.patch.object(MonthlyTable, "append"):
+        report = ingest.daily_load(warehouse, urls(spark, "b"), downloads)
+    assert_same_rows(report, [(RUN_DATE, 1, 1, 0, 100.0, 0.0, "none_stored")])
+
+
+def test_an_insert_does_not_read_the_raw_table(spark, warehouse):
+    raw_table.import_snapshots(warehouse, snapshots(spark, "{}"))
+    with mock.patch.object(MonthlyTable, "read", side_effect=AssertionError):
+        raw_table.import_snapshots(warehouse, snapshots(spark, *["{}"] * 9).repartition(20))
+    assert stored_ids(warehouse) == list(range(1, 10))
+
+
+@pytest.mark.parametrize("unwritten", ["raw", "raw_keys"])
+def test_an_insert_stopped_between_table_and_index_is_completed(spark, warehouse, unwritten):
+    rows = snapshots(spark, "{}", "[]")
+    with stopping(tables, "append", when=lambda _, path, *folders: path.endswith(unwritten)):
+        raw_table.import_snapshots(warehouse, rows)
+    raw_table.import_snapshots(warehouse, rows)
+    assert_same_rows(warehouse.raw.read().select("raw_json"), [("{}",), ("[]",)])
+
+
+def test_a_row_from_the_future_expires_nothing_current(spark, warehouse):
+    times = [utc_now() + timedelta(days=days) for days in (-31, -1, 0, 3650)]
+    rows = snapshots(spark, *[snapshot(n, time=time) for n, time in enumerate(times)])
+    for expire in (raw_table.apply_retention, lambda w: ingest.strict_load(w, fetches(spark))):
+        warehouse.raw.replace(rows)
+        expire(warehouse)
+        assert stored_ids(warehouse) == [1, 2, 3]
+
+
+def test_retention_neither_reads_nor_writes_later_days(spark, warehouse):
+    times = [at(-12), at(-10, seconds=-1), at(-10), at(-9), at()]
+    warehouse.raw.replace(snapshots(spark, *[snapshot(n, time=t) for n, t in enumerate(times)]))
+    later = [path for path in files_in(warehouse.raw.path) if path.parent.name[-10:] > "2025-02-19"]
+    contents = {path: path.read_bytes() for path in later}
+    for path in later:
+        path.write_bytes(b"made-up damage, so that reading it cannot go unnoticed")
+    raw_table.apply_retention(warehouse, days=10, clock=at())
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert len(later) == 2 and stored_ids(warehouse) == [2, 3, 4]

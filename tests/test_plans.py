@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.models import dealer_premium
 from forecourt.operators import alerts, datasets, documents, loads, pages, validation
 from forecourt.operators.relational import attach
+from forecourt.plans.catalog import all_queries
 from forecourt.session import materialize, shared_folder
 from tests.builders import at, offer, offers
 
@@ -21,32 +23,61 @@ def plan_of(rows: DataFrame, capsys, mode: str = "formatted") -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture
+def plan_of_query(spark, folders, capsys):
+    return lambda name: plan_of(all_queries()[name](spark, folders["sample"]), capsys)
+
+
 @pytest.mark.parametrize(
-    "operator",
-    [
-        documents.explode_offers,
-        documents.flatten_offers,
-        documents.product_summary,
-        documents.price_summary,
-        documents.preview_offers,
-        validation.with_verdicts,
-    ],
+    "name", ["flatten_offers", "product_summary", "price_summary", "preview_offers"]
 )
-def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(sample, capsys, operator):
-    plan = plan_of(operator(sample.raw_snapshots(spread=False)), capsys)
+def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of_query, name):
+    plan = plan_of_query(name)
     assert plan.count("parseJson") == 1
     assert not re.search("Exchange|Join|Python", plan)
 
 
-def test_pages_are_searched_once_and_never_shuffled(sample, capsys):
-    fetches = sample.page_fetches(spread=False)
-    assert plan_of(pages.select_product(fetches), capsys).count("regexp_extract_all") == 1
-    plan = plan_of(loads.strict_loads(pages.with_documents(fetches)), capsys)
+@pytest.mark.parametrize("operator", [documents.explode_offers, validation.with_verdicts])
+def test_what_is_stored_is_also_parsed_once_without_a_shuffle(sample, capsys, operator):
+    plan = plan_of(operator(sample.raw_snapshots()), capsys)
+    assert plan.count("parseJson") == 1
+    assert not re.search("Exchange|Join|Python", plan)
+
+
+def test_pages_are_searched_once_and_never_shuffled(sample, capsys, plan_of_query):
+    plan = plan_of_query("select_product")
+    assert plan.count("regexp_extract_all") == 1 and "Exchange" not in plan
+    plan = plan_of(loads.strict_loads(pages.with_documents(sample.page_fetches())), capsys)
     assert plan.count("regexp_extract_all") == 1
     assert "row_number(), 4, Partial" in plan
     assert not re.search(r"Exchange\nInput.*html#", plan)
 
 
+def test_a_filter_on_the_sql_view_reaches_every_scan(plan_of_query):
+    pushed = re.findall("PushedFilters: .*", plan := plan_of_query("sql_filtered_offers"))
+    assert len(pushed) == plan.count("ReadSchema") == 2
+    assert all("In(brand" in filters and "In(model" in filters for filters in pushed)
+
+
+def test_price_changes_scan_the_latest_load_and_the_older_rows_once_each(plan_of_query):
+    plan = plan_of_query("price_changes").partition("Subqueries")[0]
+    assert (plan.count("ReadSchema"), plan.count(") Exchange")) == (2, 4)
+    assert "Join" not in plan
+
+
+def test_reposts_look_up_only_their_originals_prices(plan_of_query):
+    plan = plan_of_query("reposted_offers")
+    assert plan.count("offer_history.parquet") == 1
+    assert plan.rindex("LeftSemi") < plan.index("partial_max")
+
+
+def test_a_step_of_the_dealer_fit_takes_no_segment_through_one_task(sample, capsys):
+    cells = dealer_premium._cells(sample.offer_history())
+    dealers = materialize(cells.groupBy("creator_name").agg(F.sum("cars").alias("observations")))
+    plan = plan_of(dealer_premium._with_image(dealers, F.lit(1.0), cells, 5.0), capsys)
+    assert "Window" not in plan and plan.count(") Exchange") == 2
+
+
 def test_filters_and_columns_reach_the_scan(sample, capsys):
     plan = plan_of(datasets.latest_offers(sample.offer_history(), brands=["a", "b"]), capsys)
     assert plan.count("In(brand, [a,b])") == plan.count("ReadSchema")
