@@ -64,7 +64,7 @@ def stream_offer_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_latest_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The table of what is on sale, as kept up by arriving offer rows."""
     warehouse = _after_history(dashboard.on_sale_table, Inputs(spark, sf_dir).offer_history())
-    return warehouse.on_sale.read().drop("site")
+    return dashboard.on_sale(warehouse).drop("site")
 
 
 def stream_region_daily_prices(spark: SparkSession, sf_dir: str) -> DataFrame:

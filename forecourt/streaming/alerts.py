@@ -10,29 +10,40 @@ from forecourt import schemas
 from forecourt.functions.offers import has_url
 from forecourt.functions.times import to_micros
 from forecourt.operators import arrivals, documents
-from forecourt.session import checkpoint
+from forecourt.session import cached, checkpoint
 from forecourt.sources.tables import ChangeLog, StateTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.landing import each_batch, read_landing
 
+# Last prices are stored in so many folders by a hash of the URL. Stored state depends on this.
+_URL_BUCKETS = 256
+
 
 def offer_alerts(warehouse: Warehouse, landing: str, max_pending: int = 20) -> DataStreamWriter:
     """Alert on first sightings and price drops. Snapshots must land in order of their ids.
 
     Offers are never forgotten, and a load touches most of those on sale. So their last prices are
     a narrow table that is searched in the JVM, not state that Python visits key by key. A batch
-    shuffles and writes only its own offers; `max_pending` of them pass between two compactions.
+    reads only the folders of its own offers, and shuffles and writes only those offers;
+    `max_pending` batches pass between two compactions.
     """
-    table = StateTable(warehouse.spark, warehouse.path("state/last_prices"), schemas.LAST_PRICES)
-    known = ChangeLog(table, arrivals.last_prices, max_pending)
+    bucket = F.pmod(F.xxhash64("offer_url"), F.lit(_URL_BUCKETS))
+    schema = schemas.record(schemas.LAST_PRICES, bucket=schemas.LONG)
+    table = StateTable(warehouse.spark, warehouse.path("state/last_prices"), schema, ("bucket",))
+    known = ChangeLog(
+        table, lambda prices: arrivals.last_prices(prices).withColumn("bucket", bucket), max_pending
+    )
 
     def handle(offers: DataFrame, batch: str) -> None:
         if known.has(batch):
             return
-        observations = checkpoint(arrivals.price_observations(offers))
-        accepted = checkpoint(arrivals.accept_prices(known.read(), observations))
+        with cached(arrivals.price_observations(offers)) as observations:
+            touched = observations.agg(F.collect_set(bucket)).first()[0]
+            nearby = known.read().where(F.col("bucket").isin(touched))
+            accepted = checkpoint(arrivals.accept_prices(nearby, observations))
         warehouse.live_alerts.put(arrivals.live_alerts(accepted), batch)
-        known.add(accepted.where("is_last"), batch)
+        changes = accepted.where("is_last").withColumn("bucket", bucket)
+        known.add(changes.sortWithinPartitions("bucket"), batch)
 
     offers = documents.explode_offers(read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS))
     prices = offers.select("snapshot_id", "offer_number", *schemas.LAST_PRICES.names)
@@ -52,7 +63,8 @@ def delistings(
     """Announce an offer's stay on the market once it has been silent for more than `silence`.
 
     Stays are session windows, so only open ones are kept as state. Rows must land in time order,
-    give or take `lateness`.
+    give or take `lateness`, by which every announcement is delayed. Later rows cannot count any
+    more; `run_stream` reports them.
     """
     # A watermark counts whole milliseconds. Running event time at one millisecond per microsecond
     # keeps "more than" exact; the extra tick of delay keeps a stay open at exactly the limit.
@@ -61,6 +73,8 @@ def delistings(
         read_landing(warehouse.spark, landing, schemas.OFFER_HISTORY)
         .select("offer_url", "query_dttm", tick.alias("tick"))
         .withWatermark("tick", _ticks(lateness + timedelta(microseconds=1)))
+        # Rows without a URL move the clock on. Naming the tick keeps this filter behind the clock.
+        .where(has_url() | F.col("tick").isNull())
         # Unlike dropDuplicates, an aggregation merges repeated rows before they are shuffled.
         .groupBy("offer_url", "tick")
         .agg(F.min("query_dttm").alias("seen_at"))
@@ -72,9 +86,4 @@ def delistings(
         )
         .withColumn("gone_at", F.col("last_seen") + F.lit(silence))
     )
-
-    def handle(ended: DataFrame, batch: str) -> None:
-        # Rows without a URL are dropped only here, because they too move the clock on.
-        warehouse.delistings.put(ended.where(has_url()), batch)
-
-    return each_batch(stays, warehouse, "delistings", handle)
+    return each_batch(stays, warehouse, "delistings", warehouse.delistings.put)

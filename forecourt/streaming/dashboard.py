@@ -9,23 +9,37 @@ from forecourt.functions.offers import is_priced_listing
 from forecourt.functions.times import load_day, month_key
 from forecourt.operators.guide import with_region
 from forecourt.operators.recency import newest_snapshots
-from forecourt.sources.tables import BatchedTable
+from forecourt.sources.tables import BatchedTable, ChangeLog, StateTable
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming.landing import each_batch, is_merged, read_landing
 
 
-def on_sale_table(warehouse: Warehouse, landing: str) -> DataStreamWriter:
-    """Keep each segment's newest snapshot: newer rows replace it, and rows of its time join it."""
-    table = warehouse.on_sale
+def on_sale_table(warehouse: Warehouse, landing: str, max_pending: int = 20) -> DataStreamWriter:
+    """Keep each segment's newest snapshot: newer rows replace it, and rows of its time join it.
+
+    A batch reads nothing that is stored, and writes only its own segments' newest rows. What they
+    supersede leaves the storage at the next compaction, after `max_pending` batches.
+    """
+    log = _on_sale_log(warehouse, max_pending)
 
     def handle(offers: DataFrame, batch: str) -> None:
-        if not is_merged(table, batch):
-            table.commit(newest_snapshots(offers.unionByName(table.read())), batch=batch)
+        if not log.has(batch):
+            log.add(newest_snapshots(offers), batch)
 
     offers = read_landing(warehouse.spark, landing, schemas.OFFER_HISTORY)
     return each_batch(offers, warehouse, "on_sale", handle)
 
 
+def on_sale(warehouse: Warehouse) -> DataFrame:
+    """The rows that `on_sale_table` maintains."""
+    return newest_snapshots(_on_sale_log(warehouse).read())
+
+
+def _on_sale_log(warehouse: Warehouse, max_pending: int = 0) -> ChangeLog:
+    table = StateTable(warehouse.spark, warehouse.path("on_sale"), schemas.OFFER_HISTORY)
+    return ChangeLog(table, newest_snapshots, max_pending)
+
+
 def region_price_table(warehouse: Warehouse, landing: str, dealers: DataFrame) -> DataStreamWriter:
     """Keep price totals per day, region and brand, counting a repeated observation once.
 

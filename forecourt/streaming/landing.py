@@ -1,12 +1,13 @@
 """Reading landing folders as streams, and replaying stored tables through them."""
 
+import logging
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from forecourt.session import work_folder
@@ -17,11 +18,22 @@ from forecourt.sources.warehouse import Warehouse
 # Takes a warehouse and a landing folder; returns the stream, ready to be started.
 StreamJob = Callable[[Warehouse, str], DataStreamWriter]
 
+# Session settings. Files beyond the bytes of one batch wait for the next, in order of their times.
+BATCH_BYTES = "spark.forecourt.stream.batchBytes"
+# Spark remembers the names of files up to this much older than the newest, and skips older ones.
+# So set it only where no file lands later than that.
+FILE_MEMORY = "spark.forecourt.stream.fileMemory"
+
+_REPORT_EVERY_S = 5
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The Parquet files that arrive in `folder`, as a stream. A file must not change once there."""
-    # By default Spark skips files that are a week older than the newest one it has seen.
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+    limits = {
+        "maxBytesPerTrigger": spark.conf.get(BATCH_BYTES, str(64 << 30)),
+        "maxFileAge": spark.conf.get(FILE_MEMORY, "36500d"),
+    }
+    return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
 def each_batch(
@@ -40,14 +52,31 @@ def is_merged(state: StateTable, batch: str) -> bool:
     return state.note().get("batch") == batch
 
 
-def run_stream(warehouse: Warehouse, job: StreamJob, landing: str, follow: bool = False) -> None:
-    """Process all files that have landed, then stop or, with `follow`, wait for more."""
+def run_stream(warehouse: Warehouse, job: StreamJob, landing: str, follow: bool = False) -> int:
+    """Process all files that have landed, then stop or, with `follow`, wait for more.
+
+    Rows that came too late for the job's watermark are logged per batch. Returns their number, in
+    which rows that one task had merged before count as one.
+    """
     spark, stream = warehouse.spark, job(warehouse, landing)
     # Adaptive execution cannot resize the partitions of state, so fit them to the cluster.
     cores = str(spark.sparkContext.defaultParallelism)
     with _defaulting(spark, "spark.sql.shuffle.partitions", cores):
         query = (stream if follow else stream.trigger(availableNow=True)).start()
-    query.awaitTermination()
+    late_rows: dict[int, int] = {}
+    while not query.awaitTermination(_REPORT_EVERY_S):
+        _report_late_rows(query, late_rows)
+    _report_late_rows(query, late_rows)
+    return sum(late_rows.values())
+
+
+def _report_late_rows(query: StreamingQuery, reported: dict[int, int]) -> None:
+    for progress in query.recentProgress:
+        late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+        if late and progress.batchId not in reported:
+            reported[progress.batchId] = late
+            message = "Batch %d left out %d rows that landed later than the lateness allows"
+            logging.getLogger(__name__).warning(message, progress.batchId, late)
 
 
 @contextmanager

@@ -12,13 +12,24 @@ from forecourt.plans.definitions import sql_definition
 from forecourt.sources import files
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import alerts, dashboard, tables
-from forecourt.streaming.landing import run_stream
-from tests.builders import at, fetch, fetches, offer, offers, page, product, snapshots, stopping
+from forecourt.streaming.landing import BATCH_BYTES, run_stream
+from tests.builders import (
+    at,
+    fetch,
+    fetches,
+    offer,
+    offers,
+    page,
+    product,
+    snapshot,
+    snapshots,
+    stopping,
+)
 from tests.compare import assert_same_rows, run_sql
 
 
 def by_id(inputs):
-    return inputs.raw_snapshots(spread=False), F.col("snapshot_id") < 200
+    return inputs.raw_snapshots(), F.col("snapshot_id") < 200
 
 
 def by_time(inputs):
@@ -39,7 +50,7 @@ STREAMS = {
     "stream_latest_offers": (
         dashboard.on_sale_table,
         by_chance,
-        lambda w: w.on_sale.read().drop("site"),
+        lambda w: dashboard.on_sale(w).drop("site"),
     ),
     "stream_region_daily_prices": (
         dashboard.region_price_table,
@@ -81,7 +92,7 @@ def test_stops_and_replays_lose_and_double_nothing(awkward_inputs, warehouse, na
 
 def test_alerts_survive_stops_around_compactions(awkward_inputs, warehouse):
     job, landing = partial(alerts.offer_alerts, max_pending=2), warehouse.path("landing")
-    raw = awkward_inputs.raw_snapshots(spread=False)
+    raw = awkward_inputs.raw_snapshots()
     for low, high in pairwise([-1000, -500, -300, 0, 150, 300, 400, 1000]):
         delivery = raw.where(F.col("snapshot_id").between(low, high - 1))
         delivery.write.parquet(landing, mode="append")
@@ -133,3 +144,54 @@ def test_repeated_keys_are_read_in_a_stream_as_in_a_batch(spark, warehouse):
     fresh_session = Warehouse(spark.newSession(), warehouse.root)
     run_stream(fresh_session, tables.fresh_tables, warehouse.path("landing"))
     assert warehouse.offers.read().count() == 2
+
+
+@pytest.mark.parametrize(("days_allowed", "late_rows", "gone"), [(0, 1, 1), (3, 0, 0)])
+def test_late_sightings_count_or_are_reported(spark, warehouse, caplog, days_allowed, late_rows, gone):
+    job, landing = partial(alerts.delistings, lateness=at(days_allowed) - at()), warehouse.path("in")
+    offers(spark, offer("car"), offer("", time=at(4))).write.parquet(landing)
+    assert run_stream(warehouse, job, landing) == 0
+    offers(spark, offer("car", time=at(2)), offer("", time=at(2))).write.parquet(landing, "append")
+    assert run_stream(warehouse, job, landing) == late_rows == caplog.text.count("left out 1 rows")
+    assert warehouse.delistings.rows().count() == gone
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, warehouse):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1")
+    for snapshot_id in range(3):
+        snapshots(spark, snapshot(snapshot_id)).write.parquet(warehouse.path("landing"), "append")
+    run_stream(Warehouse(session, warehouse.root), tables.header_table, warehouse.path("landing"))
+    stored = warehouse.headers.read().collect()
+    assert sorted(row.snapshot_id for row in stored) == [0, 1, 2]
+    assert len({row.batch for row in stored}) == 3
+
+
+def test_a_batch_leaves_other_segments_files_alone(spark, warehouse):
+    job, landing = partial(dashboard.on_sale_table, max_pending=2), warehouse.path("landing")
+
+    def files_after(row: dict) -> set[Path]:
+        offers(spark, row).write.parquet(landing, mode="append")
+        run_stream(warehouse, job, landing)
+        return set(Path(warehouse.path("on_sale")).rglob("*.parquet"))
+
+    assert files_after(offer("a")) < files_after(offer("b", model="other"))
+    compacted = files_after(offer("c", time=at(1)))
+    assert compacted - files_after(offer("d", time=at(1))) <= {p for p in compacted if "slot" in str(p)}
+    assert_same_rows(dashboard.on_sale(warehouse).select("offer_url"), zip("bcd"))
+
+
+def test_an_alert_batch_skips_the_state_of_other_offers(spark, warehouse):
+    landing = warehouse.path("landing")
+    first = product(*[{"url": url, "price": 10} for url in "abc"])
+    snapshots(spark, first).write.parquet(landing)
+    run_stream(warehouse, partial(alerts.offer_alerts, max_pending=0), landing)
+    state = Path(warehouse.path("state/last_prices")).rglob("*.parquet")
+    others = [path for path in state if spark.read.parquet(str(path)).first().offer_url != "a"]
+    for path in others:
+        path.write_bytes(b"made-up damage, so that reading it cannot go unnoticed")
+
+    cut = snapshot(1, product({"url": "a", "price": 9}), at(1))
+    snapshots(spark, cut).write.parquet(landing, mode="append")
+    run_stream(warehouse, alerts.offer_alerts, landing)
+    assert len(others) == 2 and warehouse.live_alerts.rows().where("previous_price = 10").count() == 1
