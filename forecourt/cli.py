@@ -7,12 +7,13 @@ import argparse
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta
 from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from forecourt.functions.times import utc_now
 from forecourt.jobs import exchange, flatten, ingest, publish, raw_table, serving, upkeep
 from forecourt.jobs.refresh import refresh
 from forecourt.operators import loads
@@ -25,7 +26,7 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.tables import store
 from forecourt.sources.warehouse import Warehouse
 from forecourt.streaming import alerts, dashboard, tables
-from forecourt.streaming.landing import run_stream
+from forecourt.streaming.landing import BATCH_BYTES, run_stream
 
 Command = Callable[[Warehouse, Inputs, Namespace], DataFrame | None]
 Options = dict[str, dict[str, Any]]
@@ -34,6 +35,7 @@ _COMMANDS: dict[str, tuple[Command, Options]] = {}
 
 _RUN_DATE: Options = {"--run-date": {"type": date.fromisoformat, "help": "the run's YYYY-MM-DD"}}
 _SOURCE: Options = {"--source": {"default": DEFAULT_SOURCE, "help": "the site's label"}}
+_CLOCK: Options = {"--clock": {"type": datetime.fromisoformat, "help": "in UTC; by default now"}}
 _ANY_NUMBER = {"nargs": "*", "default": [], "help": "by default all"}
 
 _STREAMS = {
@@ -81,7 +83,7 @@ def _load_dealers(warehouse: Warehouse, _: Inputs, args: Namespace) -> DataFrame
 )
 def _fetch(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Download the listed pages for a run, by default today's."""
-    run_date = args.run_date or datetime.now(timezone.utc).date()
+    run_date = args.run_date or utc_now().date()
     downloader = Downloader(tries=args.tries, tasks=args.tasks)
     urls = inputs.listing_urls()
     return ingest.fetch_pages(warehouse, urls, run_date, downloader, args.raise_on_failure)
@@ -134,8 +136,7 @@ def _validate(warehouse: Warehouse, inputs: Inputs, _: Namespace) -> DataFrame:
 def _flatten(warehouse: Warehouse, _: Inputs, args: Namespace) -> None:
     """Bring the offer and header tables up to date with the raw table."""
     if args.rebuild:
-        flatten.rebuild_offers(warehouse, warehouse.raw.read(), args.source)
-        flatten.rebuild_headers(warehouse, warehouse.raw.read())
+        flatten.rebuild_tables(warehouse, args.source)
     else:
         flatten.extend_tables(warehouse, args.source)
 
@@ -158,10 +159,10 @@ def _summarize_days(warehouse: Warehouse, inputs: Inputs, _: Namespace) -> None:
     upkeep.summarize_days(warehouse, inputs.offer_history(), inputs.dealers())
 
 
-@_command("refresh", _RUN_DATE)
+@_command("refresh", {**_RUN_DATE, **_CLOCK})
 def _refresh(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Run the whole chain from pages to datasets and alerts."""
-    return refresh(warehouse, inputs, args.run_date)
+    return refresh(warehouse, inputs, args.run_date, args.clock)
 
 
 @_command("alerts", {"--min-percent": {"type": float, "default": 0.0, "help": "least price cut"}})
@@ -177,13 +178,7 @@ def _report(warehouse: Warehouse, inputs: Inputs, _: Namespace) -> DataFrame:
     return publish.write_daily_report(warehouse, inputs.offer_history())
 
 
-@_command(
-    "retention",
-    {
-        "--days": {"type": int, "default": 30},
-        "--clock": {"type": datetime.fromisoformat, "help": "by default the newest row's time"},
-    },
-)
+@_command("retention", {"--days": {"type": int, "default": 30}, **_CLOCK})
 def _retention(warehouse: Warehouse, _: Inputs, args: Namespace) -> DataFrame:
     """Expire old raw snapshots, and profile what remains."""
     raw_table.apply_retention(warehouse, args.days, args.clock)
@@ -235,6 +230,8 @@ def _query(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
         "name": {"choices": list(_STREAMS)},
         "landing": {"help": "the folder in which Parquet files arrive"},
         "--follow": {"action": "store_true", "help": "keep waiting for more files"},
+        "--batch-bytes": {"type": int, "help": "the most file bytes in one batch"},
+        "--lateness-hours": {"type": float, "default": 0, "help": "how long delistings wait for rows"},
     },
 )
 def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
@@ -242,6 +239,10 @@ def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     job = _STREAMS[args.name]
     if job is dashboard.region_price_table:
         job = partial(job, dealers=inputs.dealers())
+    if job is alerts.delistings:
+        job = partial(job, lateness=timedelta(hours=args.lateness_hours))
+    if args.batch_bytes:
+        warehouse.spark.conf.set(BATCH_BYTES, args.batch_bytes)
     run_stream(warehouse, job, args.landing, args.follow)
 
 

@@ -35,6 +35,9 @@ def parse(text: Column) -> Column:
 
     Spark's parser ignores whatever follows the first value. So the text is parsed as the first
     element of an array whose second element must be the text's own hash.
+
+    The parser also refuses valid JSON beyond its limits: nesting of about 1,000 levels, a number of
+    over 1,000 digits, a key of over 50,000 characters, or a string of over 20 million.
     """
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))

@@ -57,15 +57,27 @@ def extend_headers(warehouse: Warehouse, raw: DataFrame) -> bool:
 
 
 def extend_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
-    """Bring the offer and header tables up to date with the warehouse's raw table."""
+    """Bring the offer and header tables up to date with the warehouse's raw table.
+
+    The ids of the snapshots that could not be parsed are logged below `logs/unparsed`.
+    """
     raw = warehouse.raw.read()
     side_by_side(
         warehouse.spark,
         lambda: extend_offers(warehouse, raw, source),
         lambda: extend_headers(warehouse, raw),
+        lambda: _append_backlog(warehouse.unparsed, raw, documents.unparsed),
     )
 
 
+def rebuild_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
+    """Replace what `extend_tables` has written by what the raw table gives now."""
+    raw = warehouse.raw.read()
+    rebuild_offers(warehouse, raw, source)
+    rebuild_headers(warehouse, raw)
+    warehouse.unparsed.replace(documents.unparsed(raw), f"after-{_NONE}", mark=_last_id(raw))
+
+
 def rebuild_offers(warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE) -> None:
     """Replace the whole offer table by the offers of `raw`."""
     offers = documents.explode_offers(raw, source)

@@ -1,58 +1,88 @@
 """Handing results to the dashboard, the alert outbox and the daily mailing."""
 
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from forecourt.functions.times import utc_now
 from forecourt.operators import alerts, datasets
 from forecourt.operators.recency import read_newest_time
 from forecourt.session import materialize, side_by_side
-from forecourt.sources import text_files
+from forecourt.sources import files, text_files
 from forecourt.sources.tables import store
 from forecourt.sources.warehouse import Warehouse
 
 
-def dashboard_datasets(offers: DataFrame, dealers: DataFrame) -> dict[str, DataFrame]:
+def dashboard_datasets(
+    offers: DataFrame, dealers: DataFrame, as_of: datetime | None = None
+) -> dict[str, DataFrame]:
     """The dashboard's four datasets by name, none of them computed yet."""
     return {
         "latest_offers": datasets.latest_offers(offers),
-        "price_changes": datasets.price_changes(offers),
-        "offer_lifecycle": datasets.offer_lifecycle(offers),
+        "price_changes": datasets.price_changes(offers, as_of=as_of),
+        "offer_lifecycle": datasets.offer_lifecycle(offers, as_of),
         "dealer_geo": datasets.dealer_geo(offers, dealers),
     }
 
 
 def publish_datasets(
-    warehouse: Warehouse, offers: DataFrame, dealers: DataFrame
+    warehouse: Warehouse, offers: DataFrame, dealers: DataFrame, as_of: datetime | None = None
 ) -> dict[str, DataFrame]:
-    """Store the dashboard's datasets below `datasets`, and return them as stored."""
-    named = dashboard_datasets(offers, dealers)
+    """Store the dashboard's datasets below `datasets`, and return them as stored.
+
+    Their `updated_at` is `as_of`, by default the present time.
+    """
+    return _store_all(warehouse, dashboard_datasets(offers, dealers, as_of or utc_now()))
+
+
+def _store_all(warehouse: Warehouse, named: dict[str, DataFrame]) -> dict[str, DataFrame]:
     writes = [partial(store, named[name], warehouse.path(f"datasets/{name}")) for name in named]
     return dict(zip(named, side_by_side(warehouse.spark, *writes)))
 
 
-def send(warehouse: Warehouse, outbox: str, rows: DataFrame, offers: DataFrame) -> DataFrame:
+def send(
+    warehouse: Warehouse, outbox: str, rows: DataFrame, offers: DataFrame, identity: Column
+) -> DataFrame:
     """Put alerts into an outbox, in a folder named after the latest load of `offers`.
 
-    Sending again for the same load replaces that folder instead of adding to it.
+    An alert is left out if an earlier load of that day has sent one of the same `identity`. Sending
+    again for the same load replaces its folder. Returns all of the alerts, sent now or before.
     """
-    newest = read_newest_time(offers)
+    spark, box, newest = warehouse.spark, warehouse.path(f"outbox/{outbox}"), read_newest_time(offers)
     if newest is None:
         return rows
-    return store(rows, warehouse.path(f"outbox/{outbox}/load={newest:%Y%m%dT%H%M%S}"))
+    own = f"load={newest:%Y%m%dT%H%M%S}"
+    same_day = files.glob(spark, f"{box}/load={newest:%Y%m%d}T*")
+    earlier = [f"{box}/{folder.name}" for folder in same_day if folder.name < own]
+    if not earlier:
+        return store(rows, f"{box}/{own}")
+    sent = spark.read.schema(rows.schema).parquet(*earlier).select(identity.alias("sent"))
+    raised = materialize(rows)
+    store(raised.join(sent, identity == F.col("sent"), "left_anti"), f"{box}/{own}")
+    return raised
 
 
 def send_new_offer_alerts(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     """Alert on the offers that came onto the market on the newest day."""
     new_offers = alerts.new_offer_alerts(datasets.offer_lifecycle(offers))
-    return send(warehouse, "new_offers", new_offers, offers)
+    return send(warehouse, "new_offers", new_offers, offers, F.col("offer_url"))
 
 
 def send_price_drop_alerts(
     warehouse: Warehouse, offers: DataFrame, min_percent: float = 0.0
 ) -> DataFrame:
     """Alert on the offers whose price fell by at least `min_percent` in the latest load."""
-    return send(warehouse, "price_drops", alerts.price_drop_alerts(offers, min_percent), offers)
+    cuts = alerts.price_drop_alerts(offers, min_percent)
+    identity = F.struct("offer_url", "check_date", "current_price")
+    return send(warehouse, "price_drops", cuts, offers, identity)
+
+
+def send_alert_feed(warehouse: Warehouse, feed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Put both kinds of alert into one outbox. An offer is new once, but may get cheaper often."""
+    cut = F.when(F.col("alert") == "price_drop", F.struct("seen_at", "current_price"))
+    return send(warehouse, "alerts", feed, offers, F.struct("offer_url", cut.alias("cut")))
 
 
 def write_daily_report(warehouse: Warehouse, offers: DataFrame) -> DataFrame:

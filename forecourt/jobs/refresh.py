@@ -1,6 +1,6 @@
 """The whole warehouse in one run."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -12,12 +12,17 @@ from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
 
 
-def refresh(warehouse: Warehouse, inputs: Inputs, run_date: date | None = None) -> DataFrame:
+def refresh(
+    warehouse: Warehouse,
+    inputs: Inputs,
+    run_date: date | None = None,
+    as_of: datetime | None = None,
+) -> DataFrame:
     """From pages to raw snapshots, to offers and headers, to datasets and alerts.
 
     Raw snapshots and histories among the inputs are taken over once. Each stage skips or replaces
-    what an earlier run did, so a refresh that stopped is resumed by running it again. Returns the
-    alerts as they lie in the outbox.
+    what an earlier run did, so a refresh that stopped is resumed by running it again. The datasets
+    are stamped with `as_of`, by default the present time. Returns the alerts that were raised.
     """
     side_by_side(
         warehouse.spark,
@@ -27,12 +32,12 @@ def refresh(warehouse: Warehouse, inputs: Inputs, run_date: date | None = None)
     flatten.extend_tables(warehouse)
 
     offers = warehouse.offers.read()
-    published = publish.publish_datasets(warehouse, offers, inputs.dealers())
+    published = publish.publish_datasets(warehouse, offers, inputs.dealers(), as_of)
     feed = alerts.alert_feed(
         alerts.new_offer_alerts(published["offer_lifecycle"]),
         alerts.price_cuts(published["price_changes"]),
     )
-    return publish.send(warehouse, "alerts", feed, offers)
+    return publish.send_alert_feed(warehouse, feed, offers)
 
 
 def _is_foreign(inputs: Inputs, name: str, own_path: str) -> bool:

@@ -1,21 +1,28 @@
 """The tables and the dashboard's datasets as views for SQL users."""
 
 from collections.abc import Sequence
+from importlib.resources import files
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs.publish import dashboard_datasets
 from forecourt.schemas import SEGMENT
 
 TABLE_VIEWS = ("offer_history", "header_history", "dealers")
+DATASET_VIEWS = ("latest_offers", "price_changes", "offer_lifecycle", "dealer_geo")
 
 
 def register_views(offers: DataFrame, headers: DataFrame, dealers: DataFrame) -> None:
-    """Name the three tables and four datasets in the session. Datasets are computed on read."""
-    tables = dict(zip(TABLE_VIEWS, (offers, headers, dealers)))
-    for name, rows in {**tables, **dashboard_datasets(offers, dealers)}.items():
+    """Name the three tables and four datasets in the session.
+
+    The datasets are SQL over the tables' names, looked up anew on each read. So they follow a
+    table's view when that is replaced, which a view of a DataFrame would not.
+    """
+    for name, rows in zip(TABLE_VIEWS, (offers, headers, dealers)):
         rows.createOrReplaceTempView(name)
+    for name in DATASET_VIEWS:
+        statement = (files(__package__) / "views" / f"{name}.sql").read_text(encoding="utf-8")
+        offers.sparkSession.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS\n{statement}")
 
 
 def ask(spark: SparkSession, sql: str, **parameters: Any) -> DataFrame:

@@ -25,6 +25,13 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("parsed", jv.parse(F.col("raw_json")))
 
 
+def unparsed(raw: DataFrame) -> DataFrame:
+    """The snapshots that yield nothing because they are invalid or beyond the parser's limits."""
+    size = F.octet_length("raw_json").cast("bigint").alias("json_bytes")
+    failed = with_parsed(raw).where(F.col("parsed").isNull())
+    return failed.select("snapshot_id", "source", "query_dttm", size)
+
+
 def listed_offers(shape: str = _OFFER_SHAPE) -> Column:
     """The array of offers in `parsed`, with null for elements that are not objects."""
     return jv.elements(F.col("parsed"), "offers", "offers", shape=shape)

@@ -153,3 +153,22 @@ def test_views_follow_the_tables_and_treat_values_as_data(spark, sample, warehou
         ("dealer_geo", "min_price"),
     ):
         assert_same_rows(serving.ask(spark, f"SELECT {column} FROM {view}"), [(90,)])
+
+
+def test_all_datasets_follow_a_replaced_table(spark, awkward_inputs):
+    history, dealers = awkward_inputs.offer_history(), awkward_inputs.dealers()
+    serving.register_views(offers(spark, offer()), awkward_inputs.header_history(), dealers.limit(0))
+    history.createOrReplaceTempView("offer_history")
+    dealers.createOrReplaceTempView("dealers")
+    for name, rows in publish.dashboard_datasets(history, dealers).items():
+        assert spark.table(name).dtypes == rows.dtypes
+        assert_same_rows(spark.table(name), rows)
+
+
+def test_a_second_load_of_the_day_sends_only_what_it_adds(spark, warehouse):
+    history = [offer("a"), offer("a", time=at(minutes=10)), offer("b", time=at(minutes=10))]
+    for known in (1, 3, 3):
+        raised = publish.send_new_offer_alerts(warehouse, offers(spark, *history[:known]))
+    outbox = spark.read.parquet(warehouse.path("outbox/new_offers"))
+    for rows in (raised, outbox):
+        assert_same_rows(rows.select("offer_url"), zip("ab"))

@@ -5,10 +5,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from forecourt.functions.times import utc_now
 from forecourt.jobs import flatten, publish
 from forecourt.jobs.refresh import refresh
 from forecourt.plans.definitions import sql_definition
 from forecourt.sources import files
+from forecourt.sources.inputs import Inputs
 from tests.builders import at, offer, offers, product, snapshot, snapshots, stopping
 from tests.compare import assert_matches_sql, assert_same_rows, run_sql
 
@@ -91,7 +93,7 @@ def test_refresh_resumes_after_a_stop_at_each_stage(spark, awkward_inputs, wareh
         with stop:
             refresh(warehouse, awkward_inputs)
 
-    sent, folder = refresh(warehouse, awkward_inputs), awkward_inputs.folder
+    sent, folder = refresh(warehouse, awkward_inputs, as_of=at(99)), awkward_inputs.folder
     assert_matches_sql(sent, folder, sql_definition("warehouse_refresh"))
     loaded = len(run_sql(folder, sql_definition("daily_documents")))
     raw_rows = awkward_inputs.raw_snapshots().count() + loaded
@@ -99,6 +101,26 @@ def test_refresh_resumes_after_a_stop_at_each_stage(spark, awkward_inputs, wareh
     assert warehouse.headers.read().count() == raw_rows + awkward_inputs.header_history().count()
 
     # Without the pruning keys, the datasets are computed with nothing skipped.
-    unpruned = publish.dashboard_datasets(warehouse.offers.rows(), awkward_inputs.dealers())
+    unpruned = publish.dashboard_datasets(warehouse.offers.rows(), awkward_inputs.dealers(), at(99))
     for name, rows in unpruned.items():
         assert_same_rows(spark.read.parquet(warehouse.path(f"datasets/{name}")), rows)
+
+
+def test_two_refreshes_of_a_day_send_each_alert_once_and_carry_the_time(spark, folders, warehouse):
+    began = utc_now()
+    for minutes, price in ((0, 100), (10, 90)):
+        warehouse.offers.put(offers(spark, offer("a", price, at(minutes=minutes))), f"{minutes}")
+        refresh(warehouse, Inputs(spark, folders["empty"]))
+    outbox = spark.read.parquet(warehouse.path("outbox/alerts"))
+    assert_same_rows(outbox.select("alert"), [("new_offer",), ("price_drop",)])
+    published = spark.read.parquet(warehouse.path("datasets/price_changes")).first()
+    assert began <= published.updated_at <= utc_now()
+
+
+def test_documents_that_cannot_be_parsed_are_logged(spark, warehouse):
+    # Made up for the test: one broken document, and valid ones beyond three limits of the parser.
+    beyond = ["[" * 1100 + "]" * 1100, "9" * 1100, '{"%s": 1}' % ("k" * 60_000)]
+    warehouse.raw.replace(snapshots(spark, product(), "{", *[f'{{"x": {x}}}' for x in beyond]))
+    for job in (flatten.extend_tables, flatten.extend_tables, flatten.rebuild_tables):
+        job(warehouse)
+        assert_same_rows(warehouse.unparsed.read().select("snapshot_id"), zip([1, 2, 3, 4]))
