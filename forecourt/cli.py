@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from forecourt.functions.times import utc_now
-from forecourt.jobs import exchange, flatten, ingest, publish, raw_table, serving, upkeep
+from forecourt.jobs import exchange, flatten, ingest, mart, publish, raw_table, serving, upkeep
 from forecourt.jobs.refresh import refresh
 from forecourt.operators import loads
 from forecourt.plans.catalog import all_queries
@@ -36,7 +36,9 @@ _COMMANDS: dict[str, tuple[Command, Options]] = {}
 _RUN_DATE: Options = {"--run-date": {"type": date.fromisoformat, "help": "the run's YYYY-MM-DD"}}
 _SOURCE: Options = {"--source": {"default": DEFAULT_SOURCE, "help": "the site's label"}}
 _CLOCK: Options = {"--clock": {"type": datetime.fromisoformat, "help": "in UTC; by default now"}}
-_ANY_NUMBER = {"nargs": "*", "default": [], "help": "by default all"}
+_FILTERS: Options = dict.fromkeys(
+    ["--brands", "--models", "--body-ids"], {"nargs": "*", "default": [], "help": "by default all"}
+)
 
 _STREAMS = {
     "pages": tables.page_ingest,
@@ -118,9 +120,8 @@ def _manual_load(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataF
 
 @_command("import-files", {"folder": {"help": "saved .json documents and .html pages"}, **_SOURCE})
 def _import_files(warehouse: Warehouse, _: Inputs, args: Namespace) -> DataFrame:
-    """Store the documents of saved files, and profile the raw table."""
-    exchange.import_files(warehouse, args.folder, args.source)
-    return loads.raw_profile(warehouse.raw.read())
+    """Store the documents of saved files, each once, and report on every file."""
+    return exchange.import_files(warehouse, args.folder, args.source).drop("raw_json")
 
 
 @_command("validate")
@@ -165,6 +166,26 @@ def _refresh(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame
     return refresh(warehouse, inputs, args.run_date, args.clock)
 
 
+@_command("publish", {**_FILTERS, **_CLOCK})
+def _publish(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
+    """Store the offer datasets as they stood at one time."""
+    lists = (args.brands, args.models, args.body_ids)
+    publish.publish_as_of(warehouse, inputs.offer_history(), *lists, args.clock)
+
+
+@_command("backfill", dict.fromkeys(["--first", "--last"], {"type": date.fromisoformat}))
+def _backfill(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
+    """Store the dashboard's key figures for a range of past days, by default all."""
+    return publish.backfill_key_figures(warehouse, inputs.offer_history(), args.first, args.last)
+
+
+@_command("build-mart")
+def _build_mart(warehouse: Warehouse, inputs: Inputs, _: Namespace) -> DataFrame:
+    """Replace the cleaned layer for BI tools."""
+    rows = mart.build_mart(warehouse, inputs.offer_history(), inputs.dealers())
+    return rows.groupBy("verdict").count()
+
+
 @_command("alerts", {"--min-percent": {"type": float, "default": 0.0, "help": "least price cut"}})
 def _alerts(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:
     """Put the latest load's new offers and price cuts into the outbox."""
@@ -204,7 +225,7 @@ def _restore(warehouse: Warehouse, _: Inputs, args: Namespace) -> None:
     exchange.restore(warehouse, args.folder)
 
 
-@_command("offers", dict.fromkeys(["--brands", "--models", "--body-ids"], _ANY_NUMBER))
+@_command("offers", _FILTERS)
 def _offers(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
     """Show what is on sale now, filtered as on the dashboard."""
     serving.register_views(inputs.offer_history(), inputs.header_history(), inputs.dealers())

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt import schemas
+from forecourt.functions.jsonld import product_name
 from forecourt.functions.times import load_day
 from forecourt.jobs import raw_table
-from forecourt.operators import documents, guide, pages
+from forecourt.operators import documents, guide, pages, saved_files
 from forecourt.schemas import DATE, DEALERS, DEFAULT_SOURCE, LONG, record
 from forecourt.session import materialize, side_by_side
 from forecourt.sources import files, text_files
@@ -44,19 +45,33 @@ def export_offers(fetches: DataFrame, folder: str) -> DataFrame:
     return text_files.read_json(fetches.sparkSession, f"{folder}/offers", offers.schema)
 
 
-def import_files(warehouse: Warehouse, folder: str, source: str = DEFAULT_SOURCE) -> None:
-    """Store saved files as raw snapshots, each once, under the time at which it was saved.
+def import_files(warehouse: Warehouse, folder: str, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Import the files in and below a folder, as `import_saved` does."""
+    return import_saved(warehouse, text_files.read_whole_files(warehouse.spark, folder), source)
 
-    A `.json` file is one document. Any other file is a page whose document is picked as in a load.
-    """
-    saved = text_files.read_whole_files(warehouse.spark, folder)
-    saved = saved.withColumnRenamed("file", "source_url")
-    is_json = F.col("source_url").endswith(".json")
-    as_pages = saved.where(~is_json).withColumns({"status": F.lit(200), "html": F.col("content")})
-    as_documents = saved.where(is_json).withColumnRenamed("content", "document")
-    found = as_documents.union(pages.select_product(as_pages).select(as_documents.columns))
-    snapshots = pages.to_raw_snapshots(found, source, F.col("saved_at"))
-    raw_table.insert(warehouse, snapshots, "files", ["source_url", "query_dttm"])
+
+def import_saved(warehouse: Warehouse, saved: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
+    """Store the documents of saved files that the raw table lacks, and report on every file."""
+    found = materialize(saved_files.file_documents(saved))
+    days = found.agg(F.collect_set(load_day())).first()[0]
+    judged = materialize(saved_files.with_outcomes(found, warehouse.raw.read(), days))
+    is_stored = F.col("outcome") == "stored"
+    new = judged.where(is_stored).withColumns(
+        {"document": F.col("raw_json"), "origin_id": F.xxhash64(saved_files.document_identity())}
+    )
+    snapshots = pages.to_raw_snapshots(new, source, F.col("query_dttm"))
+    raw_table.insert(warehouse, snapshots, "files", ["origin_id"])
+
+    report = documents.with_parsed(judged.withColumn("raw_json", F.when(is_stored, F.col("raw_json"))))
+    return report.select(
+        "file_id",
+        "path",
+        "outcome",
+        "query_dttm",
+        F.when(is_stored, product_name(F.col("parsed"))).alias("product_name"),
+        F.when(is_stored, documents.declared_text("offerCount")).alias("offer_count"),
+        "raw_json",
+    )
 
 
 def _day_counts(spark: SparkSession, folder: str) -> StateTable:

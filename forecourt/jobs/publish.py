@@ -1,17 +1,18 @@
 """Handing results to the dashboard, the alert outbox and the daily mailing."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.times import utc_now
-from forecourt.operators import alerts, datasets
+from forecourt.functions.times import time_literal, utc_now
+from forecourt.operators import alerts, backfill, datasets
 from forecourt.operators.recency import read_newest_time
 from forecourt.session import materialize, side_by_side
 from forecourt.sources import files, text_files
-from forecourt.sources.tables import store
+from forecourt.sources.tables import partition_writer, store
 from forecourt.sources.warehouse import Warehouse
 
 
@@ -37,6 +38,42 @@ def publish_datasets(
     return _store_all(warehouse, dashboard_datasets(offers, dealers, as_of or utc_now()))
 
 
+def publish_as_of(
+    warehouse: Warehouse,
+    offers: DataFrame,
+    brands: Sequence[str] = (),
+    models: Sequence[str] = (),
+    body_ids: Sequence[str] = (),
+    clock: datetime | None = None,
+) -> dict[str, DataFrame]:
+    """Store the three offer datasets as they stood at `clock`, by default the present time.
+
+    The filter lists choose the rows shown; an offer's past counts wherever it was listed.
+    """
+    clock = clock or utc_now()
+    seen, lists = offers.where(F.col("query_dttm") <= time_literal(clock)), (brands, models, body_ids)
+    named = {
+        "latest_offers": datasets.latest_offers(seen, *lists),
+        "price_changes": datasets.filtered(datasets.price_changes(seen, as_of=clock), *lists),
+        "offer_lifecycle": datasets.filtered(datasets.offer_lifecycle(seen, clock), *lists),
+    }
+    return _store_all(warehouse, named)
+
+
+def backfill_key_figures(
+    warehouse: Warehouse, offers: DataFrame, first: date | None = None, last: date | None = None
+) -> DataFrame:
+    """Store the key figures of the days from `first` to `last`, by default all, and return them.
+
+    They go below `key_figures`, where those of other days stay as they are.
+    """
+    day, path = F.col("run_date"), warehouse.path("key_figures")
+    covered = day.between(first or day, last or day)
+    figures = backfill.daily_key_figures(offers).where(covered)
+    partition_writer(figures, "run_date").parquet(path)
+    return warehouse.spark.read.schema(figures.schema).parquet(path).where(covered).drop("run_date")
+
+
 def _store_all(warehouse: Warehouse, named: dict[str, DataFrame]) -> dict[str, DataFrame]:
     writes = [partial(store, named[name], warehouse.path(f"datasets/{name}")) for name in named]
     return dict(zip(named, side_by_side(warehouse.spark, *writes)))

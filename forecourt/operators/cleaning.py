@@ -1,4 +1,4 @@
-"""Repairing the offer history: repeats, missing segments and cars that were posted again."""
+"""Repairing the offer history: repeats, missing segments, mistyped prices and reposted cars."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,37 @@ def fill_missing_segments(offers: DataFrame) -> DataFrame:
     )
 
 
+def mistyped_prices(offers: DataFrame, reach: int = 3, factor: float = 2.0) -> DataFrame:
+    """The prices more than `factor` times above or below the offer's `usual_price` at that time.
+
+    That is the median over the sighting and up to `reach` sightings on either side. Offers with
+    fewer than three sightings are not judged.
+    """
+    sighting = ["offer_url", "query_dttm"]
+    prices = (
+        offers.where(has_url() & has_price())
+        .groupBy(*sighting, "offer_price")
+        .agg(F.max("offer_number").alias("offer_number"))
+    )
+    nearby = Window.partitionBy("offer_url").orderBy("query_dttm").rowsBetween(-reach, reach)
+    around = F.col("around")
+    lower, upper = (around[F.shiftright(F.size(around) - n, 1)].cast("double") for n in (1, 0))
+    usual = (
+        greatest_row(prices, sighting, ["offer_number", "offer_price"])
+        .withColumn("around", F.sort_array(F.collect_list("offer_price").over(nearby)))
+        .where(F.size(around) >= 3)
+        .select(*sighting, ((lower + upper) / 2).alias("usual_price"))
+    )
+    price, usual_price = F.col("offer_price"), F.col("usual_price")
+    too_high, too_low = price > usual_price * factor, price < usual_price / factor
+    return (
+        attach(prices.drop("offer_number"), usual, sighting)
+        .where(too_high | too_low)
+        .withColumn("ratio", price / usual_price)
+        .withColumn("kind", F.when(too_high, "too_high").otherwise("too_low"))
+    )
+
+
 def photo_sightings(offers: DataFrame) -> DataFrame:
     """When each offer first showed each of its photos, as a stored table."""
     shown = offers.where(has_url()).groupBy("offer_url", "image_url")

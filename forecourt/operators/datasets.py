@@ -61,6 +61,12 @@ def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> Dat
     return ordered.where(F.col("count").isNotNull()).select(*latest.columns, "previous_price")
 
 
+def all_price_steps(offers: DataFrame) -> DataFrame:
+    """Like `price_steps`, for the whole history."""
+    distinct = offers.groupBy(*_STEP, *_DETAILS).count()
+    return _with_previous_price(distinct, distinct.limit(0))
+
+
 def _with_previous_price(latest: DataFrame, earlier: DataFrame) -> DataFrame:
     """Add the price of the offer's row before, or 0, without taking a hot URL into one task.
 

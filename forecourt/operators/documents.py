@@ -78,19 +78,19 @@ def explode_offers(
     )
 
 
-def listing_stats(raw: DataFrame) -> DataFrame:
-    """The header table: the offer count and price range that each document declares, as text."""
+def declared_text(key: str) -> Column:
+    """What the `parsed` document's offer section declares under `key`, as written; else ''."""
+    return F.coalesce(jv.scalar_text(F.col("raw_json"), F.col("parsed"), "offers", key), F.lit(""))
 
-    def declared(key: str) -> Column:
-        text = jv.scalar_text(F.col("raw_json"), F.col("parsed"), "offers", key)
-        return F.coalesce(text, F.lit(""))
 
+def listing_stats(raw: DataFrame) -> DataFrame:
+    """The header table: the offer count and price range that each document declares, as text."""
     return with_parsed(raw).select(
         "snapshot_id",
         "query_dttm",
-        declared("offerCount").alias("offer_count"),
-        declared("lowPrice").alias("min_price"),
-        declared("highPrice").alias("max_price"),
+        declared_text("offerCount").alias("offer_count"),
+        declared_text("lowPrice").alias("min_price"),
+        declared_text("highPrice").alias("max_price"),
         "condition",
         "body_id",
         "model",

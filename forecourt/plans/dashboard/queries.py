@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs import serving, upkeep
+from forecourt.jobs import publish, serving, upkeep
 from forecourt.operators import datasets, market, saved_filters, sketches, trends, turnover
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
@@ -36,6 +36,12 @@ def sql_filtered_offers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return serving.filtered_offers(spark, ["velmora", "dormora", "d'orvo"], ["m3", "t27"])
 
 
+def dashboard_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each model's key figures as the dashboard showed them on every past day, as stored."""
+    offers = Inputs(spark, sf_dir).offer_history()
+    return publish.backfill_key_figures(Warehouse.scratch(spark), offers)
+
+
 def price_dynamics(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The price trend: each segment's daily listed prices beside its declared range."""
     inputs = Inputs(spark, sf_dir)

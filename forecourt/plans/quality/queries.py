@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.jobs import upkeep
+from forecourt.jobs import mart, upkeep
 from forecourt.operators import cleaning, guide, quality
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.warehouse import Warehouse
@@ -43,3 +43,14 @@ def unknown_dealer_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sellers that the guide lacks, each with the entry it probably means."""
     inputs = Inputs(spark, sf_dir)
     return guide.unknown_dealer_matches(inputs.offer_history(), inputs.dealers())
+
+
+def mistyped_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The prices that are over twice or under half of what the same offer asked around that time."""
+    return cleaning.mistyped_prices(Inputs(spark, sf_dir).offer_history())
+
+
+def build_offer_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily facts and the quarantine of the cleaned layer for BI tools, as stored."""
+    inputs = Inputs(spark, sf_dir)
+    return mart.build_mart(Warehouse.scratch(spark), inputs.offer_history(), inputs.dealers())

@@ -41,6 +41,13 @@ def raw_backup_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
     return restored.withColumn("json_sha256", F.sha2("raw_json", 256)).drop("raw_json")
 
 
+def import_saved_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each file saved by hand when they were imported into a copy of the raw table."""
+    inputs, warehouse = Inputs(spark, sf_dir), Warehouse.scratch(spark)
+    warehouse.raw.replace(inputs.raw_snapshots())
+    return exchange.import_saved(warehouse, inputs.saved_files()).drop("path")
+
+
 def append_offer_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Daily control totals of the offer table after it caught up on the snapshots in two runs."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.scratch(spark)

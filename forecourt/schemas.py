@@ -107,6 +107,8 @@ SAVED_FILTERS = record(
     min_drop_percent=DOUBLE,
 )
 
+SAVED_FILES = record(file_id=LONG, path=TEXT, modified_at=TIME, content=TEXT)
+
 OFFER_STATE = record(
     offer_url=TEXT,
     first_seen=TIME,

@@ -58,6 +58,10 @@ class Inputs:
         """The filter choices that dashboard users saved."""
         return self._read("saved_filters", schemas.SAVED_FILTERS)
 
+    def saved_files(self) -> DataFrame:
+        """Pages and documents that were saved by hand, one row per file."""
+        return self._read("saved_files", schemas.SAVED_FILES)
+
     def _plain_path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 

@@ -43,11 +43,13 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return reader.json(path, schema, mode="FAILFAST")
 
 
-def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Saved pages or documents, one per file, as `file`, `saved_at` (UTC) and `content`."""
-    modified = F.col("_metadata.file_modification_time")
-    return spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.convert_timezone(None, F.lit("UTC"), modified.cast("timestamp_ntz")).alias("saved_at"),
-        F.col("value").alias("content"),
+def read_whole_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All files in and below a folder, shaped like `SAVED_FILES`; content not in UTF-8 is null."""
+    found = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    modified = F.col("modificationTime").cast("timestamp_ntz")
+    return found.select(
+        F.xxhash64("path").alias("file_id"),
+        "path",
+        F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )

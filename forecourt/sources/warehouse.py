@@ -16,6 +16,7 @@ TABLE_FOLDERS = {
     "header_history": "headers",
     "dealers": "dealers",
     "saved_filters": "saved_filters",
+    "saved_files": "saved_files",
 }
 
 

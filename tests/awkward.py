@@ -173,6 +173,20 @@ def _filter(rng: Random, filter_id: int) -> dict:
     }
 
 
+def _saved_files(rng: Random, raw: list[dict]) -> list[dict]:
+    stamps = ["20250310_000004", "20250230_120000", "20250309_235960", "00000101_000000", "2025031_1"]
+    names = ["a.json", "b/Ё %.JSON", "c.Html", "d.json\n", "e.txt", "xjson_backup_20250301_000000.json"]
+    names += [f"old/json_backup_{stamp}.json" for stamp in stamps]
+    files = []
+    for file_id in rng.sample(range(-100, 900), 300):
+        stored = rng.choice(raw[:25])
+        text = rng.choice([stored["raw_json"]] * 5 + ['{"offers": {"offerCount": 1e3}}', "{}{}"])
+        content = rng.choice([None, text, text, "\ufeff" + text, "\ufeff" * 2 + text, page(text)])
+        time = rng.choice([stored["query_dttm"], _time(rng)])
+        files.append(dict(zip(schemas.SAVED_FILES.names, (file_id, rng.choice(names), time, content))))
+    return files
+
+
 def tables(seed: int) -> dict[str, list[dict]]:
     """The rows of every input table."""
     rng = Random(seed)
@@ -182,7 +196,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         for days in range(number % 3 + 1):
             time = NEWEST - timedelta(days=days)
             history.append({**listing, "query_dttm": time, "offer_price": rng.choice(PRICES)})
-    return {
+    made = {
         "listing_urls": [{"url_index": 5 * n, "url": url} for n, url in enumerate(URLS + URLS[:3])],
         "page_fetches": [_fetch(rng, n) for n in rng.sample(range(-50, 1000), 70)],
         "raw_snapshots": [
@@ -201,6 +215,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "dealers": _dealers(rng),
         "saved_filters": [_filter(rng, filter_id) for filter_id in range(150)],
     }
+    return {**made, "saved_files": _saved_files(rng, made["raw_snapshots"])}
 
 
 def write(rows_by_table: dict[str, list[dict]], folder: Path) -> str:

@@ -90,8 +90,14 @@ def test_saved_files_are_imported_once(warehouse, tmp_path):
     (saved / "backup.json").write_text(document, "utf-8")
     (saved / "listing.html").write_text(page(product()), "utf-8")
     (saved / "sign-in.html").write_text(page(), "utf-8")
-    for _ in range(2):
-        exchange.import_files(warehouse, str(saved))
+    (saved / "copies").mkdir()
+    (saved / "copies" / "again.JSON").write_text(document, "utf-8-sig")
+    # Deliberately corrupted files, made up for the test.
+    for name in ("broken.json", "broken.gz"):
+        (saved / "copies" / name).write_bytes(b'{"a": "\xff"}')
+    for outcomes in (["stored"] * 2, ["duplicate"] * 2):
+        report = exchange.import_files(warehouse, str(saved)).select("outcome")
+        assert_same_rows(report, zip([*outcomes, "duplicate", "no_data", "no_data", "ignored"]))
     assert_same_rows(warehouse.raw.read().select("raw_json"), [(document,), (product(),)])
 
 
