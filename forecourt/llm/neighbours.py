@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import joined_ranges
 from forecourt.llm.stable_hashing import StableHashing
-from forecourt.llm.tasks import ship_library
 from forecourt.llm.tiles import map_tiles
-from forecourt.session import materialize
+from forecourt.session import materialize, ship_library
 
 # A tile holds about so many queries, and vectors with so many components in all.
 _TILE_QUERIES = 256
@@ -118,7 +117,7 @@ def _fit(
 
 
 def _search(queries: DataFrame, vectors: DataFrame, hashing: StableHashing, k: int) -> DataFrame:
-    ship_library()
+    ship_library(vectors.sparkSession)
     tile_rows = max(_TILE_VALUES // hashing.dimensions, 1)
     cells = hashing.tables * (vectors.count() // tile_rows + 1)
 

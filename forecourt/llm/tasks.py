@@ -1,21 +1,14 @@
 """Running this package's Arrow code in Spark's Python workers, a bounded slice at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from functools import cache
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import forecourt
-from forecourt.session import work_folder
-from forecourt.sources import files
+from forecourt.session import ship_library
 
 # Working arrays take some tens of times the size of the text that they describe.
 _SLICE_BYTES = 2 << 20
@@ -33,7 +26,7 @@ def readable(text: Column | str = "text") -> Column:
 
 def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
     """A column of what `compute` makes of an array of `readable` texts."""
-    ship_library()
+    ship_library(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
@@ -55,25 +48,3 @@ def small_table(
     """Rows that were planned locally, handed over as Arrow so that no Python worker is needed."""
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
-
-
-def ship_library() -> None:
-    """Make the library importable on every executor, present or future, of the active session."""
-    _ship(SparkSession.active().sparkContext)
-
-
-@cache
-def _ship(context: SparkContext) -> None:
-    package = Path(forecourt.__file__).parent
-    if not package.is_dir():
-        # It was loaded from an archive, which spark-submit hands to the executors itself.
-        return
-    archive = io.BytesIO()
-    with zipfile.ZipFile(archive, "w") as members:
-        for module in package.rglob("*.py"):
-            members.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    spark = SparkSession.active()
-    path = f"{work_folder(spark)}.zip"
-    files.create(spark, path, archive.getvalue())
-    files.remove_at_exit(spark, path)
-    context.addPyFile(path)

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import bytes_of, cut_bytes, scramble, translate
-from forecourt.llm.tasks import readable, ship_library, text_slices
+from forecourt.llm.tasks import readable, text_slices
 from forecourt.llm.words import Words, hash_strings
+from forecourt.session import ship_library
 
 # A stem is the beginning of a longer word, written with a hyphen after it.
 _STEM_LETTERS = (5, 7)
@@ -66,7 +67,7 @@ def telling_terms(examples: DataFrame) -> list[str]:
     A term must also occur between several different pairs of words. Otherwise each rare word of a
     toxic text that has copies, or that repeats itself, would pass for abuse.
     """
-    ship_library()
+    ship_library(examples.sparkSession)
     rows = examples.select(readable().alias("text"), F.col("toxic").cast("double"))
     partial_counts = rows.mapInArrow(_count, "term string, texts long, toxic double, contexts long")
     counts = partial_counts.groupBy("term").agg(

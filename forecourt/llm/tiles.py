@@ -6,9 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from forecourt.llm.tasks import ship_library
 from forecourt.operators.relational import attach
-from forecourt.session import materialize
+from forecourt.session import materialize, ship_library
 
 
 def map_tiles(
@@ -23,7 +22,7 @@ def map_tiles(
     Each side's rows of a key are dealt by their `id` into blocks of about `block_rows`, and a tile
     is a left block with a right one. So a hot key becomes many tasks, not one large one.
     """
-    ship_library()
+    ship_library(left.sparkSession)
 
     def block_counts(rows: DataFrame, side: str, size: int) -> DataFrame:
         return rows.groupBy("key").agg(F.ceil(F.count("*") / size).alias(f"{side}_blocks"))
