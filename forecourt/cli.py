@@ -252,7 +252,7 @@ def _query(_: Warehouse, inputs: Inputs, args: Namespace) -> DataFrame:
         "landing": {"help": "the folder in which Parquet files arrive"},
         "--follow": {"action": "store_true", "help": "keep waiting for more files"},
         "--batch-bytes": {"type": int, "help": "the most file bytes in one batch"},
-        "--lateness-hours": {"type": float, "default": 0, "help": "how long delistings wait for rows"},
+        "--lateness-hours": {"type": float, "default": 0, "help": "how long delistings wait"},
     },
 )
 def _stream(warehouse: Warehouse, inputs: Inputs, args: Namespace) -> None:

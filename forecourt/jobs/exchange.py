@@ -62,8 +62,8 @@ def import_saved(warehouse: Warehouse, saved: DataFrame, source: str = DEFAULT_S
     snapshots = pages.to_raw_snapshots(new, source, F.col("query_dttm"))
     raw_table.insert(warehouse, snapshots, "files", ["origin_id"])
 
-    report = documents.with_parsed(judged.withColumn("raw_json", F.when(is_stored, F.col("raw_json"))))
-    return report.select(
+    report = judged.withColumn("raw_json", F.when(is_stored, F.col("raw_json")))
+    return documents.with_parsed(report).select(
         "file_id",
         "path",
         "outcome",

@@ -46,12 +46,14 @@ def _judged_days(offers: DataFrame, dealers: DataFrame) -> DataFrame:
         lambda: guide.unknown_dealer_matches(offers, dealers),
     )
     sighting = ["offer_url", "query_dttm"]
-    donors = cleaning.fill_missing_segments(offers).select(*sighting, F.struct(*SEGMENT).alias("donor"))
+    own = F.struct(*SEGMENT)
+    donors = cleaning.fill_missing_segments(offers).select(*sighting, own.alias("donor"))
     places = guide.review_guide(dealers).where(F.col("verdict") == "accepted").drop("verdict")
 
     borrows = ~has_segment() & F.col("donor.brand").isNotNull()
-    segment = {name: F.when(borrows, F.col("donor")[name]).otherwise(F.col(name)) for name in SEGMENT}
-    days = attach(cleaning.dedupe_daily_offers(offers), donors, sighting, "left").withColumns(segment)
+    segment = F.when(borrows, F.col("donor")).otherwise(own)
+    days = attach(cleaning.dedupe_daily_offers(offers), donors, sighting, "left")
+    days = days.withColumns({name: segment[name] for name in SEGMENT})
     named = attach(attach(days, cars, ["offer_url"]), suggestions, ["creator_name"], "left")
     resolved = named.withColumn("dealer_name", F.coalesce("suggested_name", "creator_name"))
     verdict = F.when(~has_segment(), "no_segment").when(~has_price(), "no_price").otherwise("ok")

@@ -50,8 +50,8 @@ def publish_as_of(
 
     The filter lists choose the rows shown; an offer's past counts wherever it was listed.
     """
-    clock = clock or utc_now()
-    seen, lists = offers.where(F.col("query_dttm") <= time_literal(clock)), (brands, models, body_ids)
+    clock, lists = clock or utc_now(), (brands, models, body_ids)
+    seen = offers.where(F.col("query_dttm") <= time_literal(clock))
     named = {
         "latest_offers": datasets.latest_offers(seen, *lists),
         "price_changes": datasets.filtered(datasets.price_changes(seen, as_of=clock), *lists),
@@ -87,7 +87,8 @@ def send(
     An alert is left out if an earlier load of that day has sent one of the same `identity`. Sending
     again for the same load replaces its folder. Returns all of the alerts, sent now or before.
     """
-    spark, box, newest = warehouse.spark, warehouse.path(f"outbox/{outbox}"), read_newest_time(offers)
+    spark, box = warehouse.spark, warehouse.path(f"outbox/{outbox}")
+    newest = read_newest_time(offers)
     if newest is None:
         return rows
     own = f"load={newest:%Y%m%dT%H%M%S}"

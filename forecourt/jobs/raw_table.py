@@ -1,8 +1,8 @@
 """Changing the raw table: inserting each snapshot once, and expiring old ones.
 
 An insert does not read the raw table. It looks keys up in a narrow index with a folder per loader
-and run, and takes the highest id from a note in the table's folder. The note is blank while an insert
-is under way, and goes when the table is replaced; index and note are then made anew from the table.
+and run, and takes the highest id from a note in the table's folder. The note is blank while an
+insert is under way, and goes when the table is replaced; index and note are then made anew.
 """
 
 import json
@@ -82,10 +82,8 @@ def _highest_id(warehouse: Warehouse) -> int:
     spark, note = warehouse.spark, warehouse.path(_NOTE)
     if files.exists(spark, note) and (noted := files.read(spark, note)).endswith("\n"):
         return int(noted)
-    stored, expired = (
-        table.read().select(SNAPSHOT_KEYS.names) for table in (warehouse.raw, warehouse.expired_keys)
-    )
-    keys = stored.union(expired)
+    stored, expired = warehouse.raw.read(), warehouse.expired_keys.read()
+    keys = stored.select(SNAPSHOT_KEYS.names).union(expired.select(SNAPSHOT_KEYS.names))
     loaded = keys.where(F.col("loader").isNotNull()).distinct()
     tables.store(_as_index(loaded), warehouse.path(_INDEX), _INDEX_FOLDERS)
     # Retention may have removed the highest ids, but the derived tables still remember them.

@@ -12,5 +12,6 @@ SELECT offer_url, image_url, brand, model, body_id, product_name, first_seen_dat
        1 AS is_active, (SELECT max(query_dttm) FROM offer_history) AS updated_at
 FROM today
 JOIN (
-    SELECT offer_url AS known_url, min(query_dttm) AS first_seen_date FROM offer_history GROUP BY ALL
+    SELECT offer_url AS known_url, min(query_dttm) AS first_seen_date
+    FROM offer_history GROUP BY ALL
 ) ON offer_url <=> known_url

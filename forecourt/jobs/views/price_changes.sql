@@ -19,7 +19,8 @@ WITH timed AS (
     FROM timed WHERE query_dttm < updated_at - INTERVAL 10 SECONDS GROUP BY offer_url
 ), ordered AS (
     SELECT *, coalesce(below, lag(sighting.offer_price, 1, 0) OVER (
-        PARTITION BY offer_url, if(below IS NULL OR above IS NULL, NULL, xxhash64(sighting, details))
+        PARTITION BY offer_url,
+            if(below IS NULL OR above IS NULL, NULL, xxhash64(sighting, details))
         ORDER BY sighting, details
     )) AS price_before
     FROM steps
@@ -33,7 +34,8 @@ WITH timed AS (
 )
 SELECT offer_url, image_url, brand, model, body_id, product_name, check_date, previous_price,
        current_price, current_price - previous_price AS price_change,
-       if(previous_price > 0, rint(double(price_change) * 100 / previous_price * 100) / 100 + 0D, 0D)
-           AS price_change_percent,
+       if(previous_price > 0,
+          rint(double(price_change) * 100 / previous_price * 100) / 100 + 0D,
+          0D) AS price_change_percent,
        creator_name, int(previous_price > 0 AND price_change < 0) AS is_price_drop, updated_at
 FROM moves

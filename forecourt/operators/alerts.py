@@ -27,7 +27,7 @@ def reposted_offers(new_offers: DataFrame, offers: DataFrame) -> DataFrame:
     """
     linked = linked_offers(photo_sightings(offers)).where("is_repost")
     alerted = new_offers.select("offer_url", *SEGMENT, "first_seen_date", "current_price")
-    reposts = materialize(attach(alerted, linked.select("offer_url", "original_url"), ["offer_url"]))
+    reposts = materialize(attach(alerted, linked, ["offer_url"]).drop("group_size", "is_repost"))
     originals = reposts.select(F.col("original_url").alias("offer_url"))
     prices = attach(offers.where(has_price()), originals, ["offer_url"], "left_semi")
     last_prices = greatest_row(prices, ["offer_url"], SIGHTING_ORDER).select(

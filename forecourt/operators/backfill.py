@@ -1,4 +1,4 @@
-"""The dashboard's key figures as each past day's run would have shown them, all days in one plan."""
+"""The dashboard's key figures as each past day's run would have shown them."""
 
 from datetime import timedelta
 
@@ -22,8 +22,8 @@ def daily_key_figures(offers: DataFrame, clock: timedelta = PUBLISHING_TIME) ->
 
     A day without a load has figures too, and later rows never change those of an earlier day.
     """
-    first_run = F.date_add((F.col("query_dttm") - F.lit(clock + timedelta.resolution)).cast("date"), 1)
-    last_run = newest_time(offers).cast("date")
+    last_missed = (F.col("query_dttm") - F.lit(clock + timedelta.resolution)).cast("date")
+    first_run, last_run = F.date_add(last_missed, 1), newest_time(offers).cast("date")
     stock = _stock(offers.withColumn("run_date", first_run), last_run)
     events = _events(all_price_steps(offers.where(has_url())).withColumn("run_date", first_run))
     return stock.join(events, _MODEL_RUN, "left").select(

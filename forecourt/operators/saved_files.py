@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from forecourt.functions import json_values as jv
 from forecourt.functions import jsonld
 from forecourt.functions.times import load_day
-from forecourt.operators.relational import attach
 
 # A backup is named after the time at which its document was loaded.
 _BACKUP_NAME = r"(?:^|/)json_backup_((?!0000)\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)([0-5]\d)\.json\z"
@@ -48,11 +47,12 @@ def with_outcomes(documents: DataFrame, raw: DataFrame, days: Sequence[date]) ->
     Only the `days` of the files are read of the raw table, and only digests of it are shuffled.
     """
     has_document, identity = F.col("raw_json").isNotNull(), document_identity().alias("identity")
+    known = raw.where(F.col("load_date").isin(list(days))).select(identity)
     firsts = (
         documents.where(has_document)
         .groupBy(identity)
         .agg(F.min(F.struct("query_dttm", "file_id"))["file_id"].alias("file_id"))
-        .join(raw.where(F.col("load_date").isin(list(days))).select(identity), "identity", "left_anti")
+        .join(known, "identity", "left_anti")
     )
     outcome = (
         F.when(~F.col("is_known"), "ignored")

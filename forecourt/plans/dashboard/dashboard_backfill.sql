@@ -11,7 +11,8 @@ WITH runs AS (
     FROM offer_history
 ), seen AS (
     SELECT *, nullif(offer_url, '') AS url, updated_at - INTERVAL 1 DAY AS run_before,
-           query_dttm = max(query_dttm) OVER (PARTITION BY updated_at, brand, model, body_id) AS shown
+           query_dttm = max(query_dttm) OVER (PARTITION BY updated_at, brand, model, body_id)
+               AS shown
     FROM runs JOIN ordered ON query_dttm <= updated_at
 )
 SELECT updated_at, brand, model, max(query_dttm) AS data_as_of,

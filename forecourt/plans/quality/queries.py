@@ -46,7 +46,7 @@ def unknown_dealer_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mistyped_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The prices that are over twice or under half of what the same offer asked around that time."""
+    """The prices over twice or under half of what the same offer asked around that time."""
     return cleaning.mistyped_prices(Inputs(spark, sf_dir).offer_history())
 
 

@@ -42,7 +42,7 @@ def raw_backup_restore(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def import_saved_files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """What became of each file saved by hand when they were imported into a copy of the raw table."""
+    """What became of each file saved by hand, on import into a copy of the raw table."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.scratch(spark)
     warehouse.raw.replace(inputs.raw_snapshots())
     return exchange.import_saved(warehouse, inputs.saved_files()).drop("path")

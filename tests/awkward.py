@@ -174,16 +174,17 @@ def _filter(rng: Random, filter_id: int) -> dict:
 
 
 def _saved_files(rng: Random, raw: list[dict]) -> list[dict]:
-    stamps = ["20250310_000004", "20250230_120000", "20250309_235960", "00000101_000000", "2025031_1"]
-    names = ["a.json", "b/Ё %.JSON", "c.Html", "d.json\n", "e.txt", "xjson_backup_20250301_000000.json"]
-    names += [f"old/json_backup_{stamp}.json" for stamp in stamps]
+    stamps = ["20250310_000004", "20250230_120000", "20250309_235960", "00000101_000000", "2_1"]
+    names = ["a.json", "b/Ё %.JSON", "c.Html", "d.json\n", "e.txt"]
+    names += [f"{start}json_backup_{stamp}.json" for start in ("old/", "x") for stamp in stamps]
     files = []
     for file_id in rng.sample(range(-100, 900), 300):
         stored = rng.choice(raw[:25])
         text = rng.choice([stored["raw_json"]] * 5 + ['{"offers": {"offerCount": 1e3}}', "{}{}"])
         content = rng.choice([None, text, text, "\ufeff" + text, "\ufeff" * 2 + text, page(text)])
         time = rng.choice([stored["query_dttm"], _time(rng)])
-        files.append(dict(zip(schemas.SAVED_FILES.names, (file_id, rng.choice(names), time, content))))
+        values = (file_id, rng.choice(names), time, content)
+        files.append(dict(zip(schemas.SAVED_FILES.names, values)))
     return files
 
 

@@ -117,7 +117,7 @@ def numbered_names(spark, form: str, count: int) -> tuple[list[list[str]], list]
     return names, [frame(spark, column, list(zip(side))) for column, side in zip(columns, names)]
 
 
-@pytest.mark.parametrize("form", ["официальный дилер velmora {:06d}", "{:06d} velmora motor company"])
+@pytest.mark.parametrize("form", ["официальный дилер velmora {:06d}", "{:06d} velmora motor works"])
 def test_names_with_a_long_shared_text_match_brute_force(spark, form):
     (misspelt, known), sides = numbered_names(spark, form, 150)
     digits = {name: "".join(filter(str.isdigit, name)) for name in misspelt + known}

@@ -101,7 +101,10 @@ def test_get_returns_the_body_of_a_refusal(connections):
 
 @pytest.mark.parametrize(
     "cut_off",
-    [answer(b"<html>half", "Content-Length: 5000"), answer(b"ff\r\nab", "Transfer-Encoding: chunked")],
+    [
+        answer(b"<html>half", "Content-Length: 5000"),
+        answer(b"ff\r\nab", "Transfer-Encoding: chunked"),
+    ],
 )
 def test_a_cut_off_body_is_an_error_and_is_retried(connections, cut_off):
     connections(cut_off, answer(b"whole", "Content-Length: 5"))

@@ -163,7 +163,8 @@ def test_views_follow_the_tables_and_treat_values_as_data(spark, sample, warehou
 
 def test_all_datasets_follow_a_replaced_table(spark, awkward_inputs):
     history, dealers = awkward_inputs.offer_history(), awkward_inputs.dealers()
-    serving.register_views(offers(spark, offer()), awkward_inputs.header_history(), dealers.limit(0))
+    headers = awkward_inputs.header_history()
+    serving.register_views(offers(spark, offer()), headers, dealers.limit(0))
     history.createOrReplaceTempView("offer_history")
     dealers.createOrReplaceTempView("dealers")
     for name, rows in publish.dashboard_datasets(history, dealers).items():

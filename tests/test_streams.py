@@ -1,5 +1,6 @@
 """Streams give the same result whatever the batches, the order where it is free, and the stops."""
 
+from datetime import timedelta
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -146,9 +147,9 @@ def test_repeated_keys_are_read_in_a_stream_as_in_a_batch(spark, warehouse):
     assert warehouse.offers.read().count() == 2
 
 
-@pytest.mark.parametrize(("days_allowed", "late_rows", "gone"), [(0, 1, 1), (3, 0, 0)])
-def test_late_sightings_count_or_are_reported(spark, warehouse, caplog, days_allowed, late_rows, gone):
-    job, landing = partial(alerts.delistings, lateness=at(days_allowed) - at()), warehouse.path("in")
+@pytest.mark.parametrize(("days", "late_rows", "gone"), [(0, 1, 1), (3, 0, 0)])
+def test_late_sightings_count_or_are_reported(spark, warehouse, caplog, days, late_rows, gone):
+    job, landing = partial(alerts.delistings, lateness=timedelta(days)), warehouse.path("landing")
     offers(spark, offer("car"), offer("", time=at(4))).write.parquet(landing)
     assert run_stream(warehouse, job, landing) == 0
     offers(spark, offer("car", time=at(2)), offer("", time=at(2))).write.parquet(landing, "append")
@@ -176,8 +177,8 @@ def test_a_batch_leaves_other_segments_files_alone(spark, warehouse):
         return set(Path(warehouse.path("on_sale")).rglob("*.parquet"))
 
     assert files_after(offer("a")) < files_after(offer("b", model="other"))
-    compacted = files_after(offer("c", time=at(1)))
-    assert compacted - files_after(offer("d", time=at(1))) <= {p for p in compacted if "slot" in str(p)}
+    compacted = {path for path in files_after(offer("c", time=at(1))) if "odd" in path.parts}
+    assert compacted and compacted < files_after(offer("d", time=at(1)))
     assert_same_rows(dashboard.on_sale(warehouse).select("offer_url"), zip("bcd"))
 
 
@@ -194,4 +195,5 @@ def test_an_alert_batch_skips_the_state_of_other_offers(spark, warehouse):
     cut = snapshot(1, product({"url": "a", "price": 9}), at(1))
     snapshots(spark, cut).write.parquet(landing, mode="append")
     run_stream(warehouse, alerts.offer_alerts, landing)
-    assert len(others) == 2 and warehouse.live_alerts.rows().where("previous_price = 10").count() == 1
+    assert len(others) == 2
+    assert warehouse.live_alerts.rows().where("previous_price = 10").count() == 1
