@@ -1,4 +1,4 @@
-"""An AVL tree with the two steps that best fit needs: add a key, and take the least that will do."""
+"""An AVL tree with the two steps of best fit: add a key, and take the least that will do."""
 
 from typing import Any, NamedTuple
 

@@ -6,9 +6,9 @@ no text can pose as a mark, and taking one backslash out restores it.
 
 Prefix sums put each turn on its conversation's axis of tokens. Frames as long as the budget allows
 lie along that axis, each overlapping the one before by the history allowed. A turn belongs to the
-first frame in which it ends; if it began before that frame, it has a window to itself. That needs no
-walk from turn to turn, so one conversation can be spread over any number of tasks. Everything here
-is built from Spark's own functions.
+first frame in which it ends; if it began before that frame, it has a window to itself. That needs
+no walk from turn to turn, so one conversation can be spread over any number of tasks. Everything
+here is built from Spark's own functions.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -101,7 +101,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     unlike the formatting, this needs each conversation to fit into one row.
     """
     turns = F.filter(parse_turns(F.col("text")), lambda _, at: at >= F.col("n_context"))
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     targets = loss_texts(F.col("text"), F.col("loss_spans"))
     part = F.struct("first_turn", lines.alias("lines"), targets.alias("targets"))
     conversations = windows.groupBy("conv_id").agg(

@@ -1,8 +1,8 @@
 """Interleaving sources at target weights by proportionate-fair (Pfair) scheduling.
 
-After Baruah et al., "Proportionate Progress" (1996): block `j` of a source of weight `w` may not run
-before slot `floor(j / w)` and must run before slot `ceil((j + 1) / w)`. Earliest deadline first meets
-all those windows, so after any number of slots each source is less than one block from its share.
+After Baruah et al., "Proportionate Progress" (1996): block `j` of a source of weight `w` is
+released at slot `floor(j / w)` and due before slot `ceil((j + 1) / w)`. Earliest deadline first
+meets all those windows, so at every slot each source is less than one block from its share.
 With weights that are whole tickets the schedule repeats, so only one period is ever worked out.
 """
 
@@ -35,8 +35,8 @@ def mix_sources(
     until the first source runs out; after that its slots stay empty while the others go on.
 
     A null source is the source ''. Rows of sources without weight have weight 0, no place and are
-    not in the mix, and weights of sources without rows are ignored. Equal deadlines go by the
-    sources' names. Repeated rows and rows without an id each get a place; other columns are ignored.
+    not in the mix, and weights of sources without rows are ignored. Equal deadlines go by
+    name. Repeated rows and rows without an id each get a place; other columns are ignored.
     """
     if block_rows < 1 or epochs < 1:
         raise ValueError("block_rows and epochs must be positive")

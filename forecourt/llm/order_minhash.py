@@ -1,4 +1,4 @@
-"""Order MinHash sketches of texts (Marçais et al., "Locality-sensitive hashing for the edit distance").
+"""Order MinHash sketches of texts (Marçais et al., 2019), which are sensitive to edit distance.
 
 A text is its sequence of k-mers of words. Each k-mer is labelled with how often it came before, so
 that repeats count. Under each permutation a sketch takes the few least labelled k-mers and keeps

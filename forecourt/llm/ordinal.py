@@ -1,4 +1,4 @@
-"""Cumulative-link regression on sparse rows: shared weights, and a threshold between each two grades.
+"""Cumulative-link regression on sparse rows: shared weights, and thresholds between the grades.
 
 `P(grade > k) = sigmoid(weights . x - thresholds[k])`. With two grades this is logistic regression.
 """

@@ -87,13 +87,14 @@ def fit_grader(
     )
     lengths = pc.list_value_length(examples["columns"]).to_numpy()
     columns, values = (pc.list_flatten(examples[name]).to_numpy() for name in ("columns", "values"))
-    features = SparseRows(len(lengths), np.repeat(np.arange(len(lengths)), lengths), columns, values)
+    rows = np.repeat(np.arange(len(lengths)), lengths)
+    features = SparseRows(len(lengths), rows, columns, values)
     one_hot = np.eye(grades)[examples["grade"].to_numpy()]
     return QualityGrader(fit_ordinal(features, _WIDTH, one_hot, ridge))
 
 
 def text_features(texts: pa.Array) -> SparseRows:
-    """For each kind of column, the square roots of the shares of a text's words that fall in each."""
+    """Each column holds the square root of the share of a text's words that fall into it."""
     words = Words.of(texts)
     rows, lengths = words.rows(), np.diff(words.bounds)
     plain = hash_strings(words.plain_spellings())[words.codes]

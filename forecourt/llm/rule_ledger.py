@@ -148,7 +148,7 @@ def _line_measures(lines: Column) -> Column:
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together; each then adds the words that no earlier one covers."""
+    """Sorting brings equal windows together; each then adds the words not yet covered."""
 
     def window_at(start: Column) -> Column:
         return F.concat_ws(" ", *[words[start + step] for step in range(_WINDOW_WORDS)])

@@ -12,7 +12,7 @@ def held_out() -> Column:
 
 
 def sample_texts(documents: DataFrame, rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most `max_rows` of `rows`, drawn by a hash of their `doc_id`, with their documents' `text`.
+    """At most `max_rows` of `rows`, drawn by a hash of `doc_id`, with their documents' `text`.
 
     The texts are not shuffled, and hardly more than `max_rows` rows ever meet in one task.
     """

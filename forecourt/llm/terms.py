@@ -1,4 +1,4 @@
-"""The terms of texts, which are their words and the stems of those, and finding the abusive ones."""
+"""The terms of texts, which are their words and word stems, and finding the abusive ones."""
 
 import string
 from collections.abc import Iterator, Sequence
@@ -38,7 +38,8 @@ class Terms:
     def of(cls, texts: pa.Array) -> "Terms":
         """Split texts, none of them null, at white space and punctuation."""
         data, bounds = bytes_of(texts)
-        words = Words.of(cut_bytes(translate(data, _NO_PUNCTUATION), bounds).view(pa.large_string()))
+        unpunctuated = cut_bytes(translate(data, _NO_PUNCTUATION), bounds)
+        words = Words.of(unpunctuated.view(pa.large_string()))
         plain = words.plain_spellings()
         stems = [
             pc.if_else(
@@ -57,12 +58,13 @@ class Terms:
         for form in self.forms:
             terms = pc.index_in(form, wanted).fill_null(-1).to_numpy()[self.words.codes]
             (places,) = np.nonzero(terms >= 0)
-            pairs.append((self.words.bounds.searchsorted(places, "right") - 1) * size + terms[places])
+            rows = self.words.bounds.searchsorted(places, "right") - 1
+            pairs.append(rows * size + terms[places])
         return np.divmod(np.unique(np.concatenate(pairs)), size)
 
 
 def telling_terms(examples: DataFrame) -> list[str]:
-    """The terms that occur almost only in toxic examples (`text`, `toxic` from 0 to 1), commonest first.
+    """Terms found almost only in toxic examples (`text`, `toxic` from 0 to 1), commonest first.
 
     A term must also occur between several different pairs of words. Otherwise each rare word of a
     toxic text that has copies, or that repeats itself, would pass for abuse.

@@ -1,8 +1,8 @@
 """A toxicity classifier by weak supervision (after Ratner et al., "Data Programming", 2016).
 
-Lexicons and patterns vote on every text of the corpus. A label model learns from their votes how far
-each can be trusted and which echo each other, and gives each text a chance of being toxic. A linear
-classifier is trained on those chances, and so also learns terms that no voter knows.
+Lexicons and patterns vote on every text of the corpus. A label model learns from their votes how
+far each can be trusted and which echo each other, and gives each text a chance of being toxic. A
+linear classifier is trained on those chances, and so also learns terms that no voter knows.
 """
 
 from collections.abc import Sequence

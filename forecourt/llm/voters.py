@@ -15,7 +15,7 @@ MAX_VOTERS = 63
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text with `min_terms` of its lower-case `terms`, or that matches an RE2 `pattern`."""
+    """Votes on a text with `min_terms` of its lower-case `terms`, or a match of an RE2 `pattern`."""
 
     name: str
     terms: tuple[str, ...] = ()

@@ -54,7 +54,8 @@ def with_clashes(rows: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """Rows of id, text and perhaps source, with extra columns of clashing names."""
     columns = {"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()}
-    return with_clashes(small_table(spark, [(*row, "web")[:3] for row in rows], columns).coalesce(2))
+    table = small_table(spark, [(*row, "web")[:3] for row in rows], columns)
+    return with_clashes(table.coalesce(2))
 
 
 def odd_rows() -> list[tuple]:

@@ -77,7 +77,8 @@ def test_odd_rows_are_read_back(spark):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(texts)]
     rows += [(2, None, "user", "last"), (2, 5, None, "b"), (2, 5, "</turn>", "a"), (2, -9, "x", "")]
     rows += [(None, 0, "assistant", "twice")] * 2 + [(3, 0, "system", "alone")]
-    rows += [(4, 0, "system", "long " * 3000), (4, 1, "system", "hi"), (4, 2, "assistant", "y " * 300)]
+    rows += [(4, 0, "system", "long " * 3000), (4, 1, "system", "hi")]
+    rows += [(4, 2, "assistant", "y " * 300)]
     expected = []
     for conv_id in (None, 1, 2, 3, 4):
         turns = sorted(

@@ -77,7 +77,8 @@ def test_a_piece_beyond_the_capacity_is_refused(spark):
 def test_sample_corpus_is_packed_whole_with_little_padding(spark, corpus_folder, encode):
     texts = queries.read_table(spark, corpus_folder, "documents").select("doc_id", "text").collect()
     rows = queries.packed_sequences(spark, corpus_folder).collect()
-    assert sorted((r["doc_id"], r["start"], r["doc_tokens"], r["ids_crc32"]) for r in rows) == sorted(
+    found = [(row["doc_id"], row["start"], row["doc_tokens"], row["ids_crc32"]) for row in rows]
+    assert sorted(found) == sorted(
         (*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces(texts, encode, 1024)
     )
     assert sum(row["length"] for row in rows) > 0.99 * 1024 * len(by_sequence(rows, 1024))

@@ -38,7 +38,7 @@ JUNK = {
 def assert_matches_sql(result, corpus):
     with duckdb.connect() as database:
         database.register("documents", corpus.select("doc_id", "text").toArrow())
-        expected = database.sql(files("forecourt.llm").joinpath("text_measurements.sql").read_text())
+        expected = database.sql((files("forecourt.llm") / "text_measurements.sql").read_text())
         found = result.select(expected.columns).collect()
         assert sorted(map(tuple, found)) == sorted(expected.fetchall())
 
@@ -53,7 +53,8 @@ def test_odd_and_repetitive_texts_match_sql(spark):
     parts = ["a ", "b ", "a\n", "a ", "b\x0b", "\n"]
     repetitive = ["".join(rng.choices(parts, k=rng.randrange(30))) for _ in range(300)]
     corpus = documents(spark, enumerate(ODD_TEXTS + repetitive))
-    assert_matches_sql(build_ledger(corpus).withColumn("base_failed", BASE_POLICY.rejects()), corpus)
+    judged = build_ledger(corpus).withColumn("base_failed", BASE_POLICY.rejects())
+    assert_matches_sql(judged, corpus)
 
 
 def test_sample_corpus_matches_sql_and_its_labels(spark, corpus_folder):
