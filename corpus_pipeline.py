@@ -28,7 +28,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The sources interleaved at even weights; what large ones hold beyond their share stays out."""
+    """The sources interleaved at even weights; the surplus of large ones stays out."""
     return mixed_documents(docs, levelled_weights(docs))
 
 
