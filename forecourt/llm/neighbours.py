@@ -20,10 +20,10 @@ from forecourt.llm.stable_hashing import StableHashing
 from forecourt.llm.tiles import map_tiles
 from forecourt.session import materialize, ship_library
 
-# A tile holds about so many queries, and vectors with so many components in all.
-_TILE_QUERIES = 256
+# Each side of a tile holds about so many numbers. With sides of equal bulk, the fewest are copied.
 _TILE_VALUES = 1 << 22
 
+_HASHED_AT_ONCE = 256
 _MAX_PROJECTIONS = 48
 
 
@@ -119,7 +119,9 @@ def _fit(
 def _search(queries: DataFrame, vectors: DataFrame, hashing: StableHashing, k: int) -> DataFrame:
     ship_library(vectors.sparkSession)
     tile_rows = max(_TILE_VALUES // hashing.dimensions, 1)
-    cells = hashing.tables * (vectors.count() // tile_rows + 1)
+    tile_queries = max(_TILE_VALUES // (hashing.dimensions + hashing.probes), 1)
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    cells = hashing.tables * (max(vectors.count() // tile_rows, cores // hashing.tables) + 1)
 
     def dealt(rows: DataFrame, are_queries: bool) -> DataFrame:
         schema = f"{rows.schema.toDDL()}, key long, buckets array<long>"
@@ -128,7 +130,7 @@ def _search(queries: DataFrame, vectors: DataFrame, hashing: StableHashing, k: i
     candidates = map_tiles(
         dealt(queries, True),
         dealt(vectors, False),
-        (_TILE_QUERIES, tile_rows),
+        (tile_queries, tile_rows),
         partial(_rerank, k),
         "query_id long, vec_id long, score double",
     )
@@ -144,8 +146,8 @@ def _deal(
     """Each row once for every cell in which it has buckets, with those buckets."""
     locate = hashing.probed_buckets if are_queries else hashing.buckets
     for batch in batches:
-        for first in range(0, len(batch), _TILE_QUERIES):
-            rows = batch.slice(first, _TILE_QUERIES)
+        for first in range(0, len(batch), _HASHED_AT_ONCE):
+            rows = batch.slice(first, _HASHED_AT_ONCE)
             buckets = locate(_matrix(rows["vector"])).reshape(len(rows), -1)
             visits = (np.arange(len(rows))[:, None] * cells + buckets % cells).ravel()
             order = visits.argsort(kind="stable")
