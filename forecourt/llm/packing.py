@@ -49,8 +49,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     of equal length take their places in the order of a hash, and each repeated piece has its own.
     No pieces give no sequences.
     """
-    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    stored = materialize(pieces.select(F.struct(*names).alias("piece")))
+    stored = materialize(pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece")))
     stored = stored.select("piece", "piece.doc_id", "piece.start", "piece.length")
     length = F.col("length")
     histogram = dict(stored.groupBy(F.when(length.between(1, capacity), length)).count().collect())

@@ -72,6 +72,31 @@ def assign_shards(
     return slotted.select("row.*", "shard", F.col("rank").alias("slot"))
 
 
+def write_shards(
+    documents: DataFrame,
+    path: str,
+    *,
+    capacity: int | None = None,
+    shards: int | None = None,
+    group: Column | str = "text",
+) -> None:
+    """Write the rows to a new folder, in a folder `shard=N` for each that `assign_shards` fills.
+
+    A shard's Parquet files, by name, hold its rows in the order of their slots, so even a huge one
+    is written by many tasks. Rows with the same id and group lie together. An earlier column
+    `shard` is replaced.
+    """
+    key = F.struct("doc_id", F.xxhash64(text_or_empty(group)).alias("group"))
+    places = assign_shards(
+        documents, capacity=capacity, shards=shards, group=group, carried={"key": key}
+    )
+    firsts = materialize(places.groupBy("key", "shard").agg(F.min("slot").alias("slot")))
+    kept = F.struct("*").dropFields("shard")
+    placed = documents.select(key.alias("key"), kept.alias("row")).join(firsts, "key")
+    ordered = placed.orderBy("shard", "slot").select("row.*", "shard")
+    ordered.write.parquet(path, partitionBy="shard")
+
+
 def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Iterator[Run]:
     """Put so many groups of each size, largest first, into the fullest shards that have room."""
     rooms = BalancedTree()

@@ -38,8 +38,8 @@ _RIDGE = 0.3
 # so a term seen seldom or never alone is taken to weigh like the others.
 _POOLED_VALUE = 10.0
 
-# The most distinct patterns of votes that the label model takes. The 20 usual voters cannot
-# exceed it, and more of them only by voting often and independently.
+# More distinct patterns of votes than this are refused. It takes many voters that vote often and
+# independently to come near it.
 _MAX_PATTERNS = 1 << 20
 
 

@@ -1,6 +1,7 @@
-"""Each stage's decisions reach the next one."""
+"""Each stage's decisions reach the next one, and single operators run from the command line."""
 
 import corpus_pipeline
+from forecourt.llm.__main__ import main
 from forecourt.llm.queries import read_table
 
 
@@ -33,3 +34,9 @@ def test_stages_on_the_sample_corpus(spark, corpus_folder, encode, monkeypatch):
     assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {
         doc_id: len(encode(text)) + 1 for doc_id, text in mixed.items()
     }
+
+
+def test_the_command_line_writes_padded_sequences(spark, corpus_folder, tmp_path):
+    main(["training_sequences", corpus_folder, str(tmp_path / "sequences")])
+    sizes = spark.read.parquet(str(tmp_path / "sequences")).selectExpr("length(ids)").distinct()
+    assert sizes.collect() == [(4 * 1024,)]

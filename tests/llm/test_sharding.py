@@ -3,13 +3,14 @@
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from forecourt.llm import queries
 from forecourt.llm.balanced_tree import BalancedTree
-from forecourt.llm.sharding import assign_shards, best_fit_decreasing, least_capacity
+from forecourt.llm.sharding import assign_shards, best_fit_decreasing, least_capacity, write_shards
 from tests.llm.corpus import documents, odd_rows
 
 
@@ -101,3 +102,19 @@ def test_sample_corpus(spark, corpus_folder):
     assert sorted(loads) == list(range(16))
     assert max(loads.values()) < 1.01 * min(loads.values())
     assert len({(texts[row["doc_id"]], row["shard"]) for row in rows}) == len(set(texts.values()))
+
+
+def test_written_shards_hold_every_row_in_the_order_of_its_slot(spark, tmp_path):
+    corpus = documents(spark, [(n, "x" * (n % 17)) for n in range(200)])
+    write_shards(corpus, str(tmp_path / "shards"), shards=3)
+    written = [
+        (int(file.parent.name.removeprefix("shard=")), doc_id)
+        for file in sorted(tmp_path.glob("shards/*/*.parquet"))
+        for doc_id in pq.ParquetFile(file).read()["doc_id"].to_pylist()
+    ]
+    places = assign_shards(corpus, shards=3).orderBy("shard", "slot").collect()
+    assert written == [(row["shard"], row["doc_id"]) for row in places]
+
+    write_shards(documents(spark, odd_rows()), str(tmp_path / "odd"), capacity=50, group="source")
+    stored = spark.read.parquet(str(tmp_path / "odd")).where("shard = 0").select("doc_id", "text")
+    assert Counter(map(tuple, stored.collect())) == Counter(odd_rows())
