@@ -47,8 +47,10 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse in the cluster's shared folder."""
-        return cls(spark, work_folder(spark))
+        """A new, empty warehouse in the cluster's shared folder, until the application ends."""
+        warehouse = cls(spark, work_folder(spark))
+        files.remove_at_exit(spark, warehouse.root)
+        return warehouse
 
     def path(self, name: str) -> str:
         """The folder `name` below the root."""
