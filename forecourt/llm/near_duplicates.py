@@ -5,16 +5,18 @@ The classes are those that aligning every two texts of every bucket would give,
 1. Equal texts become one node.
 2. Each node is aligned with the most central node of each of its buckets, its pivot. That settles a
    family of copies of any size with one alignment per member.
-3. Buckets are left in which not all nodes are known to be of one clan. A node leaves them if too few
-   of its k-mers occur in any other clan, which empties those that only a common passage fills.
-4. Those who remain outside a bucket's main clan meet its members in tiles of bounded size, where a
-   bound on the distance rules out most pairs. The others are aligned.
+3. Buckets are left in which not all nodes are known to be of one clan. A node leaves them if too
+   few of its k-mers occur in any other clan, which empties those that only a common passage fills.
+4. Those who remain outside a bucket's main clan meet its members in tiles of bounded size. A bound
+   on the distance rules out most pairs there, and two clans are not compared again once linked.
 
 Steps 3 and 4 discard only what provably cannot be near, and no bucket is capped.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +33,13 @@ from forecourt.session import materialize
 
 _IDENTITY = ["doc_id", "digest"]
 _DETAILS = "struct<words: binary, parities: binary, length: long, allowed: long>"
+_TILE_ROWS = (256, 256)
 
 
 def near_duplicate_classes(
     documents: DataFrame, method: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """Per document: `doc_id`, its text's `digest`, `class_id`, `class_size` and whether it is `kept`.
+    """Per document: `doc_id`, text `digest`, `class_id`, `class_size` and whether it is `kept`.
 
     A class holds all documents that a chain of near duplicates joins. Its id is its least `doc_id`,
     and that document is the one kept. Case, punctuation around words and spacing do not count.
@@ -55,14 +58,14 @@ def near_duplicate_classes(
     homes = nodes.join(components, "node", "left").select(
         "digest", F.coalesce("component", "node").alias("component")
     )
-    members = materialize(attach(sketched.select(_IDENTITY).distinct(), homes, ["digest"]))
+    members = attach(sketched.select(_IDENTITY).distinct(), homes, ["digest"])
     leaders = least_row(
         members.withColumn("has_no_id", F.isnull("doc_id")),
         ["component"],
         ["has_no_id", *_IDENTITY],
         F.count("*").alias("class_size"),
     ).withColumnsRenamed({"doc_id": "class_id", "digest": "class_digest"})
-    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("digest") == F.col("class_digest"))
+    kept = F.expr("doc_id <=> class_id AND digest = class_digest")
     return attach(members, leaders, ["component"]).select(
         *_IDENTITY, "class_id", "class_size", kept.alias("kept")
     )
@@ -97,13 +100,12 @@ def _links(documents: DataFrame, nodes: DataFrame, method: OrderMinHash) -> Data
         "key", "node", F.coalesce("clan", "node").alias("clan")
     )
     unsettled = materialize(_across_clans(in_clans, "key"))
-    others = _near(_pairs_across_clans(unsettled, details, method), details, method)
+    others = _links_across_clans(unsettled, details, method)
     return to_pivots.select("a", "b").unionByName(materialize(others))
 
 
 def _details(documents: DataFrame, wanted: DataFrame, method: OrderMinHash) -> DataFrame:
     """What it takes to compare the wanted nodes, which are only those that share a bucket."""
-    wanted = materialize(wanted)
     rows = prefilter(documents.select("doc_id", "text"), wanted, ["doc_id"])
     texts = (
         rows.select(F.struct("doc_id", _digest()).alias("key"), "text")
@@ -127,19 +129,21 @@ def _describe(method: OrderMinHash, texts: pa.Array) -> pa.Array:
     return pa.array(list(map(describe, word_hashes(texts))))
 
 
-def _stored_kmers(method: OrderMinHash, words: pa.Array) -> Iterator[np.ndarray]:
-    return (method.kmers(np.frombuffer(stored.as_py(), np.uint32)) for stored in words)
+def _stored_kmers(method: OrderMinHash, words: bytes) -> np.ndarray:
+    return method.kmers(np.frombuffer(words, np.uint32))
+
+
+def _are_near(method: OrderMinHash, words: bytes, other_words: bytes) -> bool:
+    one, other = _stored_kmers(method, words), _stored_kmers(method, other_words)
+    return within_distance(one, other, method.allowed_edits(max(len(one), len(other))))
 
 
 def _near(pairs: DataFrame, details: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs that alignment confirms. Many may have the same `b`, so that side is joined first."""
+    """The pairs that alignment confirms. Many may share one `b`, so that side is joined first."""
 
     @F.arrow_udf("boolean")
     def aligns(left: pa.Array, right: pa.Array) -> pa.Array:
-        verdicts = [
-            within_distance(one, other, method.allowed_edits(max(len(one), len(other))))
-            for one, other in zip(_stored_kmers(method, left), _stored_kmers(method, right))
-        ]
+        verdicts = [_are_near(method, a.as_py(), b.as_py()) for a, b in zip(left, right)]
         return pa.array(verdicts, pa.bool_())
 
     loaded = pairs
@@ -164,8 +168,10 @@ def _across_clans(rows: DataFrame, column: str) -> DataFrame:
     return attach(rows, values.where("is_shared").select(column), [column], "left_semi")
 
 
-def _pairs_across_clans(unsettled: DataFrame, details: DataFrame, method: OrderMinHash) -> DataFrame:
-    """The pairs of one bucket and two clans that no bound rules out."""
+def _links_across_clans(
+    unsettled: DataFrame, details: DataFrame, method: OrderMinHash
+) -> DataFrame:
+    """Pairs of near nodes that join any two clans with near nodes in one bucket."""
     suspects = unsettled.select("node", "clan").distinct().join(details, "node")
     kmers = suspects.select("node", "clan", "words").mapInArrow(
         partial(_labelled_kmers, method), "node long, clan long, kmer long"
@@ -178,13 +184,13 @@ def _pairs_across_clans(unsettled: DataFrame, details: DataFrame, method: OrderM
     mains = greatest_row(clan_sizes, ["key"], ["count", "main"])
     members = (
         attach(entries, mains, ["key"])
-        .join(details.select("node", "length", "allowed", "parities"), "node")
+        .join(details.drop("company"), "node")
         .withColumn("is_outsider", F.col("clan") != F.col("main"))
         .withColumnRenamed("node", "id")
         .drop("count", "main")
     )
-    outsiders = members.where("is_outsider")
-    return map_tiles(outsiders, members, (1024, 1024), _plausible_pairs, "a long, b long").distinct()
+    outsiders, link = members.where("is_outsider"), partial(_links_in_tile, method)
+    return map_tiles(outsiders, members, _TILE_ROWS, link, "a long, b long")
 
 
 def _labelled_kmers(
@@ -192,28 +198,42 @@ def _labelled_kmers(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for rows in text_slices(batch["words"]):
-            kmers = list(map(label_occurrences, _stored_kmers(method, batch["words"][rows])))
+            texts = batch["words"][rows].to_pylist()
+            kmers = [label_occurrences(_stored_kmers(method, words)) for words in texts]
             owners = np.repeat(np.arange(len(kmers)), list(map(len, kmers)))
             repeated = batch[rows].select(["node", "clan"]).take(owners)
             yield repeated.append_column("kmer", pa.array(np.concatenate(kmers).view(np.int64)))
 
 
-def _plausible_pairs(outsiders: pa.Table, members: pa.Table) -> pa.Table:
-    """Each k-mer that only the longer text has costs an edit, and the parities count those."""
-
-    def read(rows: pa.Table) -> list[tuple]:
-        names = ("id", "clan", "is_outsider", "length", "allowed")
-        parities = map(Parities.decode, rows["parities"].to_pylist())
-        return list(zip(*(rows[name].to_pylist() for name in names), parities))
-
-    others = read(members)
-    pairs = [
-        {"a": a, "b": b}
-        for a, clan_a, _, length_a, allowed_a, parities_a in read(outsiders)
-        for b, clan_b, is_outsider, length_b, allowed_b, parities_b in others
-        if clan_a != clan_b
-        and (a < b or not is_outsider)
-        and parities_a.least_difference(parities_b) + abs(length_a - length_b)
-        <= 2 * max(allowed_a, allowed_b)
-    ]
-    return pa.Table.from_pylist(pairs, pa.schema({"a": pa.int64(), "b": pa.int64()}))
+class _Member(NamedTuple):
+    id: int
+    clan: int
+    is_outsider: bool
+    length: int
+    allowed: int
+    words: bytes
+    parities: Parities
+
+    @classmethod
+    def all_of(cls, rows: pa.Table) -> list["_Member"]:
+        *plain, parities = (rows[name].to_pylist() for name in cls._fields)
+        return list(map(cls, *plain, map(Parities.decode, parities)))
+
+    def may_be_near(self, other: "_Member") -> bool:
+        """Each k-mer that only the longer text has costs an edit, and the parities count those."""
+        unshared = self.parities.least_difference(other.parities)
+        return unshared + abs(self.length - other.length) <= 2 * max(self.allowed, other.allowed)
+
+
+def _links_in_tile(method: OrderMinHash, outsiders: pa.Table, members: pa.Table) -> pa.Table:
+    """A spanning forest of the tile's clans, so fewer links than the tile has rows."""
+    lefts, rights = _Member.all_of(outsiders), _Member.all_of(members)
+    joined = {member.clan: member.clan for member in lefts + rights}
+    links = []
+    for a, b in product(lefts, rights):
+        is_open = joined[a.clan] != joined[b.clan] and (a.id < b.id or not b.is_outsider)
+        if is_open and a.may_be_near(b) and _are_near(method, a.words, b.words):
+            links.append({"a": a.id, "b": b.id})
+            old, new = joined[a.clan], joined[b.clan]
+            joined = {clan: new if label == old else label for clan, label in joined.items()}
+    return pa.Table.from_pylist(links, pa.schema({"a": pa.int64(), "b": pa.int64()}))

@@ -81,7 +81,7 @@ def test_texts_at_the_threshold_share_a_bucket():
     assert sum(not shared_keys(text, edited(rng, text, 8)) for text in texts) <= 1
 
 
-def test_classes_equal_brute_force_with_few_alignments(spark, monkeypatch):
+def test_classes_equal_brute_force_with_few_links(spark, monkeypatch):
     rng = random.Random(7)
     centre, passage, long = prose(rng, 104), prose(rng, 70), prose(rng, 700)
     family = [edited(rng, centre, rng.randrange(1, 7)) for _ in range(150)]
@@ -94,20 +94,21 @@ def test_classes_equal_brute_force_with_few_alignments(spark, monkeypatch):
     texts = family + chain + boilerplate + hidden_pairs + others
     rng.shuffle(texts)
 
-    aligned, near = [], near_duplicates._near
+    links, components = [], near_duplicates.connected_components
 
-    def counting(pairs, *rest):
-        aligned.append(pairs.count())
-        return near(pairs, *rest)
+    def counting(edges):
+        links.append(edges.count())
+        return components(edges)
 
-    monkeypatch.setattr(near_duplicates, "_near", counting)
+    monkeypatch.setattr(near_duplicates, "connected_components", counting)
+    monkeypatch.setattr(near_duplicates, "_TILE_ROWS", (24, 24))
     corpus = documents(spark, enumerate(map(" ".join, texts)))
     found = near_duplicate_classes(corpus).orderBy("doc_id").collect()
     expected = brute_force_classes(texts)
     assert [(row["class_id"], row["class_size"], row["kept"]) for row in found] == [
         (label, expected.count(label), label == doc_id) for doc_id, label in enumerate(expected)
     ]
-    assert all(aligned) and sum(aligned) < 4 * len(texts)
+    assert 0 < sum(links) < 4 * len(texts)
 
 
 def test_odd_rows_leave_one_row_per_class(spark):
