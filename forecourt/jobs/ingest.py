@@ -75,8 +75,8 @@ def daily_load(
         lambda: raw_table.insert(warehouse, snapshots, DAILY_LOADER, _LIST_ENTRY, runs),
         lambda: _write_by_run(details, warehouse.path("reports/run_details")),
     )
-    stored = loads.stored_entries(urls, raw_table.stored_by(warehouse, DAILY_LOADER, runs))
-    report = loads.run_report(details, stored, runs)
+    stored = raw_table.stored_by(warehouse, DAILY_LOADER, runs).where(F.col("load_date").isin(runs))
+    report = loads.run_report(details, loads.stored_entries(urls, stored), runs)
     return _write_by_run(report, warehouse.path("reports/runs")).where(F.col("run_date").isin(runs))
 
 
