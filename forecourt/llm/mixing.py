@@ -12,7 +12,7 @@ from heapq import heappop, heappush
 from math import lcm
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.ranks import quotient, rank_within
@@ -24,26 +24,34 @@ MAX_PERIOD = 1 << 17
 
 
 def mix_sources(
-    documents: DataFrame, weights: Mapping[str, float], block_rows: int = 1, epochs: int = 1
+    documents: DataFrame,
+    weights: Mapping[str, float],
+    block_size: int = 1,
+    epochs: int = 1,
+    size: Column | int = 1,
 ) -> DataFrame:
     """Each row's place in one stream that draws on the sources in proportion to `weights`.
 
-    A source's rows are shuffled by a hash of `doc_id`, gone through `epochs` times and cut into
-    blocks of `block_rows`; the last block may be short. Per row and `epoch`, the result has
-    `doc_id`, `source`, the source's `weight` as `to_tickets` rounds it, the row's `block`, that
-    block's `release`, `deadline` and `slot`, and the row's `position` in the stream. `in_mix` holds
-    until the first source runs out; after that its slots stay empty while the others go on.
+    The proportions are those of `size`: rows by default, or tokens if a column counts them. A
+    source's rows are shuffled by a hash of `doc_id`, gone through `epochs` times and cut into
+    blocks of `block_size`. A row belongs to the block in which it begins; the last may be short.
 
-    A null source is the source ''. Rows of sources without weight have weight 0, no place and are
-    not in the mix, and weights of sources without rows are ignored. Equal deadlines go by
-    name. Repeated rows and rows without an id each get a place; other columns are ignored.
+    Per row and `epoch`, the result has `doc_id`, `source`, the source's `weight` as `to_tickets`
+    rounds it, the row's `block`, that block's `release`, `deadline` and `slot`, and the row's
+    `position` in the stream. `in_mix` holds until the first source runs out; after that its slots
+    stay empty while the others go on.
+
+    A null source is the source '', and a size that is null or below 1 is 1. Rows of sources without
+    weight have weight 0, no place and are not in the mix; weights of sources without rows are
+    ignored. Equal deadlines go by name. Repeated rows and rows without an id each get a place, and
+    other columns are ignored.
     """
-    if block_rows < 1 or epochs < 1:
-        raise ValueError("block_rows and epochs must be positive")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be positive")
     spark = documents.sparkSession
-    rows = documents.select("doc_id", "source", text_or_empty("source").alias("name"))
+    rows = _sized(documents, size)
     named = small_table(spark, zip(weights), {"name": pa.string()})
-    sizes = dict(rows.join(F.broadcast(named), "name").groupBy("name").count().collect())
+    sizes = dict(rows.join(F.broadcast(named), "name").groupBy("name").sum("units").collect())
     tickets = to_tickets({name: weights[name] for name in sorted(sizes)})
     period = sum(tickets.values())
 
@@ -53,7 +61,7 @@ def mix_sources(
         slots[names[source]].append(slot)
 
     def first_empty_slot(name: str) -> int:
-        periods, nth = divmod(-(-sizes[name] * epochs // block_rows), tickets[name])
+        periods, nth = divmod(-(-sizes[name] * epochs // block_size), tickets[name])
         return periods * period + slots[name][nth]
 
     shares = small_table(
@@ -68,12 +76,12 @@ def mix_sources(
     )
     own, nth = F.col("tickets"), F.col("nth")
     number = F.col("epoch") * F.col("size") + F.col("rank")
-    block = quotient(number, block_rows)
+    block = quotient(number, block_size)
     period_start = quotient(block, own) * period
     slot = period_start + F.col("phase")
     horizon = min(map(first_empty_slot, names), default=0)
     return (
-        rank_within(rows, "name", ["doc_id", "source"])
+        rank_within(rows, "name", ["doc_id", "source"], F.col("units"))
         .join(F.broadcast(shares), "name", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("nth", block % own)
@@ -87,19 +95,21 @@ def mix_sources(
             (period_start + quotient(nth * period, own)).alias("release"),
             (period_start + quotient((nth + 1) * period + own - 1, own)).alias("deadline"),
             slot.alias("slot"),
-            (slot * block_rows + number % block_rows).alias("position"),
+            (slot * block_size + number % block_size).alias("position"),
             F.coalesce(slot < horizon, F.lit(False)).alias("in_mix"),
         )
     )
 
 
-def mixed_documents(documents: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+def mixed_documents(
+    documents: DataFrame, weights: Mapping[str, float], block_size: int = 1, size: Column | int = 1
+) -> DataFrame:
     """The rows that `mix_sources` puts into the mix, with all their columns, in its order.
 
     Rows with the same id and source go together, where the first of them has its place.
     """
     key = F.struct("doc_id", "source").alias("key")
-    mixed = mix_sources(documents, weights).where("in_mix")
+    mixed = mix_sources(documents, weights, block_size, size=size).where("in_mix")
     places = materialize(mixed.groupBy(key).agg(F.min("position").alias("position")))
     rows = documents.select(key, F.struct("*").alias("row"))
     return rows.join(places, "key").orderBy("position").select("row.*")
@@ -133,20 +143,26 @@ def to_tickets(weights: Mapping[str, float]) -> dict[str, int]:
     return {name: count for name, weight in exact.items() if (count := weight * period // total)}
 
 
-def levelled_weights(documents: DataFrame, kept_share: float = 0.8) -> dict[str, int]:
-    """Weights as even as can be, such that `kept_share` of the rows are mixed with none repeated.
+def levelled_weights(
+    documents: DataFrame, kept_share: float = 0.8, size: Column | int = 1
+) -> dict[str, int]:
+    """Weights as even as can be, such that `kept_share` of the corpus is mixed and none repeated.
 
     Small sources are used whole and large ones up to a common level, as in UniMax (Chung et al.,
     2023). More sources than a period has slots are refused: group them first.
     """
-    counts = documents.groupBy(text_or_empty("source")).count()
-    sizes = dict(counts.take(MAX_PERIOD + 1))
+    sizes = dict(_sized(documents, size).groupBy("name").sum("units").take(MAX_PERIOD + 1))
     if len(sizes) > MAX_PERIOD:
         raise ValueError(f"More than {MAX_PERIOD} sources cannot all have a share")
     wanted, level = kept_share * sum(sizes.values()), 0
-    for done, size in enumerate(sorted(sizes.values())):
+    for done, available in enumerate(sorted(sizes.values())):
         level = int(-(-wanted // (len(sizes) - done)))
-        if size >= level:
+        if available >= level:
             break
-        wanted -= size
-    return {name: min(size, level) for name, size in sizes.items()}
+        wanted -= available
+    return {name: min(available, level) for name, available in sizes.items()}
+
+
+def _sized(documents: DataFrame, size: Column | int) -> DataFrame:
+    units = F.greatest(F.lit(size).cast("long"), F.lit(1)).alias("units")
+    return documents.select("doc_id", "source", text_or_empty("source").alias("name"), units)

@@ -44,7 +44,7 @@ class OrderMinHash:
         """Enough for `miss_chance` at the threshold; nearer texts are missed far less often.
 
         Aligned k-mers are at least `s / (2 - s)` of both texts' together, and keys agree when all
-        samples fall on those.
+        samples fall on those. Texts that repeat themselves may be missed somewhat more often.
         """
         agree = (self.similarity / (2 - self.similarity)) ** self.samples
         return 1 if agree == 1 else ceil(log(self.miss_chance) / log(1 - agree))

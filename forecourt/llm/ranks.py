@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 _FAN_OUT = 256
 
 
-def rank_within(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFrame:
-    """Add `rank`, gapless from 0 in each `group`, which must not be null.
+def rank_within(
+    rows: DataFrame, group: str, identity: Sequence[str], size: Column | int = 1
+) -> DataFrame:
+    """Add `rank`: the summed `size` of the rows before this one in its `group`, which is not null.
 
     The order is that of a hash of the `identity` columns, so it is a shuffle that does not depend
     on partitioning and that a retried task repeats. Rows are numbered within their track, and
-    tracks and lanes are then offset by their counts; no task sees more than one 65,536th of a
+    tracks and lanes are then offset by their totals; no task sees more than one 65,536th of a
     group. `rows` is read three times, so it should be narrow and cheap.
     """
     chance = F.xxhash64(*identity)
@@ -22,8 +24,10 @@ def rank_within(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFra
     dealt = rows.withColumns(
         {"_lane": F.pmod(chance, _FAN_OUT), "_track": F.pmod(F.shiftright(chance, 32), _FAN_OUT)}
     )
+    dealt = dealt.withColumn("_size", F.lit(size))
     offsets = _offsets(dealt, track, "_in_lane").join(_offsets(dealt, lane, "_in_group"), lane)
-    in_track = F.row_number().over(Window.partitionBy(*track).orderBy(chance, *identity)) - 1
+    in_order = Window.partitionBy(*track).orderBy(chance, *identity, "_size")
+    in_track = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - size
     ranked = dealt.withColumn("_in_track", in_track).join(offsets, track)
     rank = F.col("_in_group") + F.col("_in_lane") + F.col("_in_track")
     return ranked.select(*rows.columns, rank.alias("rank"))
@@ -31,8 +35,9 @@ def rank_within(rows: DataFrame, group: str, identity: Sequence[str]) -> DataFra
 
 def _offsets(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """For each value of the last key, how many rows with the other keys have a lower one."""
-    so_far = F.sum("count").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]))
-    return rows.groupBy(*keys).count().select(*keys, (so_far - F.col("count")).alias(name))
+    so_far = F.sum("total").over(Window.partitionBy(*keys[:-1]).orderBy(keys[-1]))
+    totals = rows.groupBy(*keys).agg(F.sum("_size").alias("total"))
+    return totals.select(*keys, (so_far - F.col("total")).alias(name))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

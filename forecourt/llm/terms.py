@@ -67,7 +67,8 @@ def telling_terms(examples: DataFrame) -> list[str]:
     """Terms found almost only in toxic examples (`text`, `toxic` from 0 to 1), commonest first.
 
     A term must also occur between several different pairs of words. Otherwise each rare word of a
-    toxic text that has copies, or that repeats itself, would pass for abuse.
+    toxic text that has copies, or that repeats itself, would pass for abuse. The model is kept to
+    the `_MAX_TERMS` commonest.
     """
     ship_library(examples.sparkSession)
     rows = examples.select(readable().alias("text"), F.col("toxic").cast("double"))
