@@ -3,11 +3,12 @@
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm.arrays import bytes_of, cut_bytes, scramble, translate
@@ -20,11 +21,17 @@ _STEM_LETTERS = (5, 7)
 
 _NO_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
-# What makes a term telling, and how many are taken at most.
-_MIN_PRECISION = 0.9
+# For a sure and for a suspect term: the least toxic share of its texts, and its least contexts.
+_SURE = (0.9, 5)
+_SUSPECT = (0.5, 8)
 _MIN_TEXTS = 2
-_MIN_CONTEXTS = 5
-_MAX_TERMS = 20_000
+
+
+class Lexicon(NamedTuple):
+    """Terms that are nearly always abuse, and others that mostly are; the commonest come first."""
+
+    sure: tuple[str, ...]
+    suspect: tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -63,12 +70,11 @@ class Terms:
         return np.divmod(np.unique(np.concatenate(pairs)), size)
 
 
-def telling_terms(examples: DataFrame) -> list[str]:
-    """Terms found almost only in toxic examples (`text`, `toxic` from 0 to 1), commonest first.
+def mine_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+    """The terms, `max_terms` at most, that mark toxic examples (`text`, `toxic` from 0 to 1).
 
     A term must also occur between several different pairs of words. Otherwise each rare word of a
-    toxic text that has copies, or that repeats itself, would pass for abuse. The model is kept to
-    the `_MAX_TERMS` commonest.
+    toxic text that has copies, or that repeats itself, would pass for abuse.
     """
     ship_library(examples.sparkSession)
     rows = examples.select(readable().alias("text"), F.col("toxic").cast("double"))
@@ -78,12 +84,18 @@ def telling_terms(examples: DataFrame) -> list[str]:
         F.sum("toxic").alias("toxic"),
         F.bit_count(F.bit_or("contexts")).alias("contexts"),
     )
-    telling = counts.where(
-        (F.col("toxic") >= _MIN_PRECISION * F.col("texts"))
-        & (F.col("texts") >= _MIN_TEXTS)
-        & (F.col("contexts") >= _MIN_CONTEXTS)
+
+    def reaches(share: float, contexts: int) -> Column:
+        return (F.col("toxic") >= share * F.col("texts")) & (F.col("contexts") >= contexts)
+
+    is_sure = reaches(*_SURE)
+    telling = counts.where((F.col("texts") >= _MIN_TEXTS) & (is_sure | reaches(*_SUSPECT)))
+    ordered = telling.orderBy(~is_sure, F.desc("texts"), "term")
+    best = ordered.select("term", is_sure).take(max_terms)
+    return Lexicon(
+        sure=tuple(term for term, sure in best if sure),
+        suspect=tuple(term for term, sure in best if not sure),
     )
-    return [row["term"] for row in telling.orderBy(F.desc("texts"), "term").take(_MAX_TERMS)]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ from forecourt.llm.label_model import LabelModel, fit_label_model
 from forecourt.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 from forecourt.llm.samples import sample_texts
 from forecourt.llm.tasks import per_text
-from forecourt.llm.terms import Terms, telling_terms
+from forecourt.llm.terms import Terms, mine_lexicon
 from forecourt.llm.voters import (
     MAX_VOTERS,
     STANDARD_VOTERS,
@@ -63,8 +63,8 @@ class Evidence:
         terms = Terms.of(texts)
         votes = unpack_votes(cast_votes(self.voters, texts, terms), len(self.voters))
         (voted_on, voters), (holders, held) = np.nonzero(votes), terms.find(self.terms)
-        votes_toxic = np.array([voter.votes_toxic for voter in self.voters], bool)
-        accused = np.union1d(voted_on[votes_toxic[voters]], holders)
+        accuses = np.array([voter.votes_toxic and not voter.only_hints for voter in self.voters])
+        accused = np.union1d(voted_on[accuses[voters]], holders)
         rows = np.concatenate([voted_on, holders, accused])
         inputs = [voters, len(self.voters) + held, np.full(len(accused), self.width - 1)]
         bounds = bounds_of(np.bincount(rows, minlength=len(texts)))
@@ -113,18 +113,21 @@ def fit_toxicity(
     labels: DataFrame,
     voters: Sequence[Voter] = STANDARD_VOTERS,
     max_rows: int = 30_000,
+    max_terms: int = 20_000,
 ) -> ToxicityClassifier:
     """Learn from a corpus and from `labels` (`doc_id`, `toxic` 0 or 1) for a few of its documents.
 
     The label model counts the votes on all documents. More lexicons are mined from `max_rows`
     labelled documents at most, and the classifier is fitted on as many with their posterior labels.
+    Each learns up to `max_terms` terms.
 
     Labels with a null or unknown id or value are ignored, and a document labelled both ways is
     toxic. With no labels the voters alone teach; with no documents every text scores 0.5.
     """
     valid = labels.where(F.col("toxic").isin(0, 1))
     known = materialize(valid.groupBy("doc_id").agg(F.max("toxic").cast("double").alias("toxic")))
-    voters = (*voters, *mined_voters(telling_terms(sample_texts(documents, known, max_rows))))
+    mined = mine_lexicon(sample_texts(documents, known, max_rows), max_terms)
+    voters = (*voters, *mined_voters(mined))
     if len(voters) > MAX_VOTERS:
         raise ValueError(f"With the mined ones there are more than {MAX_VOTERS} voters")
 
@@ -142,7 +145,7 @@ def fit_toxicity(
 
     sample = sample_texts(documents, ballots, max_rows)
     examples = materialize(sample.withColumn("toxic", F.coalesce("toxic", posterior("votes"))))
-    evidence = Evidence(voters, tuple(telling_terms(examples)))
+    evidence = Evidence(voters, mine_lexicon(examples, max_terms).sure)
     return ToxicityClassifier(evidence, label_model, _fit_linear(examples, evidence))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from forecourt.llm.terms import Terms
+from forecourt.llm.terms import Lexicon, Terms
 
 # Votes are kept as the bits of one integer.
 MAX_VOTERS = 63
@@ -15,13 +15,17 @@ MAX_VOTERS = 63
 
 @dataclass(frozen=True)
 class Voter:
-    """Votes on a text with `min_terms` of its lower-case `terms`, or a match of an RE2 `pattern`."""
+    """Votes on a text with `min_terms` of its lower-case `terms`, or a match of an RE2 `pattern`.
+
+    The vote of one that `only_hints` is not by itself taken for an accusation.
+    """
 
     name: str
     terms: tuple[str, ...] = ()
     pattern: str | None = None
     votes_toxic: bool = True
     min_terms: int = 1
+    only_hints: bool = False
 
 
 # Everyday English abuse by theme, and some common insults of three more languages.
@@ -57,12 +61,15 @@ STANDARD_VOTERS = (
 )
 
 
-def mined_voters(terms: Sequence[str]) -> tuple[Voter, ...]:
-    """Voters of rising caution from terms found in labelled texts, given commonest first."""
-    words = tuple(term for term in terms if not term.endswith("-"))
+def mined_voters(lexicon: Lexicon) -> tuple[Voter, ...]:
+    """Voters of rising caution from the terms found in labelled texts."""
+    sure, suspect = lexicon
+    words = tuple(term for term in sure if not term.endswith("-"))
     return (
-        Voter("any_mined_term", tuple(terms)),
-        Voter("common_mined_term", tuple(terms[: len(terms) * 3 // 4])),
+        Voter("any_suspect_term", suspect, only_hints=True),
+        Voter("two_suspect_terms", suspect, min_terms=2, only_hints=True),
+        Voter("any_mined_term", sure),
+        Voter("common_mined_term", sure[: len(sure) * 3 // 4]),
         Voter("two_mined_words", words, min_terms=2),
         Voter("four_mined_words", words, min_terms=4),
     )

@@ -12,7 +12,7 @@ from forecourt.llm.ordinal import SparseRows, fit_ordinal
 from forecourt.llm.quality_grades import fit_grader, text_features
 from forecourt.llm.samples import sample_texts
 from forecourt.llm.tasks import small_table
-from forecourt.llm.terms import Terms, telling_terms
+from forecourt.llm.terms import Terms, mine_lexicon
 from forecourt.llm.toxicity import fit_toxicity
 from forecourt.llm.voters import STANDARD_VOTERS, cast_votes, unpack_votes
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose, with_clashes
@@ -110,8 +110,10 @@ def test_rare_words_of_a_copied_toxic_text_are_not_mined(spark):
     rng = random.Random(4)
     rows = [(sprinkled(rng, 40, ["gronk"] * (n < 30)), float(n < 30)) for n in range(300)]
     rows += [("a rare gronk wombat here", 1.0)] * 30
+    rows += [(sprinkled(rng, 5, ["twerp"]), float(n < 14)) for n in range(20)]
     examples = small_table(spark, rows, {"text": pa.string(), "toxic": pa.float64()})
-    assert telling_terms(examples) == ["gronk"]
+    sure, suspect = mine_lexicon(examples, max_terms=9)
+    assert sure == ("gronk",) and {"twerp", "wombat", "rare"} & set(suspect) == {"twerp"}
 
 
 def test_classifier_learns_from_labels_and_beyond_the_voters(spark):
