@@ -90,7 +90,8 @@ def test_strict_load_gives_up_after_four_tries(spark):
 def test_report_rounds_half_to_even_and_warns_of_a_lost_write(spark):
     outcomes = ["ok"] + ["no_data"] * 15
     details = frame(spark, "run_date date, outcome string", [(RUN_DATE, o) for o in outcomes])
-    report = loads.run_report(details, stored=details.limit(0), runs=[RUN_DATE])
+    nothing = frame(spark, "run_date date, stored_urls long", [])
+    report = loads.run_report(details, found=nothing, runs=[RUN_DATE])
     assert_same_rows(report, [(RUN_DATE, 16, 1, 0, 6.2, 0.0, "none_stored")])
 
 
