@@ -66,26 +66,19 @@ def mix_sources(
 
     shares = small_table(
         spark,
-        ((name, count, sizes[name]) for name, count in tickets.items()),
-        {"name": pa.string(), "tickets": pa.int64(), "size": pa.int64()},
+        ((name, sizes[name], slots[name]) for name in names),
+        {"name": pa.string(), "size": pa.int64(), "slots": pa.list_(pa.int32())},
     )
-    schedule = small_table(
-        spark,
-        ((name, nth, slot) for name in names for nth, slot in enumerate(slots[name])),
-        {"name": pa.string(), "nth": pa.int64(), "phase": pa.int64()},
-    )
-    own, nth = F.col("tickets"), F.col("nth")
     number = F.col("epoch") * F.col("size") + F.col("rank")
     block = quotient(number, block_size)
-    period_start = quotient(block, own) * period
-    slot = period_start + F.col("phase")
+    own = F.array_size("slots")
+    period_start, nth = quotient(block, own) * period, block % own
+    slot = period_start + F.col("slots")[nth]
     horizon = min(map(first_empty_slot, names), default=0)
     return (
         rank_within(rows, "name", ["doc_id", "source"], F.col("units"))
-        .join(F.broadcast(shares), "name", "left")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("nth", block % own)
-        .join(F.broadcast(schedule), ["name", "nth"], "left")
+        .join(F.broadcast(shares), "name", "left")
         .select(
             "doc_id",
             "source",
