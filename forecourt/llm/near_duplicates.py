@@ -33,7 +33,7 @@ from forecourt.session import materialize
 
 _IDENTITY = ["doc_id", "digest"]
 _DETAILS = "struct<words: binary, parities: binary, length: long, allowed: long>"
-_TILE_ROWS = (256, 256)
+_TILE_ROWS = (128, 128)
 
 
 def near_duplicate_classes(
