@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forecourt.session import ship_library
 
 # Working arrays take some tens of times the size of the text that they describe.
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def text_or_empty(text: Column | str = "text") -> Column:
@@ -30,7 +30,10 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
 
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
+        # A worker outlives its tasks, and would otherwise sit on the most that it ever needed.
+        pa.default_memory_pool().release_unused()
+        return results
 
     return over_slices(readable(text))
 

@@ -32,8 +32,8 @@ _VISIBLE_BYTES = bytes(range(ord("!"), 256))
 # Punctuation that is cut off a word, so that the word is not met anew with each of these marks.
 _MARKS = ".,;:!?#$%&*)"
 
-# What a worker remembers between tasks: about 100 MB at most.
-_MEMO_CHUNKS = 600_000
+# What a worker remembers between tasks: about 50 MB at most.
+_MEMO_CHUNKS = 300_000
 _MEMO_CHUNK_BYTES = 32
 
 
