@@ -1,26 +1,35 @@
-"""Interleaving sources at target weights by proportionate-fair (Pfair) scheduling.
+"""Interleaving sources at target weights, in the proportionate-fair order of `pfair`.
 
-After Baruah et al., "Proportionate Progress" (1996): block `j` of a source of weight `w` is
-released at slot `floor(j / w)` and due before slot `ceil((j + 1) / w)`. Earliest deadline first
-meets all those windows, so at every slot each source is less than one block from its share.
-With weights that are whole tickets the schedule repeats, so only one period is ever worked out.
+Weights are kept exactly, so a source is less than one block from its share however long the stream
+and however small the share. The order repeats, so no more than one period is ever worked out.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping
 from fractions import Fraction
-from heapq import heappop, heappush
 from math import lcm
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.pfair import Shares, fair_order
 from forecourt.llm.ranks import quotient, rank_within
 from forecourt.llm.tasks import small_table, text_or_empty
+from forecourt.operators.relational import attach
 from forecourt.session import materialize
 
-# The longest period. It bounds the schedule, and the number of sources that can have a share in it.
-MAX_PERIOD = 1 << 17
+# More sources than this are refused, which bounds the table of their weights that is broadcast.
+MAX_SOURCES = 1 << 17
+
+# `cycle` counts a source's blocks in one period, or all that it needs if those are fewer.
+_SOURCE_COLUMNS = {
+    "name": pa.string(),
+    "owner": pa.int64(),
+    "size": pa.int64(),
+    "blocks": pa.int64(),
+    "cycle": pa.int64(),
+    "weight": pa.float64(),
+}
 
 
 def mix_sources(
@@ -36,10 +45,10 @@ def mix_sources(
     source's rows are shuffled by a hash of `doc_id`, gone through `epochs` times and cut into
     blocks of `block_size`. A row belongs to the block in which it begins; the last may be short.
 
-    Per row and `epoch`, the result has `doc_id`, `source`, the source's `weight` as `to_tickets`
-    rounds it, the row's `block`, that block's `release`, `deadline` and `slot`, and the row's
-    `position` in the stream. `in_mix` holds until the first source runs out; after that its slots
-    stay empty while the others go on.
+    Per row and `epoch`, the result has `doc_id`, `source`, the source's share as `weight`, the
+    row's `block`, that block's `release`, `deadline` and `slot`, and the row's `position` in the
+    stream. `in_mix` holds until the first source runs out; after that its slots stay empty while
+    the others go on. Work grows with the slots, empty ones included, up to one period.
 
     A null source is the source '', and a size that is null or below 1 is 1. Rows of sources without
     weight have weight 0, no place and are not in the mix; weights of sources without rows are
@@ -48,49 +57,49 @@ def mix_sources(
     """
     if block_size < 1 or epochs < 1:
         raise ValueError("block_size and epochs must be positive")
+    _refuse_too_many(weights)
     spark = documents.sparkSession
     rows = _sized(documents, size)
     named = small_table(spark, zip(weights), {"name": pa.string()})
     sizes = dict(rows.join(F.broadcast(named), "name").groupBy("name").sum("units").collect())
     tickets = to_tickets({name: weights[name] for name in sorted(sizes)})
-    period = sum(tickets.values())
-
-    slots: dict[str, list[int]] = {name: [] for name in tickets}
-    names = list(tickets)
-    for slot, source in enumerate(earliest_deadline_first(list(tickets.values()))):
-        slots[names[source]].append(slot)
-
-    def first_empty_slot(name: str) -> int:
-        periods, nth = divmod(-(-sizes[name] * epochs // block_size), tickets[name])
-        return periods * period + slots[name][nth]
-
-    shares = small_table(
-        spark,
-        ((name, sizes[name], slots[name]) for name in names),
-        {"name": pa.string(), "size": pa.int64(), "slots": pa.list_(pa.int32())},
-    )
+    shares = Shares(tuple(tickets.values()))
+
+    described, slots = [], 0
+    for owner, (name, own) in enumerate(tickets.items()):
+        blocks = -(-sizes[name] * epochs // block_size)
+        cycle = min(own, blocks + 1)
+        described.append((name, owner, sizes[name], blocks, cycle, own / shares.period))
+        slots = max(slots, shares.block(owner, cycle - 1).deadline)
+    sources = small_table(spark, described, _SOURCE_COLUMNS)
+    order = materialize(fair_order(spark, shares, slots))
+
+    def timed(blocks: DataFrame) -> DataFrame:
+        block, cycle = F.col("block"), F.col("cycle")
+        found = attach(blocks.withColumn("nth", block % cycle), order, ["owner", "nth"], "left")
+        passed = quotient(block, cycle) * slots
+        times = ("release", "deadline", "slot")
+        return found.withColumns({time: passed + F.col(time) for time in times})
+
+    (first_empty,) = timed(sources.withColumnRenamed("blocks", "block")).agg(F.min("slot")).first()
     number = F.col("epoch") * F.col("size") + F.col("rank")
-    block = quotient(number, block_size)
-    own = F.array_size("slots")
-    period_start, nth = quotient(block, own) * period, block % own
-    slot = period_start + F.col("slots")[nth]
-    horizon = min(map(first_empty_slot, names), default=0)
-    return (
+    in_blocks = (
         rank_within(rows, "name", ["doc_id", "source"], F.col("units"))
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .join(F.broadcast(shares), "name", "left")
-        .select(
-            "doc_id",
-            "source",
-            "epoch",
-            F.coalesce(own / max(period, 1), F.lit(0.0)).alias("weight"),
-            block.alias("block"),
-            (period_start + quotient(nth * period, own)).alias("release"),
-            (period_start + quotient((nth + 1) * period + own - 1, own)).alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_size + number % block_size).alias("position"),
-            F.coalesce(slot < horizon, F.lit(False)).alias("in_mix"),
-        )
+        .join(F.broadcast(sources), "name", "left")
+        .withColumn("block", quotient(number, block_size))
+    )
+    return timed(in_blocks).select(
+        "doc_id",
+        "source",
+        "epoch",
+        F.coalesce("weight", F.lit(0.0)).alias("weight"),
+        "block",
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * block_size + number % block_size).alias("position"),
+        F.coalesce(F.col("slot") < first_empty, F.lit(False)).alias("in_mix"),
     )
 
 
@@ -108,32 +117,14 @@ def mixed_documents(
     return rows.join(places, "key").orderBy("position").select("row.*")
 
 
-def earliest_deadline_first(tickets: Sequence[int]) -> Iterator[int]:
-    """The number of the source that gets each slot of one period."""
-    period = sum(tickets)
-    unreleased = [(0, source, 0) for source in range(len(tickets))]
-    ready: list[tuple[int, int, int]] = []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source, block = heappop(unreleased)
-            heappush(ready, (-(-(block + 1) * period // tickets[source]), source, block))
-        _, source, block = heappop(ready)
-        heappush(unreleased, ((block + 1) * period // tickets[source], source, block + 1))
-        yield source
-
-
 def to_tickets(weights: Mapping[str, float]) -> dict[str, int]:
-    """Whole numbers in the proportions of `weights`, which sum to `MAX_PERIOD` at most.
-
-    They are exact where that is possible, and otherwise rounded down. Sources that get no ticket,
-    because their share is zero or less than one slot in `MAX_PERIOD`, are left out.
-    """
+    """The least whole numbers in exactly the proportions of `weights`, without those that are 0."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("Weights must not be negative")
     exact = {name: Fraction(str(weight)) for name, weight in weights.items() if weight}
     total = sum(exact.values())
-    period = min(lcm(*((weight / total).denominator for weight in exact.values())), MAX_PERIOD)
-    return {name: count for name, weight in exact.items() if (count := weight * period // total)}
+    period = lcm(*((weight / total).denominator for weight in exact.values()))
+    return {name: weight * period // total for name, weight in exact.items()}
 
 
 def levelled_weights(
@@ -142,11 +133,10 @@ def levelled_weights(
     """Weights as even as can be, such that `kept_share` of the corpus is mixed and none repeated.
 
     Small sources are used whole and large ones up to a common level, as in UniMax (Chung et al.,
-    2023). More sources than a period has slots are refused: group them first.
+    2023). More than `MAX_SOURCES` are refused: group them first.
     """
-    sizes = dict(_sized(documents, size).groupBy("name").sum("units").take(MAX_PERIOD + 1))
-    if len(sizes) > MAX_PERIOD:
-        raise ValueError(f"More than {MAX_PERIOD} sources cannot all have a share")
+    sizes = dict(_sized(documents, size).groupBy("name").sum("units").take(MAX_SOURCES + 1))
+    _refuse_too_many(sizes)
     wanted, level = kept_share * sum(sizes.values()), 0
     for done, available in enumerate(sorted(sizes.values())):
         level = int(-(-wanted // (len(sizes) - done)))
@@ -156,6 +146,11 @@ def levelled_weights(
     return {name: min(available, level) for name, available in sizes.items()}
 
 
+def _refuse_too_many(sources: Mapping[str, float]) -> None:
+    if len(sources) > MAX_SOURCES:
+        raise ValueError(f"More than {MAX_SOURCES} sources cannot be mixed; group them first")
+
+
 def _sized(documents: DataFrame, size: Column | int) -> DataFrame:
     units = F.greatest(F.lit(size).cast("long"), F.lit(1)).alias("units")
     return documents.select("doc_id", "source", text_or_empty("source").alias("name"), units)
