@@ -20,7 +20,9 @@ _OFFER_SHAPE = (
 
 
 def with_parsed(raw: DataFrame) -> DataFrame:
-    """Add `parsed`: `raw_json` as a variant, or null if it is not valid JSON."""
+    """Add `parsed`, unless it is there: `raw_json` as a variant, or null for invalid JSON."""
+    if "parsed" in raw.columns:
+        return raw
     jv.allow_repeated_keys(raw.sparkSession)
     return raw.withColumn("parsed", jv.parse(F.col("raw_json")))
 

@@ -13,7 +13,7 @@ from forecourt.operators import arrivals, documents
 from forecourt.session import cached, checkpoint
 from forecourt.sources.tables import ChangeLog, StateTable
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.landing import each_batch, read_landing
+from forecourt.streaming.landing import each_batch, read_landing, read_parsed_snapshots
 
 # Last prices are stored in so many folders by a hash of the URL. Stored state depends on this.
 _URL_BUCKETS = 256
@@ -45,7 +45,7 @@ def offer_alerts(warehouse: Warehouse, landing: str, max_pending: int = 20) -> D
         changes = accepted.where("is_last").withColumn("bucket", bucket)
         known.add(changes.sortWithinPartitions("bucket"), batch)
 
-    offers = documents.explode_offers(read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS))
+    offers = documents.explode_offers(read_parsed_snapshots(warehouse.spark, landing))
     prices = offers.select("snapshot_id", "offer_number", *schemas.LAST_PRICES.names)
     return each_batch(prices, warehouse, "offer_alerts", handle)
 

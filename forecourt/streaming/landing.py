@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from forecourt.operators.documents import with_parsed
+from forecourt.schemas import RAW_SNAPSHOTS
 from forecourt.session import work_folder
 from forecourt.sources import files
 from forecourt.sources.tables import StateTable
@@ -25,6 +27,9 @@ BATCH_BYTES = "spark.forecourt.stream.batchBytes"
 FILE_MEMORY = "spark.forecourt.stream.fileMemory"
 
 _REPORT_EVERY_S = 5
+_UNPARSED = "unparsed"
+
+_log = logging.getLogger(__name__)
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -36,6 +41,13 @@ def read_landing(spark: SparkSession, folder: str, schema: StructType) -> DataFr
     return spark.readStream.schema(schema).options(**limits).parquet(folder)
 
 
+def read_parsed_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Arriving snapshots `with_parsed`. The same pass counts those that fail, for `run_stream`."""
+    failed = F.when(F.col("parsed").isNull(), F.col("snapshot_id"))
+    figures = F.count(failed).alias("n"), F.min(failed).alias("first"), F.max(failed).alias("last")
+    return with_parsed(read_landing(spark, folder, RAW_SNAPSHOTS)).observe(_UNPARSED, *figures)
+
+
 def each_batch(
     stream: DataFrame, warehouse: Warehouse, name: str, handle: Callable[[DataFrame, str], object]
 ) -> DataStreamWriter:
@@ -55,8 +67,8 @@ def is_merged(state: StateTable, batch: str) -> bool:
 def run_stream(warehouse: Warehouse, job: StreamJob, landing: str, follow: bool = False) -> int:
     """Process all files that have landed, then stop or, with `follow`, wait for more.
 
-    Rows that came too late for the job's watermark are logged per batch. Returns their number, in
-    which rows that one task had merged before count as one.
+    Snapshots that could not be parsed and rows that came too late for the job's watermark are
+    logged per batch. Returns the number of late rows; those that one task had merged count as one.
     """
     spark, stream = warehouse.spark, job(warehouse, landing)
     # Adaptive execution cannot resize the partitions of state, so fit them to the cluster.
@@ -65,18 +77,26 @@ def run_stream(warehouse: Warehouse, job: StreamJob, landing: str, follow: bool
         query = (stream if follow else stream.trigger(availableNow=True)).start()
     late_rows: dict[int, int] = {}
     while not query.awaitTermination(_REPORT_EVERY_S):
-        _report_late_rows(query, late_rows)
-    _report_late_rows(query, late_rows)
+        _report_losses(query, late_rows)
+    _report_losses(query, late_rows)
     return sum(late_rows.values())
 
 
-def _report_late_rows(query: StreamingQuery, reported: dict[int, int]) -> None:
+def _report_losses(query: StreamingQuery, reported: dict[int, int]) -> None:
+    """Warn of what each batch left out, once, and note its late rows in `reported`."""
     for progress in query.recentProgress:
+        batch = progress.batchId
         late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
-        if late and progress.batchId not in reported:
-            reported[progress.batchId] = late
+        unparsed = progress.observedMetrics.get(_UNPARSED, {"n": 0})
+        if batch in reported or not (late or unparsed["n"]):
+            continue
+        reported[batch] = late
+        if late:
             message = "Batch %d left out %d rows that landed later than the lateness allows"
-            logging.getLogger(__name__).warning(message, progress.batchId, late)
+            _log.warning(message, batch, late)
+        if unparsed["n"]:
+            message = "Batch %d could not parse %d snapshots, with ids from %d to %d"
+            _log.warning(message, batch, unparsed["n"], unparsed["first"], unparsed["last"])
 
 
 @contextmanager

@@ -13,7 +13,7 @@ from forecourt.operators.relational import least_row
 from forecourt.session import cached, side_by_side
 from forecourt.sources.tables import StateTable, store
 from forecourt.sources.warehouse import Warehouse
-from forecourt.streaming.landing import each_batch, is_merged, read_landing
+from forecourt.streaming.landing import each_batch, is_merged, read_landing, read_parsed_snapshots
 
 STREAM_LOADER = "stream"
 
@@ -44,13 +44,13 @@ def page_ingest(
 
 def offer_table(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     """Append the offers of each arriving snapshot, however late, to the offer table."""
-    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
+    raw = read_parsed_snapshots(warehouse.spark, landing)
     return each_batch(documents.explode_offers(raw), warehouse, "offers", warehouse.offers.put)
 
 
 def header_table(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     """Append the header of each arriving snapshot, however late, to the header table."""
-    raw = read_landing(warehouse.spark, landing, schemas.RAW_SNAPSHOTS)
+    raw = read_parsed_snapshots(warehouse.spark, landing)
     return each_batch(documents.listing_stats(raw), warehouse, "headers", warehouse.headers.put)
 
 
@@ -58,7 +58,8 @@ def fresh_tables(warehouse: Warehouse, landing: str) -> DataStreamWriter:
     """Feed the offer and header tables, but leave raw any snapshot older than one before it.
 
     Use it instead of `offer_table` and `header_table`. Snapshots must land in order of their ids.
-    The decision on each is kept in the arrivals table.
+    The decision on each is kept in the arrivals table, and fresh ones that could not be parsed are
+    logged below `logs/unparsed`.
     """
     clock = StateTable(warehouse.spark, warehouse.path("state/newest_time"), schemas.NEWEST_TIME)
 
@@ -72,6 +73,7 @@ def fresh_tables(warehouse: Warehouse, landing: str) -> DataStreamWriter:
             raw.sparkSession,
             lambda: warehouse.offers.put(documents.explode_offers(fresh), batch),
             lambda: warehouse.headers.put(documents.listing_stats(fresh), batch),
+            lambda: warehouse.unparsed.put(documents.unparsed(fresh), batch),
         )
         times = decisions.select("query_dttm").union(clock.read())
         clock.commit(times.agg(F.max("query_dttm").alias("query_dttm")), batch=batch)

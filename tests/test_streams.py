@@ -139,11 +139,30 @@ def test_a_stay_ends_only_after_more_than_three_days(spark, warehouse):
     assert ended_after(offer("stays", time=at(3)), just_later) == [("goes", at(), at(), 1, at(3))]
 
 
-def test_repeated_keys_are_read_in_a_stream_as_in_a_batch(spark, warehouse):
+def land_unparsable(spark, warehouse) -> str:
+    """Land made-up documents: a sound one, a cut-off one, and one too deep for the parser."""
+    too_deep = '{"x": ' + "[" * 1100 + "]" * 1100 + "}"
+    snapshots(spark, product(), "{", too_deep).write.parquet(warehouse.path("landing"))
+    return warehouse.path("landing")
+
+
+@pytest.mark.parametrize("job", [tables.offer_table, tables.header_table, alerts.offer_alerts])
+def test_unparsed_snapshots_are_reported(spark, warehouse, caplog, job):
+    run_stream(warehouse, job, land_unparsable(spark, warehouse))
+    assert caplog.text.count("could not parse 2 snapshots, with ids from 1 to 2") == 1
+
+
+def test_fresh_snapshots_that_do_not_parse_are_listed(spark, warehouse):
+    run_stream(warehouse, tables.fresh_tables, land_unparsable(spark, warehouse))
+    assert_same_rows(warehouse.unparsed.read().select("snapshot_id"), zip([1, 2]))
+
+
+@pytest.mark.parametrize("job", [tables.offer_table, tables.fresh_tables])
+def test_repeated_keys_are_read_in_a_stream_as_in_a_batch(spark, warehouse, job):
     text = '{"offers": {"offerCount": 0, "offerCount": 2}}'
     snapshots(spark, text).write.parquet(warehouse.path("landing"))
     fresh_session = Warehouse(spark.newSession(), warehouse.root)
-    run_stream(fresh_session, tables.fresh_tables, warehouse.path("landing"))
+    run_stream(fresh_session, job, warehouse.path("landing"))
     assert warehouse.offers.read().count() == 2
 
 
