@@ -1,5 +1,7 @@
 """Running this package's Arrow code in Spark's Python workers, a bounded slice at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
@@ -31,13 +33,22 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
     @F.arrow_udf(result_type)
     def over_slices(texts: pa.Array) -> pa.Array:
         results = pa.concat_arrays([compute(texts[rows]) for rows in text_slices(texts)])
-        # A worker outlives its tasks, and would otherwise sit on the most that it ever needed.
-        pa.default_memory_pool().release_unused()
+        _release_free_memory()
         return results
 
     return over_slices(readable(text))
 
 
+def _release_free_memory() -> None:
+    """A worker outlives its tasks, and would otherwise sit on the most that it ever needed.
+
+    Arrow has its own pool. NumPy and the tokenizer use the C heap, which only glibc can trim.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of whole texts that hold about `_SLICE_BYTES` each."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
