@@ -66,15 +66,19 @@ def _segment_means(cells: DataFrame, value: Column) -> DataFrame:
 
 
 def _with_image(dealers: DataFrame, vector: Column, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add `image`: the system's matrix times a vector over the dealers."""
+    """Add `image`: the system's matrix times a vector over the dealers.
+
+    A broadcast passes through the driver again at every step. So only the vector may be one, if
+    Spark finds it small; cells, segments and the dealers' other columns stay on the executors.
+    """
     spread = cells.join(dealers.select("creator_name", vector.alias("x")), "creator_name")
     pulls = (
-        attach(cells, _segment_means(spread, F.col("x")), SEGMENT)
+        attach(cells, _segment_means(spread, F.col("x")).hint("shuffle_hash"), SEGMENT)
         .groupBy("creator_name")
         .agg(F.sum(F.col("cars") * F.col("mean")).alias("image"))
     )
     image = (F.col("observations") + penalty) * vector - F.col("image")
-    return pulls.join(dealers, "creator_name").withColumn("image", image)
+    return pulls.join(dealers.hint("merge"), "creator_name").withColumn("image", image)
 
 
 def _solve(cells: DataFrame, dealers: DataFrame, penalty: float, tolerance: float) -> DataFrame:

@@ -75,7 +75,16 @@ def test_a_step_of_the_dealer_fit_takes_no_segment_through_one_task(sample, caps
     cells = dealer_premium._cells(sample.offer_history())
     dealers = materialize(cells.groupBy("creator_name").agg(F.sum("cars").alias("observations")))
     plan = plan_of(dealer_premium._with_image(dealers, F.lit(1.0), cells, 5.0), capsys)
-    assert "Window" not in plan and plan.count(") Exchange") == 2
+    assert "Window" not in plan and plan.count(") Exchange") == 5
+
+
+def test_a_step_of_the_dealer_fit_broadcasts_only_one_number_per_dealer(spark, capsys):
+    cars = [offer(f"u{n}", body_id=f"{n // 2}", creator_name=f"d{n % 3}") for n in range(3000)]
+    cells = dealer_premium._cells(offers(spark, *cars))
+    dealers = materialize(cells.groupBy("creator_name").agg(F.sum("cars").alias("observations")))
+    plan = plan_of(dealer_premium._with_image(dealers, F.col("observations"), cells, 5.0), capsys)
+    broadcast = re.findall(r"\) BroadcastExchange\nInput.*: (.*)", re.sub(r"#\w+", "", plan))
+    assert broadcast == ["[creator_name, x]"]
 
 
 def test_filters_and_columns_reach_the_scan(sample, capsys):
