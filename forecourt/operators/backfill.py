@@ -14,7 +14,8 @@ from forecourt.schemas import SEGMENT
 # The time of day at which the dashboard is published.
 PUBLISHING_TIME = timedelta(hours=14)
 
-_MODEL_RUN = ["run_date", "brand", "model"]
+_MODEL = ["brand", "model"]
+_MODEL_RUN = ["run_date", *_MODEL]
 
 
 def daily_key_figures(offers: DataFrame, clock: timedelta = PUBLISHING_TIME) -> DataFrame:
@@ -22,10 +23,10 @@ def daily_key_figures(offers: DataFrame, clock: timedelta = PUBLISHING_TIME) ->
 
     A day without a load has figures too, and later rows never change those of an earlier day.
     """
-    last_missed = (F.col("query_dttm") - F.lit(clock + timedelta.resolution)).cast("date")
-    first_run, last_run = F.date_add(last_missed, 1), newest_time(offers).cast("date")
+    first_run, last_run = _first_run("query_dttm", clock), newest_time(offers).cast("date")
     stock = _stock(offers.withColumn("run_date", first_run), last_run)
-    events = _events(all_price_steps(offers.where(has_url())).withColumn("run_date", first_run))
+    steps = all_price_steps(offers.where(has_url()), _MODEL).withColumn("run_date", first_run)
+    events = _events(steps.withColumn("debut", _first_run("first_seen", clock)))
     return stock.join(events, _MODEL_RUN, "left").select(
         (F.col("run_date").cast("timestamp_ntz") + F.lit(clock)).alias("updated_at"),
         *stock.drop("run_date").columns,
@@ -34,6 +35,12 @@ def daily_key_figures(offers: DataFrame, clock: timedelta = PUBLISHING_TIME) ->
     )
 
 
+def _first_run(time: str, clock: timedelta) -> Column:
+    """The day of the first run that sees a row of this `time`."""
+    last_missed = (F.col(time) - F.lit(clock + timedelta.resolution)).cast("date")
+    return F.date_add(last_missed, 1)
+
+
 def _stock(offers: DataFrame, last_run: Column) -> DataFrame:
     """A segment's last snapshot before a run is on show until a run sees a newer one."""
     next_run = F.lead("run_date").over(Window.partitionBy(*SEGMENT).orderBy("run_date"))
@@ -46,7 +53,7 @@ def _stock(offers: DataFrame, last_run: Column) -> DataFrame:
         .drop("run_date")
     )
     return (
-        attach(offers, shown, [*SEGMENT, "query_dttm"])
+        attach(offers, shown.hint("shuffle_hash"), [*SEGMENT, "query_dttm"])
         .withColumn("age", F.explode(F.sequence(F.lit(0), F.datediff("until", "run_date"))))
         .withColumn("run_date", F.date_add("run_date", "age"))
         .groupBy(_MODEL_RUN)
@@ -60,13 +67,11 @@ def _stock(offers: DataFrame, last_run: Column) -> DataFrame:
 
 def _events(steps: DataFrame) -> DataFrame:
     is_cut = has_price() & (F.col("offer_price") < F.col("previous_price"))
-    runs = steps.groupBy(*_MODEL_RUN, "offer_url").agg(F.bool_or(is_cut).alias("is_cut"))
-    debuts = runs.groupBy("offer_url").agg(F.min("run_date").alias("debut"))
+    is_new = F.col("run_date") == F.col("debut")
     return (
-        attach(runs, debuts, ["offer_url"])
+        steps.where(is_cut | is_new)
+        .groupBy(*_MODEL_RUN, "offer_url")
+        .agg(F.bool_or(is_cut).alias("is_cut"), F.bool_or(is_new).alias("is_new"))
         .groupBy(_MODEL_RUN)
-        .agg(
-            F.count_if("is_cut").alias("price_drops"),
-            F.count_if(F.col("run_date") == F.col("debut")).alias("new_offers"),
-        )
+        .agg(F.count_if("is_cut").alias("price_drops"), F.count_if("is_new").alias("new_offers"))
     )

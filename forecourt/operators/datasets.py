@@ -10,7 +10,7 @@ from forecourt.functions.offers import SIGHTING_ORDER, percent_change
 from forecourt.functions.times import midnights_between
 from forecourt.operators import recency
 from forecourt.operators.recency import LOAD_TOLERANCE
-from forecourt.operators.relational import attach, greatest_row, repeat_rows
+from forecourt.operators.relational import attach, greatest_row, repeat_rows, split_crowded
 from forecourt.schemas import OFFER_HISTORY, SEGMENT
 
 # How the dashboard and the alerts describe an offer.
@@ -61,19 +61,36 @@ def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> Dat
     return ordered.where(F.col("count").isNotNull()).select(*latest.columns, "previous_price")
 
 
-def all_price_steps(offers: DataFrame) -> DataFrame:
-    """Like `price_steps`, for the whole history."""
-    distinct = offers.groupBy(*_STEP, *_DETAILS).count()
-    return _with_previous_price(distinct, distinct.limit(0))
+def all_price_steps(offers: DataFrame, details: Sequence[str] = _DETAILS) -> DataFrame:
+    """The rows of the whole history with their `previous_price` and their offer's `first_seen`.
 
+    Rows of one sighting are ordered by `details`, and no other column is shuffled. The repeats of
+    a row cannot change its price, and may be left out.
+    """
+    ordinary, crowded = split_crowded(offers.select(*_STEP, *details), ["offer_url"])
+    in_order = Window.partitionBy("key_hash", "offer_url").orderBy(*SIGHTING_ORDER, *details)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    steps = ordinary.select(
+        *_STEP,
+        *details,
+        F.lag("offer_price", default=0).over(in_order).alias("previous_price"),
+        F.min("query_dttm").over(so_far).alias("first_seen"),
+    )
+    distinct = crowded.drop("key_hash").distinct()
+    debuts = crowded.groupBy("offer_url").agg(F.min("query_dttm").alias("first_seen"))
+    others = _with_previous_price(distinct, distinct.limit(0), details)
+    return steps.union(attach(others, debuts, ["offer_url"]).select(steps.columns))
 
-def _with_previous_price(latest: DataFrame, earlier: DataFrame) -> DataFrame:
+
+def _with_previous_price(
+    latest: DataFrame, earlier: DataFrame, details: Sequence[str] = _DETAILS
+) -> DataFrame:
     """Add the price of the offer's row before, or 0, without taking a hot URL into one task.
 
     All rows without a URL count as one offer. So rows are first ordered within each time and
     position, and only the two ends of each such run meet the offer's other runs.
     """
-    order = [*SIGHTING_ORDER, *_DETAILS]
+    order = [*SIGHTING_ORDER, *details]
     run = Window.partitionBy("offer_url", "query_dttm", "offer_number").orderBy(*order)
     below, above = F.lag("offer_price").over(run), F.lead("offer_price").over(run)
     scatter = F.when(below.isNotNull() & above.isNotNull(), F.xxhash64(*order))

@@ -10,6 +10,10 @@ _COPIES_PER_CHUNK = 10_000
 # The most hash values that `prefilter` can ever broadcast.
 _FILTER_SLOTS = 1 << 22
 
+# `split_crowded` counts rows per so many hash values, and calls one with more rows crowded.
+_CROWD_SLOTS = 1 << 16
+_CROWD_ROWS = 100_000
+
 
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
@@ -60,6 +64,25 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 
 
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ordinary keys, partitioned by key, and those of crowded keys, where they lie.
+
+    Groups and windows over the first part need no further shuffle. The second must be reduced
+    before it is shuffled, and Spark skips it if it is empty. `rows` are read once more to count.
+
+    Both parts get a `key_hash`. Sorting by it first is much faster where keys begin alike.
+    """
+    key_hash = F.xxhash64(*keys)
+    slot = F.pmod(key_hash, F.lit(_CROWD_SLOTS))
+    full = rows.groupBy(slot.alias("_slot")).count().where(F.col("count") > _CROWD_ROWS)
+    ordinary, crowded = (
+        rows.join(F.broadcast(full.select("_slot")), slot == F.col("_slot"), how)
+        for how in ("left_anti", "left_semi")
+    )
+    gathered = ordinary.repartition(*keys)
+    return gathered.withColumn("key_hash", key_hash), crowded.withColumn("key_hash", key_hash)
+
+
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its positive `count` column says, numbered from 0 in `copy`.
 
