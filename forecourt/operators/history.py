@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.offers import has_price, has_url, known_price
 from forecourt.functions.times import midnights_between
-from forecourt.operators.relational import greatest_row
+from forecourt.operators.relational import gathered_greatest_row
 from forecourt.schemas import OFFER_STATE
 
 
@@ -31,7 +31,7 @@ def _runs(sightings: DataFrame, value: str, *totals: Column) -> DataFrame:
 
 def price_periods(offers: DataFrame) -> DataFrame:
     """Each offer's price history as one row per period of unchanged price, without gaps."""
-    sightings = greatest_row(
+    sightings = gathered_greatest_row(
         offers.where(has_url() & has_price()),
         ["offer_url", "query_dttm"],
         ["offer_number", "offer_price"],
@@ -50,7 +50,7 @@ def price_periods(offers: DataFrame) -> DataFrame:
 
 def availability_changes(offers: DataFrame) -> DataFrame:
     """Each sighting at which an offer's availability changed, and how long the old one had held."""
-    sightings = greatest_row(
+    sightings = gathered_greatest_row(
         offers.where(has_url() & (F.col("availability") != "")),
         ["offer_url", "query_dttm"],
         ["offer_number", "offer_price", "availability"],
@@ -76,7 +76,8 @@ def merge_offer_state(state: DataFrame, offers: DataFrame) -> DataFrame:
     """One row per offer: its `state` so far combined with more offer rows, in one shuffle.
 
     The order in which rows are merged does not matter: a late, older row can move `first_seen`
-    back, but never overwrites newer values.
+    back, but never overwrites newer values. `offers` are read more than once, so store them first
+    if they are costly to compute.
     """
     additions = offers.where(has_url()).withColumns(
         {
@@ -87,7 +88,7 @@ def merge_offer_state(state: DataFrame, offers: DataFrame) -> DataFrame:
             "current_price": F.col("offer_price"),
         }
     )
-    return greatest_row(
+    return gathered_greatest_row(
         state.unionByName(additions.select(OFFER_STATE.names)),
         ["offer_url"],
         ["last_seen", "offer_number", "current_price", "creator_name", "availability"],

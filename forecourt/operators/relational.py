@@ -25,6 +25,21 @@ def greatest_row(
     return _one_row(rows, keys, F.max(F.struct(*order)), totals)
 
 
+def gathered_greatest_row(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Like `greatest_row`, for a large table in which most values of the first key have few rows.
+
+    `greatest_row` sorts all that a task reads, which is many times the size of its files. Here only
+    crowded keys are reduced that way; the others are sorted once, in the shuffle's even partitions.
+    """
+    ordinary, crowded = (
+        greatest_row(part, ["key_hash", *keys], order, *totals)
+        for part in split_crowded(rows, keys[:1])
+    )
+    return ordinary.union(crowded).drop("key_hash")
+
+
 def least_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
 ) -> DataFrame:

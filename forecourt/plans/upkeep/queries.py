@@ -8,6 +8,7 @@ from forecourt.jobs.refresh import refresh
 from forecourt.operators import documents, loads, quality
 from forecourt.operators.recency import read_newest_time
 from forecourt.schemas import DEFAULT_SOURCE, RAW_SNAPSHOTS
+from forecourt.session import materialize
 from forecourt.sources.inputs import Inputs
 from forecourt.sources.text_files import write_csv
 from forecourt.sources.warehouse import Warehouse
@@ -63,7 +64,8 @@ def offer_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One current row per offer, built from the history and then merged with the raw snapshots."""
     inputs, warehouse = Inputs(spark, sf_dir), Warehouse.scratch(spark)
     flatten.upsert_offer_state(warehouse, inputs.offer_history(), "history")
-    flatten.upsert_offer_state(warehouse, documents.explode_offers(inputs.raw_snapshots()), "raw")
+    flattened = materialize(documents.explode_offers(inputs.raw_snapshots()))
+    flatten.upsert_offer_state(warehouse, flattened, "raw")
     return warehouse.offer_state.read().drop("offer_number")
 
 
