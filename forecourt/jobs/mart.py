@@ -40,21 +40,29 @@ def build_mart(warehouse: Warehouse, offers: DataFrame, dealers: DataFrame) -> D
 
 def _judged_days(offers: DataFrame, dealers: DataFrame) -> DataFrame:
     """Each offer and day with its recovered segment, its car and its dealer as the guide has it."""
-    cars, suggestions = side_by_side(
+    accepted = guide.review_guide(dealers).where(F.col("verdict") == "accepted").drop("verdict")
+    # Stored, the dealer lookups have known sizes, so the days are not shuffled for small ones.
+    cars, suggestions, places = side_by_side(
         offers.sparkSession,
         lambda: cleaning.same_car_groups(offers),
-        lambda: guide.unknown_dealer_matches(offers, dealers),
+        lambda: materialize(guide.unknown_dealer_matches(offers, dealers)),
+        lambda: materialize(accepted),
     )
-    sighting = ["offer_url", "query_dttm"]
     own = F.struct(*SEGMENT)
-    donors = cleaning.fill_missing_segments(offers).select(*sighting, own.alias("donor"))
-    places = guide.review_guide(dealers).where(F.col("verdict") == "accepted").drop("verdict")
+    donors = (
+        cleaning.fill_missing_segments(offers)
+        .where(has_segment())
+        .groupBy("offer_url")
+        .agg(F.map_from_entries(F.collect_list(F.struct("query_dttm", own))).alias("donors"))
+    )
+    repairs = cars.select("offer_url", "original_url").join(donors, "offer_url", "left")
 
-    borrows = ~has_segment() & F.col("donor.brand").isNotNull()
-    segment = F.when(borrows, F.col("donor")).otherwise(own)
-    days = attach(cleaning.dedupe_daily_offers(offers), donors, sighting, "left")
-    days = days.withColumns({name: segment[name] for name in SEGMENT})
-    named = attach(attach(days, cars, ["offer_url"]), suggestions, ["creator_name"], "left")
+    # An offer has one row a day, so no key is hot and the days can stay in their partitions.
+    days = cleaning.dedupe_daily_offers(offers).join(repairs.hint("shuffle_hash"), "offer_url")
+    donor = F.when(~has_segment(), F.try_element_at("donors", "query_dttm"))
+    days = days.withColumn("segment", F.coalesce(donor, own))
+    days = days.withColumns({name: F.col("segment")[name] for name in SEGMENT})
+    named = attach(days, suggestions, ["creator_name"], "left")
     resolved = named.withColumn("dealer_name", F.coalesce("suggested_name", "creator_name"))
     verdict = F.when(~has_segment(), "no_segment").when(~has_price(), "no_price").otherwise("ok")
     return attach(resolved, places, ["dealer_name"], "left").select(

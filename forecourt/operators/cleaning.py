@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from forecourt.functions.offers import SIGHTING_ORDER, has_price, has_segment, has_url
 from forecourt.functions.times import load_day
 from forecourt.operators.components import connected_components
-from forecourt.operators.relational import attach, greatest_row, least_row
+from forecourt.operators.relational import (
+    attach,
+    gathered_greatest_row,
+    greatest_row,
+    least_row,
+    prefilter,
+)
 from forecourt.schemas import SEGMENT
 from forecourt.session import materialize
 
@@ -20,7 +26,8 @@ def dedupe_daily_offers(offers: DataFrame) -> DataFrame:
         {"day": load_day(), "has_segment": has_segment(), "has_price": has_price()}
     )
     preference = ["has_segment", "has_price", *SIGHTING_ORDER, *SEGMENT, "creator_name"]
-    kept = greatest_row(rows, ["offer_url", "day"], preference, F.count("*").alias("merged_rows"))
+    merged_rows = F.count("*").alias("merged_rows")
+    kept = gathered_greatest_row(rows, ["offer_url", "day"], preference, merged_rows)
     return kept.select(
         "offer_url", "day", "query_dttm", *SEGMENT, "offer_price", "creator_name", "merged_rows"
     )
@@ -33,8 +40,9 @@ def fill_missing_segments(offers: DataFrame) -> DataFrame:
     """
     now = F.col("query_dttm")
     donor = F.when(has_segment(), F.struct(*SEGMENT, now.alias("donor_dttm")))
+    listed = offers.where(has_url())
     sightings = (
-        offers.where(has_url())
+        prefilter(listed, listed.where(~has_segment()), ["offer_url"])
         .groupBy("offer_url", "query_dttm")
         .agg(F.min(donor).alias("donor"), F.bool_or(~has_segment()).alias("lacks_segment"))
     )
