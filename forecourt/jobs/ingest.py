@@ -10,7 +10,7 @@ from forecourt.jobs import raw_table
 from forecourt.operators import loads, pages
 from forecourt.operators.recency import read_newest_time
 from forecourt.schemas import DEFAULT_SOURCE
-from forecourt.session import materialize, side_by_side
+from forecourt.session import materialize, side_by_side, sortable_splits
 from forecourt.sources.downloads import Downloader
 from forecourt.sources.tables import partition_writer
 from forecourt.sources.warehouse import Warehouse
@@ -65,7 +65,9 @@ def daily_load(
     and returns the reports. A rerun adds only the pages that are not stored yet, however the list
     has been edited since.
     """
-    last = materialize(loads.last_attempts(pages.with_documents(loads.of_run(fetches, run_date))))
+    attempts = pages.with_documents(loads.of_run(fetches, run_date))
+    with sortable_splits(warehouse.spark):
+        last = materialize(loads.last_attempts(attempts))
     runs = [run_date] if run_date else loads.run_dates(last)
 
     snapshots = loads.daily_snapshots(urls, last, source)

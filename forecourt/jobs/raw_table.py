@@ -17,7 +17,7 @@ from forecourt.functions.times import as_utc, time_literal, utc_now
 from forecourt.jobs.flatten import flattened_through
 from forecourt.operators.relational import attach
 from forecourt.schemas import SNAPSHOT_KEYS
-from forecourt.session import checkpoint, side_by_side
+from forecourt.session import checkpoint, side_by_side, sortable_splits
 from forecourt.sources import files, tables
 from forecourt.sources.warehouse import Warehouse
 
@@ -66,7 +66,9 @@ def insert(
     occurrence = F.col("occurrence") if "occurrence" in snapshots.columns else F.lit(1)
     counted = attach(snapshots, known.groupBy(*key).count(), key, "left")
     unknown = counted.where(occurrence > F.coalesce("count", F.lit(0)))
-    new, last_id = _numbered(unknown.withColumn("loader", F.lit(loader)), highest_id)
+    # The rows are later sorted in the partitions in which they are numbered.
+    with sortable_splits(spark):
+        new, last_id = _numbered(unknown.withColumn("loader", F.lit(loader)), highest_id)
     if last_id > highest_id:
         _note_highest_id(warehouse, None)
         side_by_side(

@@ -1,7 +1,9 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
 import io
+import re
 import tempfile
+import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -39,8 +41,18 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+
+# So many bytes of a table's files unpack to some hundred megabytes of rows.
+_SORTABLE_SPLIT = 16 << 20
+
 _shipped_to: set[str] = set()
 
+# The session of each running `sortable_splits` block, and the settings that they have replaced.
+_sorting: list[SparkSession] = []
+_replaced_splits: dict[SparkSession, str | None] = {}
+_sorting_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -122,6 +134,36 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Have the enclosed jobs read files in pieces that a task can sort without spilling.
+
+    A piece of Spark's usual size unpacks to gigabytes. A smaller size that the user has chosen
+    stays, and a larger one is back once the last of any overlapping blocks has ended.
+    """
+    with _sorting_lock:
+        chosen = spark.conf.get(_SPLIT_SETTING, None)
+        if chosen is None or _in_bytes(chosen) > _SORTABLE_SPLIT:
+            _replaced_splits[spark] = chosen
+            spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT)
+        _sorting.append(spark)
+    try:
+        yield
+    finally:
+        with _sorting_lock:
+            _sorting.remove(spark)
+            if spark not in _sorting and spark in _replaced_splits:
+                if chosen := _replaced_splits.pop(spark):
+                    spark.conf.set(_SPLIT_SETTING, chosen)
+                else:
+                    spark.conf.unset(_SPLIT_SETTING)
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"(\d+)([kmgtp]?)", size.strip().lower()).groups()
+    return int(number) * 1024 ** ("", *"kmgtp").index(unit)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent steps together, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,6 +7,7 @@ folder that the table names.
 import json
 import secrets
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import Any
@@ -17,10 +18,14 @@ from pyspark.sql.types import StructType
 
 from forecourt.functions.times import pruning_keys
 from forecourt.schemas import PRUNING_KEYS, TEXT, record
+from forecourt.session import sortable_splits
 from forecourt.sources import files
 
 _DAY_FOLDERS = ("ym", "load_date")
 
+# Used unless the user has chosen a codec; it packs URLs and JSON much tighter than Spark's default.
+_CODEC = "zstd"
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of `schema`, with null for those that `rows` lack."""
@@ -47,10 +52,17 @@ def _in_months(rows: DataFrame) -> DataFrame:
     return dated.sortWithinPartitions(*_DAY_FOLDERS, "query_dttm")
 
 
+def _write(rows: DataFrame, path: str, mode: str, folders: Sequence[str], options: dict) -> None:
+    spark = rows.sparkSession
+    codec = spark.conf.get("spark.sql.parquet.compression.codec", _CODEC)
+    # A task sorts its rows to deal them into folders.
+    with sortable_splits(spark) if folders else nullcontext():
+        rows.write.options(**options).parquet(path, mode, list(folders), codec)
+
+
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at `path` by `rows`, and return them as stored."""
-    writer = rows.write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    _write(rows, path, "overwrite", partition_by, {"partitionOverwriteMode": "static"})
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
@@ -64,7 +76,7 @@ def append(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     # A job commits all it finds in its attempt's folder. In the default one, that would
     # include the finished tasks of an earlier job that was killed.
     attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31 - 1) + 1}
-    rows.write.options(**attempt).parquet(path, mode="append", partitionBy=list(partition_by))
+    _write(rows, path, "append", partition_by, attempt)
 
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
