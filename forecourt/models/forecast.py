@@ -16,7 +16,7 @@ from forecourt.models.week_ahead import WEEK, default_cutoff
 from forecourt.operators.medians import exact_medians
 from forecourt.operators.relational import attach
 from forecourt.schemas import SEGMENT
-from forecourt.session import materialize
+from forecourt.session import materialize, sortable_splits
 
 # The quantile of past changes behind each column.
 _QUANTILES = {"forecast": 0.5, "range_low": 0.1, "range_high": 0.9}
@@ -29,12 +29,10 @@ def forecast_prices(offers: DataFrame, cutoff: date | None = None) -> DataFrame:
     """Per segment priced on the cut-off day: the next seven days' forecast, range and actual."""
     cutoff = cutoff or default_cutoff(offers)
     prices = offers.where(is_priced_listing()).withColumn("day", load_day())
-    daily = materialize(
-        exact_medians(prices, [*SEGMENT, "day"], "offer_price").withColumn(
-            "size_class", F.floor(F.log2("size"))
-        )
-    )
-    changes = materialize(_past_changes(daily.where(F.col("day") <= cutoff)))
+    medians = exact_medians(prices, [*SEGMENT, "day"], "offer_price")
+    with sortable_splits(offers.sparkSession):
+        daily = materialize(medians.withColumn("size_class", F.floor(F.log2("size"))))
+        changes = materialize(_past_changes(daily.where(F.col("day") <= cutoff)))
     by_class = changes.where(F.col("size_class").isNotNull())
     overall = changes.where(F.col("size_class").isNull()).select(
         "horizon", F.col("quantiles").alias("overall_quantiles")

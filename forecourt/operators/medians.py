@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.relational import attach
+from forecourt.operators.relational import attach, split_crowded
 
 # Bands are 0.8% wide, so a few thousand of them cover all positive 64-bit values.
 _BANDS_PER_LOG_UNIT = 128
@@ -14,9 +14,30 @@ _BANDS_PER_LOG_UNIT = 128
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per key, the `size` of the group and the `median` of its positive `value`.
 
-    Spark's own median gathers a group's values in one task. Here they are counted in narrow bands,
-    and only the distinct values of the middle band are sorted.
+    Spark's own median gathers a group's values in one task, however many they are. Here only
+    groups of a bounded size are sorted whole.
     """
+    ordinary, crowded = split_crowded(rows.select(*keys, value), keys)
+    return _sorted_medians(ordinary, keys, value).union(_banded_medians(crowded, keys, value))
+
+
+def _sorted_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    in_order = Window.partitionBy("key_hash", *keys).orderBy(value)
+    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = rows.withColumns(
+        {
+            "rank": F.row_number().over(in_order),
+            "size": F.count("*").over(group),
+            "following": F.lead(value).over(in_order),
+        }
+    )
+    upper = F.when(F.col("size") % 2 == 0, F.col("following")).otherwise(F.col(value))
+    median = (F.col(value).cast("double") + upper.cast("double")) / 2
+    return ranked.where("rank = (size + 1) div 2").select(*keys, "size", median.alias("median"))
+
+
+def _banded_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Count the values in narrow bands, and sort only the distinct ones of the middle band."""
     band = F.floor(F.log(value) * _BANDS_PER_LOG_UNIT)
     banded = rows.groupBy(*keys, value).count().withColumn("band", band)
     group = Window.partitionBy(*keys)

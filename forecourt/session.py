@@ -41,16 +41,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+# How many bytes a task takes of files, and of a shuffle.
+_SPLIT_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
 
-# So many bytes of a table's files unpack to some hundred megabytes of rows.
+# So many compressed bytes unpack to some hundred megabytes of rows.
 _SORTABLE_SPLIT = 16 << 20
 
 _shipped_to: set[str] = set()
 
 # The session of each running `sortable_splits` block, and the settings that they have replaced.
 _sorting: list[SparkSession] = []
-_replaced_splits: dict[SparkSession, str | None] = {}
+_replaced_splits: dict[SparkSession, dict[str, str | None]] = {}
 _sorting_lock = threading.Lock()
 
 
@@ -136,27 +140,30 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def sortable_splits(spark: SparkSession) -> Iterator[None]:
-    """Have the enclosed jobs read files in pieces that a task can sort without spilling.
+    """Have the enclosed jobs read files and shuffles in pieces that a task can sort in memory.
 
     A piece of Spark's usual size unpacks to gigabytes. A smaller size that the user has chosen
     stays, and a larger one is back once the last of any overlapping blocks has ended.
     """
     with _sorting_lock:
-        chosen = spark.conf.get(_SPLIT_SETTING, None)
-        if chosen is None or _in_bytes(chosen) > _SORTABLE_SPLIT:
-            _replaced_splits[spark] = chosen
-            spark.conf.set(_SPLIT_SETTING, _SORTABLE_SPLIT)
+        replaced = _replaced_splits.setdefault(spark, {})
+        for setting in _SPLIT_SETTINGS:
+            chosen = spark.conf.get(setting, None)
+            if chosen is None or _in_bytes(chosen) > _SORTABLE_SPLIT:
+                replaced[setting] = chosen
+                spark.conf.set(setting, _SORTABLE_SPLIT)
         _sorting.append(spark)
     try:
         yield
     finally:
         with _sorting_lock:
             _sorting.remove(spark)
-            if spark not in _sorting and spark in _replaced_splits:
-                if chosen := _replaced_splits.pop(spark):
-                    spark.conf.set(_SPLIT_SETTING, chosen)
-                else:
-                    spark.conf.unset(_SPLIT_SETTING)
+            if spark not in _sorting:
+                for setting, chosen in _replaced_splits.pop(spark).items():
+                    if chosen is None:
+                        spark.conf.unset(setting)
+                    else:
+                        spark.conf.set(setting, chosen)
 
 
 def _in_bytes(size: str) -> int:

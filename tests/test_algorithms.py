@@ -21,6 +21,7 @@ from forecourt.operators.spelling import candidate_pairs, near_spellings
 from forecourt.sources.inputs import Inputs
 from tests.builders import at, frame, offer, offers
 from tests.compare import assert_same_rows, run_sql
+from tests.scaling import crowded_above, final_plan
 
 
 def components_of(nodes, edges) -> set[frozenset]:
@@ -75,6 +76,26 @@ def test_medians_are_exact(spark):
     )
 
 
+@pytest.mark.parametrize("crowd", [0, 20])
+def test_medians_of_crowded_groups_are_exact_too(spark, crowd):
+    rng = Random(4)
+    groups = {size: [rng.randint(1, 300) for _ in range(size)] for size in range(1, 40)}
+    groups |= {100: [1, 2**52], None: [7] * 500, 102: list(range(10**9, 10**9 + 1000))}
+    rows = frame(spark, "key int, value long", [(k, v) for k in groups for v in groups[k]])
+    with crowded_above(crowd):
+        medians = exact_medians(rows, ["key"], "value")
+    assert_same_rows(
+        medians,
+        [(key, len(values), float(statistics.median(values))) for key, values in groups.items()],
+    )
+
+
+def test_medians_of_small_groups_take_one_sort_and_no_table_of_values(spark):
+    rows = spark.range(1, 500).withColumn("key", F.col("id") % 50)
+    plan = final_plan(exact_medians(rows, ["key"], "id"))
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("Aggregate")) == (1, 1, 0)
+
+
 def test_medians_compute_nothing_until_asked(spark):
     unreadable = spark.range(1).select("id", F.raise_error(F.lit("read")).cast("long").alias("x"))
     assert exact_medians(unreadable.where("x > 0"), ["id"], "x").columns == ["id", "size", "median"]

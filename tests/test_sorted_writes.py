@@ -28,6 +28,16 @@ def test_no_task_sorts_more_files_than_fit_a_sortable_split(spark, tmp_path):
         assert (len(stored.inputFiles()), stored.count()) == (4, 40)
 
 
+def test_shuffled_rows_are_not_merged_beyond_a_sortable_split(spark):
+    own = spark.newSession()
+    rows = own.range(20_000).repartition("id")
+    with mock.patch.object(session, "_SORTABLE_SPLIT", 2048), session.sortable_splits(own):
+        own.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+        own.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        assert len(session.materialize(rows).inputFiles()) == 8
+    assert len(session.materialize(rows).inputFiles()) == 1
+
+
 @pytest.mark.parametrize(("chosen", "used"), [(None, "2048"), ("1GB", "2048"), ("1k", "1k")])
 def test_the_users_split_size_is_back_after_overlapping_writes(spark, chosen, used):
     own = spark.newSession()
