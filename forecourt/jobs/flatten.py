@@ -9,9 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators import documents, history
+from forecourt.operators import documents, history, quality
 from forecourt.schemas import DEFAULT_SOURCE
-from forecourt.session import side_by_side
+from forecourt.session import materialize, side_by_side, sortable_splits
 from forecourt.sources.tables import BatchedTable
 from forecourt.sources.warehouse import Warehouse
 
@@ -95,6 +95,13 @@ def adopt_history(table: BatchedTable, rows: DataFrame) -> None:
         table.put(rows, "history")
 
 
+def control_totals(warehouse: Warehouse) -> DataFrame:
+    """The totals per day of the offer table as it is now, to reconcile it after a load."""
+    # Counting each day's distinct offers holds nearly every row that a task reads.
+    with sortable_splits(warehouse.spark):
+        return materialize(quality.daily_totals(warehouse.offers.read()))
+
+
 def upsert_offer_state(warehouse: Warehouse, offers: DataFrame, batch: str) -> None:
     """Merge a named batch of offer rows into the table of one row per offer, once."""
     state = warehouse.offer_state

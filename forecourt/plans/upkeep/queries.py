@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forecourt.jobs import exchange, flatten, raw_table
 from forecourt.jobs.refresh import refresh
-from forecourt.operators import documents, loads, quality
+from forecourt.operators import documents, loads
 from forecourt.operators.recency import read_newest_time
 from forecourt.schemas import DEFAULT_SOURCE, RAW_SNAPSHOTS
 from forecourt.session import materialize
@@ -57,7 +57,7 @@ def append_offer_backlog(spark: SparkSession, sf_dir: str) -> DataFrame:
     middle_id = raw.agg(F.percentile_approx("snapshot_id", 0.5, 100)).first()[0]
     flatten.extend_offers(warehouse, raw.where(F.col("snapshot_id") <= middle_id))
     flatten.extend_offers(warehouse, raw)
-    return quality.daily_totals(warehouse.offers.read())
+    return flatten.control_totals(warehouse)
 
 
 def offer_state_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
