Compute once what the outputs of warehouse_refresh share

Symptom: warehouse_refresh read 64.4 million rows to refresh an offer table of 5.3 million.
Evidence: Of 11 whole scans of that table, 7 only looked for the newest time and 2 grouped it by offer; the raw table was searched for its last id and parsed three times each.
Fix: The newest time comes from the stored latest_offers, the price and age datasets share one summary per offer, the last id is read once, and the headers and the unparsed log share one parse.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1796 -> 1542 s, shuffle 1.98 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 6.35 -> 5.15 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 8800 -> 6995 s, shuffle 19.89 -> 16.98 GB, spill 0.00 -> 0.00 GB, read 38.22 -> 31.00 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1905 -> 1788 s, shuffle 1.96 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.19 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -32,28 +32,40 @@ def _last_id(raw: DataFrame) -> str:
     return _NONE if last is None else str(last)
 
 
-def _append_backlog(table: BatchedTable, raw: DataFrame, flatten: Flatten) -> bool:
+def _backlog(raw: DataFrame, *tables: BatchedTable) -> DataFrame:
+    """The snapshots that at least one of the tables has not processed."""
+    done = [flattened_through(table) for table in tables]
+    return raw if None in done else raw.where(F.col("snapshot_id") > min(done))
+
+
+def _append_backlog(
+    table: BatchedTable, raw: DataFrame, flatten: Flatten, last: str | None = None
+) -> bool:
     """Flatten the snapshots after the last processed id, and say whether there were any.
 
     The batch is named after where it starts and marked with where it ends. A run that stops before
-    the mark is therefore replaced by the next one, whatever has arrived in between.
+    the mark is therefore replaced by the next one, whatever has arrived in between. The `last` id
+    of `raw` is looked up unless it is given.
     """
-    done = flattened_through(table)
-    pending = raw if done is None else raw.where(F.col("snapshot_id") > done)
-    last = _last_id(pending)
-    if last != _NONE:
+    done, pending = flattened_through(table), _backlog(raw, table)
+    last = last or _last_id(pending)
+    is_behind = last != _NONE and (done is None or done < int(last))
+    if is_behind:
         table.put(flatten(pending), f"after-{_NONE if done is None else done}", mark=last)
-    return last != _NONE
+    return is_behind
 
 
-def extend_offers(warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE) -> bool:
+def extend_offers(
+    warehouse: Warehouse, raw: DataFrame, source: str = DEFAULT_SOURCE, last: str | None = None
+) -> bool:
     """Append the offers of the snapshots that the offer table has not seen; false if none."""
-    return _append_backlog(warehouse.offers, raw, partial(documents.explode_offers, source=source))
+    explode = partial(documents.explode_offers, source=source)
+    return _append_backlog(warehouse.offers, raw, explode, last)
 
 
-def extend_headers(warehouse: Warehouse, raw: DataFrame) -> bool:
+def extend_headers(warehouse: Warehouse, raw: DataFrame, last: str | None = None) -> bool:
     """Append the headers of the snapshots that the header table has not seen; false if none."""
-    return _append_backlog(warehouse.headers, raw, documents.listing_stats)
+    return _append_backlog(warehouse.headers, raw, documents.listing_stats, last)
 
 
 def extend_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
@@ -61,12 +73,19 @@ def extend_tables(warehouse: Warehouse, source: str = DEFAULT_SOURCE) -> None:
 
     The ids of the snapshots that could not be parsed are logged below `logs/unparsed`.
     """
-    raw = warehouse.raw.read()
+    raw = _backlog(warehouse.raw.read(), warehouse.offers, warehouse.headers, warehouse.unparsed)
+    last = _last_id(raw)
+    if last == _NONE:
+        return
+
+    def extend_headers_and_log() -> None:
+        pending = _backlog(raw, warehouse.headers, warehouse.unparsed)
+        outlines = materialize(documents.outlines(pending))
+        extend_headers(warehouse, outlines, last)
+        _append_backlog(warehouse.unparsed, outlines, documents.unparsed, last)
+
     side_by_side(
-        warehouse.spark,
-        lambda: extend_offers(warehouse, raw, source),
-        lambda: extend_headers(warehouse, raw),
-        lambda: _append_backlog(warehouse.unparsed, raw, documents.unparsed),
+        warehouse.spark, lambda: extend_offers(warehouse, raw, source, last), extend_headers_and_log
     )
 
 

@@ -17,14 +17,18 @@ from forecourt.sources.warehouse import Warehouse
 
 
 def dashboard_datasets(
-    offers: DataFrame, dealers: DataFrame, as_of: datetime | None = None
+    offers: DataFrame,
+    dealers: DataFrame,
+    as_of: datetime | None = None,
+    newest: datetime | None = None,
+    pasts: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """The dashboard's four datasets by name, none of them computed yet."""
     return {
         "latest_offers": datasets.latest_offers(offers),
-        "price_changes": datasets.price_changes(offers, as_of=as_of),
-        "offer_lifecycle": datasets.offer_lifecycle(offers, as_of),
-        "dealer_geo": datasets.dealer_geo(offers, dealers),
+        "price_changes": datasets.price_changes(offers, as_of=as_of, newest=newest, pasts=pasts),
+        "offer_lifecycle": datasets.offer_lifecycle(offers, as_of, newest, pasts),
+        "dealer_geo": datasets.dealer_geo(offers, dealers, newest=newest),
     }
 
 
@@ -35,7 +39,14 @@ def publish_datasets(
 
     Their `updated_at` is `as_of`, by default the present time.
     """
-    return _store_all(warehouse, dashboard_datasets(offers, dealers, as_of or utc_now()))
+    as_of = as_of or utc_now()
+    stored = _store_all(warehouse, {"latest_offers": datasets.latest_offers(offers)})
+    # The newest row of all is in its segment's newest snapshot.
+    newest = read_newest_time(stored["latest_offers"])
+    pasts = materialize(datasets.offer_pasts(offers, newest=newest))
+    named = dashboard_datasets(offers, dealers, as_of, newest, pasts)
+    others = {name: rows for name, rows in named.items() if name not in stored}
+    return stored | _store_all(warehouse, others)
 
 
 def publish_as_of(

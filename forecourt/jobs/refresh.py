@@ -37,7 +37,7 @@ def refresh(
         alerts.new_offer_alerts(published["offer_lifecycle"]),
         alerts.price_cuts(published["price_changes"]),
     )
-    return publish.send_alert_feed(warehouse, feed, offers)
+    return publish.send_alert_feed(warehouse, feed, published["latest_offers"])
 
 
 def _is_foreign(inputs: Inputs, name: str, own_path: str) -> bool:

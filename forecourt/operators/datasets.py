@@ -1,9 +1,13 @@
-"""The four datasets behind the dashboard."""
+"""The four datasets behind the dashboard.
+
+A job that builds several can hand them the `newest` time and the stored `offer_pasts` of the same
+offers and tolerance. Each finds for itself what it is not given.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.offers import SIGHTING_ORDER, percent_change
@@ -49,14 +53,36 @@ def latest_offers(
     return recency.newest_snapshots(offers).select(*columns, F.lit(1).cast("bigint").alias("rn"))
 
 
-def price_steps(offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
+def _is_older(offers: DataFrame, tolerance: timedelta, newest: datetime | None) -> Column:
+    return F.col("query_dttm") < recency.newest_time(offers, newest) - F.lit(tolerance)
+
+
+def offer_pasts(
+    offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE, newest: datetime | None = None
+) -> DataFrame:
+    """Per offer, its `first_seen_date` and its last sighting `earlier` than the latest load."""
+    earlier = F.when(_is_older(offers, tolerance, newest), F.struct(*SIGHTING_ORDER))
+    return offers.groupBy("offer_url").agg(
+        F.min("query_dttm").alias("first_seen_date"), F.max(earlier).alias("earlier")
+    )
+
+
+def price_steps(
+    offers: DataFrame,
+    tolerance: timedelta = LOAD_TOLERANCE,
+    newest: datetime | None = None,
+    pasts: DataFrame | None = None,
+) -> DataFrame:
     """The distinct rows of the latest load, each with its `count` and its `previous_price`.
 
     They are ordered behind one row that stands for the offer's whole earlier history.
     """
-    latest = recency.latest_load(offers, tolerance).groupBy(*_STEP, *_DETAILS).count()
-    older = offers.where(F.col("query_dttm") < recency.newest_time(offers) - F.lit(tolerance))
-    earlier = greatest_row(older, ["offer_url"], SIGHTING_ORDER)
+    latest = recency.latest_load(offers, tolerance, newest).groupBy(*_STEP, *_DETAILS).count()
+    if pasts is None:
+        older = offers.where(_is_older(offers, tolerance, newest))
+        earlier = greatest_row(older, ["offer_url"], SIGHTING_ORDER)
+    else:
+        earlier = pasts.where(F.col("earlier").isNotNull()).select("offer_url", "earlier.*")
     ordered = _with_previous_price(latest, earlier)
     return ordered.where(F.col("count").isNotNull()).select(*latest.columns, "previous_price")
 
@@ -116,13 +142,17 @@ def describe_price_moves(rows: DataFrame) -> DataFrame:
 
 
 def price_changes(
-    offers: DataFrame, tolerance: timedelta = LOAD_TOLERANCE, as_of: datetime | None = None
+    offers: DataFrame,
+    tolerance: timedelta = LOAD_TOLERANCE,
+    as_of: datetime | None = None,
+    newest: datetime | None = None,
+    pasts: DataFrame | None = None,
 ) -> DataFrame:
     """Every row of the latest load beside the price of the offer's row before it.
 
     A first sighting has the previous price 0, and a price that went missing counts as a drop.
     """
-    rows = repeat_rows(price_steps(offers, tolerance), "count")
+    rows = repeat_rows(price_steps(offers, tolerance, newest, pasts), "count")
     previous = F.col("previous_price")
     preceding = F.when(F.col("copy") == 0, previous).otherwise(F.col("offer_price"))
     is_drop = (previous > 0) & (F.col("current_price") < previous)
@@ -131,13 +161,19 @@ def price_changes(
     )
 
 
-def offer_lifecycle(offers: DataFrame, as_of: datetime | None = None) -> DataFrame:
+def offer_lifecycle(
+    offers: DataFrame,
+    as_of: datetime | None = None,
+    newest: datetime | None = None,
+    pasts: DataFrame | None = None,
+) -> DataFrame:
     """Every offer seen on the newest day, with its first sighting, last price and last dealer.
 
     An offer whose photo or page changed during that day has one row for each.
     """
-    today = greatest_row(recency.newest_day(offers), OFFER_CARD, [*SIGHTING_ORDER, "creator_name"])
-    first = offers.groupBy("offer_url").agg(F.min("query_dttm").alias("first_seen_date"))
+    seen = recency.newest_day(offers, newest)
+    today = greatest_row(seen, OFFER_CARD, [*SIGHTING_ORDER, "creator_name"])
+    first = (offer_pasts(offers) if pasts is None else pasts).select("offer_url", "first_seen_date")
     return attach(today, first, ["offer_url"]).select(
         *OFFER_CARD,
         "first_seen_date",
@@ -151,16 +187,20 @@ def offer_lifecycle(offers: DataFrame, as_of: datetime | None = None) -> DataFra
 
 
 def dealer_geo(
-    offers: DataFrame, dealers: DataFrame, model: str = "m3", tolerance: timedelta = LOAD_TOLERANCE
+    offers: DataFrame,
+    dealers: DataFrame,
+    model: str = "m3",
+    tolerance: timedelta = LOAD_TOLERANCE,
+    newest: datetime | None = None,
 ) -> DataFrame:
     """One model's offers of the latest load per dealer, segment and place, most offers first.
 
     A dealer whom the guide lists twice in a region has each offer counted twice there, and one whom
     it lacks gets the region ''. `min_price` is the lowest of the region, not of the dealer.
     """
-    inside = F.col("query_dttm") > recency.newest_time(offers) - F.lit(tolerance)
+    inside = F.col("query_dttm") > recency.newest_time(offers, newest) - F.lit(tolerance)
     stock = (
-        recency.latest_load(offers, tolerance)
+        recency.latest_load(offers, tolerance, newest)
         .where(inside & (F.col("model") == model))
         .groupBy("creator_name", *SEGMENT)
         .agg(

@@ -27,11 +27,27 @@ def with_parsed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("parsed", jv.parse(F.col("raw_json")))
 
 
+def outlines(raw: DataFrame) -> DataFrame:
+    """Replace each document by the few values that `listing_stats` and `unparsed` take from it.
+
+    Both accept these rows in place of raw ones, so that a job can feed them from one parse.
+    """
+    if "is_unparsed" in raw.columns:
+        return raw
+    outline = {
+        "offer_count": declared_text("offerCount"),
+        "min_price": declared_text("lowPrice"),
+        "max_price": declared_text("highPrice"),
+        "json_bytes": F.octet_length("raw_json").cast("bigint"),
+        "is_unparsed": F.col("parsed").isNull(),
+    }
+    return with_parsed(raw).withColumns(outline).drop("raw_json", "parsed")
+
+
 def unparsed(raw: DataFrame) -> DataFrame:
     """The snapshots that yield nothing because they are invalid or beyond the parser's limits."""
-    size = F.octet_length("raw_json").cast("bigint").alias("json_bytes")
-    failed = with_parsed(raw).where(F.col("parsed").isNull())
-    return failed.select("snapshot_id", "source", "query_dttm", size)
+    failed = outlines(raw).where("is_unparsed")
+    return failed.select("snapshot_id", "source", "query_dttm", "json_bytes")
 
 
 def listed_offers(shape: str = _OFFER_SHAPE) -> Column:
@@ -87,12 +103,12 @@ def declared_text(key: str) -> Column:
 
 def listing_stats(raw: DataFrame) -> DataFrame:
     """The header table: the offer count and price range that each document declares, as text."""
-    return with_parsed(raw).select(
+    return outlines(raw).select(
         "snapshot_id",
         "query_dttm",
-        declared_text("offerCount").alias("offer_count"),
-        declared_text("lowPrice").alias("min_price"),
-        declared_text("highPrice").alias("max_price"),
+        "offer_count",
+        "min_price",
+        "max_price",
         "condition",
         "body_id",
         "model",

@@ -1,9 +1,11 @@
 """The meanings of "latest": the newest instant, load, day and snapshot.
 
 Times are found by scalar subqueries, so results stay lazy. Where rows come from a warehouse
-table, nothing but the times is read of its older months and days.
+table, nothing but the times is read of its older months and days. A caller that has read the
+greatest time already can pass it as `newest`, which spares those subqueries.
 """
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,22 +19,29 @@ from forecourt.schemas import SEGMENT
 LOAD_TOLERANCE = timedelta(seconds=10)
 
 
-def _since(rows: DataFrame, start: Column) -> DataFrame:
-    """The rows from `start` on, which is an expression over the greatest `query_dttm`."""
-    recent = rows.where(F.col("query_dttm") >= rows.agg(start).scalar())
+def _since(
+    rows: DataFrame, start_for: Callable[[Column], Column], newest: datetime | None = None
+) -> DataFrame:
+    """The rows from the time on that `start_for` gives for the greatest `query_dttm`."""
+
+    def over(times: DataFrame, bound: Column) -> Column:
+        return times.agg(bound).scalar() if newest is None else bound
+
+    start = start_for(F.max("query_dttm") if newest is None else time_literal(newest))
+    recent = rows.where(F.col("query_dttm") >= over(rows, start))
     least = pruning_keys(start)
     if "ym" in rows.columns:
-        recent = recent.where(F.col("ym") >= rows.agg(least["ym"]).scalar())
+        recent = recent.where(F.col("ym") >= over(rows, least["ym"]))
     if "load_date" in rows.columns:
         # Spark merges subqueries of the same shape, and does not push a merged one into Parquet.
         daily = rows.groupBy("load_date").agg(F.max("query_dttm").alias("query_dttm"))
-        recent = recent.where(F.col("load_date") >= daily.agg(least["load_date"]).scalar())
+        recent = recent.where(F.col("load_date") >= over(daily, least["load_date"]))
     return recent
 
 
-def newest_time(rows: DataFrame) -> Column:
+def newest_time(rows: DataFrame, newest: datetime | None = None) -> Column:
     """The greatest `query_dttm` of `rows`, for use in any query."""
-    return rows.agg(F.max("query_dttm")).scalar()
+    return rows.agg(F.max("query_dttm")).scalar() if newest is None else time_literal(newest)
 
 
 def read_newest_time(rows: DataFrame) -> datetime | None:
@@ -47,17 +56,19 @@ def run_clock(rows: DataFrame, as_of: datetime | None) -> Column:
 
 def newest_instant(rows: DataFrame) -> DataFrame:
     """The rows that carry the newest time."""
-    return _since(rows, F.max("query_dttm"))
+    return _since(rows, lambda time: time)
 
 
-def latest_load(rows: DataFrame, tolerance: timedelta = LOAD_TOLERANCE) -> DataFrame:
+def latest_load(
+    rows: DataFrame, tolerance: timedelta = LOAD_TOLERANCE, newest: datetime | None = None
+) -> DataFrame:
     """The rows loaded at most `tolerance` before the newest."""
-    return _since(rows, F.max("query_dttm") - F.lit(tolerance))
+    return _since(rows, lambda time: time - F.lit(tolerance), newest)
 
 
-def newest_day(rows: DataFrame) -> DataFrame:
+def newest_day(rows: DataFrame, newest: datetime | None = None) -> DataFrame:
     """The rows of the newest calendar day."""
-    return _since(rows, F.max("query_dttm").cast("date").cast("timestamp_ntz"))
+    return _since(rows, lambda time: time.cast("date").cast("timestamp_ntz"), newest)
 
 
 def newest_snapshots(rows: DataFrame) -> DataFrame:

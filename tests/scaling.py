@@ -2,10 +2,11 @@
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
 from unittest import mock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from forecourt.operators import relational
 
@@ -18,6 +19,26 @@ def final_plan(rows: DataFrame) -> str:
     return re.sub(r"#\w+", "", printed.getvalue().partition("\n+- == Initial Plan")[0])
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of everything that the enclosed job writes as Parquet, in any thread."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **kwargs):
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plans.append(explain(writer._df._jdf.queryExecution(), "formatted"))
+        return write(writer, *args, **kwargs)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def scans_of(path: str, plans: list[str]) -> list[str]:
+    """How the plans describe each of their scans of the table at `path`."""
+    nodes = "\n\n".join(plans).split("\n\n")
+    return [node for node in nodes if re.search(rf"Location: .*{re.escape(path)}\]", node)]
+
+
 def crowded_above(rows: int):
     """Let a key count as crowded once it has more than so many rows."""
     return mock.patch.object(relational, "_CROWD_ROWS", rows)
