@@ -1,5 +1,7 @@
 """The cleaned layer for BI tools: daily offer facts, and the tables that describe them."""
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from forecourt.functions.times import month_key
 from forecourt.operators import cleaning, guide
 from forecourt.operators.relational import attach
 from forecourt.schemas import SEGMENT
-from forecourt.session import materialize, side_by_side
+from forecourt.session import materialize, side_by_side, sortable_splits
 from forecourt.sources.tables import store
 from forecourt.sources.warehouse import Warehouse
 
@@ -30,35 +32,53 @@ def build_mart(warehouse: Warehouse, offers: DataFrame, dealers: DataFrame) -> D
     is_ok = F.col("verdict") == "ok"
     monthly = rows.where(is_ok).withColumn("ym", month_key(F.col("day")))
     facts = store(monthly, warehouse.path("mart/facts"), partition_by=["ym"]).drop("ym")
+    spans = _spans(facts)
     for name, key in _DIMENSIONS.items():
-        spans = facts.groupBy(*key).agg(
-            F.min("day").alias("first_day"), F.max("day").alias("last_day")
-        )
-        store(spans, warehouse.path(f"mart/{name}"))
+        described = spans.where(F.col("dimension") == name).select(*key, "first_day", "last_day")
+        store(described, warehouse.path(f"mart/{name}"))
     return facts.union(store(rows.where(~is_ok), warehouse.path("mart/quarantine")))
 
 
+def _spans(facts: DataFrame) -> DataFrame:
+    """The first and last day of every key of each `dimension`, from one scan of the facts."""
+    keys = list(_DIMENSIONS.values())
+    names = [F.when(F.grouping(key[0]) == 0, name) for name, key in _DIMENSIONS.items()]
+    spans = facts.groupingSets(keys, *chain(*keys)).agg(
+        F.coalesce(*names).alias("dimension"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+    )
+    # A task holds the keys of all dimensions at once.
+    with sortable_splits(facts.sparkSession):
+        return materialize(spans)
+
+
 def _judged_days(offers: DataFrame, dealers: DataFrame) -> DataFrame:
     """Each offer and day with its recovered segment, its car and its dealer as the guide has it."""
     accepted = guide.review_guide(dealers).where(F.col("verdict") == "accepted").drop("verdict")
+    # The scan for photos also finds out which offers are crowded, and which need a donor.
+    totals = F.count("*").alias("count"), F.bool_or(~has_segment()).alias("lacks_segment")
+    with sortable_splits(offers.sparkSession):
+        photos = cleaning.photo_sightings(offers, *totals)
     # Stored, the dealer lookups have known sizes, so the days are not shuffled for small ones.
     cars, suggestions, places = side_by_side(
         offers.sparkSession,
-        lambda: cleaning.same_car_groups(offers),
+        lambda: cleaning.same_car_groups(offers, photos=photos),
         lambda: materialize(guide.unknown_dealer_matches(offers, dealers)),
         lambda: materialize(accepted),
     )
     own = F.struct(*SEGMENT)
     donors = (
-        cleaning.fill_missing_segments(offers)
+        cleaning.fill_missing_segments(offers, lacking=photos.where("lacks_segment"))
         .where(has_segment())
         .groupBy("offer_url")
         .agg(F.map_from_entries(F.collect_list(F.struct("query_dttm", own))).alias("donors"))
     )
     repairs = cars.select("offer_url", "original_url").join(donors, "offer_url", "left")
 
+    days = cleaning.dedupe_daily_offers(offers, counts=photos)
     # An offer has one row a day, so no key is hot and the days can stay in their partitions.
-    days = cleaning.dedupe_daily_offers(offers).join(repairs.hint("shuffle_hash"), "offer_url")
+    days = days.join(repairs.hint("shuffle_hash"), "offer_url")
     donor = F.when(~has_segment(), F.try_element_at("donors", "query_dttm"))
     days = days.withColumn("segment", F.coalesce(donor, own))
     days = days.withColumns({name: F.col("segment")[name] for name in SEGMENT})

@@ -20,29 +20,34 @@ from forecourt.session import materialize
 MAX_PHOTO_OFFERS = 20
 
 
-def dedupe_daily_offers(offers: DataFrame) -> DataFrame:
-    """One row per offer and day: its last, preferring one with a segment, then one with a price."""
+def dedupe_daily_offers(offers: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """One row per offer and day: its last, preferring one with a segment, then one with a price.
+
+    Known `counts` of the offers' rows, as `split_crowded` takes them, spare a scan.
+    """
     rows = offers.where(has_url()).withColumns(
         {"day": load_day(), "has_segment": has_segment(), "has_price": has_price()}
     )
     preference = ["has_segment", "has_price", *SIGHTING_ORDER, *SEGMENT, "creator_name"]
     merged_rows = F.count("*").alias("merged_rows")
-    kept = gathered_greatest_row(rows, ["offer_url", "day"], preference, merged_rows)
+    kept = gathered_greatest_row(rows, ["offer_url", "day"], preference, merged_rows, counts=counts)
     return kept.select(
         "offer_url", "day", "query_dttm", *SEGMENT, "offer_price", "creator_name", "merged_rows"
     )
 
 
-def fill_missing_segments(offers: DataFrame) -> DataFrame:
+def fill_missing_segments(offers: DataFrame, lacking: DataFrame | None = None) -> DataFrame:
     """For each sighting without a segment, that of the offer's sighting nearest in time.
 
-    The earlier of two equally near sightings wins. Without any, the segment is null.
+    The earlier of two equally near sightings wins. Without any, the segment is null. A caller that
+    knows the `offer_url` of all such sightings can pass them as `lacking`, which spares a scan.
     """
     now = F.col("query_dttm")
     donor = F.when(has_segment(), F.struct(*SEGMENT, now.alias("donor_dttm")))
     listed = offers.where(has_url())
+    lacking = listed.where(~has_segment()) if lacking is None else lacking
     sightings = (
-        prefilter(listed, listed.where(~has_segment()), ["offer_url"])
+        prefilter(listed, lacking, ["offer_url"])
         .groupBy("offer_url", "query_dttm")
         .agg(F.min(donor).alias("donor"), F.bool_or(~has_segment()).alias("lacks_segment"))
     )
@@ -92,10 +97,10 @@ def mistyped_prices(offers: DataFrame, reach: int = 3, factor: float = 2.0) -> D
     )
 
 
-def photo_sightings(offers: DataFrame) -> DataFrame:
-    """When each offer first showed each of its photos, as a stored table."""
+def photo_sightings(offers: DataFrame, *totals: Column) -> DataFrame:
+    """When each offer first showed each of its photos, and any `totals`, as a stored table."""
     shown = offers.where(has_url()).groupBy("offer_url", "image_url")
-    return materialize(shown.agg(F.min("query_dttm").alias("first_seen")))
+    return materialize(shown.agg(F.min("query_dttm").alias("first_seen"), *totals))
 
 
 def linked_offers(photos: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS) -> DataFrame:
@@ -123,9 +128,14 @@ def linked_offers(photos: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS) -
     )
 
 
-def same_car_groups(offers: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS) -> DataFrame:
-    """Each offer with the first posting of its car, found by following shared photos."""
-    photos = photo_sightings(offers)
+def same_car_groups(
+    offers: DataFrame, max_photo_offers: int = MAX_PHOTO_OFFERS, photos: DataFrame | None = None
+) -> DataFrame:
+    """Each offer with the first posting of its car, found by following shared photos.
+
+    A caller that has the offers' `photo_sightings` already can pass them as `photos`.
+    """
+    photos = photo_sightings(offers) if photos is None else photos
     postings = photos.groupBy("offer_url").agg(F.min("first_seen").alias("first_seen"))
     return postings.join(linked_offers(photos, max_photo_offers), "offer_url", "left").select(
         "offer_url",

@@ -26,16 +26,21 @@ def greatest_row(
 
 
 def gathered_greatest_row(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    *totals: Column,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Like `greatest_row`, for a large table in which most values of the first key have few rows.
 
     `greatest_row` sorts all that a task reads, which is many times the size of its files. Here only
     crowded keys are reduced that way; the others are sorted once, in the shuffle's even partitions.
+    Any `counts` of the first key go to `split_crowded`.
     """
     ordinary, crowded = (
         greatest_row(part, ["key_hash", *keys], order, *totals)
-        for part in split_crowded(rows, keys[:1])
+        for part in split_crowded(rows, keys[:1], counts)
     )
     return ordinary.union(crowded).drop("key_hash")
 
@@ -79,17 +84,22 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     return rows.join(F.broadcast(slots), slot == F.col("_slot"), "left_semi")
 
 
-def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_crowded(
+    rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of ordinary keys, partitioned by key, and those of crowded keys, where they lie.
 
     Groups and windows over the first part need no further shuffle. The second must be reduced
-    before it is shuffled, and Spark skips it if it is empty. `rows` are read once more to count.
+    before it is shuffled, and Spark skips it if it is empty. `rows` are read once more to count,
+    unless `counts` are given: a table of the keys, in which each one's `count` adds up to its rows.
 
     Both parts get a `key_hash`. Sorting by it first is much faster where keys begin alike.
     """
     key_hash = F.xxhash64(*keys)
     slot = F.pmod(key_hash, F.lit(_CROWD_SLOTS))
-    full = rows.groupBy(slot.alias("_slot")).count().where(F.col("count") > _CROWD_ROWS)
+    counted, size = (rows, F.count("*")) if counts is None else (counts, F.sum("count"))
+    sizes = counted.groupBy(slot.alias("_slot")).agg(size.alias("count"))
+    full = sizes.where(F.col("count") > _CROWD_ROWS)
     ordinary, crowded = (
         rows.join(F.broadcast(full.select("_slot")), slot == F.col("_slot"), how)
         for how in ("left_anti", "left_semi")

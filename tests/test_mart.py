@@ -1,15 +1,18 @@
-"""How often the mart moves the history."""
+"""How often the mart reads and moves the history."""
 
 import re
 
+import pytest
+
 from forecourt.jobs import mart
 from forecourt.operators import cleaning
+from forecourt.operators.relational import split_crowded
 from forecourt.plans.definitions import sql_definition
 from forecourt.schemas import DEALERS
 from forecourt.session import materialize
 from tests.builders import at, frame, offer, offers
-from tests.compare import assert_matches_sql
-from tests.scaling import crowded_above, final_plan
+from tests.compare import assert_matches_sql, assert_same_rows
+from tests.scaling import crowded_above, final_plan, scans_of, written_plans
 
 ROWS = [offer("a"), offer("a", time=at(1), brand=""), offer("b")]
 
@@ -30,3 +33,52 @@ def test_daily_offers_with_crowded_offers(awkward_inputs):
     with crowded_above(8):
         days = cleaning.dedupe_daily_offers(awkward_inputs.offer_history())
     assert_matches_sql(days, awkward_inputs.folder, sql_definition("dedupe_daily_offers"))
+
+
+def test_the_history_is_not_read_just_to_count_and_the_facts_are_read_once(spark, warehouse):
+    history = materialize(offers(spark, *ROWS))
+    with written_plans() as plans:
+        mart.build_mart(warehouse, history, frame(spark, DEALERS, []))
+    # Photos, sellers, donors, ordinary days, and crowded days, which are skipped if there are none.
+    assert len(scans_of(history.inputFiles()[0].split("/")[-2], plans)) == 5
+    assert len(scans_of(warehouse.path("mart/facts"), plans)) == 1
+
+
+def test_given_counts_add_up_to_a_crowd(spark):
+    counts = frame(spark, "offer_url string, count long", [("a", 1), ("a", 1), ("b", 1)])
+    with crowded_above(1):
+        ordinary, crowded = split_crowded(offers(spark, *ROWS), ["offer_url"], counts)
+    assert_same_rows(ordinary.select("offer_url"), [("b",)])
+    assert_same_rows(crowded.select("offer_url"), [("a",), ("a",)])
+
+
+@pytest.mark.parametrize("crowd", [2, 100])
+def test_the_mart_on_nulls_fillers_and_repeated_rows(spark, warehouse, crowd):
+    rows = [
+        offer("a", image_url=None),
+        offer("a", time=at(1), brand="", image_url="photo"),
+        offer("repost", time=at(2), model=None, creator_name=None, image_url="photo"),
+        offer("unbranded", time=None, brand=None),
+        offer("lost", brand=""),
+        offer("unpriced", 0),
+        offer("", brand=""),
+        offer(None),
+    ]
+    dealers = frame(spark, DEALERS, [("Dealer", "XR-A", "Town", 1.0, 1.0)])
+    with crowded_above(crowd):
+        assert mart.build_mart(warehouse, offers(spark, *rows, *rows), dealers).count() == 6
+
+    first, second, third = (at(days).date() for days in range(3))
+    expected = {
+        "cars": [("a", first, third), ("unbranded", None, None)],
+        "segments": [
+            ("velmora", "m3", "1", first, second),
+            ("velmora", None, "1", third, third),
+            (None, "m3", "1", None, None),
+        ],
+        "dealers": [("Dealer", "XR-A", "Town", first, second), (None, "", "", third, third)],
+    }
+    for name, described in expected.items():
+        assert_same_rows(spark.read.parquet(warehouse.path(f"mart/{name}")), described)
+    verdicts = spark.read.parquet(warehouse.path("mart/quarantine")).select("offer_url", "verdict")
+    assert_same_rows(verdicts, [("lost", "no_segment"), ("unpriced", "no_price")])
