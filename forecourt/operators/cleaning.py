Keep steadily priced offers out of the shuffles of mistyped_prices

Symptom: mistyped_prices shuffled 672 MB for 0.10 GB of history, to return 2,775 rows.
Evidence: Six shuffles each carried about 4 million sightings with their URLs, although a price can only be far from a median if its offer's lowest and highest price are at least as far apart.
Fix: Price ranges are taken per URL hash first, a filter of fixed maximum size keeps the offers with a wide range, and their prices are grouped once for both sides of the join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 967 -> 258 s, shuffle 7.87 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.92 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 570 -> 101 MB; at 6 GB of input CPU 4667 -> 841 s, shuffle 50.27 -> 3.94 GB, spill 0.00 -> 0.00 GB, read 5.61 -> 5.54 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 570 -> 268 MB; with hot keys, at 1 GB of input CPU 988 -> 246 s, shuffle 7.89 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.92 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 570 -> 101 MB.

@@ -14,7 +14,7 @@ from forecourt.operators.relational import (
     prefilter,
 )
 from forecourt.schemas import SEGMENT
-from forecourt.session import materialize
+from forecourt.session import checkpoint, materialize
 
 # A photo that more offers show is a stock picture and links nothing.
 MAX_PHOTO_OFFERS = 20
@@ -66,6 +66,16 @@ def fill_missing_segments(offers: DataFrame, lacking: DataFrame | None = None) -
     )
 
 
+def _widely_priced(offers: DataFrame, factor: float) -> DataFrame:
+    """All rows of the offers that have prices more than `factor` times apart, and a few others."""
+    # Hashes are shuffled in place of the long URLs. Offers that share one only widen its range.
+    hashed = offers.withColumn("url_hash", F.xxhash64("offer_url"))
+    lowest, highest = F.min("offer_price").cast("double"), F.max("offer_price").cast("double")
+    is_wide = (highest > lowest * factor) | (lowest < highest / factor)
+    wide = hashed.groupBy("url_hash").agg(is_wide.alias("is_wide")).where("is_wide")
+    return prefilter(hashed, wide, ["url_hash"]).drop("url_hash")
+
+
 def mistyped_prices(offers: DataFrame, reach: int = 3, factor: float = 2.0) -> DataFrame:
     """The prices more than `factor` times above or below the offer's `usual_price` at that time.
 
@@ -73,8 +83,9 @@ def mistyped_prices(offers: DataFrame, reach: int = 3, factor: float = 2.0) -> D
     fewer than three sightings are not judged.
     """
     sighting = ["offer_url", "query_dttm"]
-    prices = (
-        offers.where(has_url() & has_price())
+    # A median lies within its offer's range of prices, so a narrow range rules a mistake out.
+    prices = checkpoint(
+        _widely_priced(offers.where(has_url() & has_price()), factor)
         .groupBy(*sighting, "offer_price")
         .agg(F.max("offer_number").alias("offer_number"))
     )
